@@ -75,6 +75,31 @@ def replay_velocity(
                 *("half_life_days", "prior_units", "cutoff_date", "sku", "target_days", "actual_units"),
                 predicted_units="velocity_recent * target_days",
                 baseline_units=f"{baseline} * target_days",
+                velocity_basis="velocity_basis",
+                units_lo="velocity_recent_lo * target_days",
+                units_hi="velocity_recent_hi * target_days",
+            )
+        )
+    )
+
+
+def interval_coverage(replayed: DataFrame) -> DataFrame:
+    """Per cut-off and basis of the estimate, how often the realised rate fell below, within and above its interval.
+
+    The interval is about the rate at the cut-off. It allows for neither the chance in later sales nor a change
+    of season, so it covers well under 95% of realised rates.
+    """
+    inside = "count_if(actual_units BETWEEN units_lo AND units_hi)"
+    return (
+        replayed.where("units_lo IS NOT NULL")
+        .groupBy("cutoff_date", "velocity_basis")
+        .agg(
+            *exprs(
+                skus="count(*)",
+                skus_below="count_if(actual_units < units_lo)",
+                skus_inside=inside,
+                skus_above="count_if(actual_units > units_hi)",
+                inside_share=ratio(inside, "count(*)"),
             )
         )
     )

@@ -1,39 +1,47 @@
-"""How likely an order is to end as an unbought parcel, from what is known at checkout."""
+"""How likely an order is to end as an unbought parcel, from what is known at checkout.
+
+The model is additive in the log odds. It starts from each payment type's own rate, by far the strongest
+signal, and every other input adds one ridge-penalised Newton step from there. That needs only counts per
+category, so the fit takes a fixed number of passes however many regions there are. Null is a category like
+any other, and an unseen one has no effect.
+"""
 
 from datetime import date
+from typing import NamedTuple
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from stallbook.functions.sql import clamp, exprs, literal
+from stallbook.functions.sql import array_of, clamp, exprs, literal
 from stallbook.functions.statistics import shrunk_share
 from stallbook.operators.joins import join_lookup
+from stallbook.operators.latest import overall
 from stallbook.plans.lines import IS_REAL, IS_SHIPPED_AND_OVER, NOT_BOUGHT
+from stallbook.storage.scratch import materialize
 
 TEST_FROM = date(2026, 3, 1)
 
-# Every input is a category, so null is a value like any other and an unseen one simply has no effect.
-_CATEGORIES = {
-    "delivery": "delivery_type",
-    "payment_and_delivery": "concat_ws('/', payment_type, delivery_type)",
-    "region": "delivery_region_id",
-    "lines": "least(line_count, 4)",
-    "units": "floor(log2(units_ordered))",
-    "price": "floor(log2(price_buyer_total))",
-}
-# The payment type is by far the strongest signal. Counting it several times all but exempts it from the penalty.
-_PAYMENT_EMPHASIS = 10
-_HASH_BUCKETS = 2**14
-_RISK_DECIMALS = 6
-
-
-def checkout_features(orders: DataFrame, lines: DataFrame, deliveries: DataFrame, test_from: date = TEST_FROM) -> DataFrame:
+_INPUTS = ("delivery_type", "delivery_region_id", "basket_size", "price_band")
+_STEPS = (0.0, 0.25, 0.5, 0.75, 1.0)
+_MAX_BIAS = 0.01
+
+
+class RiskFit(NamedTuple):
+    """The orders with their `risk`, and the mean log loss on the test orders with and without the other inputs."""
+
+    rows: DataFrame
+    test_loss: float | None
+    baseline_test_loss: float | None
+
+
+def checkout_features(
+    orders: DataFrame, lines: DataFrame, deliveries: DataFrame, test_from: date = TEST_FROM
+) -> DataFrame:
     """One row per real, shipped and finished order: its checkout facts, its label and its `data_split`."""
     baskets = lines.groupBy("order_id").agg(
-        *exprs(line_count="count(*)", units_ordered="sum(units_ordered)", price_buyer_total="sum(price_buyer_total)")
+        *exprs(
+            basket_size="concat_ws('/', least(count(*), 4), floor(log2(sum(units_ordered))))",
+            price_band="floor(log2(sum(price_buyer_total)))",
+        )
     )
     return (
         orders.where(f"{IS_REAL} AND {IS_SHIPPED_AND_OVER} AND ordered_date IS NOT NULL")
@@ -41,8 +49,9 @@ def checkout_features(orders: DataFrame, lines: DataFrame, deliveries: DataFrame
         .join(deliveries.select("order_id", "delivery_type"), "order_id", "left")
         .select(
             exprs(
-                *("order_id", "payment_type", "delivery_region_id", "delivery_type", "units_ordered", "price_buyer_total"),
-                line_count="coalesce(line_count, 0)",
+                "order_id",
+                "payment_type",
+                *_INPUTS,
                 data_split=f"IF(ordered_date < {literal(test_from)}, 'train', 'test')",
                 is_unredeemed=f"order_status = '{NOT_BOUGHT}'",
             )
@@ -50,39 +59,39 @@ def checkout_features(orders: DataFrame, lines: DataFrame, deliveries: DataFrame
     )
 
 
-def with_risk(orders: DataFrame, penalty: float = 20.0) -> DataFrame:
-    """Add `risk` from a ridge logistic regression on the train orders. Reads `orders` several times.
+def fit_risk(orders: DataFrame, penalty: float = 20.0) -> RiskFit:
+    """Learn from the train rows of `checkout_features` and score all. `penalty` is the effects' prior precision.
 
-    Orders with equal inputs and label are counted first, so the optimizer passes over combinations and not
-    over orders. `penalty` is the prior precision of each effect on the log odds.
+    Inputs overlap, so their summed effects can overshoot. They are scaled by the step with the lowest train
+    loss among those that keep the mean risk right; step 0 is the payment type alone, so the model is never
+    worse than that on the train orders.
     """
-    train = orders.where("data_split = 'train'")
-    count, unredeemed = train.selectExpr("count(*)", "count_if(is_unredeemed)").first()
-    if unredeemed in (0, count):
-        return orders.withColumn("risk", F.lit((unredeemed + 0.5) / (count + 1)))
-
-    others = ", ".join(f"concat_ws('=', '{name}', string({value}))" for name, value in _CATEGORIES.items())
-    terms = F.expr(f"concat(array_repeat(concat_ws('=', 'payment', payment_type), {_PAYMENT_EMPHASIS}), array({others}))")
-    hasher = HashingTF(inputCol="terms", outputCol="features", numFeatures=_HASH_BUCKETS)
-    combinations = train.groupBy(terms.alias("terms"), F.expr("double(is_unredeemed) AS label")).count()
-    regression = LogisticRegression(weightCol="count", regParam=penalty / count, standardization=False)
-    model = regression.fit(hasher.transform(combinations))
-
-    scored = model.transform(hasher.transform(orders.withColumn("terms", terms)))
-    margin = 10.0**-_RISK_DECIMALS
-    risk = f"round({clamp('chance', margin, 1 - margin)}, {_RISK_DECIMALS}) AS risk"
-    return scored.withColumn("chance", vector_to_array("probability")[1]).selectExpr(*orders.columns, risk)
-
-
-def held_out_log_loss(scored: DataFrame) -> DataFrame:
-    """One row: the mean log loss on the test orders, of `risk` and of each payment type's train rate."""
-    rate = shrunk_share("count_if(is_unredeemed)", "count(*)", "0.5D", "1")
-    rates = scored.where("data_split = 'train'").groupBy("payment_type").agg(*exprs(payment_rate=rate))
-    tested = join_lookup(scored.where("data_split = 'test'"), rates, ["payment_type"], spread_by="order_id")
-
-    def log_loss(chance: str) -> str:
-        return f"avg(-ln(IF(is_unredeemed, {chance}, 1 - {chance})))"
-
-    return tested.select(
-        exprs(test_orders="count(*)", log_loss=log_loss("risk"), baseline_log_loss=log_loss("coalesce(payment_rate, 0.5)"))
+    orders = materialize(orders, "checkout-features")
+    odds = materialize(_with_log_odds(orders, orders.where("data_split = 'train'"), penalty), "log-odds")
+    trials = odds.selectExpr("*", f"explode({array_of(_STEPS)}) AS step").select(exprs("*", risk=_risk("step")))
+    scores = trials.groupBy("data_split", "step").agg(
+        *exprs(loss="round(avg(-ln(IF(is_unredeemed, risk, 1 - risk))), 9)", bias="avg(risk - int(is_unredeemed))")
     )
+    by_trial = {(score.data_split, score.step): score for score in scores.collect()}
+    unbiased = [score for (split, _), score in by_trial.items() if split == "train" and abs(score.bias) <= _MAX_BIAS]
+    _, step = min(((score.loss, score.step) for score in unbiased), default=(None, 0.0))
+    losses = [by_trial["test", tried].loss if ("test", tried) in by_trial else None for tried in (step, 0.0)]
+    return RiskFit(odds.select(exprs(*orders.columns, risk=_risk(literal(step)))), *losses)
+
+
+def _with_log_odds(orders: DataFrame, train: DataFrame, penalty: float) -> DataFrame:
+    rate = shrunk_share("count_if(is_unredeemed)", "count(*)", "0.5D", "0.5D")
+    payment_rates = train.groupBy("payment_type").agg(*exprs(rate=rate))
+    rated = join_lookup(orders, payment_rates, ["payment_type"], spread_by="order_id")
+    scored = rated.withColumn("overall_rate", overall(train, rate))
+    for name in _INPUTS:
+        newton_step = f"round(sum(int(is_unredeemed) - rate) / (sum(rate * (1 - rate)) + {literal(penalty)}), 6)"
+        effects = rated.where("data_split = 'train'").groupBy(name).agg(*exprs(**{f"{name}_effect": newton_step}))
+        scored = join_lookup(scored, effects, [name], spread_by="order_id")
+    start = "coalesce(rate, overall_rate)"
+    shift = " + ".join(f"coalesce({name}_effect, 0)" for name in _INPUTS)
+    return scored.select(exprs(*orders.columns, start=f"ln({start} / (1 - {start}))", shift=shift))
+
+
+def _risk(step: str) -> str:
+    return f"1 / (1 + exp(-({clamp(f'start + {step} * shift', -20.0, 20.0)})))"

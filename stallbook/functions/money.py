@@ -8,15 +8,18 @@ def money(value: str) -> str:
     return f"CAST({value} AS {MONEY})"
 
 
-def pro_rata(amount: str, part: str, whole: str) -> str:
-    """`amount * part / whole`, rounded once to kopecks; a zero `whole` counts as a share of 0.
+def divide_money(amount: str, divisor: str) -> str:
+    """`amount / divisor`, rounded once to kopecks.
 
     Decimal division would round the quotient before it is rounded to kopecks. Counting whole half-kopecks
     by integer division keeps exactly the information that the final rounding needs.
     """
-    half_kopecks = f"((({amount}) * 200 * ({part})) DIV ({whole}))"
+    return money(f"((({amount}) * 200) DIV ({divisor})) * 0.005")
+
+
+def pro_rata(amount: str, part: str, whole: str) -> str:
+    """The exact share `part / whole` of `amount`, rounded to kopecks; a zero `whole` counts as a share of 0."""
     return (
-        f"CASE WHEN ({whole}) = 0 THEN {money(f'({amount}) * 0')} "
-        f"WHEN ({part}) = ({whole}) THEN {money(amount)} "
-        f"ELSE {money(f'{half_kopecks} * 0.005')} END"
+        f"CASE WHEN ({whole}) = 0 THEN {money(f'({amount}) * 0')} WHEN ({part}) = ({whole}) THEN {money(amount)} "
+        f"ELSE {divide_money(f'({amount}) * ({part})', whole)} END"
     )

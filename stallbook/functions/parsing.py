@@ -26,7 +26,10 @@ def read_decimal(text: str, precision: int = 18, scale: int = 2, *, json: bool =
 
 def read_count(text: str, *, json: bool = False) -> str:
     """A whole number; `4.0` is 4, and fractions round half away from zero."""
-    return f"try_cast({read_decimal(text, 19, 0, json=json)} AS BIGINT)"
+    # Nearly all counts are bare digits. The integer cast is strict by itself and several times cheaper.
+    looks_plain = f"{text} >= '0' AND {text} < ':' AND NOT contains({text}, '.')"
+    rounded = read_decimal(text, 19, 0, json=json)
+    return f"IF({looks_plain}, try_cast({text} AS BIGINT), try_cast({rounded} AS BIGINT))"
 
 
 def read_double(text: str) -> str:

@@ -69,7 +69,13 @@ _REUSED = (
     *("offers", "listed_skus", "settlement_lines_staged", "unit_costs_staged", "shelves", "stock_daily", "sales_report_daily"),
 )
 # Steps that a published model contains, so that they are read from it and not computed again.
-_CONTAINED_IN = {"order_lines_fact": "valued_lines", "stock_daily": "located_shelves", "product_dimension": "products", "restock_report": "velocities"}
+_CONTAINED_IN = {
+    "stock_daily": "located_shelves",
+    "product_dimension": "products",
+    "order_lines_fact": "valued_lines",
+    "stock_sku_daily_fact": "listed_days",
+    "restock_report": "velocities",
+}
 
 
 @dataclass

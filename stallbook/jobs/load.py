@@ -2,7 +2,6 @@
 
 import logging
 from collections import defaultdict
-from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -10,7 +9,7 @@ from pyspark.sql import DataFrame
 from stallbook.functions.sql import exprs, literal, total
 from stallbook.operators.joins import union_all
 from stallbook.parallel import JobPool
-from stallbook.sources.downloads import download_records, list_downloads
+from stallbook.sources.downloads import Fetch, as_given, download_records, list_downloads
 from stallbook.sources.naming import IS_JSONL
 from stallbook.storage.files import with_content
 from stallbook.storage.scratch import materialize
@@ -34,12 +33,7 @@ def load_folder(store: Store, folder: str, listing: DataFrame | None = None, rel
     load_downloads(store, listing or list_downloads(store.spark, folder), partial(with_content, folder=folder), reload)
 
 
-def load_downloads(
-    store: Store,
-    files: DataFrame,
-    fetch: Callable[[DataFrame], DataFrame] = lambda files: files,
-    reload: bool = False,
-) -> None:
+def load_downloads(store: Store, files: DataFrame, fetch: Fetch = as_given, reload: bool = False) -> None:
     """Append the records of those `files` that the manifest does not list yet; `reload` starts from nothing.
 
     All files are parsed in one pass and each table gets one write, however many files it has. A table's rows,

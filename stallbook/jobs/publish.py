@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from stallbook.operators.joins import union_all
 from stallbook.plans.models import Models
-from stallbook.quality.checks import CheckResult, enforce, findings, judge
+from stallbook.quality.checks import CheckResult, count_failures, enforce, findings, judge
 from stallbook.quality.suite import Suite, publication_checks
 from stallbook.storage.store import Store
 
@@ -13,8 +13,7 @@ def publish(store: Store, models: Models, name: str) -> DataFrame:
     """Write a model, run its publication checks on the written rows, and only then replace the old table."""
     change = store.stage(name, models[name])
     models.use(name, store.preview(change))
-    checks = publication_checks(models.settings)[name]
-    enforce(judge(findings(name, checks, models), {name: checks}))
+    enforce(count_failures(name, publication_checks(models.settings)[name], models))
     store.commit(change)
     return models[name]
 

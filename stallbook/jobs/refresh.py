@@ -14,8 +14,9 @@ from stallbook.jobs.load import load_downloads
 from stallbook.operators.joins import union_all
 from stallbook.parallel import JobPool
 from stallbook.plans import catalogue, stock, warehouses
-from stallbook.quality.checks import enforce, findings, judge, not_null, unique
+from stallbook.quality.checks import count_failures, enforce, not_null, unique
 from stallbook.settings import Settings
+from stallbook.sources.downloads import Fetch, as_given
 from stallbook.sources.tables import RawTables, load_order
 from stallbook.storage.store import Store
 
@@ -55,11 +56,7 @@ SNAPSHOTS = (
 
 
 def refresh_snapshots(
-    store: Store,
-    data_dir: str,
-    files: DataFrame,
-    fetch: Callable[[DataFrame], DataFrame] = lambda files: files,
-    settings: Settings = Settings(),
+    store: Store, data_dir: str, files: DataFrame, fetch: Fetch = as_given, settings: Settings = Settings()
 ) -> list[Step]:
     """Load the new snapshot downloads among `files` onto the history in `data_dir`, and publish their staging.
 
@@ -100,7 +97,7 @@ def _publish(store: Store, snapshot: Snapshot, raw: DataFrame) -> None:
     staged = snapshot.stage(raw).select(exprs("*", is_from_download=is_from_download)).drop(*load_order(raw))
     change = store.stage(snapshot.table, staged)
     checks = [unique(*snapshot.key), not_null("snapshot_date")]
-    enforce(judge(findings(snapshot.table, checks, {snapshot.table: store.preview(change)}), {snapshot.table: checks}))
+    enforce(count_failures(snapshot.table, checks, {snapshot.table: store.preview(change)}))
     store.commit(change)
 
 

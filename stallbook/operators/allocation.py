@@ -4,7 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from stallbook.functions.money import money, pro_rata
+from stallbook.functions.money import divide_money, money
 from stallbook.functions.sql import exprs, ratio
 
 
@@ -29,10 +29,12 @@ def allocate(
             _whole=f"coalesce(IF({weight_sum} > 0, {weight_sum}, {fallback_sum}), 0)",
         )
     )
-    rounded = {f"_{name}": f"IF(is_anchor, 0, {pro_rata(amount, '_part', '_whole')})" for name, amount in amounts.items()}
-    settled = {
-        name: money(f"IF(is_anchor, {amount} - sum(_{name}) {whole_group}, _{name})") for name, amount in amounts.items()
-    }
+    rounded, settled = {}, {}
+    for name, amount in amounts.items():
+        own_part = divide_money(f"{amount} * _part", "_whole")
+        rounded[f"_{name}"] = f"IF(is_anchor OR _whole = 0 OR {amount} = 0, NULL, {own_part})"
+        left_over = money(f"{amount} - sum(_{name}) {whole_group}")
+        settled[name] = f"IF(is_anchor, coalesce({left_over}, {amount}), coalesce(_{name}, 0))"
     return (
         weighed.select(exprs("*", **rounded))
         .select(exprs("*", share=f"coalesce({ratio('_part', '_whole')}, 0)", **settled))

@@ -11,10 +11,14 @@ from stallbook.functions.sql import exprs
 SALT_BUCKETS = 16
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the planner's size estimate is within the session's broadcast threshold."""
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
+def fits_broadcast(lookup: DataFrame) -> bool:
+    """Whether the tables that a lookup is condensed from are, all together, within the broadcast threshold.
+
+    The planner's own estimate is of no use here, since it multiplies the sizes of joined tables.
+    """
+    threshold = lookup.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    tables = lookup._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(tables.apply(i).stats().sizeInBytes())) for i in range(tables.size())) <= threshold
 
 
 def join_lookup(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:

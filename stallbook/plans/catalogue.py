@@ -10,11 +10,19 @@ from stallbook.operators.latest import latest_per_key, overall
 from stallbook.operators.nested import evaluate_once
 from stallbook.sources.tables import load_order
 
-OFFER = """struct<offerId string, name string, vendor string, category string, groupId string, cardStatus string,
-    archived string, barcodes array<string>,
+OFFER = """struct<offerId string, name string, vendor string, vendorCode string, category string, type string,
+    groupId string, cardStatus string, archived string, barcodes array<string>,
     basicPrice struct<value string, discountBase string, currencyId string, updatedAt string>,
     weightDimensions struct<length string, width string, height string, weight string>>"""
-MAPPING = "struct<marketSku string, marketModelId string, marketCategoryId string, marketCategoryName string>"
+MAPPING = """struct<marketSku string, marketSkuName string, marketModelId string, marketModelName string,
+    marketCategoryId string, marketCategoryName string>"""
+# Descriptive columns that the staged model offers for ad-hoc work, and that no other model uses.
+CARD_DETAILS = {
+    "vendor_code": "card.vendorCode",
+    "offer_type": "card.type",
+    "market_sku_name": "market.marketSkuName",
+    "market_model_name": "market.marketModelName",
+}
 
 SIZES = ("S", "M", "L", "XL")
 ONE_SIZE = "ONE"
@@ -60,6 +68,7 @@ def stage_offers(raw: DataFrame, last_seen_only: bool = False) -> DataFrame:
             market_model_id="market.marketModelId",
             market_category_id="market.marketCategoryId",
             market_category_name="market.marketCategoryName",
+            **CARD_DETAILS,
         )
     )
 

@@ -20,6 +20,15 @@ COST_ITEMS = (
     "cost_shipping",
     "cost_other",
 )
+# Columns that the staged model offers for ad-hoc work. No margin depends on the last five, so they reject no row.
+COST_DETAILS = {
+    **{item: f"typed_{item}" for item in COST_ITEMS},
+    "has_cost_breakdown": read_flag("has_cost_breakdown"),
+    "batch_label": "batch_label",
+    "batch_period": "batch_period",
+    "batch_units": read_count("batch_units"),
+    "note": "note",
+}
 _REQUIRED = ("sku", "valid_from", "unit_cost")
 _READERS = {
     "sku": "sku",
@@ -47,11 +56,13 @@ def stage_unit_costs(raw: DataFrame) -> DataFrame:
                 cost_basis="cost_basis",
                 is_estimate="typed_is_estimate",
                 sku_in_catalogue="typed_sku_in_catalogue",
+                **COST_DETAILS,
             )
         )
     )
+    # Of a version that was pasted twice the dearest counts; the other columns only make the choice repeatable.
     dearest = ["unit_cost", "valid_to", "is_estimate", "cost_basis", "currency", "sku_in_catalogue", "cost_items_total"]
-    return latest_per_key(versions, ["sku", "valid_from"], dearest)
+    return latest_per_key(versions, ["sku", "valid_from"], [*dearest, f"struct({', '.join(COST_DETAILS)})"])
 
 
 def rejected_cost_rows(raw: DataFrame) -> DataFrame:

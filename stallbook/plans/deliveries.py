@@ -4,13 +4,14 @@ The marketplace has no field for the reason. It is worked out from the substatus
 long the parcel lay at the pickup point.
 """
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from stallbook.functions.dates import market_date, market_midnight, seconds_between
 from stallbook.functions.parsing import read_date, read_flag, read_instant, read_json
-from stallbook.functions.sql import exprs, first_match, one_of, translate
+from stallbook.functions.sql import array_of, exprs, first_match, one_of, translate
 from stallbook.operators.latest import latest_per_key
 from stallbook.operators.nested import evaluate_once
 from stallbook.sources.tables import load_order
@@ -47,7 +48,7 @@ class ReasonRule(NamedTuple):
     is_inferred: bool = False
 
 
-def reason_rules(storage_days: int) -> list[ReasonRule]:
+def reason_rules(storage_days: int | str) -> list[ReasonRule]:
     """The rules from the strongest evidence to the weakest; the first that applies decides."""
     arrived = "real_delivery_date IS NOT NULL"
     return [
@@ -95,8 +96,11 @@ def stage_deliveries(raw: DataFrame) -> DataFrame:
     )
 
 
-def with_cancellation_reasons(deliveries: DataFrame, storage_days: int) -> DataFrame:
-    """Add `days_at_pickup` and, for cancelled orders, the deciding rule, its reason and whether it is a guess."""
+def with_cancellation_reasons(deliveries: DataFrame, storage_days: int | str) -> DataFrame:
+    """Add `days_at_pickup` and, for cancelled orders, the deciding rule, its reason and whether it is a guess.
+
+    `storage_days` is a number, or the name of a column that holds one.
+    """
     rules = reason_rules(storage_days)
     waited = f"datediff({market_date('order_updated_at')}, real_delivery_date)"
     deciding = first_match({rule.name: rule.condition for rule in rules})
@@ -113,6 +117,23 @@ def with_cancellation_reasons(deliveries: DataFrame, storage_days: int) -> DataF
     )
 
 
+def reasons_by_storage_period(deliveries: DataFrame, periods: Sequence[int]) -> DataFrame:
+    """The mix of cancellation reasons of real orders under each assumed storage period, in one pass."""
+    cancelled = deliveries.where("order_status_coarse = 'CANCELLED' AND is_test_order IS NOT TRUE")
+    scenarios = cancelled.selectExpr("*", f"explode({array_of(periods)}) AS storage_days")
+    return (
+        with_cancellation_reasons(scenarios, "storage_days")
+        .groupBy("storage_days", "cancellation_reason")
+        .agg(
+            *exprs(
+                order_count="count(*)",
+                inferred_orders="count_if(reason_is_inferred)",
+                order_share="count(*) / sum(count(*)) OVER (PARTITION BY storage_days)",
+            )
+        )
+    )
+
+
 def wait_quantiles(deliveries: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """How long finished parcels waited after their day of arrival began, in seconds.
 

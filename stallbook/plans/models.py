@@ -10,8 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from stallbook.forecasting import evidence, restock, velocity
 from stallbook.functions.sql import exprs
 from stallbook.parallel import JobPool
-from stallbook.plans import availability, catalogue, costs, deliveries, lines, orders, sales, settlement, stock, warehouses
+from stallbook.plans import availability, catalogue, costs, deliveries, lines, orders, sales, settlement, stock
+from stallbook.plans import warehouses as warehouse_plans
 from stallbook.plans.calendar import calendar
+from stallbook.plans.sku_days import SkuActivity, sku_activity, stockout_history
 from stallbook.plans.turnover import monthly_turnover
 from stallbook.settings import Settings
 from stallbook.sources.tables import RawTables, load_order
@@ -167,10 +169,15 @@ class Models:
         valued = lines.with_margin(self.lines_with_reasons, self.unit_costs_staged)
         return valued.selectExpr(*_LINE_OUTCOME, *_LINE_CONTEXT, *_LINE_LOSS, *lines.FEE_COLUMNS, *_LINE_MONEY)
 
+    @step
+    def lines_with_margin(self) -> DataFrame:
+        """The order line fact without loss reasons, which spares reading the deliveries."""
+        return lines.with_margin(self.lines_with_fees, self.unit_costs_staged)
+
     @step
     def valued_lines(self) -> DataFrame:
-        """The order line fact without loss reasons, which sales figures do not need."""
-        return lines.with_margin(self.lines_with_fees, self.unit_costs_staged).selectExpr(
+        """The columns of the order line fact that daily sales are summed from."""
+        return self.lines_with_margin.selectExpr(
             "order_id", "sku", "is_test_order", "delivered_date", "units_delivered", *sales.SALES_MONEY
         )
 
@@ -234,7 +241,7 @@ class Models:
 
     @step
     def warehouses_staged(self) -> DataFrame:
-        return warehouses.stage_warehouses(self.raw["warehouses"])
+        return warehouse_plans.stage_warehouses(self.raw["warehouses"])
 
     @step
     def shelves(self) -> DataFrame:
@@ -247,7 +254,7 @@ class Models:
     @step
     def located_shelves(self) -> DataFrame:
         """`stock_daily` before labels are merged, for consumers that sum further anyway."""
-        return warehouses.with_warehouse_ids(self.sku_shelves, self.warehouses_staged)
+        return warehouse_plans.with_warehouse_ids(self.sku_shelves, self.warehouses_staged)
 
     @step
     def stock_levels_staged(self) -> DataFrame:
@@ -255,13 +262,13 @@ class Models:
 
     @step
     def stock_daily(self) -> DataFrame:
-        return warehouses.with_warehouse_ids(stock.merge_labels(self.sku_shelves), self.warehouses_staged).selectExpr(
+        return warehouse_plans.with_warehouse_ids(stock.merge_labels(self.sku_shelves), self.warehouses_staged).selectExpr(
             "snapshot_date", "sku", "warehouse_name", "warehouse_id", "reported_sku", *stock.UNITS, "is_out_of_stock"
         )
 
     @step
     def warehouse_dimension(self) -> DataFrame:
-        return warehouses.warehouse_dimension(self.warehouses_staged, self.raw["warehouse_attributes"], self.located_shelves)
+        return warehouse_plans.warehouse_dimension(self.warehouses_staged, self.raw["warehouse_attributes"], self.located_shelves)
 
     @step
     def calendar_dimension(self) -> DataFrame:
@@ -278,17 +285,26 @@ class Models:
     @step
     def stock_days(self) -> DataFrame:
         """`stock_sku_daily_fact` without demand, which spares reading the orders."""
-        return stock.sku_days(self.located_shelves, self.raw["warehouse_attributes"])
+        return sku_activity(self.located_shelves, self.raw["warehouse_attributes"]).all_days()
+
+    @step
+    def activity(self) -> SkuActivity:
+        return sku_activity(self.located_shelves, self.raw["warehouse_attributes"], self.sku_demand_daily)
+
+    @step
+    def listed_days(self) -> DataFrame:
+        """The rows of `stock_sku_daily_fact` that estimates depend on, which need no filled calendar."""
+        return self.activity.listed_days()
 
     @step
     def stock_sku_daily_fact(self) -> DataFrame:
-        return stock.sku_days(self.located_shelves, self.raw["warehouse_attributes"], self.sku_demand_daily)
+        return self.activity.all_days()
 
     # Estimates
 
     @step
     def sales_evidence(self) -> DataFrame:
-        return evidence.sales_evidence(self.stock_sku_daily_fact, self.settings)
+        return evidence.sales_evidence(self.listed_days, self.settings)
 
     @step
     def evidence_by_type(self) -> DataFrame:
@@ -308,7 +324,7 @@ class Models:
 
     @step
     def restock_report(self) -> DataFrame:
-        stockouts = stock.stockout_history(self.stock_sku_daily_fact)
+        stockouts = stockout_history(self.stock_sku_daily_fact)
         return restock.restock_list(self.restock_rates, stockouts, self.product_descriptions, self.settings)
 
     @step

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from stallbook.functions.money import MONEY, money
 from stallbook.functions.parsing import read_count, read_date, read_decimal, read_flag, read_instant, read_json
-from stallbook.functions.sql import array_greatest, array_total, exprs, one_of, struct_of, surrogate_key, total
+from stallbook.functions.sql import array_greatest, array_total, exprs, one_of, struct_of, total
 from stallbook.operators.latest import latest_per_key
 from stallbook.operators.nested import explode_indexed
 from stallbook.sources.tables import load_order
@@ -75,7 +75,7 @@ def stage_lines(orders: DataFrame, keep_empty_orders: bool = False) -> DataFrame
     lines = explode_indexed(orders, read_json("items", ITEMS), "line_index", "item", keep_empty_orders).select(
         exprs(
             "*",
-            order_line_key=surrogate_key("order_id", "line_index"),
+            order_line_key="concat_ws('-', order_id, line_index)",
             sku="item.shopSku",
             market_sku="item.marketSku",
             product_name="item.offerName",

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 
 from stallbook.functions.parsing import read_count, read_date, read_decimal, read_dotted_date, read_wall_clock
 from stallbook.functions.sql import exprs, first_match, one_of
-from stallbook.operators.joins import join_lookup
 from stallbook.operators.latest import latest_per_key
 from stallbook.plans.catalogue import LIFECYCLE_STATUSES
 from stallbook.sources.csv_files import csv_records
@@ -44,18 +43,16 @@ def design_list_records(files: DataFrame) -> DataFrame:
     """The typed records of every uploaded design list, each with the first `problem` it has, if any."""
     records = _sheet_records(files, "lookups", "product_models.csv")
     texts = records.select(exprs("file_path", "record_no", **{name: f"fields.{name.upper()}" for name in DESIGN_COLUMNS}))
-    repeated = texts.groupBy("file_path", "model_code").agg(*exprs(uses="count(*)")).where("uses > 1")
     dates = {name: read_date(name) for name in ("launch_date", "discontinued_date")}
     problems = {
         "bad_date": " OR ".join(f"({name} IS NOT NULL AND {typed} IS NULL)" for name, typed in dates.items()),
         "missing_value": "model_code IS NULL OR model_name IS NULL OR lifecycle_status IS NULL",
         "unknown_status": f"NOT {one_of('lifecycle_status', LIFECYCLE_STATUSES)}",
         "date_status_mismatch": "(discontinued_date IS NULL) = (lifecycle_status = 'discontinued')",
-        "repeated_code": "uses > 1",
+        "repeated_code": "count(*) OVER (PARTITION BY file_path, model_code) > 1",
     }
     typed_columns = {name: dates.get(name, name) for name in DESIGN_COLUMNS}
-    counted = join_lookup(texts, repeated, ["file_path", "model_code"], spread_by="record_no")
-    return counted.select(exprs("file_path", "record_no", **typed_columns, problem=first_match(problems)))
+    return texts.select(exprs("file_path", "record_no", **typed_columns, problem=first_match(problems)))
 
 
 def _sheet_records(files: DataFrame, report: str, file_name: str) -> DataFrame:

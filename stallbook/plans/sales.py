@@ -13,6 +13,7 @@ from stallbook.functions.money import money
 from stallbook.functions.sql import exprs, ratio, struct_of, surrogate_key, total, translate
 from stallbook.operators.joins import union_all
 from stallbook.operators.ranking import with_rank
+from stallbook.operators.ratios import Ratio, ratios_of_sums
 from stallbook.plans.lines import FEE_COLUMNS, IS_LOSS, IS_REAL, IS_SALE, IS_SHIPPED_AND_OVER, NOT_BOUGHT, with_kept_instead
 from stallbook.plans.orders import with_fee_totals, with_first_warehouse
 
@@ -34,12 +35,22 @@ EVENT_MEASURES = {
     "cogs_estimated": money("sum(IF(outcome = 'delivered', cogs_estimated, 0))"),
     "contribution_margin": money("sum(IF(outcome = 'delivered', contribution_margin, IF(carries_fees, -fee_total, 0)))"),
 }
+# The headline ratios of the sales report. A rate of fewer than five units is noise, and is left blank.
+SALES_RATIOS = {
+    "margin_share": Ratio("contribution_margin", "revenue"),
+    "fee_share": Ratio("fee_total", "revenue"),
+    "failed_fee_share": Ratio("fee_total", "fee_total", "outcome != 'delivered'"),
+    "estimated_cost_share": Ratio("cogs_estimated", "cogs"),
+    "unredeemed_rate": Ratio("units_lost", "units_delivered + units_lost", "outcome = 'unredeemed'", 5),
+    "return_rate": Ratio("units_lost", "units_delivered + units_lost", "outcome = 'returned'", 5),
+}
+_RESULT_MEASURES = ("units_delivered", "units_lost", "revenue", "fee_total", "cogs", "cogs_estimated", "contribution_margin")
 _ABOUT_REFUSALS = ("loss_reason", "loss_reason_is_inferred", "kept_instead")
 
 
-def daily_sales(lines: DataFrame, amounts: Sequence[str] = SALES_MONEY) -> DataFrame:
+def daily_sales(lines: DataFrame) -> DataFrame:
     """Real sales per delivery day and SKU. A later return lowers the day on which the unit was delivered."""
-    sums = {name: money(f"sum({name})") for name in amounts}
+    sums = {name: money(f"sum({name})") for name in SALES_MONEY}
     counts = {"sku_orders_count": "count(DISTINCT order_id)", "lines_count": "count(*)"}
     sales = lines.where(f"{IS_REAL} AND {IS_SALE}")
     return sales.groupBy("delivered_date", "sku").agg(*exprs(**counts, units_delivered="sum(units_delivered)", **sums))
@@ -127,8 +138,7 @@ def sales_report(fact: DataFrame, products: DataFrame) -> DataFrame:
 
 def margin_by_model(events: DataFrame, products: DataFrame) -> DataFrame:
     """Each design's result over all time, failed sales included, ranked by contribution margin."""
-    amounts = ("revenue", "fee_total", "cogs", "cogs_estimated", "contribution_margin")
-    by_sku = sum_events(events, ["sku", "outcome"], ("units_delivered", "units_lost", *amounts))
+    by_sku = sum_events(events, ["sku", "outcome"], _RESULT_MEASURES)
     unredeemed = total("units_lost", "outcome = 'unredeemed'")
     designs = (
         by_sku.join(products.selectExpr("sku", "model_code", "model_name"), "sku", "left")
@@ -151,6 +161,12 @@ def margin_by_model(events: DataFrame, products: DataFrame) -> DataFrame:
     return with_rank(designs, "contribution_margin", "margin_rank", spread_by="model_code")
 
 
+def headline_ratios(events: DataFrame, types: DataFrame) -> DataFrame:
+    """The `SALES_RATIOS` per month and product type, per month, and overall."""
+    by_sku = sum_events(events, [f"{month_start('event_date')} AS month_start", "sku", "outcome"], _RESULT_MEASURES)
+    return ratios_of_sums(by_sku.join(types, "sku", "left"), ["month_start", "product_type_code"], SALES_RATIOS)
+
+
 def loss_rates_by_reason(events: DataFrame, types: DataFrame) -> DataFrame:
     """Monthly losses per product type and reason, as a share of all the type's units of that month."""
     month, reason = f"{month_start('event_date')} AS month_start", ["outcome", "loss_reason"]

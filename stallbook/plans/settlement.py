@@ -30,6 +30,8 @@ AMOUNTS = (
     "total_vat",
     "redeemed_amount",
 )
+# Descriptive columns that the staged model offers for ad-hoc work, and that no other model uses.
+SETTLEMENT_DETAILS = ("offer_name", "order_type", "payment_method", "vat_rate")
 # The candidate revenue formulas, by what each adds to the buyer's price.
 FORMULAS = {
     "buyer": (),
@@ -49,6 +51,7 @@ def stage_settlement(raw: DataFrame) -> DataFrame:
     )
     return latest.select(exprs("*", units=units, day=day)).select(
         exprs(
+            *SETTLEMENT_DETAILS,
             "report_month",
             event_type="appendix",
             order_id="partner_order_id",

@@ -1,4 +1,4 @@
-"""Stock history, from the daily reports to dense series per warehouse and per SKU.
+"""Stock history, from the daily reports to a dense series per SKU and warehouse.
 
 Two kinds of absence are kept apart throughout. A shelf that a report leaves out is empty. A day without any
 report is unknown, and is never mistaken for zero stock.
@@ -8,13 +8,11 @@ from pyspark.sql import DataFrame
 
 from stallbook.functions.dates import folder_date
 from stallbook.functions.parsing import read_count
-from stallbook.functions.sql import exprs, literal, one_of
-from stallbook.operators.joins import join_lookup, union_all
+from stallbook.functions.sql import exprs
 from stallbook.operators.latest import latest_per_key
 from stallbook.operators.nested import evaluate_once, unpivot_positive
 from stallbook.operators.timeline import fill_gaps, observed_days
 from stallbook.sources.tables import load_order
-from stallbook.storage.scratch import materialize
 
 # The marketplace's stock types, with the report column that counts each.
 STOCK_TYPES = {
@@ -29,15 +27,6 @@ STOCK_TYPES = {
 UNITS = tuple(f"units_{stock_type.lower()}" for stock_type in STOCK_TYPES)
 SHELF = ("snapshot_date", "reported_sku", "warehouse_name")
 
-DEMAND_UNITS = ("units_ordered", "units_kept", "units_unredeemed", "units_returned", "units_in_flight", "units_cancelled")
-MORNING_UNITS = {
-    "units_available_sod": "IF(at_returns, 0, units_available)",
-    "units_fit_sod": "IF(at_returns, 0, units_fit)",
-    "units_freeze_sod": "IF(at_returns, 0, units_freeze)",
-    "units_unsellable_sod": "IF(at_returns, 0, units_quarantine + units_defect + units_expired + units_utilization)",
-    "units_fit_at_returns_sod": "IF(at_returns, units_fit, 0)",
-}
-
 
 def shelf_counts(raw: DataFrame) -> DataFrame:
     """Raw report rows dated by their folder, with the seven `UNITS`; unreadable and negative counts are 0."""
@@ -89,86 +78,3 @@ def dense_inventory(stock_daily: DataFrame) -> DataFrame:
         *("snapshot_date", "sku", "warehouse_id", "reported_sku", "is_observed AS is_reported"),
         *(*UNITS, "last_stocked_date", "next_stocked_date"),
     )
-
-
-def sku_days(stock: DataFrame, warehouse_attributes: DataFrame, demand: DataFrame | None = None) -> DataFrame:
-    """Each SKU's morning stock, and its `demand` if given, on every calendar day since it was first listed.
-
-    `stock` has end-of-day rows with a `warehouse_id`, at any grain; a report is the next day's morning.
-    Stock and demand are summed together into one sparse table, which spares a join, and the calendar is
-    filled in afterwards. The result is partitioned by SKU, with at most one row per calendar day for each.
-    """
-    returns = warehouse_attributes.select(exprs("warehouse_id", at_returns="warehouse_role = 'returns'"))
-    mornings = join_lookup(stock, returns, ["warehouse_id"], "sku, snapshot_date").select(
-        exprs(
-            "sku",
-            day_no="unix_date(snapshot_date) + 1",
-            is_resolved="warehouse_id IS NOT NULL",
-            **{name: f"IF(warehouse_id IS NULL, 0, {units})" for name, units in MORNING_UNITS.items()},
-        )
-    )
-    parts, demand_columns = [mornings], ()
-    if demand is not None:
-        demand_columns = (*DEMAND_UNITS, "sku_orders_count")
-        parts.append(demand.selectExpr("sku", "unix_date(date_day) AS day_no", *demand_columns))
-    sums = {name: f"sum({name})" for name in (*MORNING_UNITS, *demand_columns)}
-    activity = union_all(parts).groupBy("sku", "day_no").agg(*exprs(is_resolved="max(is_resolved)", **sums))
-    activity = materialize(activity, "sku-activity")
-
-    report_days, order_days = activity.selectExpr(
-        "collect_set(IF(is_resolved IS NOT NULL, day_no, NULL))",
-        "collect_set(IF(units_ordered IS NOT NULL, day_no, NULL))" if demand_columns else "array()",
-    ).first()
-    latest_day = max(report_days, default=None)
-    latest_order_day = max((day for day in order_days if report_days and day <= latest_day), default=None)
-    today, demand_known_through = f"int({literal(latest_day)})", f"int({literal(latest_order_day)})"
-
-    history = "OVER (PARTITION BY sku ORDER BY day_no ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
-    tracked = (
-        activity.where(f"sku IS NOT NULL AND day_no <= {today}")
-        .select(
-            exprs(
-                "*",
-                first_listed=f"min(IF(is_resolved, day_no, NULL)) {history}",
-                first_stocked=f"min(IF(units_fit_sod > 0, day_no, NULL)) {history}",
-            )
-        )
-        .where("day_no >= first_listed")
-    )
-    days = fill_gaps(tracked, ["sku"], "day_no", today, dict.fromkeys(sums, "NULL"))
-    available = "coalesce(units_available_sod, 0)"
-    return days.select(exprs("*", has_report=one_of("day_no", sorted(report_days)))).select(
-        exprs(
-            date_day="date_from_unix_date(day_no)",
-            sku="sku",
-            is_report_missing="NOT has_report",
-            **{name: f"IF(has_report, coalesce({name}, 0), NULL)" for name in MORNING_UNITS},
-            is_in_stock=f"IF(has_report, {available} > 0, NULL)",
-            is_stockout_day=f"IF(has_report, ({available} = 0 AND day_no >= first_stocked) IS TRUE, NULL)",
-            is_demand_known=f"(day_no <= {demand_known_through}) IS TRUE",
-            is_latest_day=f"day_no = {today}",
-            **{name: f"coalesce({name}, 0)" for name in demand_columns},
-            first_stocked_date="date_from_unix_date(first_stocked)",
-            latest_snapshot_date=f"date_from_unix_date({today} - 1)",
-            latest_demand_date=f"date_from_unix_date({demand_known_through})",
-        )
-    )
-
-
-def stockout_history(days: DataFrame) -> DataFrame:
-    """Per SKU of `sku_days`: this morning's stock, how long it has been sold out, and recent stock-out days."""
-    this_morning = {name: f"max(IF(is_latest_day, {name}, NULL))" for name in MORNING_UNITS}
-    in_last_90_days = "date_day BETWEEN latest_snapshot_date - 89 AND latest_snapshot_date"
-    sold_out_since = "coalesce(last_in_stock_date, first_stocked_date - 1)"
-    summary = days.groupBy("sku").agg(
-        *exprs(
-            **this_morning,
-            today="max(date_day)",
-            first_stocked_date="max(first_stocked_date)",
-            last_in_stock_date="max(IF(is_in_stock AND NOT is_latest_day, date_day, NULL))",
-            is_stockout_now="bool_or(is_latest_day AND is_stockout_day) IS TRUE",
-            stockout_days_90=f"int(count_if(is_stockout_day AND {in_last_90_days}))",
-        )
-    )
-    run_days = f"IF(is_stockout_now, datediff(today, {sold_out_since}), NULL)"
-    return summary.select(exprs("*", stockout_run_days=run_days)).drop("today")

@@ -14,15 +14,28 @@ from stallbook.sources.tables import load_order
 # What the report prints in place of a turnover when nothing was sold.
 NO_SALES = "Нет продаж"
 
+REPORT_ROW = ("report_date", "sku", "cluster_name")
+
+
+def package_measurements(raw: DataFrame) -> DataFrame:
+    """How the warehouses measured and classed each product in each report, which sets its storage charge."""
+    return _latest_issue(raw).select(
+        exprs(
+            *REPORT_ROW,
+            "market_sku",
+            product_name="offer_name",
+            category="category",
+            **{f"{side}_mm": read_decimal(side, 10, 1) for side in ("length", "width", "height")},
+            volume_l=read_decimal("volume", 10, 3),
+        )
+    )
+
 
 def monthly_turnover(raw: DataFrame) -> DataFrame:
-    """The latest issue of each report row, typed. The marketplace's figures are kept as they are."""
-    dated = evaluate_once(raw, report_date=folder_date("_source_file")).where("report_date IS NOT NULL")
-    return latest_per_key(dated, ["shop_sku", "report_date", "macroregion_name"], load_order(raw)).select(
+    """The turnover and storage figures of each report row, typed but otherwise as the marketplace states them."""
+    return _latest_issue(raw).select(
         exprs(
-            "report_date",
-            sku="shop_sku",
-            cluster_name="macroregion_name",
+            *REPORT_ROW,
             report_month=month_start("report_date"),
             has_sales=f"turnover != '{NO_SALES}'",
             turnover_days=read_decimal("turnover", 12, 6),
@@ -59,3 +72,9 @@ def cluster_turnover(turnover: DataFrame, products: DataFrame) -> DataFrame:
             )
         )
     )
+
+
+def _latest_issue(raw: DataFrame) -> DataFrame:
+    named = raw.withColumnsRenamed({"shop_sku": "sku", "macroregion_name": "cluster_name"})
+    dated = evaluate_once(named, report_date=folder_date("_source_file")).where("report_date IS NOT NULL")
+    return latest_per_key(dated, REPORT_ROW, load_order(raw))

@@ -9,7 +9,7 @@ from stallbook.operators.joins import join_lookup
 from stallbook.operators.latest import latest_per_key, overall
 from stallbook.sources.tables import load_order
 
-ADDRESS = "struct<city string, gps struct<latitude string, longitude string>>"
+ADDRESS = "struct<city string, street string, gps struct<latitude string, longitude string>>"
 
 
 def stage_warehouse_snapshots(raw: DataFrame) -> DataFrame:
@@ -26,6 +26,7 @@ def stage_warehouses(raw: DataFrame) -> DataFrame:
             warehouse_id="id",
             warehouse_name="name",
             city="place.city",
+            street="place.street",
             latitude=read_double("place.gps.latitude"),
             longitude=read_double("place.gps.longitude"),
             last_seen_date="snapshot_date",

@@ -152,18 +152,31 @@ def findings(model: str, checks: Sequence[Check], tables: Mapping[str, DataFrame
     to the size of the model, so that counting it takes no further pass.
     """
     rows = tables[model]
-    verdicts = "".join(
-        f", IF(({check.row_filter}) AND NOT ({check.rule}), '{check.name}', NULL)" for check in checks if check.rule
-    )
+    verdicts = "".join(f", IF({_breaks(check)}, '{check.name}', NULL)" for check in checks if check.rule)
     by_rule = (
         rows.selectExpr(f"concat_ws(' '{verdicts}) AS broken", "struct(*) AS record")
         .groupBy(exprs("broken", detail="IF(broken = '', NULL, to_json(record))"))
         .agg(*exprs(copies="count(*)"))
         .selectExpr("*", "posexplode_outer(split(nullif(broken, ''), ' ')) AS (position, check_name)")
-        .select(exprs("check_name", "detail", failing_rows="IF(broken = '', 0, copies)", examined_rows="IF(position > 0, 0, copies)"))
+        .select(
+            exprs(
+                "check_name",
+                "detail",
+                failing_rows="IF(broken = '', 0, copies)",
+                examined_rows="IF(position > 0, 0, copies)",
+            )
+        )
     )
-    parts = [by_rule, *(_as_findings(check, failures(check, rows, tables)) for check in checks if check.find)]
-    return union_all(parts).selectExpr(f"{literal(model)} AS model", "*")
+    return _with_searches(by_rule, model, checks, tables)
+
+
+def count_failures(model: str, checks: Sequence[Check], tables: Mapping[str, DataFrame]) -> list[CheckResult]:
+    """Run checks without keeping what they find, so that only the columns they test are read."""
+    rows = tables[model]
+    counts = [f"'{check.name}', count_if({_breaks(check)}), 0L" for check in checks if check.rule]
+    entries = ", ".join(["string(NULL), 0L, count(*)", *counts])
+    by_rule = rows.selectExpr(f"stack({len(counts) + 1}, {entries}) AS (check_name, failing_rows, examined_rows)")
+    return judge(_with_searches(by_rule, model, checks, tables), {model: checks})
 
 
 def judge(found: DataFrame, checks: Mapping[str, Sequence[Check]]) -> list[CheckResult]:
@@ -198,6 +211,19 @@ def results_frame(spark: SparkSession, results: Sequence[CheckResult]) -> DataFr
     return spark.createDataFrame(pa.Table.from_pylist([result._asdict() for result in results], schema))
 
 
-def _as_findings(check: Check, found: DataFrame) -> DataFrame:
-    weight = "failing_rows" if "failing_rows" in found.columns else "1L"
-    return found.select(exprs(check_name=literal(check.name), detail="to_json(struct(*))", failing_rows=weight, examined_rows="0L"))
+def _breaks(check: Check) -> str:
+    return f"({check.row_filter}) AND NOT ({check.rule})"
+
+
+def _with_searches(
+    by_rule: DataFrame, model: str, checks: Sequence[Check], tables: Mapping[str, DataFrame]
+) -> DataFrame:
+    def searched(check: Check) -> DataFrame:
+        found = failures(check, tables[model], tables)
+        weight = "failing_rows" if "failing_rows" in found.columns else "1L"
+        return found.select(
+            exprs(check_name=literal(check.name), detail="to_json(struct(*))", failing_rows=weight, examined_rows="0L")
+        )
+
+    searches = [searched(check) for check in checks if check.find]
+    return union_all([by_rule, *searches]).selectExpr(f"{literal(model)} AS model", "*")

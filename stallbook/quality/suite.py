@@ -7,6 +7,7 @@ the input. The other checks describe what healthy exports look like, and are run
 from stallbook.functions.dates import market_date
 from stallbook.functions.sql import literal
 from stallbook.plans import catalogue, costs, deliveries, lines, settlement, stock
+from stallbook.plans.sku_days import DEMAND_UNITS, MORNING_UNITS
 from stallbook.quality import audits, reconciliation
 from stallbook.quality.checks import (
     Check,
@@ -140,7 +141,7 @@ def publication_checks(settings: Settings) -> Suite:
             rule(
                 "hole_or_complete",
                 " AND ".join(
-                    f"({name} IS NULL) = is_report_missing" for name in (*stock.MORNING_UNITS, "is_in_stock", "is_stockout_day")
+                    f"({name} IS NULL) = is_report_missing" for name in (*MORNING_UNITS, "is_in_stock", "is_stockout_day")
                 ),
             ),
             recent("date_day", settings.now.date(), settings.max_stock_age_days).warn(),
@@ -378,9 +379,9 @@ def _mart_checks(settings: Settings) -> Suite:
         ],
         "stock_sku_daily_fact": [
             *_key("date_day", "sku"),
-            *_filled("is_report_missing", "is_demand_known", *stock.DEMAND_UNITS),
+            *_filled("is_report_missing", "is_demand_known", *DEMAND_UNITS),
             is_listed,
-            rule("outcomes_add_up", f"units_ordered = {' + '.join(stock.DEMAND_UNITS[1:])}"),
+            rule("outcomes_add_up", f"units_ordered = {' + '.join(DEMAND_UNITS[1:])}"),
             rule("stockout_follows_first_stock", "first_stocked_date <= date_day").where("is_stockout_day"),
             rule("demand_not_ahead_of_stock", "datediff(latest_demand_date, latest_snapshot_date) <= 1"),
         ],

@@ -33,7 +33,7 @@ def catalogue_version_history(spark: SparkSession, data_dir: str, store_dir: str
 
 def warehouse_dimension(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Publish every warehouse ever listed, with its address, role and the span of its stock history."""
-    return publish(Store(spark, store_dir), Models.over(spark, data_dir), "warehouse_dimension")
+    return publish(Store(spark, store_dir), Models.over(spark, data_dir), "warehouse_dimension").drop("street")
 
 
 def calendar_dimension(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:

@@ -10,7 +10,6 @@ from stallbook.forecasting.season_fit import fit_seasons
 from stallbook.jobs.publish import publish
 from stallbook.plans.models import Models
 from stallbook.settings import Settings
-from stallbook.storage.scratch import materialize
 from stallbook.storage.store import Store
 
 log = logging.getLogger(__name__)
@@ -82,14 +81,21 @@ def restock_report(
 def velocity_backtest(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """The velocity estimate and a simple fallback rule at past cut-offs, against what then sold."""
     models = Models.over(spark, data_dir, settings)
-    replayed = backtest.replay_velocity(models.stock_sku_daily_fact, models.sku_code_attributes, settings)
-    return replayed.drop("half_life_days", "prior_units")
+    replayed = backtest.replay_velocity(models.listed_days, models.sku_code_attributes, settings)
+    return replayed.selectExpr("cutoff_date", "sku", "target_days", "actual_units", "predicted_units", "baseline_units")
+
+
+def velocity_interval_coverage(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
+    """How often the rate realised after a past cut-off lay within the interval given at the time."""
+    models = Models.over(spark, data_dir, settings)
+    replayed = backtest.replay_velocity(models.listed_days, models.sku_code_attributes, settings)
+    return backtest.interval_coverage(replayed)
 
 
 def velocity_parameter_search(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """The backtest error for each half-life and prior weight on a grid, with the best pair marked."""
     models = Models.over(spark, data_dir, settings)
-    return backtest.search_parameters(models.stock_sku_daily_fact, models.sku_code_attributes, settings)
+    return backtest.search_parameters(models.listed_days, models.sku_code_attributes, settings)
 
 
 def velocity_backtest_bootstrap(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
@@ -100,7 +106,7 @@ def velocity_backtest_bootstrap(spark: SparkSession, data_dir: str, settings: Se
 def restock_rate_backtest(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """Past restock forecasts against what sold after the batch would have arrived, by product type."""
     models = Models.over(spark, data_dir, settings)
-    return backtest.replay_restock_rate(models.stock_sku_daily_fact, models.sku_code_attributes, settings)
+    return backtest.replay_restock_rate(models.listed_days, models.sku_code_attributes, settings)
 
 
 def prior_strength_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,7 +125,6 @@ def unredeemed_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each finished order's learnt risk of ending unbought. The held-out log loss is logged."""
     models = Models.over(spark, data_dir)
     orders = unredeemed_risk.checkout_features(models.orders, models.order_lines_staged, models.business_orders_staged)
-    scored = unredeemed_risk.with_risk(materialize(orders, "checkout-features"))
-    held_out = unredeemed_risk.held_out_log_loss(scored).first()
-    log.info("Risk model on %d test orders: log loss %s, by payment type alone %s", *held_out)
-    return scored.selectExpr("order_id", "data_split", "is_unredeemed", "risk")
+    fit = unredeemed_risk.fit_risk(orders)
+    log.info("Risk model: log loss on test orders %s, by payment type alone %s", fit.test_loss, fit.baseline_test_loss)
+    return fit.rows.selectExpr("order_id", "data_split", "is_unredeemed", "risk")

@@ -23,6 +23,11 @@ def cancellation_reasons(spark: SparkSession, data_dir: str, settings: Settings
     )
 
 
+def storage_period_sensitivity(spark: SparkSession, data_dir: str, periods: Sequence[int] = (2, 7, 14)) -> DataFrame:
+    """How the cancellation reasons shift if pickup points are assumed to keep parcels for other `periods`."""
+    return deliveries.reasons_by_storage_period(Models.over(spark, data_dir).business_orders_staged, periods)
+
+
 def order_fee_allocation(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Each order's fees split over its lines, checked to add up to what the marketplace reported."""
     return publish(Store(spark, store_dir), Models.over(spark, data_dir), "order_fee_allocation")

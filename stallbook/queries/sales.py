@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stallbook.jobs.publish import publish
-from stallbook.plans import catalogue, lines, sales, settlement
+from stallbook.plans import catalogue, sales, settlement
 from stallbook.plans.models import Models
 from stallbook.settings import Settings
 from stallbook.storage.store import Store
@@ -47,8 +47,14 @@ def monthly_orders_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_margin_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which designs make money once fees, cost of goods and failed sales are counted."""
     models = Models.over(spark, data_dir)
-    events = sales.outcome_events(lines.with_margin(models.lines_with_fees, models.unit_costs_staged))
-    return sales.margin_by_model(events, catalogue.with_designs(models.sku_code_attributes, models["product_models"]))
+    designs = catalogue.with_designs(models.sku_code_attributes, models["product_models"])
+    return sales.margin_by_model(sales.outcome_events(models.lines_with_margin), designs)
+
+
+def sales_ratios_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Margin, fee and loss ratios per month and product type, with monthly subtotals and a grand total."""
+    models = Models.over(spark, data_dir)
+    return sales.headline_ratios(sales.outcome_events(models.lines_with_margin), models.sku_types)
 
 
 def loss_reason_mix(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:

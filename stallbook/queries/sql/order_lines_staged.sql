@@ -6,7 +6,7 @@ WITH prices AS (
 )
 SELECT order_id,
        position AS line_index,
-       md5(concat(length(order_id::TEXT), ':', order_id, length(position::TEXT), ':', position)) AS order_line_key,
+       concat(order_id, '-', position) AS order_line_key,
        element ->> 'shopSku' AS sku,
        element ->> 'marketSku' AS market_sku,
        element ->> 'offerName' AS product_name,

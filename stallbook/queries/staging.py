@@ -3,7 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stallbook.jobs.intake import accept_cost_file
+from stallbook.plans.catalogue import CARD_DETAILS
+from stallbook.plans.costs import COST_DETAILS
 from stallbook.plans.models import Models
+from stallbook.plans.settlement import SETTLEMENT_DETAILS
+from stallbook.plans.turnover import package_measurements
 from stallbook.sources.tables import RawTables
 from stallbook.storage.store import Store
 
@@ -40,12 +44,12 @@ def business_orders_staged(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def offers_staged(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed product card per SKU and catalogue snapshot."""
-    return Models.over(spark, data_dir).offers_staged
+    return Models.over(spark, data_dir).offers_staged.drop(*CARD_DETAILS)
 
 
 def settlement_lines_staged(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five appendices of the settlement report as one event table, with reissues applied."""
-    return Models.over(spark, data_dir).settlement_lines_staged
+    return Models.over(spark, data_dir).settlement_lines_staged.drop(*SETTLEMENT_DETAILS)
 
 
 def stock_levels_staged(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,4 +61,15 @@ def unit_costs_staged(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
     """The cost versions of the newest cost file. Rejected rows are quarantined, and fatal if `strict`."""
-    return accept_cost_file(Store(spark, store_dir), RawTables(spark, data_dir)["cogs_by_sku"], strict)
+    costs = accept_cost_file(Store(spark, store_dir), RawTables(spark, data_dir)["cogs_by_sku"], strict)
+    return costs.drop(*COST_DETAILS)
+
+
+def warehouses_staged(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every warehouse as it was last listed, with its address."""
+    return Models.over(spark, data_dir).warehouses_staged
+
+
+def package_measurements_staged(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The size and category under which each turnover report bills a product for storage."""
+    return package_measurements(RawTables(spark, data_dir)["goods_turnover"])

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stallbook.jobs.publish import publish
-from stallbook.plans import availability, catalogue, stock, stock_diagnostics, turnover
+from stallbook.plans import availability, catalogue, sku_days, stock_diagnostics, turnover
 from stallbook.plans.models import Models
 from stallbook.settings import Settings
 from stallbook.storage.store import Store
@@ -47,7 +47,7 @@ def size_runs_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sku_stockout_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each SKU's stock this morning, how long it has been sold out, and its recent stock-out days."""
-    return stock.stockout_history(Models.over(spark, data_dir).stock_days).selectExpr(
+    return sku_days.stockout_history(Models.over(spark, data_dir).stock_days).selectExpr(
         *"sku units_available_sod first_stocked_date last_in_stock_date".split(),
         *"is_stockout_now stockout_days_90 stockout_run_days".split(),
     )

@@ -9,14 +9,24 @@ DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The exports compress up to a hundredfold and are costly to parse, so a task should get fewer bytes than usual.
+    "spark.sql.files.maxPartitionBytes": "32m",
+    "spark.sql.files.openCostInBytes": "128k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # The models share most of their generated code, and a build uses far more than the default 100 classes.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # The plans are wide, and Spark would otherwise print each in full after every stage.
+    "spark.sql.ui.explainMode": "simple",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def get_session(master: str | None = None, conf: dict[str, str] | None = None) -> SparkSession:
     """Start or fetch a session. Without `master`, the choice is left to spark-submit.
 
-    Results depend on none of these settings: the library gives the same rows in any session time zone,
-    with ANSI mode on or off.
+    These settings are about speed only: the library gives the same rows in any session, whatever its time
+    zone or ANSI mode.
     """
     builder = SparkSession.builder.appName("stallbook").config(map=DEFAULTS | (conf or {}))
     return (builder.master(master) if master else builder).getOrCreate()

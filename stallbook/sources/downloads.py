@@ -1,6 +1,6 @@
 """Downloads as rows of `file_path`, `landed_at` and `content`, and the records inside them."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,15 +10,29 @@ from stallbook.sources.jsonl_files import jsonl_records
 from stallbook.sources.naming import IS_CSV, IS_JSONL, table_name
 from stallbook.storage.folders import Folder
 
+# Adds `content` to a listing. Jobs call it after they have chosen their files, so no other file is opened.
+Fetch = Callable[[DataFrame], DataFrame]
+
 _BINARY_FILES = "path string, modificationTime timestamp_ltz, length bigint, content binary"
 
 
+def as_given(files: DataFrame) -> DataFrame:
+    """The `Fetch` for files that already have their content."""
+    return files
+
+
 def list_downloads(spark: SparkSession, folder: str) -> DataFrame:
     """The files below a landing folder, without opening any. A file landed when it was last modified."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
     return _as_downloads(files, folder).drop("content")
 
 
+def read_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Individually named files, or glob patterns, with `file_path` cut down to the last two folders and the name."""
+    files = spark.read.format("binaryFile").load(list(paths))
+    return files.select(exprs(file_path="substring_index(path, '/', -3)", landed_at="modificationTime", content="content"))
+
+
 def stream_downloads(spark: SparkSession, folder: str, files_per_batch: int = 10_000) -> DataFrame:
     """The files below a landing folder as a stream. However old a file claims to be, it is not skipped."""
     options = {"recursiveFileLookup": True, "maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
@@ -26,12 +40,11 @@ def stream_downloads(spark: SparkSession, folder: str, files_per_batch: int = 10
     return _as_downloads(files, folder)
 
 
-def download_records(files: DataFrame, fetch: Callable[[DataFrame], DataFrame] = lambda files: files) -> DataFrame:
+def download_records(files: DataFrame, fetch: Fetch = as_given) -> DataFrame:
     """The records of CSV and JSONL downloads in one shape, each routed to its `table_name`.
 
     `fields` maps column names to text, with nested values as JSON. A JSONL row has its whole `line`, and
     `is_rejected` if that is no record. Every file has a row, with a null `record_no` if it holds nothing.
-    When `files` is only a listing, `fetch` adds the content.
     """
     origin = ("file_path", "landed_at")
     from_csv = csv_records(fetch(files.where(IS_CSV))).select(

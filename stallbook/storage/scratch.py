@@ -8,23 +8,22 @@ import atexit
 import shutil
 import tempfile
 import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stallbook.storage.folders import NewFolder
 
-_run_folders: dict[str, NewFolder] = {}
+# A thread-local Spark property, so that jobs submitted side by side inherit it.
+_SCOPE = "stallbook.scratch.scope"
 _lock = threading.Lock()
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """A new path inside this run's own folder under `spark.checkpoint.dir`."""
-    with _lock:
-        shared = _shared_folder(spark)
-        if shared not in _run_folders:
-            _run_folders[shared] = NewFolder(spark, shared, "stallbook-")
-        return f"{_run_folders[shared].path}/{label}-{uuid4().hex[:12]}"
+    """A new path below `spark.checkpoint.dir`, inside the current `scratch_scope` if there is one."""
+    return f"{_current_folder(spark)}/stallbook-{label}-{uuid4().hex}"
 
 
 def materialize(rows: DataFrame, label: str, partition_by: str | None = None) -> DataFrame:
@@ -34,21 +33,27 @@ def materialize(rows: DataFrame, label: str, partition_by: str | None = None) ->
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def release_scratch() -> None:
-    """Delete the scratch tables of this run. Frames that were built on them can no longer be read."""
-    with _lock:
-        while _run_folders:
-            _run_folders.popitem()[1].remove()
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Put the scratch tables made inside the block into a new folder, and delete that folder at its end."""
+    context = spark.sparkContext
+    outer, folder = context.getLocalProperty(_SCOPE), NewFolder(spark, _current_folder(spark), "stallbook-")
+    context.setLocalProperty(_SCOPE, folder.path)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(_SCOPE, outer)
+        folder.remove()
 
 
-def _shared_folder(spark: SparkSession) -> str:
+def _current_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if configured:
-        return configured
-    if context.master.partition("[")[0] != "local":
-        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-    folder = tempfile.mkdtemp(prefix="stallbook-")
-    atexit.register(shutil.rmtree, folder, ignore_errors=True)
-    context.setCheckpointDir(folder)
-    return context.getCheckpointDir()
+    with _lock:
+        shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+        if not shared:
+            if context.master.partition("[")[0] != "local":
+                raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
+            shared = tempfile.mkdtemp(prefix="stallbook-")
+            atexit.register(shutil.rmtree, shared, ignore_errors=True)
+            context.setCheckpointDir(shared)
+    return context.getLocalProperty(_SCOPE) or shared.rstrip("/")

@@ -10,6 +10,7 @@ from stallbook.plans.lines import with_allocated_fees, with_margin, with_order_f
 from stallbook.plans.orders import NESTED_COLUMNS, stage_lines, stage_orders
 from stallbook.plans.sales import SALES_MONEY, daily_sales
 from stallbook.storage.restate import by_month, restate
+from stallbook.storage.scratch import materialize
 from stallbook.storage.store import Store
 from stallbook.streaming.runner import run_stream
 
@@ -32,7 +33,7 @@ def upsert_orders(store: Store, batch: DataFrame) -> None:
 
 def follow_daily_sales(store: Store, downloads: DataFrame, costs: DataFrame, interval: str | None = None) -> DataFrame:
     """Keep `LIVE_SALES` current from a stream of raw order records and static unit costs, and return it."""
-    run_stream(downloads, store, LIVE_SALES, partial(restate_daily_sales, store, costs), interval)
+    run_stream(downloads, store, LIVE_SALES, partial(restate_daily_sales, store, materialize(costs, "costs")), interval)
     return store.read(LIVE_SALES)
 
 

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from stallbook.sources.tables import schema_of
+from stallbook.storage.scratch import scratch_scope
 from stallbook.storage.store import Store
 
 
@@ -22,8 +23,13 @@ def run_stream(
     Progress is saved in the store under the name of the job's `table`, so the next start resumes where this
     one ended. The table exists afterwards even if the stream has been empty so far.
     """
+
+    def apply_and_tidy(batch: DataFrame, _batch_id: int) -> None:
+        with scratch_scope(batch.sparkSession):
+            apply_batch(batch)
+
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(lambda batch, _: apply_batch(batch)).trigger(**trigger)
+    writer = stream.writeStream.foreachBatch(apply_and_tidy).trigger(**trigger)
     writer.start(checkpointLocation=f"{store.root}/progress/{table}").awaitTermination()
     if table not in store:
         apply_batch(store.spark.createDataFrame([], stream.schema))
