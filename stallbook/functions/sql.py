@@ -6,6 +6,9 @@ from datetime import date, datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# A dollar sign is escaped too, or Spark would replace ${name} by one of its settings.
+_ESCAPES = str.maketrans({"\\": r"\\", "'": r"\'", "$": r"\u0024"})
+
 
 def exprs(*plain: str, **named: str) -> list[Column]:
     """Columns for `select` or `agg`: positional expressions as they are, keyword ones under their name."""
@@ -17,7 +20,7 @@ def literal(value: object) -> str:
     if value is None:
         return "NULL"
     if isinstance(value, str):
-        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+        return f"'{value.translate(_ESCAPES)}'"
     if isinstance(value, datetime):
         if value.tzinfo is None:
             raise ValueError(f"{value} has no time zone")

@@ -149,9 +149,9 @@ class Build:
         return name in self._tested and any(result.status == ERROR for result in self._tested[name].result())
 
     def _publish(self, model: Model) -> bool:
-        for parent in model.parents:
-            if not self._is_ready(parent) or (self.skip_after_error and self._has_errors(parent)):
-                log.warning("Skipping %s because of %s", model.name, parent)
+        for ancestor in _ancestors(model):
+            if not self._is_ready(ancestor) or (self.skip_after_error and self._has_errors(ancestor)):
+                log.warning("Skipping %s because of %s", model.name, ancestor)
                 return False
         rows = self._models[model.name]
         if model.stored_as == "table":
@@ -175,6 +175,10 @@ def register_views(raw: RawTables, store: Store, settings: Settings = Settings()
         models[model.name].createOrReplaceTempView(model.name)
 
 
+def _ancestors(model: Model) -> set[str]:
+    return set(model.parents).union(*(_ancestors(parent) for parent in MODELS if parent.name in model.parents))
+
+
 def _stored_models(
     raw: RawTables, store: Store, settings: Settings, reused: Collection[str] = (), leave_out: Collection[Model] = ()
 ) -> Models:

@@ -77,12 +77,12 @@ def loaded_files(store: Store) -> DataFrame:
     stored = [rows.selectExpr("_SOURCE_FILE AS file_path", "1 AS stored") for rows in tables.values()]
     widths = ", ".join(f"{literal(name)}, {len(rows.columns) - 1}" for name, rows in tables.items())
     return (
-        union_all([store.read(MANIFEST), *stored])
+        union_all([store.read(MANIFEST).selectExpr("*", "0 AS stored"), *stored])
         .groupBy("file_path")
         .agg(
             *exprs(
                 table_name="max(table_name)",
-                rows_loaded="count(stored)",
+                rows_loaded="sum(stored)",
                 rows_rejected=total("rows_rejected"),
                 loaded_at="max(loaded_at)",
                 table_columns=f"int(map({widths})[max(table_name)])",

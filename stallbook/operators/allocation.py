@@ -32,9 +32,9 @@ def allocate(
     rounded, settled = {}, {}
     for name, amount in amounts.items():
         own_part = divide_money(f"{amount} * _part", "_whole")
-        rounded[f"_{name}"] = f"IF(is_anchor OR _whole = 0 OR {amount} = 0, NULL, {own_part})"
-        left_over = money(f"{amount} - sum(_{name}) {whole_group}")
-        settled[name] = f"IF(is_anchor, coalesce({left_over}, {amount}), coalesce(_{name}, 0))"
+        rounded[f"_rounded_{name}"] = f"IF(is_anchor OR _whole = 0 OR {amount} = 0, NULL, {own_part})"
+        left_over = money(f"{amount} - sum(_rounded_{name}) {whole_group}")
+        settled[name] = f"IF(is_anchor, coalesce({left_over}, {amount}), coalesce(_rounded_{name}, 0))"
     return (
         weighed.select(exprs("*", **rounded))
         .select(exprs("*", share=f"coalesce({ratio('_part', '_whole')}, 0)", **settled))

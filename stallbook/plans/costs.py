@@ -6,7 +6,7 @@ exports it is typed strictly: a row with unreadable text is rejected, never patc
 
 from pyspark.sql import DataFrame
 
-from stallbook.functions.parsing import read_date, read_decimal, read_flag
+from stallbook.functions.parsing import read_count, read_date, read_decimal, read_flag
 from stallbook.functions.sql import exprs, first_match
 from stallbook.operators.latest import latest_edition, latest_per_key
 from stallbook.operators.nested import evaluate_once
