@@ -10,10 +10,11 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stallbook.functions.sql import exprs
 from stallbook.jobs.build import Build, register_views
 from stallbook.jobs.incremental import ORDER_FACT, update_order_fact
 from stallbook.jobs.intake import UNREADABLE_WORKBOOKS, convert_workbooks
-from stallbook.jobs.load import load_folder, loaded_totals
+from stallbook.jobs.load import MANIFEST, load_folder
 from stallbook.jobs.refresh import refresh_snapshots
 from stallbook.plans.models import Models
 from stallbook.quality.checks import CheckFailed, enforce
@@ -58,7 +59,7 @@ def load(spark: SparkSession, args: Args) -> None:
     """Load new CSV and JSONL downloads into the store's raw tables."""
     store = Store(spark, args.store)
     load_folder(store, args.landing, reload=args.reload)
-    _deliver(loaded_totals(store))
+    _deliver(store.read(MANIFEST).groupBy("table_name").agg(*exprs(files="count(*)", records="sum(records)")))
 
 
 def workbooks(spark: SparkSession, args: Args) -> None:
@@ -108,7 +109,7 @@ def drift(spark: SparkSession, args: Args) -> None:
 
 def follow_landing(spark: SparkSession, args: Args) -> None:
     """Load downloads as a stream."""
-    _deliver(follow_downloads(Store(spark, args.store), stream_downloads(spark, args.landing), args.every))
+    follow_downloads(Store(spark, args.store), stream_downloads(spark, args.landing), args.every)
 
 
 def follow_orders(spark: SparkSession, args: Args) -> None:

@@ -18,7 +18,7 @@ def with_restock_rate(evidence: DataFrame, settings: Settings, calendar: DataFra
     the same days is therefore carried to today's point of the curve, then to the coming season by last year's
     index, and at last blended with the SKU's own sales in that season a year ago.
     """
-    curves = curves_now(month_curves(evidence, settings), calendar or history_calendar(evidence))
+    curves = curves_now(month_curves(evidence, settings), history_calendar(evidence) if calendar is None else calendar)
     placed = join_lookup(with_velocity(evidence, settings), curves, [*SCENARIO, "product_type_code"], spread_by="sku")
     compared = placed.select(
         exprs(

@@ -48,7 +48,7 @@ def fit_seasons(evidence: DataFrame, max_iterations: int = 100) -> SeasonFit:
     for iteration in range(1, max_iterations + 1):
         sums = pending.select("product_type_code", "effects", "days", "sold").mapInPandas(_sum_partition, _SUMS)
         stepped = sums.groupBy("product_type_code").applyInPandas(_step, _STATE)
-        state = materialize(stepped.union(settled) if settled else stepped, "month-effects")
+        state = materialize(stepped if settled is None else stepped.union(settled), "month-effects")
         error = state.selectExpr("coalesce(max(error), 0)").first()[0]
         if error < 1:
             return SeasonFit(_fitted_rows(join_lookup(skus, state, ["product_type_code"], "sku")), iteration, error)

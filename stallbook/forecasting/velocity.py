@@ -61,7 +61,6 @@ def size_ratios(evidence: DataFrame, settings: Settings) -> DataFrame:
     """
     strata = (
         evidence.where(f"{one_of('size', SIZES)} AND t_eff > 0")
-        .repartition("model_colour_code")
         .groupBy(*SCENARIO, "model_colour_code", "size", "t_eff")
         .agg(*exprs(units="sum(n_eff)", skus="count(*)"))
     )

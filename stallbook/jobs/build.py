@@ -103,12 +103,13 @@ class Build:
         self._models = _stored_models(self.raw, self.store, self.settings, _REUSED, leave_out=chosen)
         self._published: dict[str, Future[bool]] = {}
         self._tested: dict[str, Future[list[CheckResult]]] = {}
-        inputs = [] if self.select else [name for name in self._suite if name not in {model.name for model in MODELS}]
-        with JobPool(self.raw.spark, threads=2 * len(chosen) + len(inputs)) as pool:
+        # Few checks run at a time, so that they fill the gaps between builds and do not hold them up.
+        with JobPool(self.raw.spark, len(chosen)) as building, JobPool(self.raw.spark, 3) as testing:
             for model in chosen:
-                self._published[model.name] = pool.submit(self._publish, model)
-                self._tested[model.name] = pool.submit(self._test, model.name)
-            self._tested |= {name: pool.submit(self._test, name) for name in inputs}
+                self._published[model.name] = building.submit(self._publish, model)
+                self._tested[model.name] = testing.submit(self._test, model.name)
+            lists = [] if self.select else [name for name in self._suite if name not in self._tested]
+            self._tested |= {name: testing.submit(self._test, name) for name in lists}
         self.built = [model for model in chosen if self._is_ready(model.name)]
         self.skipped = [model for model in chosen if model not in self.built]
         self.results = [result for tested in self._tested.values() for result in tested.result()]

@@ -30,7 +30,8 @@ def load_folder(store: Store, folder: str, listing: DataFrame | None = None, rel
     `listing` gives `file_path` and `landed_at` where the downloader keeps such a log, and spares listing the
     folder.
     """
-    load_downloads(store, listing or list_downloads(store.spark, folder), partial(with_content, folder=folder), reload)
+    files = list_downloads(store.spark, folder) if listing is None else listing
+    load_downloads(store, files, partial(with_content, folder=folder), reload)
 
 
 def load_downloads(store: Store, files: DataFrame, fetch: Fetch = as_given, reload: bool = False) -> None:
@@ -43,14 +44,18 @@ def load_downloads(store: Store, files: DataFrame, fetch: Fetch = as_given, relo
         store.commit(drop=[*loaded_tables(store), MANIFEST, QUARANTINE])
     if MANIFEST in store:
         files = files.join(store.read(MANIFEST), "file_path", "left_anti")
-    records = materialize(download_records(files, fetch), "records", partition_by="table_name")
+    parsed = download_records(files, fetch).selectExpr("*", "md5(table_name) AS table_folder")
+    records = materialize(parsed, "records", partition_by="table_folder")
     entries = records.groupBy(exprs("file_path", "table_name", loaded_at="landed_at")).agg(
         *exprs(records=f"count_if({_IS_RECORD})", rows_rejected="count_if(is_rejected)")
     )
     rejected = records.where("is_rejected").selectExpr("table_name", "file_path", "record_no AS line_no", "line")
 
     with JobPool(store.spark) as pool:
-        bookkeeping = [pool.submit(store.stage, *table, "table_name", ()) for table in ((MANIFEST, entries), (QUARANTINE, rejected))]
+        bookkeeping = [
+            pool.submit(store.stage, name, rows, partition_by="table_name", replaces=())
+            for name, rows in {MANIFEST: entries, QUARANTINE: rejected}.items()
+        ]
 
         def load_table(table: str, columns: list[str]) -> None:
             rows = store.stage(table, _table_rows(records, table, columns), replaces=())
@@ -85,7 +90,7 @@ def loaded_files(store: Store) -> DataFrame:
                 rows_loaded="sum(stored)",
                 rows_rejected=total("rows_rejected"),
                 loaded_at="max(loaded_at)",
-                table_columns=f"int(map({widths})[max(table_name)])",
+                table_columns=f"CAST(map({widths}) AS MAP<STRING, INT>)[max(table_name)]",
             )
         )
     )
@@ -112,5 +117,5 @@ def _columns_by_table(records: DataFrame) -> dict[str, list[str]]:
 
 def _table_rows(records: DataFrame, table: str, columns: list[str]) -> DataFrame:
     values = {name: "line" if name == "_RAW_JSON" else f"fields['{name}']" for name in columns}
-    own = records.where(f"table_name = {literal(table)} AND {_IS_RECORD}")
+    own = records.where(f"table_folder = md5({literal(table)}) AND {_IS_RECORD}")
     return own.select(exprs(**values, _LOADED_AT="landed_at", _SOURCE_FILE="file_path", _RECORD_NO="record_no"))

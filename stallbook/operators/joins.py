@@ -21,8 +21,10 @@ def fits_broadcast(lookup: DataFrame) -> bool:
     return sum(int(str(tables.apply(i).stats().sizeInBytes())) for i in range(tables.size())) <= threshold
 
 
-def join_lookup(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
-    """Left-join a lookup that has one row per key. A null key matches the lookup's null key, if it has one.
+def join_lookup(
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, where: str = "true"
+) -> DataFrame:
+    """Left-join a lookup in which `keys` and `where` find at most one row. A null key matches a null key.
 
     A lookup of checked size is broadcast. A larger one is salted: the facts of each key are dealt into
     buckets by `spread_by`, some column with many values. Both sides are then plain shuffles, which lets
@@ -36,25 +38,10 @@ def join_lookup(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], spread
         lookup = lookup.selectExpr("*", f"explode(sequence(0, {SALT_BUCKETS - 1})) AS _salt")
         keys.append("_salt")
     renamed = {key: f"_lookup_{key}" for key in keys}
-    matches = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in renamed.items()))
+    matches = F.expr(" AND ".join([*(f"{key} <=> {other}" for key, other in renamed.items()), f"({where})"]))
     return facts.join(lookup.withColumnsRenamed(renamed), matches, "left").drop("_salt", *renamed.values())
 
 
-def with_versions_in_force(facts: DataFrame, versions: DataFrame, key: str, day: str, spread_by: str) -> DataFrame:
-    """Add `versions_in_force`: the key's versions that cover the fact's `day`, latest start first.
-
-    Versions run from `valid_from` through `valid_to`, which is open when null. A key has at most one version
-    per start date, so its list is bounded by the calendar and travels as one row; overlapping versions
-    therefore never multiply a fact.
-    """
-    payload = ", ".join(name for name in versions.columns if name not in (key, "valid_from"))
-    timeline = f"sort_array(collect_list(struct(valid_from, {payload})), false)"
-    timelines = versions.groupBy(key).agg(*exprs(_timeline=timeline))
-    covering = f"filter(_timeline, v -> {day} BETWEEN v.valid_from AND coalesce(v.valid_to, {day}))"
-    joined = join_lookup(facts, timelines, [key], spread_by)
-    return joined.select(exprs("*", versions_in_force=f"coalesce({covering}, array())")).drop("_timeline")
-
-
 def side_by_side(keys: Sequence[str], **sides: DataFrame) -> DataFrame:
     """Full outer join of two frames that have one row per key, null keys matching each other.
 

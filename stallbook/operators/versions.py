@@ -1,16 +1,49 @@
-"""Turn full snapshots into a history of versions (a type 2 dimension)."""
+"""Values that change over time: build their history from snapshots, and look up the version of a day."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
 from stallbook.functions.sql import exprs
-from stallbook.operators.joins import union_all
+from stallbook.operators.joins import join_lookup, union_all
 from stallbook.operators.latest import overall
+from stallbook.operators.nested import evaluate_once
 from stallbook.operators.timeline import observed_days
 
 
-def merge_snapshots(history: DataFrame | None, snapshots: DataFrame, key: str, day: str, tracked: Sequence[str]) -> DataFrame:
+def join_version(facts: DataFrame, versions: DataFrame, key: str, day: str, spread_by: str) -> DataFrame:
+    """Add the columns of the key's version that covers the fact's `day`, and `versions_in_force`.
+
+    Versions run from `valid_from` through `valid_to`, which is open when null; where they overlap, the latest
+    start wins. They are first cut into periods that do not overlap, so the join never multiplies a fact and
+    nothing has to be ranked afterwards. A key has one version per start date at most, which bounds its list.
+    """
+    payload = [name for name in versions.columns if name not in (key, "valid_from", "valid_to")]
+    newest_first = f"sort_array(collect_list(struct(valid_from, valid_to, {', '.join(payload)})), false)"
+    turns = "array_compact(array_union(timeline.valid_from, transform(timeline.valid_to, last -> last + 1)))"
+    starts = (
+        versions.where(f"{key} IS NOT NULL")
+        .groupBy(key)
+        .agg(*exprs(timeline=newest_first))
+        .selectExpr("*", f"explode({turns}) AS _start")
+    )
+    covering = "filter(timeline, v -> _start BETWEEN v.valid_from AND coalesce(v.valid_to, _start))"
+    periods = evaluate_once(starts, covering=covering).select(
+        exprs(
+            key,
+            "_start",
+            **{name: f"get(covering, 0).{name}" for name in payload},
+            versions_in_force="size(covering)",
+        )
+    )
+    bounded = periods.selectExpr("*", f"lead(_start) OVER (PARTITION BY {key} ORDER BY _start) AS _end")
+    within = f"{day} >= _start AND ({day} < _end OR _end IS NULL)"
+    return join_lookup(facts, bounded, [key], spread_by, within).drop("_start", "_end").fillna(0, "versions_in_force")
+
+
+def merge_snapshots(
+    history: DataFrame | None, snapshots: DataFrame, key: str, day: str, tracked: Sequence[str]
+) -> DataFrame:
     """Extend `history` by any number of newer snapshots, each with one row per key.
 
     A version lasts from `valid_from` up to, not including, `valid_to`. It ends when a tracked value changes

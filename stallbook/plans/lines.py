@@ -7,8 +7,9 @@ from stallbook.functions.dates import market_date
 from stallbook.functions.money import money, pro_rata
 from stallbook.functions.sql import array_greatest, array_total, exprs, first_match, one_of
 from stallbook.operators.allocation import allocate
-from stallbook.operators.joins import join_lookup, with_versions_in_force
+from stallbook.operators.joins import join_lookup
 from stallbook.operators.nested import evaluate_once
+from stallbook.operators.versions import join_version
 from stallbook.plans.orders import with_fee_totals
 
 # The marketplace's order statuses, by stage.
@@ -115,20 +116,9 @@ def with_loss_reasons(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
 def with_unit_costs(lines: DataFrame, costs: DataFrame) -> DataFrame:
     """Add the cost in force on the delivery day, and `cost_versions`, the number of versions that claim it."""
     versions = costs.selectExpr("sku", "valid_from", "valid_to", "unit_cost", "cost_basis", "is_estimate")
-    newest = "get(versions_in_force, 0)"
-    return (
-        with_versions_in_force(lines, versions, "sku", "delivered_date", spread_by="order_id")
-        .select(
-            exprs(
-                "*",
-                unit_cost=f"{newest}.unit_cost",
-                cost_basis=f"{newest}.cost_basis",
-                is_cost_estimate=f"{newest}.is_estimate IS TRUE",
-                cost_versions="bigint(size(versions_in_force))",
-            )
-        )
-        .drop("versions_in_force")
-    )
+    costed = join_version(lines, versions, "sku", "delivered_date", spread_by="order_id")
+    named = exprs("*", is_cost_estimate="is_estimate IS TRUE", cost_versions="bigint(versions_in_force)")
+    return costed.select(named).drop("is_estimate", "versions_in_force")
 
 
 def with_margin(lines: DataFrame, costs: DataFrame) -> DataFrame:

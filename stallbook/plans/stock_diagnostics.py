@@ -91,7 +91,6 @@ def demand_cover(stock: DataFrame, lines: DataFrame) -> DataFrame:
         lines.where(f"{IS_REAL} AND sku IS NOT NULL AND ordered_date IS NOT NULL")
         .groupBy("sku", "ordered_date", "units_ordered")
         .agg(*exprs(line_count="count(*)"))
-        .withColumn("report_days", overall(totals, "collect_set(snapshot_date)"))
     )
     sides = {
         f"{name}_{lag}": f"max(IF(lag = {lag}, units_{name}, NULL))" for name in ("available", "fit") for lag in (0, 1)
@@ -102,7 +101,12 @@ def demand_cover(stock: DataFrame, lines: DataFrame) -> DataFrame:
         .agg(*exprs(**sides))
     )
     known = {f"is_known_{lag}": f"array_contains(report_days, ordered_date - {lag})" for lag in (0, 1)}
-    matched = asked.join(around, ["sku", "ordered_date"], "left").fillna(0, list(sides)).select(exprs("*", **known))
+    matched = (
+        asked.join(around, ["sku", "ordered_date"], "left")
+        .fillna(0, list(sides))
+        .withColumn("report_days", overall(totals, "collect_set(snapshot_date)"))
+        .select(exprs("*", **known))
+    )
 
     def outcome(lag: int) -> str:
         is_short = f"is_known_{lag} AND available_{lag} < units_ordered"

@@ -7,4 +7,4 @@ SELECT month_start, product_type_code, (2 - grouping(month_start) - grouping(pro
        if(sum(units) < 5, NULL, sum(if(outcome = 'returned', units_lost, 0)) / sum(units)) AS return_rate
 FROM (SELECT *, date_trunc('month', event_date)::DATE AS month_start, units_delivered + units_lost AS units
       FROM sales_report_daily)
-GROUP BY ROLLUP (month_start, product_type_code)
+GROUP BY ROLLUP (month_start, product_type_code) HAVING count(*) > 0

@@ -19,6 +19,8 @@ DEFAULTS = {
     # The plans are wide, and Spark would otherwise print each in full after every stage.
     "spark.sql.ui.explainMode": "simple",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Spares every JVM the seconds it takes to build the ICU case tables.
+    "spark.sql.icu.caseMappings.enabled": "false",
 }
 
 

@@ -34,7 +34,8 @@ def workbook_rows(files: DataFrame) -> DataFrame:
 
     A workbook that cannot be read to the end gives a single row instead, with only `error` set.
     """
-    workbooks = files.where(IS_WORKBOOK).select("file_path", "content")
+    # Parsing costs far more than moving the compressed bytes, so the files are dealt out evenly first.
+    workbooks = files.where(IS_WORKBOOK).select("file_path", "content").repartition("file_path")
     return workbooks.mapInArrow(_read_workbooks, from_arrow_schema(_ROWS))
 
 

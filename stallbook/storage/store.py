@@ -8,7 +8,7 @@ import json
 import threading
 from collections.abc import Collection
 from dataclasses import dataclass
-from urllib.parse import quote, unquote
+from urllib.parse import quote, unquote, unquote_plus
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -96,9 +96,9 @@ class Store:
             rows.write.parquet(target.path)
             return Change(table, rows.schema, {UNPARTITIONED: location}, replaces)
         # Rebalancing merges small partitions into few files and splits a hot one over many tasks.
-        balanced = rows.withColumn(_PARTITION, F.expr(partition_by)).hint("rebalance", _PARTITION)
+        balanced = rows.withColumn(_PARTITION, F.url_encode(F.expr(partition_by))).hint("rebalance", _PARTITION)
         balanced.write.partitionBy(_PARTITION).parquet(target.path)
-        folders = {unquote(name.partition("=")[2]): f"{location}/{name}" for name in target.names()}
+        folders = {unquote_plus(unquote(name.partition("=")[2])): f"{location}/{name}" for name in target.names()}
         return Change(table, rows.schema, folders, replaces)
 
     def commit(self, *changes: Change, drop: Collection[str] = (), **properties: object) -> None:

@@ -22,7 +22,7 @@ FILES = {
     "sales/4/ignored.CSV": "id\n3\n",
     "orders/1/a.jsonl": '{"id": 1, "items": [1]}\n{"id": \n',
     "orders/2/empty.jsonl": "",
-    "other/1/empty.csv": "",
+    "прочее +%/1/empty.csv": "",
 }
 
 
@@ -58,7 +58,7 @@ def test_a_stop_between_tables_loses_and_doubles_nothing(spark, store, monkeypat
     with pytest.raises(OSError, match="stopped"):
         load_downloads(store, downloads(spark, FILES))
     restarted = Store(spark, store.root)
-    assert loaded_tables(restarted) == ["OTHER_EMPTY", "SALES_SHEET_A"]
+    assert loaded_tables(restarted) == ["SALES_SHEET_A", "ПРОЧЕЕ +%_EMPTY"]
     load_downloads(restarted, downloads(spark, FILES))
     assert_loaded_once(restarted)
 

@@ -10,12 +10,13 @@ import pytest
 
 from stallbook.operators.allocation import allocate
 from stallbook.operators.bootstrap import resampled_sums
-from stallbook.operators.joins import differences, fits_broadcast, join_lookup, with_versions_in_force
+from stallbook.operators.joins import differences, fits_broadcast, join_lookup
 from stallbook.operators.latest import latest_edition, latest_per_key
 from stallbook.operators.nested import unpivot_positive
 from stallbook.operators.ranking import with_rank
 from stallbook.operators.ratios import Ratio, ratios_of_sums
 from stallbook.operators.timeline import day_runs, fill_gaps
+from stallbook.operators.versions import join_version
 from stallbook.storage.scratch import materialize
 from tests.comparing import tuples
 
@@ -82,14 +83,28 @@ def test_salting_spreads_a_hot_key_over_tasks(spark):
     assert max(sizes.values()) < 8000 / 3
 
 
-def test_versions_cover_both_ends_and_never_multiply_a_fact(spark):
-    spans = [("a", january(1), january(10), 1), ("a", january(10), None, 2), ("b", january(5), january(6), 3)]
-    versions = spark.createDataFrame(spans, "k string, valid_from date, valid_to date, v int")
-    expected = {("a", 1): [1], ("a", 10): [2, 1], ("a", 31): [2], ("a", None): [], ("b", 7): [], (None, 5): []}
-    facts = spark.createDataFrame([(key, january(day)) for key, day in expected], "k string, d date")
-    found = tuples(with_versions_in_force(facts, versions, "k", "d", "d"), "k", "day(d)", "versions_in_force.v")
-    assert {(key, day): values for key, day, values in found} == expected
-    assert len(found) == len(expected)
+def test_latest_covering_version_is_joined_and_no_fact_is_multiplied(spark):
+    chance = random.Random(0)
+    spans = [
+        (key, start, chance.choice([None, start - 1, start, start + 3, start + 9]))
+        for key in range(30)
+        for start in chance.sample(range(2, 20), key % 6)
+    ]
+    versions = [(key, january(start), january(end), start) for key, start, end in spans]
+    facts = [(key, day) for key in (None, *range(30)) for day in (None, *range(1, 32))]
+
+    def by_hand(key, day):
+        starts = [start for other, start, end in spans if other == key and day and start <= day <= (end or day)]
+        return key, day, max(starts, default=None), len(starts)
+
+    joined = join_version(
+        spark.createDataFrame([(key, january(day)) for key, day in facts], "k int, d date"),
+        spark.createDataFrame(versions, "k int, valid_from date, valid_to date, v int"),
+        key="k",
+        day="d",
+        spread_by="d",
+    )
+    assert tuples(joined, "k", "day(d)", "v", "versions_in_force") == [by_hand(*fact) for fact in facts]
 
 
 def test_differences_look_from_both_sides(spark):
