@@ -4,10 +4,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from stallbook.functions.sql import exprs
+from stallbook.functions.sql import exprs, struct_of
 from stallbook.operators.joins import join_lookup, union_all
 from stallbook.operators.latest import overall
-from stallbook.operators.nested import evaluate_once
 from stallbook.operators.timeline import observed_days
 
 
@@ -20,25 +19,21 @@ def join_version(facts: DataFrame, versions: DataFrame, key: str, day: str, spre
     """
     payload = [name for name in versions.columns if name not in (key, "valid_from", "valid_to")]
     newest_first = f"sort_array(collect_list(struct(valid_from, valid_to, {', '.join(payload)})), false)"
-    turns = "array_compact(array_union(timeline.valid_from, transform(timeline.valid_to, last -> last + 1)))"
-    starts = (
+    turns = "sort_array(array_compact(array_union(timeline.valid_from, transform(timeline.valid_to, d -> d + 1))))"
+    covering = "filter(timeline, v -> turn BETWEEN v.valid_from AND coalesce(v.valid_to, turn))"
+    period = struct_of(
+        _start="turn", _end="get(turns, i + 1)", version=f"get({covering}, 0)", versions_in_force=f"size({covering})"
+    )
+    periods = (
         versions.where(f"{key} IS NOT NULL")
         .groupBy(key)
         .agg(*exprs(timeline=newest_first))
-        .selectExpr("*", f"explode({turns}) AS _start")
-    )
-    covering = "filter(timeline, v -> _start BETWEEN v.valid_from AND coalesce(v.valid_to, _start))"
-    periods = evaluate_once(starts, covering=covering).select(
-        exprs(
-            key,
-            "_start",
-            **{name: f"get(covering, 0).{name}" for name in payload},
-            versions_in_force="size(covering)",
-        )
+        .select(exprs("*", turns=turns))
+        .selectExpr(key, f"inline(transform(turns, (turn, i) -> {period}))")
+        .selectExpr(key, "_start", "_end", "versions_in_force", *(f"version.{name}" for name in payload))
     )
-    bounded = periods.selectExpr("*", f"lead(_start) OVER (PARTITION BY {key} ORDER BY _start) AS _end")
     within = f"{day} >= _start AND ({day} < _end OR _end IS NULL)"
-    return join_lookup(facts, bounded, [key], spread_by, within).drop("_start", "_end").fillna(0, "versions_in_force")
+    return join_lookup(facts, periods, [key], spread_by, within).drop("_start", "_end").fillna(0, "versions_in_force")
 
 
 def merge_snapshots(

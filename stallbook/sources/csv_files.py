@@ -23,8 +23,9 @@ def _field_pattern(separator: str) -> str:
 
 
 def _split_records(separator: str) -> str:
-    field = _field_pattern(separator)
-    return rf"regexp_extract_all(text, r'({field}(?:{separator}{field})*+)(?:\r?\n|\z)', 1)"
+    """A quote opens a quoted field only at the start of a field; anywhere else it is an ordinary character."""
+    piece = rf'[^"\r\n]++|(?<![^{separator}\n])"{_QUOTED_TEXT}"?|"|\r(?!\n)'
+    return f"regexp_extract_all(text, r'(?:{piece})++', 0)"
 
 
 def _split_fields(record: str) -> str:
@@ -46,11 +47,11 @@ def csv_records(files: DataFrame) -> DataFrame:
     """
     passed_on = [name for name in files.columns if name != "content"]
     texts = evaluate_once(files.where(IS_CSV), text=read_utf8("content"))
-    first_line = r"regexp_extract(text, r'^(?:\r?\n)*+([^\n]*)', 1)"
+    first_line = r"substring_index(trim(LEADING '\r\n' FROM text), '\n', 1)"
     more_semicolons = f"length(replace({first_line}, ';')) < length(replace({first_line}, ','))"
     split = evaluate_once(
         evaluate_once(texts, has_semicolons=more_semicolons),
-        records=f"array_remove(IF(has_semicolons, {_split_records(';')}, {_split_records(',')}), '')",
+        records=f"IF(has_semicolons, {_split_records(';')}, {_split_records(',')})",
     )
     headed = evaluate_once(split, headings=f"transform({_split_fields('get(records, 0)')}, h -> {column_name('h')})")
     usable = "transform(headings, (h, i) -> IF(h != '' AND array_position(headings, h) = i + 1, h, NULL))"

@@ -7,7 +7,8 @@ parser rewrites numbers (`1.50`, long ids) and accepts lines that go on after th
 import json
 import re
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -26,7 +27,6 @@ LINES_PER_SLICE = 1024
 _MEMBERS = pa.list_(pa.struct([("name", pa.string()), ("kind", pa.string()), ("text", pa.string())]))
 _KINDS = {'"': "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean", "n": "null"}
 _PUNCTUATION = re.compile(r"[\s,:]*")
-_NOT_A_NAME = re.compile(NOT_A_NAME_CHARACTER)
 _LONE_SURROGATE = re.compile(r"[\ud800-\udfff]")
 
 
@@ -46,12 +46,13 @@ def jsonl_records(files: DataFrame) -> DataFrame:
 
 def _add_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     decoder = json.JSONDecoder(parse_int=str, parse_float=str, parse_constant=_refuse_constant)
+    name_of = lru_cache(4096)(lambda key: re.sub(NOT_A_NAME_CHARACTER, "_", key).strip("_").upper())
     for batch in batches:
-        members = [_members(decoder, line) if line else None for line in batch["line"].to_pylist()]
+        members = [_members(line, decoder, name_of) if line else None for line in batch["line"].to_pylist()]
         yield batch.append_column("members", pa.array(members, _MEMBERS))
 
 
-def _members(decoder: json.JSONDecoder, line: str) -> list[tuple[str, str, str | None]] | None:
+def _members(line: str, decoder: json.JSONDecoder, name_of: Callable[[str], str]) -> list[tuple] | None:
     try:
         if not isinstance(decoder.decode(line), dict):
             return None
@@ -64,7 +65,7 @@ def _members(decoder: json.JSONDecoder, line: str) -> list[tuple[str, str, str |
         value, position = decoder.raw_decode(line, start)
         kind = _KINDS.get(line[start], "number")
         text = _LONE_SURROGATE.sub("�", value) if kind == "string" else line[start:position]
-        if name := _NOT_A_NAME.sub("_", key).strip("_").upper():
+        if name := name_of(key):
             members[name] = (name, kind, None if kind == "null" else text)
     return list(members.values())
 

@@ -17,15 +17,24 @@ def flatten_stock_pages(files: DataFrame) -> DataFrame:
     """One record per warehouse and offer of every page, with its `stocks`. Broken pages give none."""
     pages = files.where("startswith(file_path, 'stock_snapshots/') AND endswith(file_path, '.json')")
     listed = f"{read_json(read_utf8('content'), PAGE)}.result.warehouses"
-    warehouses = explode_indexed(pages, listed, "warehouse_index", "warehouse")
-    stock = struct_of(type="s.type", count=read_count("s.count", json=True))
-    return explode_indexed(warehouses, "warehouse.offers", "offer_index", "offer").select(
+    # The warehouse is taken apart first, or each of its offers would carry a copy of all the others.
+    warehouses = explode_indexed(pages, listed, "warehouse_index", "warehouse").select(
         exprs(
             "file_path",
             "warehouse_index",
-            "offer_index",
             snapshot_date=folder_date("file_path"),
             warehouse_id=read_count("warehouse.warehouseId", json=True),
+            offers="warehouse.offers",
+        )
+    )
+    stock = struct_of(type="s.type", count=read_count("s.count", json=True))
+    return explode_indexed(warehouses, "offers", "offer_index", "offer").select(
+        exprs(
+            "file_path",
+            "warehouse_index",
+            "offer_index",
+            "snapshot_date",
+            "warehouse_id",
             sku="offer.offerId",
             updated_at=read_instant("offer.updatedAt"),
             stocks=f"coalesce(transform(offer.stocks, s -> {stock}), array())",
@@ -36,7 +45,8 @@ def flatten_stock_pages(files: DataFrame) -> DataFrame:
 def write_stock_records(records: DataFrame, folder: str) -> DataFrame:
     """Write the records as JSONL into a new folder, one subfolder per snapshot date, and read them back."""
     records.write.options(**_JSONL_OPTIONS).partitionBy("snapshot_date").json(folder)
-    return records.sparkSession.read.schema(records.schema).options(**_JSONL_OPTIONS).json(folder).select(records.columns)
+    reader = records.sparkSession.read.schema(records.schema).options(**_JSONL_OPTIONS)
+    return reader.json(folder).select(records.columns)
 
 
 def with_stock_totals(records: DataFrame) -> DataFrame:
