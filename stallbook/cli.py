@@ -48,6 +48,8 @@ _OPTIONS = {
     "--csv-dir": {"required": True, "help": "folder for the CSV files"},
     "--select": {"nargs": "+", "default": (), "metavar": "NAME", "help": "only these layers or models"},
     "--skip-after-error": {"action": "store_true", "help": "skip the dependants of a model that fails a check"},
+    "--incremental": {"action": "store_true", "help": "restate recent orders instead of rebuilding their fact"},
+    "--lists": {"help": "folder with the hand-kept lists as CSV files, in place of their Parquet tables"},
     "--full-refresh": {"action": "store_true", "help": "rebuild the table whole"},
     "--check": {"action": "store_true", "help": "fail if a column is undocumented"},
     "paths": {"nargs": "+", "help": "workbook files or glob patterns"},
@@ -80,7 +82,7 @@ def refresh(spark: SparkSession, args: Args) -> None:
 def build(spark: SparkSession, args: Args) -> None:
     """Build, publish and test the models."""
     raw = _raw_with_loads(spark, args)
-    enforce(Build(raw, raw.loads, args.settings, args.select, args.skip_after_error).run().results)
+    enforce(Build(raw, raw.loads, args.settings, args.select, args.skip_after_error, args.incremental).run().results)
 
 
 def update_orders(spark: SparkSession, args: Args) -> None:
@@ -183,7 +185,7 @@ def _parser() -> argparse.ArgumentParser:
     add(load, "--landing", "--store", "--reload")
     add(workbooks, "paths", "--csv-dir", "--store")
     add(refresh, "--landing", "--data", "--store")
-    add(build, "--data", "--store", "--select", "--skip-after-error")
+    add(build, "--data", "--store", "--lists", "--select", "--skip-after-error", "--incremental")
     add(update_orders, "--data", "--store", "--full-refresh")
     add(audit_orders, "--data", "--store")
     add(drift, "--landing", "--data", "--check", "--output")
@@ -191,7 +193,7 @@ def _parser() -> argparse.ArgumentParser:
     add(follow_orders, "--feed", "--store", "--every")
     add(follow_sales, "--feed", "--data", "--store", "--every")
     add(follow_stock, "--feed", "--store", "--every")
-    add(sql, "statement", "--data", "--store", "--output")
+    add(sql, "statement", "--data", "--store", "--lists", "--output")
     named = add(query, "--data", "--output")
     named.add_argument("name", choices=QUERIES, metavar="NAME", help=", ".join(QUERIES))
     named.add_argument("--store", help="keep what the query publishes in this folder")
@@ -205,7 +207,7 @@ def _instant(text: str) -> datetime:
 
 
 def _raw_with_loads(spark: SparkSession, args: Args) -> RawTables:
-    return RawTables(spark, args.data, loads=Store(spark, args.store))
+    return RawTables(spark, args.data, loads=Store(spark, args.store), lists=getattr(args, "lists", None))
 
 
 def _deliver(rows: DataFrame, output: str | None = None) -> None:

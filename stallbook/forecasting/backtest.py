@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from stallbook.forecasting.evidence import IS_EVIDENCE, SCENARIO, sales_evidence, with_attributes
 from stallbook.forecasting.restock import with_restock_rate
 from stallbook.forecasting.velocity import with_velocity
-from stallbook.functions.sql import array_of, exprs, ratio, struct_of
+from stallbook.functions.sql import exprs, ratio, struct_of
 from stallbook.functions.statistics import poisson_deviance
 from stallbook.operators.bootstrap import resampled_sums
 from stallbook.operators.joins import join_lookup, union_all
@@ -72,7 +72,12 @@ def replay_velocity(
         .join(later_sales(days, VELOCITY_CUTOFFS, 0, VELOCITY_TARGET_DAYS), ["cutoff_date", "sku"])
         .select(
             exprs(
-                *("half_life_days", "prior_units", "cutoff_date", "sku", "target_days", "actual_units"),
+                "half_life_days",
+                "prior_units",
+                "cutoff_date",
+                "sku",
+                "target_days",
+                "actual_units",
                 predicted_units="velocity_recent * target_days",
                 baseline_units=f"{baseline} * target_days",
                 velocity_basis="velocity_basis",

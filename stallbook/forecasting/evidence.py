@@ -50,7 +50,8 @@ def sales_evidence(
             month_start=month_start("date_day"),
         )
     )
-    weighted = aged.selectExpr("*", f"explode({array_of(half_lives or [settings.half_life_days])}) AS half_life_days").select(
+    half_life_choices = array_of(half_lives or [settings.half_life_days])
+    weighted = aged.selectExpr("*", f"explode({half_life_choices}) AS half_life_days").select(
         exprs(
             "*",
             weight=f"IF(in_life, {decay('age', 'half_life_days')}, 0)",

@@ -18,7 +18,9 @@ _LOG_LIKELIHOOD = (
 )
 
 
-def fit_prior_units(evidence: DataFrame, low: float = 0.01, high: float = 1000.0, points: int = 65, passes: int = 3) -> DataFrame:
+def fit_prior_units(
+    evidence: DataFrame, low: float = 0.01, high: float = 1000.0, points: int = 65, passes: int = 3
+) -> DataFrame:
     """One row: the SKUs used, the most likely `prior_units` between `low` and `high`, and its log-likelihood.
 
     Each pass over the SKUs scores a whole grid of candidates, and the next one zooms in around every peak.

@@ -27,7 +27,8 @@ def with_restock_rate(evidence: DataFrame, settings: Settings, calendar: DataFra
             _index=f"IF(coverage >= {literal(settings.season_min_coverage)}, season_index_raw, NULL)",
         )
     )
-    strength = f"IF(n_eff > 0 AND curve_units = 0, NULL, {shrunk_rate('n_eff', 'curve_units', 'size_index', 'prior_units')})"
+    against_curve = shrunk_rate("n_eff", "curve_units", "size_index", "prior_units")
+    strength = f"IF(n_eff > 0 AND curve_units = 0, NULL, {against_curve})"
     index = clamp("_index", settings.season_index_min, settings.season_index_max)
     today = compared.select(
         exprs(
@@ -35,7 +36,9 @@ def with_restock_rate(evidence: DataFrame, settings: Settings, calendar: DataFra
             velocity_strength=strength,
             velocity_now=f"coalesce({strength} * coalesce(curve_now, type_velocity, brand_velocity), velocity_recent)",
             season_index=f"coalesce({index}, 1)",
-            season_basis=first_match({"no_history": "_index IS NULL", "clamped": f"_index != {index}"}, "type_last_year"),
+            season_basis=first_match(
+                {"no_history": "_index IS NULL", "clamped": f"_index != {index}"}, "type_last_year"
+            ),
         )
     )
     prior, prior_units = "velocity_now * season_index", literal(settings.season_prior_units)

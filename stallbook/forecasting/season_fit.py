@@ -42,7 +42,9 @@ class SeasonFit(NamedTuple):
 
 def fit_seasons(evidence: DataFrame, max_iterations: int = 100) -> SeasonFit:
     """Fit both effects for every typed SKU and month with evidence; a type's SKU effects average 1."""
-    skus = materialize(_on_common_months(evidence.where("product_type_code IS NOT NULL AND life_days > 0")), "sku-months")
+    skus = materialize(
+        _on_common_months(evidence.where("product_type_code IS NOT NULL AND life_days > 0")), "sku-months"
+    )
     pending = skus.select(exprs("*", effects="array_repeat(1D, size(axis))"))
     settled = None
     for iteration in range(1, max_iterations + 1):
@@ -63,7 +65,9 @@ def _on_common_months(evidence: DataFrame) -> DataFrame:
     indexed = evaluate_once(evidence.withColumn("axis", axis), by_month="map_from_arrays(months.month_start, months)")
     return indexed.select(
         exprs(
-            *("sku", "product_type_code", "axis"),
+            "sku",
+            "product_type_code",
+            "axis",
             days="transform(axis, m -> coalesce(by_month[m].sku_days, 0))",
             sold="transform(axis, m -> greatest(by_month[m].units, 0))",
         )
@@ -89,7 +93,9 @@ def _sum_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def _step(partials: pd.DataFrame) -> pd.DataFrame:
     code, effects, _ = partials.iloc[0]
     months = len(effects)
-    (days, weighted_days), sold, fitted, overlap = np.split(np.sum(list(partials["sums"]), axis=0), [2, 2 + months, 2 + 2 * months])
+    (days, weighted_days), sold, fitted, overlap = np.split(
+        np.sum(list(partials["sums"]), axis=0), [2, 2 + months, 2 + 2 * months]
+    )
     error = np.max(np.abs(sold - fitted) / np.maximum(RELATIVE_TOLERANCE * sold, ABSOLUTE_TOLERANCE))
     if error >= 1:
         live = sold > 0
@@ -112,7 +118,9 @@ def _fitted_rows(skus: DataFrame) -> DataFrame:
     own = f"coalesce({ratio(array_total('sold', 'e'), f'{expected} * mean_sku_effect')}, 0)"
     return (
         evaluate_once(skus, sku_effect=f"IF(mean_sku_effect > 0, {own}, 1)")
-        .selectExpr("sku", "product_type_code", "sku_effect", "mean_sku_effect", "inline(arrays_zip(axis, days, sold, effects))")
+        .selectExpr(
+            "sku", "product_type_code", "sku_effect", "mean_sku_effect", "inline(arrays_zip(axis, days, sold, effects))"
+        )
         .where("days > 0")
         .select(
             exprs(

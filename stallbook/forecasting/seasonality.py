@@ -24,7 +24,9 @@ def month_curves(evidence: DataFrame, settings: Settings) -> DataFrame:
 
 def history_calendar(evidence: DataFrame) -> DataFrame:
     """Per scenario, each `date_day` from the first of any SKU up to the last with known demand."""
-    spans = evidence.groupBy(*SCENARIO).agg(*exprs(first_day="min(first_day)", latest_demand_date="max(latest_demand_date)"))
+    spans = evidence.groupBy(*SCENARIO).agg(
+        *exprs(first_day="min(first_day)", latest_demand_date="max(latest_demand_date)")
+    )
     return spans.selectExpr("*", f"explode({days_through('first_day', 'latest_demand_date')}) AS date_day")
 
 

@@ -40,7 +40,9 @@ def pooled_rates(evidence: DataFrame, settings: Settings) -> DataFrame:
     season_index = ratio(f"season_units + {neutral}", f"{expected_last_year} + {neutral}")
     own = {
         "type_velocity": shrunk_rate("n_eff", "t_eff", "brand_velocity", "prior_units"),
-        "type_kept_share": shrunk_share("kept_eff", "resolved_eff", "brand_kept_share", literal(settings.kept_prior_units)),
+        "type_kept_share": shrunk_share(
+            "kept_eff", "resolved_eff", "brand_kept_share", literal(settings.kept_prior_units)
+        ),
         "season_index_raw": f"IF(t_eff_ly >= {MIN_DAYS_LAST_YEAR}, {season_index}, NULL)",
     }
     # The brand has one row per scenario, however large the data is.
@@ -84,7 +86,8 @@ def with_size_index(evidence: DataFrame, settings: Settings) -> DataFrame:
     exposure = evidence.groupBy(*cell).agg(*exprs(days="sum(t_eff)"))
     # There are three ratios per scenario, and at most six cells in each window.
     rated = exposure.join(F.broadcast(size_ratios(evidence, settings)), [*SCENARIO, "size"], "left")
-    size_ratio, of_type = "coalesce(size_ratio_to_m, 1)", f"OVER (PARTITION BY {', '.join(SCENARIO)}, product_type_code)"
+    size_ratio = "coalesce(size_ratio_to_m, 1)"
+    of_type = f"OVER (PARTITION BY {', '.join(SCENARIO)}, product_type_code)"
     type_mean = ratio(f"sum(days * {size_ratio}) {of_type}", f"sum(days) {of_type}")
     index = ratio(size_ratio, f"IF(product_type_code IS NULL, 1, coalesce({type_mean}, 1))")
     return join_lookup(evidence, rated.select(exprs(*cell, size_ratio_to_m=size_ratio, size_index=index)), cell, "sku")

@@ -9,6 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from stallbook.functions.sql import exprs, literal
+from stallbook.jobs.incremental import ORDER_FACT, update_order_fact
 from stallbook.jobs.publish import run_checks
 from stallbook.operators.joins import union_all
 from stallbook.parallel import JobPool
@@ -47,13 +48,20 @@ MODELS = (
     Model("unit_costs_staged", "staging", "view"),
     Model("cancellation_reasons", "intermediate", "view", ("business_orders_staged",)),
     Model("order_fee_allocation", "intermediate", "view", ("order_lines_staged", "order_fees_staged")),
-    Model("order_line_outcomes", "intermediate", "view", ("orders_staged", "order_lines_staged", "order_line_events_staged")),
+    Model(
+        "order_line_outcomes",
+        "intermediate",
+        "view",
+        ("orders_staged", "order_lines_staged", "order_line_events_staged"),
+    ),
     Model("order_line_loss_reasons", "intermediate", "view", ("order_line_outcomes", "cancellation_reasons")),
     Model("stock_daily", "intermediate", "view", ("stock_levels_staged",)),
     Model("calendar_dimension", "marts", "table"),
     Model("product_dimension", "marts", "table", ("offers_staged", "settlement_lines_staged", "order_line_outcomes")),
     Model("warehouse_dimension", "marts", "table", ("stock_daily",)),
-    Model("order_lines_fact", "marts", "table", ("order_fee_allocation", "order_line_loss_reasons", "unit_costs_staged")),
+    Model(
+        "order_lines_fact", "marts", "table", ("order_fee_allocation", "order_line_loss_reasons", "unit_costs_staged")
+    ),
     Model("sales_daily_fact", "marts", "table", ("order_lines_fact",)),
     Model("inventory_daily_fact", "marts", "table", ("stock_daily",)),
     Model("stock_sku_daily_fact", "marts", "table", ("stock_daily", "order_line_outcomes")),
@@ -65,8 +73,18 @@ MODELS = (
 
 # Costly steps behind the views, computed once for all their dependants and checks.
 _REUSED = (
-    *("orders", "lines", "lines_with_reasons", "order_fees_staged", "business_orders_staged"),
-    *("offers", "listed_skus", "settlement_lines_staged", "unit_costs_staged", "shelves", "stock_daily", "sales_report_daily"),
+    "orders",
+    "lines",
+    "lines_with_reasons",
+    "order_fees_staged",
+    "business_orders_staged",
+    "offers",
+    "listed_skus",
+    "settlement_lines_staged",
+    "unit_costs_staged",
+    "shelves",
+    "stock_daily",
+    "sales_report_daily",
 )
 # Steps that a published model contains, so that they are read from it and not computed again.
 _CONTAINED_IN = {
@@ -83,7 +101,8 @@ class Build:
     """One run over `raw`, publishing tables to `store` and every model as a view of the session.
 
     `select` names layers or models; a parent outside it is read from the store if it is there. With
-    `skip_after_error`, the dependants of a model that fails an error check keep their earlier version.
+    `skip_after_error`, the dependants of a model that fails an error check keep their earlier version. With
+    `incremental`, the order line fact is restated within its lookback window and not rebuilt.
     """
 
     raw: RawTables
@@ -91,6 +110,7 @@ class Build:
     settings: Settings = Settings()
     select: Collection[str] = ()
     skip_after_error: bool = False
+    incremental: bool = False
     built: list[Model] = field(default_factory=list, init=False)
     skipped: list[Model] = field(default_factory=list, init=False)
     results: list[CheckResult] = field(default_factory=list, init=False)
@@ -125,7 +145,12 @@ class Build:
         """The built models with their rows, counted by reading each back under its published name."""
         counts = [
             self.raw.spark.table(model.name).select(
-                exprs(model=literal(model.name), layer=literal(model.layer), stored_as=literal(model.stored_as), row_count="count(*)")
+                exprs(
+                    model=literal(model.name),
+                    layer=literal(model.layer),
+                    stored_as=literal(model.stored_as),
+                    row_count="count(*)",
+                )
             )
             for model in self.built
         ]
@@ -139,8 +164,8 @@ class Build:
     def _require_declared_columns(self) -> None:
         tables = [table for table in COLUMNS if table != "landing_files"]
         with JobPool(self.raw.spark) as pool:
-            missing = [f"{table}.{name}" for table, names in zip(tables, pool.map(self.raw.missing_columns, tables)) for name in names]
-        if missing:
+            by_table = dict(zip(tables, pool.map(self.raw.missing_columns, tables)))
+        if missing := [f"{table}.{name}" for table, names in by_table.items() for name in names]:
             raise CheckFailed(f"The raw tables lack declared columns: {', '.join(missing)}")
 
     def _is_ready(self, name: str) -> bool:
@@ -154,9 +179,12 @@ class Build:
             if not self._is_ready(ancestor) or (self.skip_after_error and self._has_errors(ancestor)):
                 log.warning("Skipping %s because of %s", model.name, ancestor)
                 return False
-        rows = self._models[model.name]
-        if model.stored_as == "table":
-            rows = self.store.replace(model.name, rows)
+        if self.incremental and model.name == ORDER_FACT:
+            rows = update_order_fact(self.store, self.raw, self.settings)
+        elif model.stored_as == "table":
+            rows = self.store.replace(model.name, self._models[model.name])
+        else:
+            rows = self._models[model.name]
         _use(self._models, model.name, rows)
         rows.createOrReplaceTempView(model.name)
         log.info("Published %s %s", model.stored_as, model.name)

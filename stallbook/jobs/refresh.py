@@ -74,7 +74,12 @@ def refresh_snapshots(
     with JobPool(store.spark) as pool:
         steps = [step for outcome in pool.map(refresh, SNAPSHOTS) for step in outcome]
     entries = (
-        struct_of(run_at=literal(settings.now), step=literal(name), succeeded=literal(not error), error=f"string({literal(error)})")
+        struct_of(
+            run_at=literal(settings.now),
+            step=literal(name),
+            succeeded=literal(not error),
+            error=f"string({literal(error)})",
+        )
         for name, error in steps
     )
     store.append(RUN_LOG, store.spark.sql(f"SELECT inline(array({', '.join(entries)}))"))
@@ -86,7 +91,13 @@ def snapshot_summary(store: Store) -> DataFrame:
     summaries = [
         store.read(snapshot.table)
         .groupBy(exprs(source=literal(snapshot.source), snapshot_date="snapshot_date"))
-        .agg(*exprs(staged_rows="count(*)", entities=f"count(DISTINCT {snapshot.entity})", new_rows="count_if(is_from_download)"))
+        .agg(
+            *exprs(
+                staged_rows="count(*)",
+                entities=f"count(DISTINCT {snapshot.entity})",
+                new_rows="count_if(is_from_download)",
+            )
+        )
         for snapshot in SNAPSHOTS
     ]
     return union_all(summaries)

@@ -34,7 +34,9 @@ def resampled_sums(
     return partial_sums.groupBy("replicate").agg(*exprs(**{name: f"sum({name})" for name in values}))
 
 
-def _resample_block(table: pa.Table, key: str, values: Sequence[str], sizes: np.ndarray, replicates: int, seed: int) -> pa.Table:
+def _resample_block(
+    table: pa.Table, key: str, values: Sequence[str], sizes: np.ndarray, replicates: int, seed: int
+) -> pa.Table:
     block, table = table["block"][0].as_py(), table.sort_by(key)
     matrix = np.array([table[name].to_numpy() for name in values], dtype=float)
     random = np.random.default_rng([seed, block, block + 1])
@@ -50,6 +52,7 @@ def _draws_of_block(block: int, sizes: np.ndarray, replicates: int, seed: int) -
     low, high, draws = 0, len(sizes), np.full(replicates, sizes.sum())
     while high - low > 1:
         middle = (low + high) // 2
-        lower = np.random.default_rng([seed, low, high]).binomial(draws, sizes[low:middle].sum() / sizes[low:high].sum())
+        lower_share = sizes[low:middle].sum() / sizes[low:high].sum()
+        lower = np.random.default_rng([seed, low, high]).binomial(draws, lower_share)
         low, high, draws = (low, middle, lower) if block < middle else (middle, high, draws - lower)
     return draws

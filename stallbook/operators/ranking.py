@@ -19,8 +19,8 @@ def with_rank(rows: DataFrame, value: str, rank: str, spread_by: str, bands: int
     rows = materialize(rows, "unranked")
     values = rows.groupBy(value).agg(*exprs(_ties="count(*)"))
     cuts = overall(values, f"percentile_approx({value}, {_fractions(bands)})")
-    banded = values.withColumn("_cuts", cuts).select(exprs(value, "_ties", _band=f"size(filter(_cuts, c -> c > {value}))"))
-    banded = materialize(banded, "bands")
+    band = f"size(filter(_cuts, c -> c > {value}))"
+    banded = materialize(values.withColumn("_cuts", cuts).select(exprs(value, "_ties", _band=band)), "bands")
 
     before = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     offsets = banded.groupBy("_band").agg(*exprs(_above=f"coalesce(sum(sum(_ties)) OVER (ORDER BY _band {before}), 0)"))

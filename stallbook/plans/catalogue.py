@@ -128,7 +128,9 @@ def with_warehouse_labels(products: DataFrame, settlement: DataFrame) -> DataFra
 def with_sales_dates(products: DataFrame, lines: DataFrame) -> DataFrame:
     """Add when the SKU was first ordered and last sold, by orders known not to be tests."""
     stayed_sold = "units_delivered > 0 AND order_status IN ('DELIVERED', 'PARTIALLY_DELIVERED')"
-    dates = exprs(first_ordered_date="min(ordered_date)", last_delivered_date=f"max(IF({stayed_sold}, delivered_date, NULL))")
+    dates = exprs(
+        first_ordered_date="min(ordered_date)", last_delivered_date=f"max(IF({stayed_sold}, delivered_date, NULL))"
+    )
     return products.join(lines.where("NOT is_test_order").groupBy("sku").agg(*dates), "sku", "left")
 
 
@@ -136,10 +138,32 @@ def product_dimension(products: DataFrame, settlement: DataFrame, lines: DataFra
     """Every SKU ever listed, from its decoded last card with catalogue status and design."""
     return with_sales_dates(with_warehouse_labels(products, settlement), lines).select(
         exprs(
-            *"sku market_sku product_name market_category_name product_type_code product_type is_sku_parsed".split(),
-            *"size size_order colour_code colour_name model_code model_colour_code model_name collection".split(),
-            *"lifecycle_status launch_date discontinued_date warehouse_sku first_ordered_date last_delivered_date".split(),
-            *"weight_kg card_status is_archived is_in_catalogue catalogue_snapshot_date".split(),
+            "sku",
+            "market_sku",
+            "product_name",
+            "market_category_name",
+            "product_type_code",
+            "product_type",
+            "is_sku_parsed",
+            "size",
+            "size_order",
+            "colour_code",
+            "colour_name",
+            "model_code",
+            "model_colour_code",
+            "model_name",
+            "collection",
+            "lifecycle_status",
+            "launch_date",
+            "discontinued_date",
+            "warehouse_sku",
+            "first_ordered_date",
+            "last_delivered_date",
+            "weight_kg",
+            "card_status",
+            "is_archived",
+            "is_in_catalogue",
+            "catalogue_snapshot_date",
             current_basic_price="basic_price",
             current_price_before_discount="coalesce(price_before_discount, basic_price)",
             volume_l="try_cast(length_cm * width_cm * height_cm * 0.001 AS DECIMAL(18, 3))",

@@ -73,5 +73,7 @@ def rejected_cost_rows(raw: DataFrame) -> DataFrame:
 def _checked_edition(raw: DataFrame) -> DataFrame:
     edition = latest_edition(raw, "_source_file", "_loaded_at")
     typed = evaluate_once(edition, **{f"typed_{name}": reader for name, reader in _READERS.items()})
-    faults = {name: f"typed_{name} IS NULL" + ("" if name in _REQUIRED else f" AND {name} IS NOT NULL") for name in _READERS}
+    faults = {
+        name: f"typed_{name} IS NULL" + ("" if name in _REQUIRED else f" AND {name} IS NOT NULL") for name in _READERS
+    }
     return typed.select(exprs("*", offending_column=first_match(faults)))

@@ -137,7 +137,9 @@ def with_margin(lines: DataFrame, costs: DataFrame) -> DataFrame:
         )
     )
     return valued.select(
-        exprs("*", cogs_estimated="IF(is_cost_estimate, cogs, 0)", contribution_margin=money("revenue - fee_total - cogs"))
+        exprs(
+            "*", cogs_estimated="IF(is_cost_estimate, cogs, 0)", contribution_margin=money("revenue - fee_total - cogs")
+        )
     )
 
 

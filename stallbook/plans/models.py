@@ -10,8 +10,19 @@ from pyspark.sql import DataFrame, SparkSession
 from stallbook.forecasting import evidence, restock, velocity
 from stallbook.functions.sql import exprs
 from stallbook.parallel import JobPool
-from stallbook.plans import availability, catalogue, costs, deliveries, lines, orders, sales, settlement, stock
-from stallbook.plans import warehouses as warehouse_plans
+from stallbook.plans import (
+    availability,
+    catalogue,
+    costs,
+    deliveries,
+    layouts,
+    lines,
+    orders,
+    sales,
+    settlement,
+    stock,
+    warehouses,
+)
 from stallbook.plans.calendar import calendar
 from stallbook.plans.sku_days import SkuActivity, sku_activity, stockout_history
 from stallbook.plans.turnover import monthly_turnover
@@ -19,18 +30,6 @@ from stallbook.settings import Settings
 from stallbook.sources.tables import RawTables, load_order
 from stallbook.storage.scratch import materialize
 
-_STAGED_LINE = """order_id line_index order_line_key sku market_sku product_name units_ordered warehouse_id
-    warehouse_name bid_fee price_buyer_per_item price_buyer_total price_marketplace_total cashback_total""".split()
-_LINE_OUTCOME = """order_id line_index sku warehouse_id ordered_date status_updated_at order_status is_test_order
-    units_ordered units_rejected units_returned units_rejected_defect units_returned_defect units_delivered
-    rejected_date returned_date delivered_date returned_stock_type line_status is_final""".split()
-_LINE_LOSS = ("is_order_partly_kept", "loss_reason", "loss_reason_is_inferred")
-_LINE_CONTEXT = ("order_line_key", "market_sku", "payment_type", "delivery_region_id", "delivery_region_name")
-_LINE_MONEY = """price_buyer_total price_marketplace_total cashback_total price_total revenue bid_fee unit_cost
-    cost_basis is_cost_estimate cost_versions cogs cogs_estimated contribution_margin""".split()
-_PRODUCT_DESCRIPTION = """sku product_name product_type_code product_type model_code model_name model_colour_code
-    colour_name size size_order collection lifecycle_status launch_date is_in_catalogue""".split()
-
 
 def step(build: Callable[["Models"], DataFrame]) -> property:
     """A frame that is built on first use, once, also when several threads ask for it."""
@@ -67,7 +66,9 @@ class Models:
         self._locks: dict[str, threading.Lock] = defaultdict(threading.Lock)
 
     @classmethod
-    def over(cls, spark: SparkSession, data_dir: str, settings: Settings = Settings(), reused: Collection[str] = ()) -> "Models":
+    def over(
+        cls, spark: SparkSession, data_dir: str, settings: Settings = Settings(), reused: Collection[str] = ()
+    ) -> "Models":
         """The models over the raw tables in a folder."""
         return cls(RawTables(spark, data_dir), settings, reused)
 
@@ -99,7 +100,7 @@ class Models:
 
     @step
     def order_lines_staged(self) -> DataFrame:
-        return self.lines.selectExpr(*_STAGED_LINE)
+        return self.lines.selectExpr(*layouts.STAGED_LINE)
 
     @step
     def order_line_events_staged(self) -> DataFrame:
@@ -139,7 +140,7 @@ class Models:
 
     @step
     def order_line_outcomes(self) -> DataFrame:
-        return self.lines_with_outcomes.selectExpr(*_LINE_OUTCOME)
+        return self.lines_with_outcomes.selectExpr(*layouts.LINE_OUTCOME)
 
     @step
     def order_fee_allocation(self) -> DataFrame:
@@ -147,7 +148,7 @@ class Models:
 
     @step
     def order_line_loss_reasons(self) -> DataFrame:
-        return self.lines_with_reasons.selectExpr("order_id", "line_index", *_LINE_LOSS)
+        return self.lines_with_reasons.selectExpr("order_id", "line_index", *layouts.LINE_LOSS)
 
     # Money
 
@@ -167,7 +168,9 @@ class Models:
     @step
     def order_lines_fact(self) -> DataFrame:
         valued = lines.with_margin(self.lines_with_reasons, self.unit_costs_staged)
-        return valued.selectExpr(*_LINE_OUTCOME, *_LINE_CONTEXT, *_LINE_LOSS, *lines.FEE_COLUMNS, *_LINE_MONEY)
+        return valued.selectExpr(
+            *layouts.LINE_OUTCOME, *layouts.LINE_CONTEXT, *layouts.LINE_LOSS, *lines.FEE_COLUMNS, *layouts.LINE_MONEY
+        )
 
     @step
     def lines_with_margin(self) -> DataFrame:
@@ -231,7 +234,7 @@ class Models:
 
     @step
     def product_descriptions(self) -> DataFrame:
-        return self.products.selectExpr(*_PRODUCT_DESCRIPTION)
+        return self.products.selectExpr(*layouts.PRODUCT_DESCRIPTION)
 
     @step
     def product_dimension(self) -> DataFrame:
@@ -241,7 +244,7 @@ class Models:
 
     @step
     def warehouses_staged(self) -> DataFrame:
-        return warehouse_plans.stage_warehouses(self.raw["warehouses"])
+        return warehouses.stage_warehouses(self.raw["warehouses"])
 
     @step
     def shelves(self) -> DataFrame:
@@ -254,7 +257,7 @@ class Models:
     @step
     def located_shelves(self) -> DataFrame:
         """`stock_daily` before labels are merged, for consumers that sum further anyway."""
-        return warehouse_plans.with_warehouse_ids(self.sku_shelves, self.warehouses_staged)
+        return warehouses.with_warehouse_ids(self.sku_shelves, self.warehouses_staged)
 
     @step
     def stock_levels_staged(self) -> DataFrame:
@@ -262,13 +265,16 @@ class Models:
 
     @step
     def stock_daily(self) -> DataFrame:
-        return warehouse_plans.with_warehouse_ids(stock.merge_labels(self.sku_shelves), self.warehouses_staged).selectExpr(
+        located = warehouses.with_warehouse_ids(stock.merge_labels(self.sku_shelves), self.warehouses_staged)
+        return located.selectExpr(
             "snapshot_date", "sku", "warehouse_name", "warehouse_id", "reported_sku", *stock.UNITS, "is_out_of_stock"
         )
 
     @step
     def warehouse_dimension(self) -> DataFrame:
-        return warehouse_plans.warehouse_dimension(self.warehouses_staged, self.raw["warehouse_attributes"], self.located_shelves)
+        return warehouses.warehouse_dimension(
+            self.warehouses_staged, self.raw["warehouse_attributes"], self.located_shelves
+        )
 
     @step
     def calendar_dimension(self) -> DataFrame:

@@ -134,7 +134,9 @@ def with_subsidy_totals(orders: DataFrame) -> DataFrame:
     """Add the order's subsidies by kind, net of deductions."""
     signed = f"IF(s.operationType = 'DEDUCTION', -1, 1) * {read_decimal('s.amount', json=True)}"
     grants = f"transform({read_json('subsidies', SUBSIDIES)}, s -> {struct_of(type='s.type', amount=signed)})"
-    sums = {name: array_total("grants", "e.amount", f"e.type = '{kind}'", MONEY) for name, kind in SUBSIDY_TYPES.items()}
+    sums = {
+        name: array_total("grants", "e.amount", f"e.type = '{kind}'", MONEY) for name, kind in SUBSIDY_TYPES.items()
+    }
     return orders.select(exprs("*", grants=grants)).select(exprs("*", **sums)).drop("grants")
 
 

@@ -42,7 +42,9 @@ def stage_order_report(files: DataFrame) -> DataFrame:
 def design_list_records(files: DataFrame) -> DataFrame:
     """The typed records of every uploaded design list, each with the first `problem` it has, if any."""
     records = _sheet_records(files, "lookups", "product_models.csv")
-    texts = records.select(exprs("file_path", "record_no", **{name: f"fields.{name.upper()}" for name in DESIGN_COLUMNS}))
+    texts = records.select(
+        exprs("file_path", "record_no", **{name: f"fields.{name.upper()}" for name in DESIGN_COLUMNS})
+    )
     dates = {name: read_date(name) for name in ("launch_date", "discontinued_date")}
     problems = {
         "bad_date": " OR ".join(f"({name} IS NOT NULL AND {typed} IS NULL)" for name, typed in dates.items()),

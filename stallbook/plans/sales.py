@@ -14,7 +14,15 @@ from stallbook.functions.sql import exprs, ratio, struct_of, surrogate_key, tota
 from stallbook.operators.joins import union_all
 from stallbook.operators.ranking import with_rank
 from stallbook.operators.ratios import Ratio, ratios_of_sums
-from stallbook.plans.lines import FEE_COLUMNS, IS_LOSS, IS_REAL, IS_SALE, IS_SHIPPED_AND_OVER, NOT_BOUGHT, with_kept_instead
+from stallbook.plans.lines import (
+    FEE_COLUMNS,
+    IS_LOSS,
+    IS_REAL,
+    IS_SALE,
+    IS_SHIPPED_AND_OVER,
+    NOT_BOUGHT,
+    with_kept_instead,
+)
 from stallbook.plans.orders import with_fee_totals, with_first_warehouse
 
 SALES_MONEY = ("revenue", *FEE_COLUMNS, "bid_fee", "cogs", "cogs_estimated", "contribution_margin")
@@ -33,7 +41,9 @@ EVENT_MEASURES = {
     "fee_boost": money("sum(IF(carries_fees, fee_boost, 0))"),
     "cogs": money("sum(IF(outcome = 'delivered', cogs, 0))"),
     "cogs_estimated": money("sum(IF(outcome = 'delivered', cogs_estimated, 0))"),
-    "contribution_margin": money("sum(IF(outcome = 'delivered', contribution_margin, IF(carries_fees, -fee_total, 0)))"),
+    "contribution_margin": money(
+        "sum(IF(outcome = 'delivered', contribution_margin, IF(carries_fees, -fee_total, 0)))"
+    ),
 }
 # The headline ratios of the sales report. A rate of fewer than five units is noise, and is left blank.
 SALES_RATIOS = {
@@ -44,7 +54,15 @@ SALES_RATIOS = {
     "unredeemed_rate": Ratio("units_lost", "units_delivered + units_lost", "outcome = 'unredeemed'", 5),
     "return_rate": Ratio("units_lost", "units_delivered + units_lost", "outcome = 'returned'", 5),
 }
-_RESULT_MEASURES = ("units_delivered", "units_lost", "revenue", "fee_total", "cogs", "cogs_estimated", "contribution_margin")
+_RESULT_MEASURES = (
+    "units_delivered",
+    "units_lost",
+    "revenue",
+    "fee_total",
+    "cogs",
+    "cogs_estimated",
+    "contribution_margin",
+)
 _ABOUT_REFUSALS = ("loss_reason", "loss_reason_is_inferred", "kept_instead")
 
 
@@ -99,7 +117,11 @@ def outcome_events(lines: DataFrame) -> DataFrame:
         event("unredeemed", refused, "rejected_date", "units_rejected", "units_rejected_defect", no_sale),
         event("returned", returned, "returned_date", "units_returned", "units_returned_defect", nothing_earlier),
     )
-    events = lines.where(IS_REAL).selectExpr("*", f"inline(array({', '.join(candidates)}))").where("outcome IS NOT NULL")
+    events = (
+        lines.where(IS_REAL)
+        .selectExpr("*", f"inline(array({', '.join(candidates)}))")
+        .where("outcome IS NOT NULL")
+    )
     described = [name for name in _ABOUT_REFUSALS if name in lines.columns]
     masked = exprs(*(f"IF(outcome = 'unredeemed', {name}, NULL)" for name in described))
     return events.withColumns(dict(zip(described, masked)))
@@ -117,7 +139,14 @@ def loss_events(lines: DataFrame) -> DataFrame:
         .where("outcome != 'delivered'")
         .select(
             exprs(
-                *"order_id line_index outcome sku event_date loss_reason units_lost units_lost_defect".split(),
+                "order_id",
+                "line_index",
+                "outcome",
+                "sku",
+                "event_date",
+                "loss_reason",
+                "units_lost",
+                "units_lost_defect",
                 units_lost_inferred="IF(loss_reason_is_inferred, units_lost, 0)",
                 fee_total="IF(carries_fees, fee_total, 0)",
                 fee_boost="IF(carries_fees, fee_boost, 0)",
@@ -190,10 +219,11 @@ def failed_delivery_costs(orders: DataFrame) -> DataFrame:
         "failed_return_fees": ["RETURN_PROCESSING", "RETURNED_ORDERS_STORAGE"],
     }
     failed = f"order_status = '{NOT_BOUGHT}'"
-    segments = "map('payment_type', payment_type, 'region', string(delivery_region_id), 'warehouse', string(warehouse_id))"
+    breakdowns = {"payment_type": "payment_type", "region": "delivery_region_id", "warehouse": "warehouse_id"}
+    segments = ", ".join(f"'{name}', string({column})" for name, column in breakdowns.items())
     shipped = with_first_warehouse(with_fee_totals(orders.where(f"{IS_REAL} AND {IS_SHIPPED_AND_OVER}"), fees))
     return (
-        shipped.selectExpr("order_status", *fees, f"explode({segments}) AS (breakdown, segment)")
+        shipped.selectExpr("order_status", *fees, f"explode(map({segments})) AS (breakdown, segment)")
         .groupBy("breakdown", "segment")
         .agg(
             *exprs(

@@ -88,7 +88,9 @@ def compare_formulas(lines: DataFrame, settlement: DataFrame) -> DataFrame:
     """Per order on either side, the `FORMULAS` beside the settled amounts. Lines carry `subsidy_coupons`."""
     parts = (
         lines.where("order_status IN ('DELIVERED', 'PARTIALLY_DELIVERED') OR units_returned > 0")
-        .groupBy(exprs("order_id", "order_status", status_date=market_date("status_updated_at"), coupons="subsidy_coupons"))
+        .groupBy(
+            exprs("order_id", "order_status", status_date=market_date("status_updated_at"), coupons="subsidy_coupons")
+        )
         .agg(
             *exprs(
                 buyer=_handed_over_worth("price_buyer_total"),
@@ -123,11 +125,20 @@ def formulas_by_month(comparison: DataFrame) -> DataFrame:
 def largest_gaps(comparison: DataFrame, top: int = 50) -> DataFrame:
     """The `top` orders whose revenue is furthest from the settled amount, beyond a rouble of rounding."""
     gap = money("coalesce(cand_buyer_marketplace, 0) - coalesce(settled_before, 0)")
-    worst = comparison.select(exprs("*", gap=gap)).where("abs(gap) > 1").orderBy(F.abs("gap").desc(), "order_id").limit(top)
+    worst = (
+        comparison.select(exprs("*", gap=gap))
+        .where("abs(gap) > 1")
+        .orderBy(F.abs("gap").desc(), "order_id")
+        .limit(top)
+    )
     return worst.selectExpr(
         "order_id",
         "row_number() OVER (ORDER BY abs(gap) DESC, order_id) AS gap_rank",
-        *("report_month", "order_status", "settled_before", "cand_buyer_marketplace", "gap"),
+        "report_month",
+        "order_status",
+        "settled_before",
+        "cand_buyer_marketplace",
+        "gap",
     )
 
 

@@ -33,7 +33,14 @@ def shelf_counts(raw: DataFrame) -> DataFrame:
     counts = {name: f"greatest({read_count(column)}, 0)" for name, column in zip(UNITS, STOCK_TYPES.values())}
     dated = evaluate_once(raw, snapshot_date=folder_date("_source_file")).where("snapshot_date IS NOT NULL")
     return dated.select(
-        exprs(*load_order(raw), "snapshot_date", reported_sku="shop_sku", warehouse_name="warehouse", sku="article", **counts)
+        exprs(
+            *load_order(raw),
+            "snapshot_date",
+            reported_sku="shop_sku",
+            warehouse_name="warehouse",
+            sku="article",
+            **counts,
+        )
     )
 
 
@@ -51,7 +58,9 @@ def stock_levels(shelves: DataFrame) -> DataFrame:
 def merge_labels(shelves: DataFrame) -> DataFrame:
     """Stock per day, SKU and warehouse name, over all the labels that the SKU is printed under."""
     sums = {name: f"sum({name})" for name in UNITS}
-    merged = shelves.groupBy("snapshot_date", "sku", "warehouse_name").agg(*exprs(reported_sku="min(reported_sku)", **sums))
+    merged = shelves.groupBy("snapshot_date", "sku", "warehouse_name").agg(
+        *exprs(reported_sku="min(reported_sku)", **sums)
+    )
     return merged.select(exprs("*", is_out_of_stock="units_available = 0"))
 
 
@@ -67,7 +76,12 @@ def dense_inventory(stock_daily: DataFrame) -> DataFrame:
     # An unlisted day holds no stock, so it has the same neighbouring stocked days as the listed day before it.
     placed = listed.select(
         exprs(
-            *("sku", "warehouse_id", "day_no", "last_day_no", "reported_sku", *UNITS),
+            "sku",
+            "warehouse_id",
+            "day_no",
+            "last_day_no",
+            "reported_sku",
+            *UNITS,
             last_stocked_date=f"max({stocked_day}) {pair}",
             next_stocked_date=f"lead({stocked_day}) IGNORE NULLS {pair}",
         )
@@ -75,6 +89,12 @@ def dense_inventory(stock_daily: DataFrame) -> DataFrame:
     unlisted = {"reported_sku": "NULL"} | dict.fromkeys(UNITS, "0")
     dense = fill_gaps(placed, ["sku", "warehouse_id"], "day_no", "last_day_no", unlisted)
     return dense.join(report_days.select("day_no", "snapshot_date"), "day_no").selectExpr(
-        *("snapshot_date", "sku", "warehouse_id", "reported_sku", "is_observed AS is_reported"),
-        *(*UNITS, "last_stocked_date", "next_stocked_date"),
+        "snapshot_date",
+        "sku",
+        "warehouse_id",
+        "reported_sku",
+        "is_observed AS is_reported",
+        *UNITS,
+        "last_stocked_date",
+        "next_stocked_date",
     )

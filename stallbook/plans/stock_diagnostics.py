@@ -31,7 +31,8 @@ def days_to_request(raw: DataFrame, files: DataFrame, first_day: date, last_day:
 
 def report_coverage(shelves: DataFrame) -> DataFrame:
     """The runs of reported and missing days, with the size and emptiness of the reports in each."""
-    days = shelves.groupBy("snapshot_date").agg(*exprs(entries="count(*)", empty=f"count_if(greatest({', '.join(UNITS)}) = 0)"))
+    is_empty = f"greatest({', '.join(UNITS)}) = 0"
+    days = shelves.groupBy("snapshot_date").agg(*exprs(entries="count(*)", empty=f"count_if({is_empty})"))
     return day_runs(
         days,
         "snapshot_date",
@@ -56,11 +57,12 @@ def reservation_offsets(stock: DataFrame, demand: DataFrame, reach: int = 2) ->
         .select(exprs("sku", "snapshot_date", **deltas, gap=f"datediff(snapshot_date, lag(snapshot_date) {previous})"))
         .where("gap = 1")
     )
+    units_by_offset = ", ".join(f"max(IF(shift = {offset}, units_ordered, NULL))" for offset in offsets)
     nearby_orders = (
         demand.where("sku IS NOT NULL")
         .selectExpr("sku", "date_day", "units_ordered", f"explode(sequence({-reach}, {reach})) AS shift")
         .groupBy(exprs("sku", snapshot_date="date_day + shift"))
-        .agg(*exprs(ordered=f"array({', '.join(f'max(IF(shift = {offset}, units_ordered, NULL))' for offset in offsets)})"))
+        .agg(*exprs(ordered=f"array({units_by_offset})"))
     )
 
     def comparison(label: str, counts: str, ordered: str | None = None) -> str:
@@ -75,7 +77,9 @@ def reservation_offsets(stock: DataFrame, demand: DataFrame, reach: int = 2) ->
             exact_match_share=exact if ordered else "NULL",
         )
 
-    rows = [comparison(f"D{offset:+d}", f"ordered[{i}] IS NOT NULL", f"ordered[{i}]") for i, offset in enumerate(offsets)]
+    rows = [
+        comparison(f"D{offset:+d}", f"ordered[{i}] IS NOT NULL", f"ordered[{i}]") for i, offset in enumerate(offsets)
+    ]
     rows.append(comparison("baseline", f"ordered[{reach}] IS NULL"))
     matched = changes.join(nearby_orders, ["sku", "snapshot_date"], "left")
     return matched.select(exprs(comparisons=f"array({', '.join(rows)})")).selectExpr("inline(comparisons)")

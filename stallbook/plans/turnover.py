@@ -56,7 +56,9 @@ def cluster_turnover(turnover: DataFrame, products: DataFrame) -> DataFrame:
     The report prints either a SKU or its warehouse label. A SKU of that name wins over a label, and the least
     SKU among those that share a label, so every report row counts once.
     """
-    names = products.selectExpr("sku", "product_type_code", "posexplode(array(sku, warehouse_sku)) AS (priority, printed)")
+    names = products.selectExpr(
+        "sku", "product_type_code", "posexplode(array(sku, warehouse_sku)) AS (priority, printed)"
+    )
     best_match = "min(struct(priority, sku, product_type_code)).product_type_code"
     types = names.groupBy("printed").agg(*exprs(product_type_code=best_match)).withColumnRenamed("printed", "sku")
     return (

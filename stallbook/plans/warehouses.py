@@ -37,7 +37,9 @@ def stage_warehouses(raw: DataFrame) -> DataFrame:
 def with_warehouse_ids(stock: DataFrame, warehouses: DataFrame) -> DataFrame:
     """Resolve the exact `warehouse_name` of stock rows to an id: the lowest if several, null if none."""
     ids = warehouses.where("warehouse_name IS NOT NULL").groupBy("warehouse_name")
-    return join_lookup(stock, ids.agg(*exprs(warehouse_id="min(warehouse_id)")), ["warehouse_name"], "sku, snapshot_date")
+    return join_lookup(
+        stock, ids.agg(*exprs(warehouse_id="min(warehouse_id)")), ["warehouse_name"], "sku, snapshot_date"
+    )
 
 
 def with_roles(warehouses: DataFrame, attributes: DataFrame) -> DataFrame:

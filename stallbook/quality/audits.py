@@ -23,7 +23,8 @@ def cost_version_breaks(costs: DataFrame) -> DataFrame:
     }
     successor = "lead(valid_from) OVER (PARTITION BY sku ORDER BY valid_from)"
     chained = costs.select(exprs("sku", "valid_from", "valid_to", next_valid_from=successor))
-    return chained.select(exprs("*", problem=first_match(problems))).where("next_valid_from IS NOT NULL AND problem IS NOT NULL")
+    judged = chained.where("next_valid_from IS NOT NULL").select(exprs("*", problem=first_match(problems)))
+    return judged.where("problem IS NOT NULL")
 
 
 def sales_without_one_cost(lines: DataFrame) -> DataFrame:
@@ -86,14 +87,21 @@ def unmapped_labels(products: DataFrame, settlement: DataFrame) -> DataFrame:
     """Warehouse labels in the settlement report that `products` does not map back to their SKU."""
     labels = settlement.where("warehouse_sku != sku").select("sku", "warehouse_sku").distinct()
     current = products.selectExpr("sku", "warehouse_sku AS current_warehouse_sku")
-    return join_lookup(labels, current, ["sku"], spread_by="warehouse_sku").where("NOT warehouse_sku <=> current_warehouse_sku")
+    compared = join_lookup(labels, current, ["sku"], spread_by="warehouse_sku")
+    return compared.where("NOT warehouse_sku <=> current_warehouse_sku")
 
 
 def shipments_from_returns(warehouses: DataFrame, lines: DataFrame) -> DataFrame:
     """Warehouses that should hold only returns but shipped orders, which means their role is wrong."""
     shipments = lines.where(IS_REAL).groupBy("warehouse_id")
-    shipped = shipments.agg(*exprs(lines_shipped="count(*)", first_order="min(ordered_date)", last_order="max(ordered_date)"))
-    return warehouses.where("is_return_warehouse").select("warehouse_id", "warehouse_name").join(shipped, "warehouse_id")
+    shipped = shipments.agg(
+        *exprs(lines_shipped="count(*)", first_order="min(ordered_date)", last_order="max(ordered_date)")
+    )
+    return (
+        warehouses.where("is_return_warehouse")
+        .select("warehouse_id", "warehouse_name")
+        .join(shipped, "warehouse_id")
+    )
 
 
 def snapshot_sizes(listings: DataFrame, min_pct: int = 80, snapshots_back: int = 7) -> DataFrame:
@@ -123,9 +131,11 @@ def catalogue_issues(products: DataFrame, today: date, recent_days: int = 7) ->
 def ambiguous_categories(products: DataFrame) -> DataFrame:
     """Pairs of the seller's type and the marketplace's category in which either has another partner too."""
     live = products.where("is_in_catalogue AND market_category_name IS NOT NULL")
-    pairs = live.groupBy(exprs(product_type_code=TYPE_CODE, market_category_name="market_category_name"))
-    counted = pairs = materialize(pairs.agg(*exprs(n_sku="count(*)")), "category-pairs")
-    for side, partners in {"product_type_code": "categories_of_type", "market_category_name": "types_of_category"}.items():
+    by_pair = live.groupBy(exprs(product_type_code=TYPE_CODE, market_category_name="market_category_name"))
+    pairs = materialize(by_pair.agg(*exprs(n_sku="count(*)")), "category-pairs")
+    partner_counts = {"product_type_code": "categories_of_type", "market_category_name": "types_of_category"}
+    counted = pairs
+    for side, partners in partner_counts.items():
         counts = pairs.groupBy(side).agg(*exprs(**{partners: "count(*)"}))
         counted = join_lookup(counted, counts, [side], spread_by="product_type_code, market_category_name")
     return counted.where("categories_of_type > 1 OR types_of_category > 1")

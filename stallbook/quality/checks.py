@@ -142,7 +142,9 @@ def finds_nothing(name: str, find: Callable[..., DataFrame], *needs: str) -> Che
 def failures(check: Check, rows: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
     """What one check finds, in the check's own columns."""
     rows = rows.where(check.row_filter)
-    return rows.where(f"NOT ({check.rule})") if check.rule else check.find(rows, *(tables[name] for name in check.needs))
+    if check.rule:
+        return rows.where(f"NOT ({check.rule})")
+    return check.find(rows, *(tables[name] for name in check.needs))
 
 
 def findings(model: str, checks: Sequence[Check], tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -207,7 +209,9 @@ def enforce(results: Sequence[CheckResult]) -> None:
 
 def results_frame(spark: SparkSession, results: Sequence[CheckResult]) -> DataFrame:
     """Check results as a DataFrame."""
-    schema = pa.schema({name: pa.int64() if kind is int else pa.string() for name, kind in CheckResult.__annotations__.items()})
+    schema = pa.schema(
+        {name: pa.int64() if kind is int else pa.string() for name, kind in CheckResult.__annotations__.items()}
+    )
     return spark.createDataFrame(pa.Table.from_pylist([result._asdict() for result in results], schema))
 
 

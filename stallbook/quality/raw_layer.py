@@ -50,7 +50,10 @@ def freshness(raw: RawTables, now: datetime, limits: Mapping[str, tuple[int, int
         )
         for source, (warn_after, error_after) in limits.items()
     ]
-    statuses = {"error": f"last_loaded_at IS NULL OR {older_than('error_after_days')}", "warn": older_than("warn_after_days")}
+    statuses = {
+        "error": f"last_loaded_at IS NULL OR {older_than('error_after_days')}",
+        "warn": older_than("warn_after_days"),
+    }
     return union_all(sources).select(exprs("*", status=first_match(statuses, "pass")))
 
 
@@ -69,6 +72,8 @@ def schema_drift(files: DataFrame, raw: RawTables, fetch: Fetch = as_given) -> D
         if not column.startswith("_")
     )
     documented = raw.spark.sql(f"SELECT inline(array({', '.join(entries)}))")
-    status = first_match({"not_in_data": "count(file_path) = 0", "documented": "bool_or(is_documented)"}, "undocumented")
+    status = first_match(
+        {"not_in_data": "count(file_path) = 0", "documented": "bool_or(is_documented)"}, "undocumented"
+    )
     columns = union_all([found, documented]).groupBy("table_name", "column_name")
     return columns.agg(*exprs(status=status, files="count(file_path)", filled_values=total("filled")))

@@ -22,7 +22,13 @@ def fee_differences(allocation: DataFrame, fees: DataFrame) -> DataFrame:
     difference = money("coalesce(reported, 0) - coalesce(allocated, 0)")
     return (
         allocated.join(reported, "order_id", "full")
-        .selectExpr("order_id", "coalesce(lines_count, 0) AS lines_count", "allocated", "reported", f"{difference} AS difference")
+        .selectExpr(
+            "order_id",
+            "coalesce(lines_count, 0) AS lines_count",
+            "allocated",
+            "reported",
+            f"{difference} AS difference",
+        )
         .where("difference != 0")
     )
 
@@ -30,7 +36,9 @@ def fee_differences(allocation: DataFrame, fees: DataFrame) -> DataFrame:
 def daily_sales_differences(daily: DataFrame, lines: DataFrame) -> DataFrame:
     """Days and SKUs on which any measure of the daily sales differs from the order lines."""
     keys, summed = ["delivered_date", "sku"], ("units_delivered", *SALES_MONEY)
-    measures = exprs(sku_orders_count="count(DISTINCT order_id)", lines_count="count(*)", **{m: f"sum({m})" for m in summed})
+    measures = exprs(
+        sku_orders_count="count(DISTINCT order_id)", lines_count="count(*)", **{m: f"sum({m})" for m in summed}
+    )
     return differences(lines.where(f"{IS_REAL} AND {IS_SALE}").groupBy(keys).agg(*measures), daily, keys)
 
 
@@ -94,7 +102,10 @@ def inventory_balance(inventory: DataFrame, stock_daily: DataFrame) -> DataFrame
                 fact_rows="count_if(side = 'fact')",
                 reported_rows="count_if(is_reported)",
                 pairs_alive=alive,
-                **{f"{side}_units": total(" + ".join(UNITS), f"side = '{side}'") for side in ("fact", "resolved", "excluded")},
+                **{
+                    f"{side}_units": total(" + ".join(UNITS), f"side = '{side}'")
+                    for side in ("fact", "resolved", "excluded")
+                },
                 is_dense=f"count_if(side = 'fact') = {alive}",
                 keeps_every_unit=" AND ".join(f"{units} = 0" for units in surplus),
             )

@@ -32,7 +32,14 @@ PAYMENT_TYPES = ("PREPAID", "POSTPAID")
 COST_BASES = ("batch_actual", "supply_allocated", "plan_2024")
 WAREHOUSE_ROLES = ("fulfillment", "oversized", "returns")
 LINE_STATUSES = ("cancelled", "in_flight", "returned", "unredeemed", "partially_delivered", "delivered")
-CANCELLATION_REASONS = ("not_collected", "delivery_failed", "not_paid", "cancelled_by_buyer", "refused_at_handover", "unknown")
+CANCELLATION_REASONS = (
+    "not_collected",
+    "delivery_failed",
+    "not_paid",
+    "cancelled_by_buyer",
+    "refused_at_handover",
+    "unknown",
+)
 LOSS_REASONS = (*CANCELLATION_REASONS, "not_in_source")
 
 LINE = ("order_id", "line_index")
@@ -96,8 +103,14 @@ def full_suite(settings: Settings) -> Suite:
     """Every declared check, by model."""
     parts = (
         publication_checks(settings),
-        *(COLUMN_CHECKS, ROW_RULES, RELATIONSHIPS),
-        *(_list_checks(), _staging_checks(), _intermediate_checks(settings), _mart_checks(settings), _report_checks(settings)),
+        COLUMN_CHECKS,
+        ROW_RULES,
+        RELATIONSHIPS,
+        _list_checks(),
+        _staging_checks(),
+        _intermediate_checks(settings),
+        _mart_checks(settings),
+        _report_checks(settings),
     )
     suite: Suite = {}
     for part in parts:
@@ -124,7 +137,9 @@ def publication_checks(settings: Settings) -> Suite:
             same_row_count("order_lines_staged"),
             rule("undelivered_has_no_money", "revenue <=> 0 AND cogs <=> 0").where("delivered_date IS NULL"),
         ],
-        "sales_daily_fact": [finds_nothing("equals_order_lines", reconciliation.daily_sales_differences, "valued_lines")],
+        "sales_daily_fact": [
+            finds_nothing("equals_order_lines", reconciliation.daily_sales_differences, "valued_lines")
+        ],
         "inventory_daily_fact": [
             finds_nothing(
                 "dense_and_complete",
@@ -141,7 +156,8 @@ def publication_checks(settings: Settings) -> Suite:
             rule(
                 "hole_or_complete",
                 " AND ".join(
-                    f"({name} IS NULL) = is_report_missing" for name in (*MORNING_UNITS, "is_in_stock", "is_stockout_day")
+                    f"({name} IS NULL) = is_report_missing"
+                    for name in (*MORNING_UNITS, "is_in_stock", "is_stockout_day")
                 ),
             ),
             recent("date_day", settings.now.date(), settings.max_stock_age_days).warn(),
@@ -237,14 +253,18 @@ def _staging_checks() -> Suite:
             accepted_values("delivery_type", ("PICKUP", "DELIVERY", "POST")).warn(),
             accepted_values("payment_type", PAYMENT_TYPES).warn(),
             rule("planned_dates_ordered", "planned_delivery_from_date <= planned_delivery_to_date"),
-            accepted_values("order_substatus", ["DELIVERY_SERVICE_DELIVERED"]).where("order_status_coarse = 'DELIVERED'").warn(),
+            accepted_values("order_substatus", ["DELIVERY_SERVICE_DELIVERED"]).where(
+                "order_status_coarse = 'DELIVERED'"
+            ).warn(),
         ],
         "offers_staged": [
             *_key("sku", "snapshot_date"),
             *_filled("product_name", "is_archived"),
             in_range("basic_price", 1),
             accepted_values("price_currency", ["RUR"]).warn(),
-            finds_nothing("newest_not_shrunk", lambda offers: audits.snapshot_sizes(offers).where("is_newest AND is_shrunk")),
+            finds_nothing(
+                "newest_not_shrunk", lambda offers: audits.snapshot_sizes(offers).where("is_newest AND is_shrunk")
+            ),
         ],
         "settlement_lines_staged": [
             *_key("report_month", "event_type", "order_id", "sku"),
@@ -323,9 +343,14 @@ def _mart_checks(settings: Settings) -> Suite:
             accepted_values("size", (catalogue.ONE_SIZE, *catalogue.SIZES)),
             accepted_values("lifecycle_status", catalogue.LIFECYCLE_STATUSES),
             not_null("product_type").warn(),
-            rule("decoded_whole_or_not_at_all", "is_sku_parsed = (concat(size, model_code, model_colour_code) IS NOT NULL)"),
+            rule(
+                "decoded_whole_or_not_at_all",
+                "is_sku_parsed = (concat(size, model_code, model_colour_code) IS NOT NULL)",
+            ),
             rule("ordered_before_delivered", "first_ordered_date <= last_delivered_date"),
-            rule("live_card_complete", "(current_basic_price * volume_l * weight_kg > 0) IS TRUE").where("is_in_catalogue").warn(),
+            rule(
+                "live_card_complete", "(current_basic_price * volume_l * weight_kg > 0) IS TRUE"
+            ).where("is_in_catalogue").warn(),
             finds_nothing("nothing_to_look_at", lambda products: audits.catalogue_issues(products, today)).warn(),
             finds_nothing("one_category_per_type", audits.ambiguous_categories).warn(),
             finds_nothing("labels_map_back", audits.unmapped_labels, "settlement_lines_staged").warn(),
@@ -372,9 +397,13 @@ def _mart_checks(settings: Settings) -> Suite:
             *_not_negative(*stock.UNITS),
             is_listed,
             foreign_key("warehouse_id", "warehouse_dimension"),
-            rule("unlisted_is_empty", f"reported_sku IS NULL AND {' + '.join(stock.UNITS)} = 0").where("NOT is_reported"),
+            rule(
+                "unlisted_is_empty", f"reported_sku IS NULL AND {' + '.join(stock.UNITS)} = 0"
+            ).where("NOT is_reported"),
             rule("stocked_today_is_last_stocked", "(last_stocked_date <=> snapshot_date) = (units_fit > 0)"),
-            rule("stocked_days_surround_day", "last_stocked_date <= snapshot_date AND snapshot_date < next_stocked_date"),
+            rule(
+                "stocked_days_surround_day", "last_stocked_date <= snapshot_date AND snapshot_date < next_stocked_date"
+            ),
             rule("day_is_over", f"snapshot_date < {market_date(literal(settings.now))}").warn(),
         ],
         "stock_sku_daily_fact": [
@@ -424,7 +453,10 @@ def _report_checks(settings: Settings) -> Suite:
             accepted_values("velocity_basis", ("own", "blended", "prior")),
             accepted_values("season_basis", ("type_last_year", "clamped", "no_history")),
             accepted_values("restock_basis", ("own_season", "blended", "recent_x_season")),
-            rule("between_own_rate_and_prior", f"(velocity_recent - velocity_prior) * (velocity_recent - {own_rate}) < 1e-9"),
+            rule(
+                "between_own_rate_and_prior",
+                f"(velocity_recent - velocity_prior) * (velocity_recent - {own_rate}) < 1e-9",
+            ),
             rule("run_only_while_sold_out", "is_stockout_now = (stockout_run_days IS NOT NULL)"),
             not_null("first_stocked_date").where("is_restock_candidate"),
         ],

@@ -11,18 +11,46 @@ from stallbook.storage.store import Store
 def sku_code_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every listed SKU code decoded into type, size, colour, model and colourway."""
     return Models.over(spark, data_dir).sku_code_attributes.selectExpr(
-        *"sku product_type_code product_type is_sku_parsed size size_order".split(),
-        *"colour_code colour_name model_code model_colour_code".split(),
+        "sku",
+        "product_type_code",
+        "product_type",
+        "is_sku_parsed",
+        "size",
+        "size_order",
+        "colour_code",
+        "colour_name",
+        "model_code",
+        "model_colour_code",
     )
 
 
 def product_dimension(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Publish every SKU ever listed: its last card, attributes, design, warehouse label and sales dates."""
     return publish(Store(spark, store_dir), Models.over(spark, data_dir), "product_dimension").selectExpr(
-        *"sku product_name market_category_name product_type_code product_type is_sku_parsed size colour_name".split(),
-        *"model_code model_colour_code model_name collection lifecycle_status launch_date discontinued_date".split(),
-        *"warehouse_sku first_ordered_date last_delivered_date current_basic_price".split(),
-        *"current_price_before_discount volume_l is_archived is_in_catalogue catalogue_snapshot_date".split(),
+        "sku",
+        "product_name",
+        "market_category_name",
+        "product_type_code",
+        "product_type",
+        "is_sku_parsed",
+        "size",
+        "colour_name",
+        "model_code",
+        "model_colour_code",
+        "model_name",
+        "collection",
+        "lifecycle_status",
+        "launch_date",
+        "discontinued_date",
+        "warehouse_sku",
+        "first_ordered_date",
+        "last_delivered_date",
+        "current_basic_price",
+        "current_price_before_discount",
+        "volume_l",
+        "is_archived",
+        "is_in_catalogue",
+        "catalogue_snapshot_date",
     )
 
 

@@ -18,8 +18,19 @@ log = logging.getLogger(__name__)
 def sku_sales_evidence(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """Each SKU's sales per in-stock day, plain and decay-weighted, so that stock-outs pause the clock."""
     return Models.over(spark, data_dir, settings).sales_evidence.selectExpr(
-        *"sku life_days life_units r180_days r180_units season_days season_units".split(),
-        *"t_eff n_eff kept_eff resolved_eff t_eff_ly n_eff_ly".split(),
+        "sku",
+        "life_days",
+        "life_units",
+        "r180_days",
+        "r180_units",
+        "season_days",
+        "season_units",
+        "t_eff",
+        "n_eff",
+        "kept_eff",
+        "resolved_eff",
+        "t_eff_ly",
+        "n_eff_ly",
     )
 
 
@@ -40,8 +51,13 @@ def type_rates(spark: SparkSession, data_dir: str, settings: Settings = Settings
     """Velocity, kept share and season index per product type, each shrunk towards the whole brand."""
     rates = velocity.pooled_rates(Models.over(spark, data_dir, settings).evidence_by_type, settings)
     return rates.where("product_type_code IS NOT NULL").selectExpr(
-        *"product_type_code brand_velocity brand_velocity_ly brand_kept_share".split(),
-        *"type_velocity type_kept_share season_index_raw".split(),
+        "product_type_code",
+        "brand_velocity",
+        "brand_velocity_ly",
+        "brand_kept_share",
+        "type_velocity",
+        "type_kept_share",
+        "season_index_raw",
     )
 
 
@@ -54,15 +70,21 @@ def sku_size_index(spark: SparkSession, data_dir: str, settings: Settings = Sett
 def sku_velocity(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """Each SKU's daily sales rate, shrunk to its type and size, with a 95% interval."""
     return Models.over(spark, data_dir, settings).velocities.selectExpr(
-        *"sku velocity_prior velocity_recent velocity_recent_lo velocity_recent_hi".split(),
-        *"own_share velocity_basis kept_share".split(),
+        "sku",
+        "velocity_prior",
+        "velocity_recent",
+        "velocity_recent_lo",
+        "velocity_recent_hi",
+        "own_share",
+        "velocity_basis",
+        "kept_share",
     )
 
 
 def sku_restock_rate(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """Each SKU's expected daily sales in the season in which a batch ordered today would arrive."""
     return Models.over(spark, data_dir, settings).restock_rates.selectExpr(
-        *"sku velocity_strength velocity_now season_index season_basis velocity_restock restock_basis".split()
+        "sku", "velocity_strength", "velocity_now", "season_index", "season_basis", "velocity_restock", "restock_basis"
     )
 
 
@@ -71,9 +93,24 @@ def restock_report(
 ) -> DataFrame:
     """Publish the restock list: cover, lost sales, batch size and which SKUs to produce again."""
     return publish(Store(spark, store_dir), Models.over(spark, data_dir, settings), "restock_report").selectExpr(
-        *"sku model_name size lifecycle_status first_stocked_date units_available_sod is_stockout_now".split(),
-        *"stockout_run_days stockout_days_90 velocity_recent velocity_recent_lo velocity_recent_hi".split(),
-        *"velocity_restock kept_share cover_days lost_units_90 units_ordered_horizon units_kept_horizon".split(),
+        "sku",
+        "model_name",
+        "size",
+        "lifecycle_status",
+        "first_stocked_date",
+        "units_available_sod",
+        "is_stockout_now",
+        "stockout_run_days",
+        "stockout_days_90",
+        "velocity_recent",
+        "velocity_recent_lo",
+        "velocity_recent_hi",
+        "velocity_restock",
+        "kept_share",
+        "cover_days",
+        "lost_units_90",
+        "units_ordered_horizon",
+        "units_kept_horizon",
         "is_restock_candidate",
     )
 

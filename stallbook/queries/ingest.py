@@ -27,7 +27,8 @@ def raw_csv_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 def raw_jsonl_fields(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Every top-level field of every JSONL download. Lines that are no JSON object are quarantined."""
     parsed = jsonl_records(_downloads(spark, data_dir).drop("landed_at"))
-    lines = materialize(parsed.selectExpr("file_path", "line_no", "members", "IF(members IS NULL, line, NULL) AS line"), "jsonl")
+    rejected_text = "IF(members IS NULL, line, NULL)"
+    lines = materialize(parsed.select(exprs("file_path", "line_no", "members", line=rejected_text)), "jsonl")
     Store(spark, store_dir).replace("unreadable_jsonl_lines", lines.where("line IS NOT NULL").drop("members"))
     is_nested = "kind IN ('object', 'array')"
     return lines.selectExpr("file_path", "line_no", "inline(members)").select(

@@ -72,10 +72,29 @@ def order_lines_fact(
     """Publish the order line fact: revenue, allocated fees, versioned cost and contribution margin."""
     fact = publish(Store(spark, store_dir), Models.over(spark, data_dir, settings), "order_lines_fact")
     return fact.selectExpr(
-        *"order_id line_index sku warehouse_id ordered_date delivered_date status_updated_at line_status".split(),
-        *"loss_reason loss_reason_is_inferred is_test_order units_ordered units_rejected units_returned".split(),
-        *("units_delivered", "price_total", "revenue", *lines.FEE_COLUMNS),
-        *"bid_fee unit_cost cogs cogs_estimated contribution_margin".split(),
+        "order_id",
+        "line_index",
+        "sku",
+        "warehouse_id",
+        "ordered_date",
+        "delivered_date",
+        "status_updated_at",
+        "line_status",
+        "loss_reason",
+        "loss_reason_is_inferred",
+        "is_test_order",
+        "units_ordered",
+        "units_rejected",
+        "units_returned",
+        "units_delivered",
+        "price_total",
+        "revenue",
+        *lines.FEE_COLUMNS,
+        "bid_fee",
+        "unit_cost",
+        "cogs",
+        "cogs_estimated",
+        "contribution_margin",
     )
 
 
@@ -89,7 +108,19 @@ def order_lines_fact_incremental(
     """The order line fact as incremental runs at `earlier_runs` and now leave it, with each row's run."""
     fact = catch_up_order_fact(Store(spark, store_dir), RawTables(spark, data_dir), earlier_runs, settings)
     return fact.selectExpr(
-        *"order_id line_index sku delivered_date status_updated_at line_status loss_reason".split(),
-        *"loss_reason_is_inferred units_delivered revenue fee_total unit_cost cogs contribution_margin".split(),
+        "order_id",
+        "line_index",
+        "sku",
+        "delivered_date",
+        "status_updated_at",
+        "line_status",
+        "loss_reason",
+        "loss_reason_is_inferred",
+        "units_delivered",
+        "revenue",
+        "fee_total",
+        "unit_cost",
+        "cogs",
+        "contribution_margin",
         "written_in_run",
     )

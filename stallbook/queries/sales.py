@@ -24,7 +24,12 @@ def sales_report_daily(
     return publish(Store(spark, store_dir), models, "sales_report_daily").selectExpr(
         "report_key",
         *sales.REPORT_GRAIN,
-        *"product_type_code model_code model_name size lifecycle_status days_since_launch".split(),
+        "product_type_code",
+        "model_code",
+        "model_name",
+        "size",
+        "lifecycle_status",
+        "days_since_launch",
         *sales.EVENT_MEASURES,
     )
 

@@ -33,9 +33,22 @@ def stock_history_report(
 ) -> DataFrame:
     """Publish the availability history: daily stock state, additive counters and expected lost sales."""
     return publish(Store(spark, store_dir), Models.over(spark, data_dir, settings), "stock_history_report").selectExpr(
-        *"date_day sku product_type_code model_colour_code size stock_state report_day_n in_stock_day_n".split(),
-        *"stockout_day_n evidence_day_n full_run_evidence_day_n units_ordered evidence_units_ordered".split(),
-        *"full_run_units_ordered mcc_full_run_units_ordered expected_lost_units".split(),
+        "date_day",
+        "sku",
+        "product_type_code",
+        "model_colour_code",
+        "size",
+        "stock_state",
+        "report_day_n",
+        "in_stock_day_n",
+        "stockout_day_n",
+        "evidence_day_n",
+        "full_run_evidence_day_n",
+        "units_ordered",
+        "evidence_units_ordered",
+        "full_run_units_ordered",
+        "mcc_full_run_units_ordered",
+        "expected_lost_units",
     )
 
 
@@ -48,8 +61,13 @@ def size_runs_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 def sku_stockout_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each SKU's stock this morning, how long it has been sold out, and its recent stock-out days."""
     return sku_days.stockout_history(Models.over(spark, data_dir).stock_days).selectExpr(
-        *"sku units_available_sod first_stocked_date last_in_stock_date".split(),
-        *"is_stockout_now stockout_days_90 stockout_run_days".split(),
+        "sku",
+        "units_available_sod",
+        "first_stocked_date",
+        "last_in_stock_date",
+        "is_stockout_now",
+        "stockout_days_90",
+        "stockout_run_days",
     )
 
 

@@ -30,7 +30,9 @@ def list_downloads(spark: SparkSession, folder: str) -> DataFrame:
 def read_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """Individually named files, or glob patterns, with `file_path` cut down to the last two folders and the name."""
     files = spark.read.format("binaryFile").load(list(paths))
-    return files.select(exprs(file_path="substring_index(path, '/', -3)", landed_at="modificationTime", content="content"))
+    return files.select(
+        exprs(file_path="substring_index(path, '/', -3)", landed_at="modificationTime", content="content")
+    )
 
 
 def stream_downloads(spark: SparkSession, folder: str, files_per_batch: int = 10_000) -> DataFrame:

@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 from stallbook.functions.parsing import read_count
 from stallbook.functions.sql import exprs, literal
@@ -69,6 +69,9 @@ COLUMNS: dict[str, dict[str, str]] = {
     },
     "landing_files": {"file_path": "string", "landed_at": "timestamp_ltz", "content": "binary"},
 }
+HAND_KEPT = ("warehouse_attributes", "product_codes", "product_models")
+# Downloads land in a folder named after their table, but for these.
+LANDING_FOLDERS = {"cogs_by_sku": "cogs"}
 
 
 def schema_of(table: str) -> str:
@@ -86,16 +89,18 @@ class RawTables:
     """The raw tables at `<folder>/<table>.parquet`, looked up by name.
 
     With `loads`, a table also holds the downloads loaded into that store since; the history itself is never
-    rewritten. With `loaded_before`, it holds only what had been loaded before that instant.
+    rewritten. With `loaded_before`, it holds only what had been loaded before that instant. With `lists`, the
+    `HAND_KEPT` tables are read from `<lists>/<table>.csv` instead, and a value of the wrong type is an error.
     """
 
     spark: SparkSession
     folder: str
     loads: Store | None = None
     loaded_before: datetime | None = None
+    lists: str | None = None
 
     def __getitem__(self, table: str) -> DataFrame:
-        rows = self.spark.read.schema(schema_of(table)).parquet(self._path(table))
+        rows = self._read(table, self.spark.read.schema(schema_of(table)))
         if "_loaded_at" not in COLUMNS[table]:
             return rows
         if self.loads:
@@ -105,15 +110,19 @@ class RawTables:
 
     def stored_columns(self, table: str) -> list[str]:
         """The columns that the table's files really have."""
-        return self.spark.read.parquet(self._path(table)).columns
+        return self._read(table, self.spark.read).columns
 
     def missing_columns(self, table: str) -> list[str]:
         """Declared columns that the files lack, and that would therefore silently read as null."""
         stored = {name.lower() for name in self.stored_columns(table)}
         return [name for name in COLUMNS[table] if name not in stored]
 
-    def _path(self, table: str) -> str:
-        return f"{self.folder}/{table}.parquet"
+    def _read(self, table: str, reader: DataFrameReader) -> DataFrame:
+        if self.lists and table in HAND_KEPT:
+            return reader.csv(
+                f"{self.lists}/{table}.csv", header=True, enforceSchema=False, mode="FAILFAST", escape='"'
+            )
+        return reader.parquet(f"{self.folder}/{table}.parquet")
 
 
 def _conform(loaded: DataFrame, table: str) -> DataFrame:
@@ -124,4 +133,5 @@ def _conform(loaded: DataFrame, table: str) -> DataFrame:
         for name, sql_type in COLUMNS[table].items()
         if name in present
     }
-    return loaded.where(f"startswith(_source_file, '{table}/')").select(exprs(**columns, _record_no="_record_no"))
+    own = loaded.where(f"startswith(_source_file, '{LANDING_FOLDERS.get(table, table)}/')")
+    return own.select(exprs(**columns, _record_no="_record_no"))

@@ -47,7 +47,14 @@ def restate_daily_sales(store: Store, costs: DataFrame, batch: DataFrame) -> Non
     # An order without lines keeps one empty row, or an older record could later bring its lines back.
     lines = with_allocated_fees(with_outcomes(stage_lines(with_order_fees(newer), keep_empty_orders=True)))
     kept = with_margin(lines, costs).selectExpr(
-        "order_id", "loaded_at", "source_file", "sku", "is_test_order", "delivered_date", "units_delivered", *SALES_MONEY
+        "order_id",
+        "loaded_at",
+        "source_file",
+        "sku",
+        "is_test_order",
+        "delivered_date",
+        "units_delivered",
+        *SALES_MONEY,
     )
     months = by_month("delivered_date")
     restated = restate(store, LIVE_LINES, kept, "order_id", months)
@@ -58,4 +65,5 @@ def _newer_than_stored(orders: DataFrame, store: Store, table: str) -> DataFrame
     if table not in store:
         return orders
     stored = store.read(table).select(exprs(stored_id="order_id", stored_version="struct(loaded_at, source_file)"))
-    return orders.join(stored, F.expr("order_id = stored_id AND struct(loaded_at, source_file) <= stored_version"), "left_anti")
+    is_outdated = F.expr("order_id = stored_id AND struct(loaded_at, source_file) <= stored_version")
+    return orders.join(stored, is_outdated, "left_anti")

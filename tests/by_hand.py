@@ -35,7 +35,9 @@ def read_jsonl(content):
     for line_no, line in enumerate(content.decode("utf-8-sig", "replace").split("\n"), start=1):
         if line.strip():
             try:
-                records[line_no] = {normalised(key): value for key, value in json.loads(line).items() if normalised(key)}
+                records[line_no] = {
+                    normalised(key): value for key, value in json.loads(line).items() if normalised(key)
+                }
             except (ValueError, AttributeError):
                 records[line_no] = None
     return records

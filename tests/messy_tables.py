@@ -96,7 +96,8 @@ class _Maker(random.Random):
             return {"type": kind, "costPerItem": self.amount(), "total": self.amount()}
 
         def event():
-            status, stock_type = self.choice(["REJECTED", "REJECTED", "RETURNED", "LOST"]), self.choice(["FIT", "DEFECT", None])
+            status = self.choice(["REJECTED", "REJECTED", "RETURNED", "LOST"])
+            stock_type = self.choice(["FIT", "DEFECT", None])
             return {"itemStatus": status, "itemCount": self.count(), "updateDate": self.day(), "stockType": stock_type}
 
         return {
@@ -117,7 +118,10 @@ class _Maker(random.Random):
 
         def payment():
             payout = self.choice([None, {"id": 7, "date": self.day()}])
-            identity = {"id": self.spoilt(str(self.randrange(3000))), "type": self.choice(["PAYMENT", "REFUND", "GIFT"])}
+            identity = {
+                "id": self.spoilt(str(self.randrange(3000))),
+                "type": self.choice(["PAYMENT", "REFUND", "GIFT"]),
+            }
             return identity | {"date": self.day(), "total": self.amount(), "paymentOrder": payout}
 
         def subsidy():
@@ -186,7 +190,10 @@ class _Maker(random.Random):
             for name in self.choice(["a", "a", "a", "ab"]):
                 rows += [
                     {"shop_sku": label, "article": self.spoilt(sku, sku, sku), "warehouse": warehouse}
-                    | {column: self.spoilt(self.choice("0003"), "4.0", "0.5", "-1", "-") for column in STOCK_TYPES.values()}
+                    | {
+                        column: self.spoilt(self.choice("0003"), "4.0", "0.5", "-1", "-")
+                        for column in STOCK_TYPES.values()
+                    }
                     | {"_loaded_at": loaded_at, "_source_file": f"stock_reports/{name}/{folder}/stocks.csv"}
                     for label, sku, warehouse, since in shelves
                     if offset >= since and self.random() < 0.8 and (offset % 97 or warehouse == "NORTH")
@@ -214,7 +221,12 @@ class _Maker(random.Random):
     def card(self, key):
         price = {"value": self.spoilt(990, 1290), "discountBase": self.amount(), "updatedAt": self.instant()}
         sides = {side: self.spoilt(10.125, 0.0005) for side in ("length", "width", "height", "weight")}
-        offer = {"offerId": key[0], "name": self.spoilt("Tee"), "archived": self.spoilt(False, True), "basicPrice": price}
+        offer = {
+            "offerId": key[0],
+            "name": self.spoilt("Tee"),
+            "archived": self.spoilt(False, True),
+            "basicPrice": price,
+        }
         return {
             "snapshot_date": key[1],
             "offer": self.document(offer | {"weightDimensions": sides, "barcodes": self.several(lambda: "42")}) or "{}",
@@ -236,4 +248,9 @@ class _Maker(random.Random):
 
     def warehouse(self, key):
         address = {"city": "Town", "street": "Road", "gps": self.spoilt({"latitude": 55.75, "longitude": 0.0004})}
-        return {"id": key, "name": WAREHOUSES[key], "address": self.document(address), "snapshot_date": self.day() or "-"}
+        return {
+            "id": key,
+            "name": WAREHOUSES[key],
+            "address": self.document(address),
+            "snapshot_date": self.day() or "-",
+        }

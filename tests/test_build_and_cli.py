@@ -35,7 +35,9 @@ def test_published_model_equals_its_sql(build, messy_dir, name):
 
 def test_build_records_every_check_and_stores_the_failures(build):
     results = {(result.model, result.check_name): result for result in build.results}
-    assert results.keys() == {(model, check.name) for model, checks in full_suite(Settings()).items() for check in checks}
+    assert results.keys() == {
+        (model, check.name) for model, checks in full_suite(Settings()).items() for check in checks
+    }
     assert tuples(build.store.read(CHECK_RESULTS)) == sorted(build.results)
     assert {model.name for model in MODELS if model.stored_as == "table"} <= set(build.store.tables)
     for model, checks in publication_checks(Settings()).items():
@@ -72,15 +74,35 @@ def test_a_raw_table_without_a_declared_column_stops_the_build(spark, store, tmp
 
 def test_loaded_downloads_reach_the_order_fact(spark, store, tmp_path):
     data = write_tables(tmp_path / "data", orders_stats=[order(1, [item()], day="2025-01-10"), order(2, [item()])])
-    late_fee = {"id": 1, "status": "DELIVERED", "items": [item()], "commissions": [{"type": "FEE", "actual": 5}], "x": 1}
-    landing = land(tmp_path / "landing", {"orders_stats/1/orders.jsonl": json.dumps(late_fee)})
+    late_fee = {
+        "id": 1,
+        "status": "DELIVERED",
+        "items": [item()],
+        "commissions": [{"type": "FEE", "actual": 5}],
+        "x": 1,
+    }
+    costs = "sku,valid_from,unit_cost\nTS-M-NV-001,2025-01-01,30"
+    landing = land(tmp_path / "landing", {"orders_stats/1/a.jsonl": json.dumps(late_fee), "cogs/1/by_sku.csv": costs})
     places = ("--data", data, "--store", store.root)
-    assert run("update-orders", *places) == 0
+    assert run("build", *places, "--select", "order_lines_fact", "--incremental") == 1
+    assert tuples(Store(spark, store.root).read("order_lines_fact"), "written_in_run", "cogs") == [(1, 0), (1, 0)]
     assert run("drift", "--landing", landing, "--data", data, "--check") == 1
     assert run("load", "--landing", landing, "--store", store.root) == 0
     assert run("audit-orders", *places) == 1
     assert run("update-orders", *places, "--full-refresh") == 0
-    assert tuples(Store(spark, store.root).read("order_lines_fact"), "order_id", "fee_total") == [(1, 5), (2, 0)]
+    fact = Store(spark, store.root).read("order_lines_fact")
+    assert tuples(fact, "order_id", "fee_total", "cogs") == [(1, 5, 0), (2, 0, 30)]
+
+
+def test_hand_kept_lists_can_be_csv_files_and_are_typed_strictly(spark, messy_dir, tmp_path):
+    lists = {
+        "product_codes.csv": "code,kind,code_name,has_sizes,sort_order\nTS,type,Tee,true,1\nNV,colour,navy,,2",
+        "warehouse_attributes.csv": "warehouse_id,cluster_name,warehouse_role,sort_order\none,Centre,returns,1",
+    }
+    raw = RawTables(spark, messy_dir, lists=land(tmp_path, lists))
+    assert tuples(raw["product_codes"]) == [("NV", "colour", "navy", None, 2), ("TS", "type", "Tee", True, 1)]
+    with pytest.raises(Exception, match="warehouse_attributes.csv"):
+        raw["warehouse_attributes"].collect()
 
 
 def test_refresh_and_stock_stream_commands(spark, store, tmp_path):
@@ -95,11 +117,15 @@ def test_refresh_and_stock_stream_commands(spark, store, tmp_path):
 
 
 def test_workbook_command_converts_what_it_can_and_reports_the_rest(store, tmp_path):
-    folder = land(tmp_path / "in", {"1/2026-05/report.xlsx": workbook({2: [["Номер заказа"]]}), "2/2026-05/report.xlsx": "?"})
+    folder = land(
+        tmp_path / "in", {"1/2026-05/report.xlsx": workbook({2: [["Номер заказа"]]}), "2/2026-05/report.xlsx": "?"}
+    )
     assert run("workbooks", f"{folder}/*/*/report.xlsx", "--csv-dir", tmp_path / "csv", "--store", store.root) == 1
     assert (tmp_path / "csv/1/2026-05/report/shipped.csv").read_text() == "REPORT_MONTH,APPENDIX,ORDER_ID\n"
 
 
 def test_query_command_passes_the_business_parameters(messy_dir, tmp_path):
-    assert run("query", "source_freshness", "--data", messy_dir, "--now", "2030-01-01", "--output", tmp_path / "out") == 0
+    assert run(
+        "query", "source_freshness", "--data", messy_dir, "--now", "2030-01-01", "--output", tmp_path / "out"
+    ) == 0
     assert set(pq.read_table(tmp_path / "out")["status"].to_pylist()) == {"error"}

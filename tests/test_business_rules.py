@@ -36,7 +36,11 @@ def test_strongest_evidence_decides_a_cancellation(models_of):
         ("stated_not_collected", False, {"substatus": "PICKUP_EXPIRED", "cancelrequested": "true"}),
         ("stated_failure", False, {"substatus": "LOST", "cancelrequested": "true"}),
         ("payment_abandoned", False, {"substatus": "USER_NOT_PAID", "cancelrequested": "true"}),
-        ("buyer_request", False, {"substatus": "USER_REFUSED_PRODUCT", "cancelrequested": "True", "arrived": "2026-01-19"}),
+        (
+            "buyer_request",
+            False,
+            {"substatus": "USER_REFUSED_PRODUCT", "cancelrequested": "True", "arrived": "2026-01-19"},
+        ),
         ("stated_refusal", False, {"substatus": "USER_REFUSED_PRODUCT", "arrived": "2026-01-01"}),
         ("no_evidence", False, {"substatus": "USER_REFUSED_PRODUCT"}),
         ("arrival_is_handover", True, {"kind": "DELIVERY", "arrived": "2026-01-01"}),
@@ -44,14 +48,19 @@ def test_strongest_evidence_decides_a_cancellation(models_of):
         ("after_storage_window", True, {"arrived": "2026-01-13", "updatedate": "2026-01-20T21:00:00Z"}),
     ]
     rows = [delivery(n, **columns) for n, (*_, columns) in enumerate(cases)] + [delivery(99, "DELIVERED")]
-    reasons = tuples(models_of(business_orders=rows).cancellation_reasons, "order_id", "reason_rule", "reason_is_inferred")
+    reasons = tuples(
+        models_of(business_orders=rows).cancellation_reasons, "order_id", "reason_rule", "reason_is_inferred"
+    )
     assert reasons == [(n, rule, is_inferred) for n, (rule, is_inferred, _) in enumerate(cases)]
 
 
 def test_margin_counts_delivered_units_but_all_fees(models_of):
     lines = [item("A", count=3, price=100, returned=1), item("B", price=50, rejected=1)]
     fact = models_of(
-        orders_stats=[order(1, [item("gone")] * 3, loaded="2026-01-15"), order(1, lines, [("FEE", 10), ("NEW_FEE", 5)])],
+        orders_stats=[
+            order(1, [item("gone")] * 3, loaded="2026-01-15"),
+            order(1, lines, [("FEE", 10), ("NEW_FEE", 5)]),
+        ],
         cogs_by_sku=[cost("A", "2025-01-01", None, "1"), cost("A", "2026-01-10", None, "10.0025", is_estimate="true")],
     ).order_lines_fact
     amounts = ("revenue", "fee_commission", "fee_total", "cogs_estimated", "contribution_margin")
@@ -72,7 +81,9 @@ def test_report_labels_what_was_kept_and_counts_each_fee_once(models_of):
         [refused, item("unlisted")],
         [refused],
     ]
-    orders = [order(n, lines, [("FEE", 100 * len(lines))], day=f"2026-01-0{n}") for n, lines in enumerate(baskets, start=1)]
+    orders = [
+        order(n, lines, [("FEE", 100 * len(lines))], day=f"2026-01-0{n}") for n, lines in enumerate(baskets, start=1)
+    ]
     orders.append(order(7, [item(large, count=2, rejected=1, returned=1)], [("FEE", 100)]))
     report = models_of(orders_stats=orders, **catalogue_of(large, medium, red, cap)).sales_report_daily
     assert tuples(report.where("units_lost > 0"), "day(event_date)", "outcome", "kept_instead", "fee_total") == [

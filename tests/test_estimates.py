@@ -22,7 +22,8 @@ def estimate(spark):
         settings = Settings(**parameters)
         rows = [(sku, date.fromisoformat(day), True, *units) for sku in sales for day, *units in sales[sku]]
         rows += [(sku, date(2026, 9, 16), False, 0, 0) for sku in sales]
-        days = spark.createDataFrame(rows, ["sku", "date_day", "is_in_stock", "units_ordered", "units_kept"]).selectExpr(
+        listed = spark.createDataFrame(rows, ["sku", "date_day", "is_in_stock", "units_ordered", "units_kept"])
+        days = listed.selectExpr(
             "*",
             "0 AS units_in_flight",
             f"date_day <= '{LAST_ORDER_DAY}' AS is_demand_known",
@@ -30,13 +31,21 @@ def estimate(spark):
             f"DATE '{LAST_ORDER_DAY}' AS latest_demand_date",
         )
         described = [(sku, code, size, code, "core") for sku, (code, size) in products.items()]
-        catalogue = spark.createDataFrame(described, ["sku", "product_type_code", "size", "model_colour_code", "lifecycle_status"])
+        catalogue = spark.createDataFrame(
+            described, ["sku", "product_type_code", "size", "model_colour_code", "lifecycle_status"]
+        )
         evidence = materialize(with_attributes(sales_evidence(days, settings), catalogue), "evidence")
-        calendar = days.where("is_in_stock").dropDuplicates(["date_day"]).join(evidence.select(*SCENARIO).distinct(), SCENARIO[0])
+        calendar = (
+            days.where("is_in_stock")
+            .dropDuplicates(["date_day"])
+            .join(evidence.select(*SCENARIO).distinct(), SCENARIO[0])
+        )
         rates = with_restock_rate(evidence, settings, calendar)
         if stock_today:
             shelves = [(sku, units, date(2026, 1, 1) if sales[sku] else None, 0) for sku, units in stock_today.items()]
-            stockouts = spark.createDataFrame(shelves, ["sku", "units_available_sod", "first_stocked_date", "stockout_days_90"])
+            stockouts = spark.createDataFrame(
+                shelves, ["sku", "units_available_sod", "first_stocked_date", "stockout_days_90"]
+            )
             rates = restock_list(rates, stockouts, catalogue, settings)
         return {row["sku"]: row for row in records(rates)}
 
@@ -78,7 +87,13 @@ def test_sizes_are_compared_within_their_colourway(estimate):
 
 
 def test_the_season_is_read_from_the_same_window_last_year(estimate):
-    days = [(LAST_ORDER_DAY, 2, 2), ("2025-11-14", 9, 9), ("2025-12-01", 3, 3), ("2026-03-14", 1, 1), ("2026-03-15", 9, 9)]
+    days = [
+        (LAST_ORDER_DAY, 2, 2),
+        ("2025-11-14", 9, 9),
+        ("2025-12-01", 3, 3),
+        ("2026-03-14", 1, 1),
+        ("2026-03-15", 9, 9),
+    ]
     skus = estimate({"A": days}, {"A": ("CAP", "ONE")})
     assert_values(skus["A"], season_days=2, season_units=4, restock_basis="blended", season_index=1.0)
 

@@ -97,16 +97,33 @@ def test_workbook_cells_are_raw_and_a_damaged_workbook_gives_none(spark, tmp_pat
 
 
 def test_appendices_become_tidy_csv_files(spark, store, tmp_path):
-    header = [" Номер заказа ", "Ваш\n SKU", "Стоимость всех штук с учётом скидок", "Стоимость всех без учёта", "Прочее"]
+    header = [
+        " Номер заказа ",
+        "Ваш\n SKU",
+        "Стоимость всех штук с учётом скидок",
+        "Стоимость всех без учёта",
+        "Прочее",
+    ]
     sheets = {
         1: [header, ["summary"]],
-        2: [["Приложение"], [], ["", "Номер заказа"], header, ["1", 'a,"b"\n'], ["", ""], [" Итого:", "9"], [*"234567"]],
+        2: [
+            ["Приложение"],
+            [],
+            ["", "Номер заказа"],
+            header,
+            ["1", 'a,"b"\n'],
+            ["", ""],
+            [" Итого:", "9"],
+            [*"234567"],
+        ],
         3: [["Номер заказа"]],
         4: [["no header"]],
     }
     files = downloads(spark, {"r/1/2026-05/report.xlsx": workbook(sheets), "r/2/2026-05/report.xlsx": "broken"})
     cells = appendix_cells(intake.convert_workbooks(store, files, str(tmp_path / "csv")))
-    written = {path.name: list(csv.reader(path.open(encoding="utf-8", newline=""))) for path in tmp_path.glob("csv/**/*.csv")}
+    written = {
+        path.name: list(csv.reader(path.open(encoding="utf-8", newline=""))) for path in tmp_path.glob("csv/**/*.csv")
+    }
     names = ["ORDER_ID", "SHOP_SKU", "TOTAL_AFTER_DISCOUNT", "TOTAL_BEFORE_DISCOUNT", "COL_4"]
     rows = [["1", 'a,"b"\n', "", "", ""], [*"23456"]]
     assert written == {
@@ -119,7 +136,12 @@ def test_appendices_become_tidy_csv_files(spark, store, tmp_path):
 
 
 def test_stock_pages_keep_every_offer(spark, tmp_path):
-    stocks = [{"type": "FIT", "count": 2}, {"type": "FIT", "count": 3.0}, {"type": "FREEZE"}, {"type": "fit", "count": 9}]
+    stocks = [
+        {"type": "FIT", "count": 2},
+        {"type": "FIT", "count": 3.0},
+        {"type": "FREEZE"},
+        {"type": "fit", "count": 9},
+    ]
     offers = [{"offerId": "A", "updatedAt": "2026-07-16T03:00:00.000001+03:00", "stocks": stocks}, {"offerId": "A"}]
     page = json.dumps({"result": {"warehouses": [{"warehouseId": 1}, {"warehouseId": 2, "offers": offers}]}})
     files = {
@@ -161,7 +183,10 @@ def test_design_list_rows_get_their_first_problem(spark, store):
         "C,Three,,new,": "repeated_code",
     }
     header = "model_code,model_name,launch_date,lifecycle_status,discontinued_date\n"
-    files = {"lookups/1/product_models.csv": header + "\n".join(problems), "lookups/2/product_models.csv": header + "A,One,,new,"}
+    files = {
+        "lookups/1/product_models.csv": header + "\n".join(problems),
+        "lookups/2/product_models.csv": header + "A,One,,new,",
+    }
     rows = tuples(intake.load_design_lists(store, downloads(spark, files)), "file_path", "record_no", "problem")
     assert [problem for *_, problem in rows] == [*problems.values(), None]
     assert tuples(store.read(intake.DESIGN_LISTS), "model_code") == [("A",), ("A",), ("B",)]
@@ -176,9 +201,13 @@ def test_schema_drift_matches_a_count_by_hand(spark, sample_dir):
         filled.update((table, name) for row in rows for name, value in row.items() if value is not None)
     tables = {table.upper(): table for table in ("orders_stats", "business_orders", "offer_mappings", "warehouses")}
     tables["STOCK_REPORTS_STOCKS_ON_WAREHOUSES"] = "stock_reports"
-    documented = {(loaded, name.upper()) for loaded, table in tables.items() for name in COLUMNS[table] if name[0] != "_"}
+    documented = {
+        (loaded, name.upper()) for loaded, table in tables.items() for name in COLUMNS[table] if name[0] != "_"
+    }
     statuses = {(True, True): "documented", (True, False): "undocumented", (False, True): "not_in_data"}
-    expected = [(*key, statuses[key in files, key in documented], files[key], filled[key]) for key in {*files, *documented}]
+    expected = [
+        (*key, statuses[key in files, key in documented], files[key], filled[key]) for key in {*files, *documented}
+    ]
     drift = ingest.raw_schema_drift(spark, sample_dir)
     assert tuples(drift) == sorted(expected)
     assert {row["status"] for row in records(drift)} == set(statuses.values())

@@ -1,8 +1,8 @@
 """The fitted and approximate results keep their stated laws and error bounds."""
 
-import math
 from collections import defaultdict
 from datetime import date
+from math import ceil, floor, lgamma, log
 
 import numpy as np
 import pandas as pd
@@ -22,7 +22,9 @@ def by_sql(folder, select):
 
 
 def test_bootstrap_interval_matches_plain_resampling(spark, sample_dir):
-    rows = by_sql(sample_dir, "FROM velocity_backtest WHERE least(predicted_units, baseline_units) > 0 AND actual_units >= 0")
+    rows = by_sql(
+        sample_dir, "FROM velocity_backtest WHERE least(predicted_units, baseline_units) > 0 AND actual_units >= 0"
+    )
     actual, forecasts = rows[["actual_units"]].to_numpy(), rows[["predicted_units", "baseline_units"]]
     errors = {
         "mean_abs_error": abs(forecasts - actual),
@@ -49,7 +51,7 @@ def test_prior_strength_maximises_the_likelihood(spark, sample_dir):
 
     def likelihood(a):
         return sum(
-            math.lgamma(y + a) - math.lgamma(a) - math.lgamma(y + 1) + a * math.log(a / (a + m)) + y * math.log(m / (a + m))
+            lgamma(y + a) - lgamma(a) - lgamma(y + 1) + a * log(a / (a + m)) + y * log(m / (a + m))
             for y, m in zip(skus["y"], skus["m"])
         )
 
@@ -61,7 +63,9 @@ def test_prior_strength_maximises_the_likelihood(spark, sample_dir):
 
 @pytest.mark.parametrize(("units", "expected"), [(50, (20, 1000.0)), (0, (0, None))])
 def test_prior_strength_of_skus_that_do_not_differ(spark, units, expected):
-    evidence = spark.range(20).selectExpr("id AS sku", "string(NULL) AS product_type_code", "9 AS life_days", f"{units} AS life_units")
+    evidence = spark.range(20).selectExpr(
+        "id AS sku", "string(NULL) AS product_type_code", "9 AS life_days", f"{units} AS life_units"
+    )
     assert tuples(fit_prior_units(evidence), "skus", "prior_units") == [expected]
 
 
@@ -82,7 +86,8 @@ def assert_season_laws(fit):
 def test_season_fit_covers_the_evidence_and_keeps_its_laws(spark, messy_dir):
     fit = forecasting.sku_season_backfit(spark, messy_dir)
     cells = """SELECT sku, month_start, product_type_code, count(*), greatest(sum(units_ordered), 0)
-               FROM _weighted_days JOIN sku_code_attributes USING (sku) WHERE days_back = 0 AND is_evidence GROUP BY ALL"""
+               FROM _weighted_days JOIN sku_code_attributes USING (sku)
+               WHERE days_back = 0 AND is_evidence GROUP BY ALL"""
     assert tuples(fit, *fit.columns[:5]) == sorted(duck(messy_dir).sql(standalone(cells)).fetchall())
     assert_season_laws(fit.toPandas())
 
@@ -94,7 +99,8 @@ def test_season_fit_converges_on_sparse_lopsided_and_disconnected_types(spark):
         units = random.choice([0] if sku % 80 == 0 else [-1, 0, 0, 1, 5, 5000], size=len(months))
         cells = [(date(2026, month, 1), int(random.integers(1, 31)), int(n)) for month, n in zip(months, units)]
         rows.append((str(sku), str(sku % 80), 1, cells))
-    schema = "sku string, product_type_code string, life_days int, months array<struct<month_start date, sku_days long, units long>>"
+    cell = "struct<month_start date, sku_days long, units long>"
+    schema = f"sku string, product_type_code string, life_days int, months array<{cell}>"
     fit = fit_seasons(spark.createDataFrame(rows, schema))
     assert fit.iterations < 50
     assert_season_laws(fit.rows.toPandas())
@@ -126,11 +132,20 @@ def test_risk_model_learns_a_region_effect_from_train_orders_only(spark):
     random, count = np.random.default_rng(0), 4000
     region, prepaid = random.integers(4, size=count), random.random(count) < 0.5
     chance = 1 / (1 + np.exp(2.0 * prepaid - 1.5 * (region == 0)))
-    drawn = {"order_id": range(count), "prepaid": prepaid, "delivery_region_id": region, "label": random.random(count) < chance}
+    drawn = {
+        "order_id": range(count),
+        "prepaid": prepaid,
+        "delivery_region_id": region,
+        "label": random.random(count) < chance,
+    }
 
     def features(label, train_orders=3000):
         return spark.createDataFrame(pd.DataFrame(drawn)).selectExpr(
-            *("order_id", "delivery_region_id", "string(NULL) AS delivery_type", "'1/0' AS basket_size", "10 AS price_band"),
+            "order_id",
+            "delivery_region_id",
+            "string(NULL) AS delivery_type",
+            "'1/0' AS basket_size",
+            "10 AS price_band",
             "IF(order_id = 3999, 'UNSEEN', string(prepaid)) AS payment_type",
             f"IF(order_id < {train_orders}, 'train', 'test') AS data_split",
             f"{label} AS is_unredeemed",
@@ -156,7 +171,9 @@ def test_order_sketches_stay_close_on_large_groups(spark):
     lines = spark.range(300_000).selectExpr(
         "id DIV 3 AS order_id",
         "string(id % 2) AS sku",
-        *("DATE '2026-01-01' AS delivered_date", "1 AS units_delivered", "false AS is_test_order"),
+        "DATE '2026-01-01' AS delivered_date",
+        "1 AS units_delivered",
+        "false AS is_test_order",
     )
     assert tuples(distinct_orders(lines), "approx_orders") == [(pytest.approx(100_000, rel=0.03),)] * 6
 
@@ -165,7 +182,8 @@ def test_wait_quantiles_are_waits_of_the_right_rank(awkward_spark, messy_dir):
     exact = """SELECT order_status_coarse, delivery_type, payment_type,
                       floor(epoch(order_updated_at - real_delivery_date::TIMESTAMP)) + 3 * 3600 AS wait
                FROM business_orders_staged
-               WHERE order_status_coarse IN ('DELIVERED', 'CANCELLED') AND is_test_order IS NOT TRUE AND wait IS NOT NULL"""
+               WHERE order_status_coarse IN ('DELIVERED', 'CANCELLED')
+               AND is_test_order IS NOT TRUE AND wait IS NOT NULL"""
     groups = defaultdict(list)
     for *group, wait in duck(messy_dir).sql(standalone(exact)).fetchall():
         groups[*group].append(wait)
@@ -174,5 +192,5 @@ def test_wait_quantiles_are_waits_of_the_right_rank(awkward_spark, messy_dir):
     for row in results:
         waits = sorted(groups[row[:3]])
         for share, quantile in zip((0.5, 0.9, 0.99), row[4:]):
-            first, last = math.floor((share - 0.005) * len(waits)), math.ceil((share + 0.005) * len(waits))
+            first, last = floor((share - 0.005) * len(waits)), ceil((share + 0.005) * len(waits))
             assert quantile in waits[max(first - 1, 0) : last]

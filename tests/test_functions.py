@@ -97,7 +97,10 @@ def test_pro_rata_rounds_the_exact_share_once(spark):
         share = Fraction(kopecks * part, whole)
         return Decimal(math.floor(abs(share) + Fraction(1, 2)) * (1 if share > 0 else -1)) / 100
 
-    rows = [(Decimal(kopecks) / 100, part, whole) for kopecks, part, whole in cases] + [(Decimal(5), 1, 0), (None, 1, 0)]
+    rows = [(Decimal(kopecks) / 100, part, whole) for kopecks, part, whole in cases] + [
+        (Decimal(5), 1, 0),
+        (None, 1, 0),
+    ]
     actual = evaluate(spark, pro_rata("a", "p", "w"), rows, "a decimal(18,2), p bigint, w bigint")
     assert actual == [*(exact(*case) for case in cases), 0, None]
 

@@ -48,7 +48,9 @@ def test_three_runs_leave_what_the_rules_say(spark, sample_dir, kept_by_hand):
 def test_audit_finds_exactly_the_lines_that_fell_behind(spark, sample_dir, kept_by_hand):
     rebuilt = duck(sample_dir).sql(statements()["order_lines_fact"]).to_arrow_table().to_pylist()
     watched = "loss_reason loss_reason_is_inferred line_status units_delivered fee_total status_updated_at".split()
-    stored, current = ({(line_key(row), *map(row.get, watched)) for row in rows} for rows in (kept_by_hand.values(), rebuilt))
+    stored, current = (
+        {(line_key(row), *map(row.get, watched)) for row in rows} for rows in (kept_by_hand.values(), rebuilt)
+    )
     behind = sorted({key for key, *_ in stored ^ current})
     assert behind
     assert tuples(fact_staleness_audit(spark, sample_dir), "order_id", "line_index") == behind
@@ -57,8 +59,12 @@ def test_audit_finds_exactly_the_lines_that_fell_behind(spark, sample_dir, kept_
 def test_a_run_restates_whole_orders_and_survives_a_stop(spark, store, tmp_path, monkeypatch):
     days = {1: "2026-01-31", 2: "2026-01-01", 3: "2025-12-31", 4: "2025-06-01", 5: "2026-01-30"}
     first = [order(key, [item("A"), item("B")], day=day) for key, day in days.items()]
-    later = [order(key, [item("B")] * (key != 5), [("FEE", 7)], day=day, loaded="2026-03-01") for key, day in days.items()]
-    folder = write_tables(tmp_path / "data", orders_stats=first + later, business_orders=[delivery(4, loaded="2026-02-15")])
+    later = [
+        order(key, [item("B")] * (key != 5), [("FEE", 7)], day=day, loaded="2026-03-01") for key, day in days.items()
+    ]
+    folder = write_tables(
+        tmp_path / "data", orders_stats=first + later, business_orders=[delivery(4, loaded="2026-02-15")]
+    )
     raw = RawTables(spark, folder)
     update_order_fact(store, replace(raw, loaded_before=utc("2026-02-15")))
 
@@ -73,11 +79,28 @@ def test_a_run_restates_whole_orders_and_survives_a_stop(spark, store, tmp_path,
 
 
 def test_each_kind_of_staleness_gets_its_diagnosis(spark, store, tmp_path):
-    before = [order(1, [item("A")]), order(2, [item("A")] * 2), order(3, [item("A", rejected=1)]), order(4, [item("B")])]
+    before = [
+        order(1, [item("A")]),
+        order(2, [item("A")] * 2),
+        order(3, [item("A", rejected=1)]),
+        order(4, [item("B")]),
+    ]
     before += [order(5, [item("A")]), order(6, [item(None, price=None)])]
-    after = [order(1, [item("A")] * 2), order(2, [item("A")]), *before[2:4], order(5, [item("A")], [("FEE", 1)]), before[5]]
-    stored = store.replace(ORDER_FACT, Models.over(spark, write_tables(tmp_path / "old", orders_stats=before)).order_lines_fact)
-    news = {"orders_stats": after, "business_orders": [delivery(3)], "cogs_by_sku": [cost("B", "2025-01-01", None, "5")]}
+    after = [
+        order(1, [item("A")] * 2),
+        order(2, [item("A")]),
+        *before[2:4],
+        order(5, [item("A")], [("FEE", 1)]),
+        before[5],
+    ]
+    stored = store.replace(
+        ORDER_FACT, Models.over(spark, write_tables(tmp_path / "old", orders_stats=before)).order_lines_fact
+    )
+    news = {
+        "orders_stats": after,
+        "business_orders": [delivery(3)],
+        "cogs_by_sku": [cost("B", "2025-01-01", None, "5")],
+    }
     now = Models.over(spark, write_tables(tmp_path / "new", **news))
     stale = stale_fact_rows(stored, now.lines_with_reasons, now.unit_costs_staged)
     diagnoses = ["missing_in_fact", "missing_in_int", "stale_reason", "stale_cost", "stale_status"]
@@ -86,6 +109,14 @@ def test_each_kind_of_staleness_gets_its_diagnosis(spark, store, tmp_path):
 
 def test_catalogue_history_is_the_same_however_the_snapshots_are_portioned(spark, store, messy_dir):
     offers = Models.over(spark, messy_dir, reused=["offers_staged"]).offers_staged
-    for through in (date(2025, 1, 1), date(2026, 7, 6), date(2026, 7, 7), date(2026, 7, 8), date(2026, 7, 13), None, None):
+    for through in (
+        date(2025, 1, 1),
+        date(2026, 7, 6),
+        date(2026, 7, 7),
+        date(2026, 7, 8),
+        date(2026, 7, 13),
+        None,
+        None,
+    ):
         history = update_catalogue_history(store, offers, through)
     assert_same_rows(history.toArrow(), duck(messy_dir).sql(statements()["catalogue_version_history"]).to_arrow_table())

@@ -27,7 +27,9 @@ FILES = {
 
 
 def assert_loaded_once(store):
-    files = [download(*file) | {"landed_at": datetime(2026, 7, 16)} for file in FILES.items() if "ignored" not in file[0]]
+    files = [
+        download(*file) | {"landed_at": datetime(2026, 7, 16)} for file in FILES.items() if "ignored" not in file[0]
+    ]
     assert tuples(loaded_files(store)) == by_hand.load_report(files)
     sales = tuples(store.read("SALES_SHEET_A"), "ID", "NAME", "PRICE", "NEVER_FILLED")
     assert sales == [("1", "x", None, None), ("1", "x", None, None), ("2", None, "9,5", None)]
@@ -78,7 +80,13 @@ def morning_dir(tmp_path):
     stock = "Shop SKU;ARTICLE;WAREHOUSE;VALID;RESERVED;NEW COLUMN\nA;A;North;5;5;x\nA;A;North;0;0;x\n;;North;1;0;x\n"
     card = json.dumps({"snapshot_date": "2026-07-16", "offer": {"offerId": "A"}})
     listed = [json.dumps({"id": key, "name": "North", "snapshot_date": "2026-07-01"}) for key in (1, 2, "unreadable")]
-    old_list = {"id": 3, "name": "South", "snapshot_date": "2026-07-01", "_loaded_at": utc("2026-07-01"), "_source_file": "w"}
+    old_list = {
+        "id": 3,
+        "name": "South",
+        "snapshot_date": "2026-07-01",
+        "_loaded_at": utc("2026-07-01"),
+        "_source_file": "w",
+    }
     return write_tables(
         tmp_path / "data",
         stock_reports=[shelf("2026-07-14", "A", 1), shelf("2026-07-15", "A", 1), shelf("2026-07-15", "B", 1)],

@@ -50,7 +50,8 @@ def test_allocated_parts_always_add_up(spark):
         rows += [(group, i, amounts[group], weight, chance.choice([None, 0, 1, 2])) for i, weight in enumerate(weights)]
     frame = spark.createDataFrame(rows, "g int, i int, amount decimal(18,2), weight int, units int")
     sums, anchors = defaultdict(Decimal), Counter()
-    for group, part, is_anchor in tuples(allocate(frame, "g", {"part": "amount"}, "weight", "units", "i"), "g", "part", "is_anchor"):
+    allocated = allocate(frame, "g", {"part": "amount"}, "weight", "units", "i")
+    for group, part, is_anchor in tuples(allocated, "g", "part", "is_anchor"):
         sums[group] += part
         anchors[group] += is_anchor
     assert sums == amounts
@@ -78,7 +79,8 @@ def test_salting_spreads_a_hot_key_over_tasks(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.enabled", "false")
-    facts, lookup = session.range(8000).selectExpr("id", "id % 1 AS k"), session.range(5).selectExpr("id AS k", "-id AS v")
+    facts = session.range(8000).selectExpr("id", "id % 1 AS k")
+    lookup = session.range(5).selectExpr("id AS k", "-id AS v")
     sizes = Counter(tuples(join_lookup(facts, lookup, ["k"], "id"), "spark_partition_id()", "v"))
     assert max(sizes.values()) < 8000 / 3
 
@@ -114,7 +116,9 @@ def test_differences_look_from_both_sides(spark):
 
 
 def test_gaps_are_filled_from_the_first_step_of_each_key(spark):
-    rows = spark.createDataFrame([("a", 1, 5, "x"), ("a", 3, 6, "y"), ("b", 4, 7, "z")], "k string, s int, n int, c string")
+    rows = spark.createDataFrame(
+        [("a", 1, 5, "x"), ("a", 3, 6, "y"), ("b", 4, 7, "z")], "k string, s int, n int, c string"
+    )
     assert tuples(fill_gaps(rows, ["k"], "s", "4", {"n": "0"})) == [
         ("a", 1, 5, "x", True),
         ("a", 2, 0, "x", False),
@@ -145,7 +149,9 @@ def test_subtotals_divide_their_own_sums(spark):
 
 def test_blockwise_bootstrap_is_the_exact_multinomial_one(spark):
     rows = spark.range(30).selectExpr("string(id) AS k", "1D AS one", "double(id * id) AS x")
-    first, again = (tuples(resampled_sums(part, "k", ["one", "x"], 4000, block_rows=2)) for part in (rows, rows.repartition(3)))
+    first, again = (
+        tuples(resampled_sums(part, "k", ["one", "x"], 4000, block_rows=2)) for part in (rows, rows.repartition(3))
+    )
     _, draws, sums = np.transpose(first)
     squares = np.arange(30) ** 2
     assert first == again

@@ -35,7 +35,13 @@ def test_the_two_order_feeds_join_on_the_partitioning_they_have(awkward_spark, s
 
 @pytest.mark.parametrize(
     ("query", "documents"),
-    [("order_line_events_staged", 1), ("sku_demand_daily", 1), ("offers_staged", 2), ("loss_events", 3), ("loss_reason_gaps", 2)],
+    [
+        ("order_line_events_staged", 1),
+        ("sku_demand_daily", 1),
+        ("offers_staged", 2),
+        ("loss_events", 3),
+        ("loss_reason_gaps", 2),
+    ],
 )
 def test_each_needed_json_column_is_parsed_once(spark, sample_dir, plan_of, query, documents):
     assert plan_of(QUERIES[query](spark, sample_dir)).count("from_json(") == documents
@@ -47,7 +53,9 @@ def test_scans_skip_unused_columns_and_take_filters(spark, sample_dir, plan_of):
     assert "EqualTo(appendix,delivered)" in plan_of(QUERIES["revenue_settlement_check"](spark, sample_dir))
 
 
-@pytest.mark.parametrize("model", ["sales_report_daily", "product_dimension", "warehouse_dimension", "settlement_comparison"])
+@pytest.mark.parametrize(
+    "model", ["sales_report_daily", "product_dimension", "warehouse_dimension", "settlement_comparison"]
+)
 def test_nothing_that_grows_with_the_data_is_broadcast_unchecked(awkward_spark, sample_dir, plan_of, model):
     steps = operators(plan_of(Models.over(awkward_spark, sample_dir)[model]))
     assert not {"BroadcastExchange", "CartesianProduct"} & set(steps)

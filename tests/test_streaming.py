@@ -65,10 +65,15 @@ def test_an_emptied_order_leaves_no_sales_and_cannot_be_brought_back(spark, stor
 
 def test_a_replaced_download_moves_the_position_back(spark, store):
     first = [shelf("2026-01-31", "A", 3), shelf("2026-02-01", "A", 5)]
-    corrections = [shelf("2026-02-01", "A", 5, loaded="2026-02-02", article=None), shelf("2025-12-01", "B", 1, loaded="2026-03-01")]
+    corrections = [
+        shelf("2026-02-01", "A", 5, loaded="2026-02-02", article=None),
+        shelf("2025-12-01", "B", 1, loaded="2026-03-01"),
+    ]
     for batch in (first, corrections):
         update_stock_position(store, raw_frame(spark, "stock_reports", batch))
-    position = tuples(store.read(STOCK_POSITION), "sku", "string(as_of_date)", "string(last_available_date)", "units_fit")
+    position = tuples(
+        store.read(STOCK_POSITION), "sku", "string(as_of_date)", "string(last_available_date)", "units_fit"
+    )
     assert position == [("A", "2026-01-31", "2026-01-31", 3), ("B", "2026-01-31", "2025-12-01", 0)]
 
 
@@ -77,7 +82,9 @@ def test_a_download_that_lands_late_is_still_loaded_once(spark, store, tmp_path)
         folder = land(tmp_path / "landing", files)
         for path in files.keys() & {"sales/0/a.csv"}:
             os.utime(f"{folder}/{path}", (1_000_000_000, 1_000_000_000))
-        return tuples(follow_downloads(Store(spark, store.root), stream_downloads(spark, folder, 1)).drop("last_landed_at"))
+        return tuples(
+            follow_downloads(Store(spark, store.root), stream_downloads(spark, folder, 1)).drop("last_landed_at")
+        )
 
     (tmp_path / "landing").mkdir()
     assert follow({}) == []
