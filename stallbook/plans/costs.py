@@ -76,4 +76,4 @@ def _checked_edition(raw: DataFrame) -> DataFrame:
     faults = {
         name: f"typed_{name} IS NULL" + ("" if name in _REQUIRED else f" AND {name} IS NOT NULL") for name in _READERS
     }
-    return typed.select(exprs("*", offending_column=first_match(faults)))
+    return evaluate_once(typed, offending_column=first_match(faults))
