@@ -3,7 +3,7 @@ WITH estimates AS (
                    ELSE sum(life_units) OVER of_type / sum(life_days) OVER of_type END AS baseline
     FROM _velocities WINDOW of_type AS (PARTITION BY days_back, half_life, a, product_type_code)
 )
-SELECT half_life, a, demand_end AS cutoff_date, sku, count(*) AS target_days,
+SELECT half_life, a, n_eff, shape, demand_end AS cutoff_date, sku, count(*) AS target_days,
        sum(units_ordered)::BIGINT AS actual_units, sum(velocity_recent) AS predicted_units,
        sum(baseline) AS baseline_units
 FROM estimates JOIN stock_sku_daily_fact USING (sku)

@@ -1,9 +1,11 @@
 """Downloads read one at a time with the standard library, to compare the Spark readers with."""
 
 import csv
+import html
 import io
 import json
 import re
+import zipfile
 
 import pyarrow.parquet as pq
 
@@ -43,6 +45,30 @@ def read_jsonl(content):
     return records
 
 
+def read_workbook(content):
+    """The rows of each sheet of a plainly written workbook, found by pattern matching."""
+    if not zipfile.is_zipfile(io.BytesIO(content)):
+        return {}
+    archive = zipfile.ZipFile(io.BytesIO(content))
+    members = {name: archive.read(name).decode() for name in archive.namelist()}
+
+    def elements(tag, xml):
+        return [found[0] for found in re.finditer(rf"<{tag}\b[^>]*/>|<{tag}\b.*?</{tag}>", xml, re.DOTALL)]
+
+    def text(element):
+        return html.unescape(re.sub("<[^>]*>", "", element))
+
+    shared = [text(item) for item in elements("si", members.get("xl/sharedStrings.xml", ""))]
+    return {
+        int(re.sub(r"\D", "", name)): [
+            [shared[int(text(cell))] if ' t="s"' in cell else text(cell) for cell in elements("c", row)]
+            for row in elements("row", xml)
+        ]
+        for name, xml in members.items()
+        if name.startswith("xl/worksheets/sheet")
+    }
+
+
 def read_download(file):
     """The raw table, column names, records and number of rejected lines of a CSV or JSONL file."""
     segments = file["file_path"].split("/")

@@ -80,6 +80,17 @@ def test_jsonl_keeps_numbers_as_written_and_quarantines_other_lines(spark, tmp_p
     assert [(line_no, line.strip()) for line_no, line in quarantined] == list(enumerate(bad, start=4))
 
 
+def test_sample_workbook_cells_match_a_reading_by_hand(spark, sample_dir):
+    expected = [
+        (file["file_path"], sheet_no, row_no, column_no, text)
+        for file in by_hand.landed_files(sample_dir, ".xlsx")
+        for sheet_no, rows in by_hand.read_workbook(file["content"]).items()
+        for row_no, row in enumerate(rows, start=1)
+        for column_no, text in enumerate(row)
+    ]
+    assert tuples(ingest.workbook_cells(spark, sample_dir)) == sorted(expected)
+
+
 def test_workbook_cells_are_raw_and_a_damaged_workbook_gives_none(spark, tmp_path):
     strings = "<sst><si><r><t>a </t></r><r><t>&amp; b</t></r><rPh><t>ei</t></rPh></si><si><t/></si></sst>"
     rows = '<row r="7"><c r="C7" t="s"><v>0</v></c><c/><c t="s"><v>1</v></c></row><row/><row><c><v>3.1E11</v></c></row>'
@@ -159,6 +170,12 @@ def test_stock_pages_keep_every_offer(spark, tmp_path):
     assert list(tmp_path.glob("out/snapshot_date=2026-07-16/*.json"))
 
 
+def test_a_warehouse_with_very_many_offers_flattens_in_linear_space(spark, tmp_path):
+    page = {"result": {"warehouses": [{"warehouseId": 1, "offers": [{"offerId": "A"}] * 50_000}]}}
+    folder = landed(tmp_path, {"stock_snapshots/2026-07-16/1.json": json.dumps(page)})
+    assert ingest.stock_snapshot_pages_flatten(spark, folder).count() == 50_000
+
+
 def test_last_order_report_record_wins_whole(spark, tmp_path):
     name = "orders_and_offers_transactions.csv"
     files = [
