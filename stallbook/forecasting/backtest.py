@@ -134,6 +134,7 @@ def search_parameters(
         .groupBy(grid.columns)
         .agg(*exprs(scored_rows="count(poisson_deviance)", **{name: f"avg({name})" for name in METRICS}))
     )
+    # The window orders one row per combination.
     best_first = "ORDER BY round(poisson_deviance, 9) NULLS LAST, half_life_days, prior_units"
     return scores.select(exprs("*", is_best=f"row_number() OVER ({best_first}) = 1"))
 

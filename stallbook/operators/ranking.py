@@ -23,6 +23,7 @@ def with_rank(rows: DataFrame, value: str, rank: str, spread_by: str, bands: int
     banded = materialize(values.withColumn("_cuts", cuts).select(exprs(value, "_ties", _band=band)), "bands")
 
     before = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    # One row per band, so it can be ordered in one task and broadcast.
     offsets = banded.groupBy("_band").agg(*exprs(_above=f"coalesce(sum(sum(_ties)) OVER (ORDER BY _band {before}), 0)"))
     within = f"coalesce(sum(_ties) OVER (PARTITION BY _band ORDER BY {value} DESC {before}), 0)"
     ranks = banded.join(F.broadcast(offsets), "_band").select(exprs(value, **{rank: f"1 + _above + {within}"}))

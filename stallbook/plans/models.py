@@ -94,6 +94,11 @@ class Models:
     def lines(self) -> DataFrame:
         return orders.stage_lines(lines.with_order_fees(self.orders))
 
+    @step
+    def unpriced_lines(self) -> DataFrame:
+        """`lines` for consumers that count units only: from its scratch table if there is one, else parsed lightly."""
+        return self.lines if "lines" in self._reused else orders.stage_lines(self.orders, units_only=True)
+
     @step
     def orders_staged(self) -> DataFrame:
         return self.orders.drop(*orders.NESTED_COLUMNS)
@@ -104,7 +109,7 @@ class Models:
 
     @step
     def order_line_events_staged(self) -> DataFrame:
-        return orders.stage_line_events(self.lines)
+        return orders.stage_line_events(self.unpriced_lines)
 
     @step
     def order_fees_staged(self) -> DataFrame:
@@ -140,15 +145,22 @@ class Models:
 
     @step
     def order_line_outcomes(self) -> DataFrame:
-        return self.lines_with_outcomes.selectExpr(*layouts.LINE_OUTCOME)
+        return lines.with_outcomes(self.unpriced_lines).selectExpr(*layouts.LINE_OUTCOME)
 
     @step
     def order_fee_allocation(self) -> DataFrame:
         return self.lines_with_fees.selectExpr("order_id", "line_index", "is_anchor", "fee_share", *lines.FEE_COLUMNS)
 
+    @step
+    def outcomes_with_reasons(self) -> DataFrame:
+        """`lines_with_reasons` for consumers that need no money."""
+        if "lines_with_reasons" in self._reused:
+            return self.lines_with_reasons
+        return lines.with_loss_reasons(self.order_line_outcomes, self.explained_deliveries)
+
     @step
     def order_line_loss_reasons(self) -> DataFrame:
-        return self.lines_with_reasons.selectExpr("order_id", "line_index", *layouts.LINE_LOSS)
+        return self.outcomes_with_reasons.selectExpr("order_id", "line_index", *layouts.LINE_LOSS)
 
     # Money
 
@@ -190,7 +202,7 @@ class Models:
 
     @step
     def sku_demand_daily(self) -> DataFrame:
-        return sales.daily_demand(self.lines_with_outcomes)
+        return sales.daily_demand(self.order_line_outcomes)
 
     @step
     def sales_report_daily(self) -> DataFrame:
@@ -238,7 +250,7 @@ class Models:
 
     @step
     def product_dimension(self) -> DataFrame:
-        return catalogue.product_dimension(self.products, self.settlement_lines_staged, self.lines_with_outcomes)
+        return catalogue.product_dimension(self.products, self.settlement_lines_staged, self.order_line_outcomes)
 
     # Stock
 

@@ -17,10 +17,10 @@ from stallbook.operators.nested import explode_indexed
 from stallbook.sources.tables import load_order
 
 REGION = "struct<id string, name string>"
-ITEMS = """array<struct<offerName string, marketSku string, shopSku string, count string, bidFee string,
-    warehouse struct<id string, name string>,
-    prices array<struct<type string, costPerItem string, total string>>,
-    details array<struct<itemStatus string, itemCount string, updateDate string, stockType string>>>>"""
+ITEM_UNITS = """shopSku string, count string, warehouse struct<id string, name string>,
+    details array<struct<itemStatus string, itemCount string, updateDate string, stockType string>>"""
+ITEM_OFFER = """offerName string, marketSku string, bidFee string,
+    prices array<struct<type string, costPerItem string, total string>>"""
 COMMISSIONS = "array<struct<type string, actual string>>"
 PAYMENTS = """array<struct<id string, date string, type string, source string, total string,
     paymentOrder struct<id string, date string>>>"""
@@ -57,10 +57,11 @@ def stage_orders(raw: DataFrame) -> DataFrame:
     )
 
 
-def stage_lines(orders: DataFrame, keep_empty_orders: bool = False) -> DataFrame:
-    """One row per item, with its order's columns, its prices as columns and its typed `events`.
+def stage_lines(orders: DataFrame, *, units_only: bool = False, keep_empty_orders: bool = False) -> DataFrame:
+    """One row per item, with its order's columns, its typed `events`, and its offer and prices as columns.
 
-    Items carry no id, so a line is known only by its position in the latest download.
+    Items carry no id, so a line is known only by its position in the latest download. The optimizer cannot
+    prune fields inside exploded JSON; `units_only` leaves out offer and prices, which halves the parsing.
     """
 
     def price(kind: str, field: str = "total") -> str:
@@ -72,29 +73,32 @@ def stage_lines(orders: DataFrame, keep_empty_orders: bool = False) -> DataFrame
         event_date=read_date("d.updateDate"),
         stock_type="d.stockType",
     )
-    lines = explode_indexed(orders, read_json("items", ITEMS), "line_index", "item", keep_empty_orders).select(
-        exprs(
-            "*",
-            order_line_key="concat_ws('-', order_id, line_index)",
-            sku="item.shopSku",
-            market_sku="item.marketSku",
-            product_name="item.offerName",
-            units_ordered=read_count("item.count", json=True),
-            warehouse_id=read_count("item.warehouse.id", json=True),
-            warehouse_name="item.warehouse.name",
-            bid_fee=read_decimal("item.bidFee", json=True),
-            price_buyer_per_item=price("BUYER", "costPerItem"),
-            price_buyer_total=price("BUYER"),
-            price_marketplace_total=price("MARKETPLACE"),
-            cashback_total=price("CASHBACK"),
-            events=f"transform(item.details, d -> {event})",
-        )
-    )
-    return lines.drop("item", *NESTED_COLUMNS)
+    units = {
+        "order_line_key": "concat_ws('-', order_id, line_index)",
+        "sku": "item.shopSku",
+        "units_ordered": read_count("item.count", json=True),
+        "warehouse_id": read_count("item.warehouse.id", json=True),
+        "warehouse_name": "item.warehouse.name",
+        "events": f"transform(item.details, d -> {event})",
+    }
+    offer = {
+        "market_sku": "item.marketSku",
+        "product_name": "item.offerName",
+        "bid_fee": read_decimal("item.bidFee", json=True),
+        "price_buyer_per_item": price("BUYER", "costPerItem"),
+        "price_buyer_total": price("BUYER"),
+        "price_marketplace_total": price("MARKETPLACE"),
+        "cashback_total": price("CASHBACK"),
+    }
+    fields, columns = (ITEM_UNITS, units) if units_only else (f"{ITEM_UNITS}, {ITEM_OFFER}", units | offer)
+    items = read_json("items", f"array<struct<{fields}>>")
+    lines = explode_indexed(orders, items, "line_index", "item", outer=keep_empty_orders)
+    return lines.select(exprs("*", **columns)).drop("item", *NESTED_COLUMNS)
 
 
 def stage_line_events(lines: DataFrame) -> DataFrame:
     """One row per refusal or return of a line."""
+    # Exploding a bare column would make Spark add a filter on it, and so type every event three times.
     events = explode_indexed(lines, "coalesce(events, array())", "event_index", "event")
     return events.selectExpr("order_id", "line_index", "event_index", "event.*")
 

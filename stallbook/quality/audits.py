@@ -107,6 +107,7 @@ def shipments_from_returns(warehouses: DataFrame, lines: DataFrame) -> DataFrame
 def snapshot_sizes(listings: DataFrame, min_pct: int = 80, snapshots_back: int = 7) -> DataFrame:
     """Each catalogue snapshot's size against the largest of those just before it; a broken download shrinks."""
     sizes = listings.groupBy("snapshot_date").agg(*exprs(n_sku="count(DISTINCT sku)"))
+    # The windows order one row per snapshot day.
     baseline = f"max(n_sku) OVER (ORDER BY snapshot_date ROWS BETWEEN {snapshots_back} PRECEDING AND 1 PRECEDING)"
     return sizes.select(
         exprs(

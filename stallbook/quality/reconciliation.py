@@ -93,6 +93,7 @@ def inventory_balance(inventory: DataFrame, stock_daily: DataFrame) -> DataFrame
         first_days.agg(*exprs(snapshot_date="min(snapshot_date)")).selectExpr("snapshot_date", "'new_pair' AS side"),
     ]
     surplus = [total(f"CASE side WHEN 'fact' THEN {units} WHEN 'resolved' THEN -{units} END") for units in UNITS]
+    # A running total over the result, which has one row per day.
     alive = "sum(count_if(side = 'new_pair')) OVER (ORDER BY snapshot_date)"
     return (
         union_all(entries)

@@ -46,7 +46,7 @@ def order_line_loss_reasons(spark: SparkSession, data_dir: str, settings: Settin
 def kept_instead_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each refused line, what the buyer kept instead: another size or colour, the same, or something else."""
     models = Models.over(spark, data_dir)
-    real = lines.with_partly_kept(models.lines_with_outcomes.where(lines.IS_REAL))
+    real = lines.with_partly_kept(models.order_line_outcomes.where(lines.IS_REAL))
     refused = lines.with_kept_instead(real, models.sku_code_attributes).where("units_rejected > 0")
     return refused.selectExpr("order_id", "line_index", "sku", "units_rejected", "kept_instead")
 

@@ -112,7 +112,7 @@ def cost_version_continuity(spark: SparkSession, data_dir: str) -> DataFrame:
 def cost_coverage_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered lines that have no cost version, or more than one, on their delivery day."""
     models = Models.over(spark, data_dir)
-    return audits.sales_without_one_cost(lines.with_unit_costs(models.lines_with_outcomes, models.unit_costs_staged))
+    return audits.sales_without_one_cost(lines.with_unit_costs(models.order_line_outcomes, models.unit_costs_staged))
 
 
 def revenue_settlement_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,12 +134,12 @@ def unclassified_substatuses(spark: SparkSession, data_dir: str, settings: Setti
 
 def loss_reason_gaps(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """Refused lines that still have no usable reason a week after their last status change."""
-    return audits.unexplained_losses(Models.over(spark, data_dir, settings).lines_with_reasons, settings.now)
+    return audits.unexplained_losses(Models.over(spark, data_dir, settings).outcomes_with_reasons, settings.now)
 
 
 def line_status_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which combinations of order status, refusals, returns and line status really occur."""
-    return audits.status_combinations(Models.over(spark, data_dir).lines_with_outcomes)
+    return audits.status_combinations(Models.over(spark, data_dir).order_line_outcomes)
 
 
 def unresolved_warehouses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,7 +158,7 @@ def returns_warehouse_shipments(spark: SparkSession, data_dir: str) -> DataFrame
     """Warehouses that are supposed to hold only returns but shipped orders."""
     models = Models.over(spark, data_dir)
     with_roles = warehouses.with_roles(models.warehouses_staged, models["warehouse_attributes"])
-    return audits.shipments_from_returns(with_roles, models.lines)
+    return audits.shipments_from_returns(with_roles, models.unpriced_lines)
 
 
 def catalogue_shrink_check(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
@@ -180,7 +180,7 @@ def catalogue_review_list(spark: SparkSession, data_dir: str, settings: Settings
     """SKUs that need a person's attention: just deleted, or live with a code that does not parse."""
     models = Models.over(spark, data_dir)
     decoded = catalogue.decode_skus(models.last_cards, models["product_codes"])
-    return audits.catalogue_issues(catalogue.with_sales_dates(decoded, models.lines_with_outcomes), settings.now.date())
+    return audits.catalogue_issues(catalogue.with_sales_dates(decoded, models.order_line_outcomes), settings.now.date())
 
 
 def taxonomy_ambiguity(spark: SparkSession, data_dir: str) -> DataFrame:

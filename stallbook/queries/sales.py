@@ -46,7 +46,7 @@ def sku_demand_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_orders_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct orders per SKU, month and overall, which daily counts cannot give by adding up."""
-    return sales.distinct_orders(Models.over(spark, data_dir).lines_with_outcomes)
+    return sales.distinct_orders(Models.over(spark, data_dir).order_line_outcomes)
 
 
 def model_margin_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +65,7 @@ def sales_ratios_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 def loss_reason_mix(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """Monthly loss rates per product type and reason; a type's rates add up to its overall loss rate."""
     models = Models.over(spark, data_dir, settings)
-    return sales.loss_rates_by_reason(sales.outcome_events(models.lines_with_reasons), models.sku_types)
+    return sales.loss_rates_by_reason(sales.outcome_events(models.outcomes_with_reasons), models.sku_types)
 
 
 def failed_delivery_economics(spark: SparkSession, data_dir: str) -> DataFrame:

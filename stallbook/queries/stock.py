@@ -107,4 +107,4 @@ def stock_report_day_offset(spark: SparkSession, data_dir: str) -> DataFrame:
 def stock_covers_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the previous day's stock covers the units ordered, and what explains the exceptions."""
     models = Models.over(spark, data_dir)
-    return stock_diagnostics.demand_cover(models.sku_shelves, models.lines_with_outcomes)
+    return stock_diagnostics.demand_cover(models.sku_shelves, models.order_line_outcomes)
