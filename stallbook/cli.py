@@ -49,6 +49,7 @@ _OPTIONS = {
     "--select": {"nargs": "+", "default": (), "metavar": "NAME", "help": "only these layers or models"},
     "--skip-after-error": {"action": "store_true", "help": "skip the dependants of a model that fails a check"},
     "--incremental": {"action": "store_true", "help": "restate recent orders instead of rebuilding their fact"},
+    "--resume": {"action": "store_true", "help": "only test the tables that the previous build published"},
     "--lists": {"help": "folder with the hand-kept lists as CSV files, in place of their Parquet tables"},
     "--full-refresh": {"action": "store_true", "help": "rebuild the table whole"},
     "--check": {"action": "store_true", "help": "fail if a column is undocumented"},
@@ -82,7 +83,8 @@ def refresh(spark: SparkSession, args: Args) -> None:
 def build(spark: SparkSession, args: Args) -> None:
     """Build, publish and test the models."""
     raw = _raw_with_loads(spark, args)
-    enforce(Build(raw, raw.loads, args.settings, args.select, args.skip_after_error, args.incremental).run().results)
+    switches = {name: getattr(args, name) for name in ("select", "skip_after_error", "incremental", "resume")}
+    enforce(Build(raw, raw.loads, args.settings, **switches).run().results)
 
 
 def update_orders(spark: SparkSession, args: Args) -> None:
@@ -185,7 +187,7 @@ def _parser() -> argparse.ArgumentParser:
     add(load, "--landing", "--store", "--reload")
     add(workbooks, "paths", "--csv-dir", "--store")
     add(refresh, "--landing", "--data", "--store")
-    add(build, "--data", "--store", "--lists", "--select", "--skip-after-error", "--incremental")
+    add(build, "--data", "--store", "--lists", "--select", "--skip-after-error", "--incremental", "--resume")
     add(update_orders, "--data", "--store", "--full-refresh")
     add(audit_orders, "--data", "--store")
     add(drift, "--landing", "--data", "--check", "--output")

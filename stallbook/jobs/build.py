@@ -100,9 +100,11 @@ _CONTAINED_IN = {
 class Build:
     """One run over `raw`, publishing tables to `store` and every model as a view of the session.
 
-    `select` names layers or models; a parent outside it is read from the store if it is there. With
-    `skip_after_error`, the dependants of a model that fails an error check keep their earlier version. With
-    `incremental`, the order line fact is restated within its lookback window and not rebuilt.
+    select: the layers or models to build; a parent outside them is read from the store if it is there.
+    skip_after_error: the dependants of a model that fails an error check keep their earlier version.
+    incremental: the order line fact is restated within its lookback window and not rebuilt.
+    resume: tables that the previous build published are only tested. This finishes a build that stopped,
+        or tests a finished one again.
     """
 
     raw: RawTables
@@ -111,6 +113,7 @@ class Build:
     select: Collection[str] = ()
     skip_after_error: bool = False
     incremental: bool = False
+    resume: bool = False
     built: list[Model] = field(default_factory=list, init=False)
     skipped: list[Model] = field(default_factory=list, init=False)
     results: list[CheckResult] = field(default_factory=list, init=False)
@@ -119,6 +122,8 @@ class Build:
         """Build and test the selected models, each as soon as its parents are ready."""
         chosen = self._chosen()
         self._require_declared_columns()
+        if not self.resume:
+            self.store.commit(**{_done_mark(model): False for model in chosen})
         self._suite = full_suite(self.settings)
         self._models = _stored_models(self.raw, self.store, self.settings, _REUSED, leave_out=chosen)
         self._published: dict[str, Future[bool]] = {}
@@ -179,17 +184,19 @@ class Build:
             if not self._is_ready(ancestor) or (self.skip_after_error and self._has_errors(ancestor)):
                 log.warning("Skipping %s because of %s", model.name, ancestor)
                 return False
-        if self.incremental and model.name == ORDER_FACT:
-            rows = update_order_fact(self.store, self.raw, self.settings)
-        elif model.stored_as == "table":
-            rows = self.store.replace(model.name, self._models[model.name])
-        else:
-            rows = self._models[model.name]
+        rows = self._write_table(model) if model.stored_as == "table" else self._models[model.name]
         _use(self._models, model.name, rows)
         rows.createOrReplaceTempView(model.name)
         log.info("Published %s %s", model.stored_as, model.name)
         return True
 
+    def _write_table(self, model: Model) -> DataFrame:
+        if self.store.properties.get(_done_mark(model)):
+            return self.store.read(model.name)
+        if self.incremental and model.name == ORDER_FACT:
+            return update_order_fact(self.store, self.raw, self.settings)
+        return self.store.replace(model.name, self._models[model.name], **{_done_mark(model): True})
+
     def _test(self, name: str) -> list[CheckResult]:
         if not self._is_ready(name):
             return []
@@ -204,6 +211,10 @@ def register_views(raw: RawTables, store: Store, settings: Settings = Settings()
         models[model.name].createOrReplaceTempView(model.name)
 
 
+def _done_mark(model: Model) -> str:
+    return f"built {model.name}"
+
+
 def _ancestors(model: Model) -> set[str]:
     return set(model.parents).union(*(_ancestors(parent) for parent in MODELS if parent.name in model.parents))
 

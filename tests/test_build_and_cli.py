@@ -65,6 +65,28 @@ def test_an_error_skips_the_dependants_and_only_those(spark, store, tmp_path):
     assert run("build", "--data", folder, "--store", store.root, "--select", "calendar_dimension") == 0
 
 
+def test_a_resumed_build_writes_only_what_the_stopped_one_did_not(spark, store, messy_dir, monkeypatch):
+    def build_into(target, **switches):
+        Build(
+            RawTables(spark, messy_dir), target, select=["calendar_dimension", "turnover_monthly_fact"], **switches
+        ).run()
+        return target.read("calendar_dimension").inputFiles()
+
+    def stop_at_turnover(table, rows, stage=store.stage):
+        if table == "turnover_monthly_fact":
+            raise OSError("stopped")
+        return stage(table, rows)
+
+    monkeypatch.setattr(store, "stage", stop_at_turnover)
+    with pytest.raises(OSError, match="stopped"):
+        build_into(store)
+    restarted = Store(spark, store.root)
+    calendar_files = restarted.read("calendar_dimension").inputFiles()
+    assert build_into(restarted, resume=True) == calendar_files
+    assert "turnover_monthly_fact" in restarted
+    assert build_into(restarted) != calendar_files
+
+
 def test_a_raw_table_without_a_declared_column_stops_the_build(spark, store, tmp_path):
     folder = write_tables(tmp_path / "data")
     pq.write_table(pq.read_table(f"{folder}/warehouses.parquet").drop(["name"]), f"{folder}/warehouses.parquet")
