@@ -15,7 +15,7 @@ from stallbook.operators.joins import union_all
 from stallbook.parallel import JobPool
 from stallbook.plans.models import Models
 from stallbook.quality.checks import ERROR, CheckFailed, CheckResult, results_frame
-from stallbook.quality.suite import full_suite
+from stallbook.quality.suite import Suite, full_suite
 from stallbook.settings import Settings
 from stallbook.sources.tables import COLUMNS, RawTables
 from stallbook.storage.store import Store
@@ -73,8 +73,8 @@ MODELS = (
 
 # Costly steps behind the views, computed once for all their dependants and checks.
 _REUSED = (
-    "orders",
-    "lines",
+    "order_records",
+    "priced_lines",
     "lines_with_reasons",
     "order_fees_staged",
     "business_orders_staged",
@@ -86,14 +86,6 @@ _REUSED = (
     "stock_daily",
     "sales_report_daily",
 )
-# Steps that a published model contains, so that they are read from it and not computed again.
-_CONTAINED_IN = {
-    "stock_daily": "located_shelves",
-    "product_dimension": "products",
-    "order_lines_fact": "valued_lines",
-    "stock_sku_daily_fact": "listed_days",
-    "restock_report": "velocities",
-}
 
 
 @dataclass
@@ -117,6 +109,10 @@ class Build:
     built: list[Model] = field(default_factory=list, init=False)
     skipped: list[Model] = field(default_factory=list, init=False)
     results: list[CheckResult] = field(default_factory=list, init=False)
+    _suite: Suite = field(init=False, repr=False)
+    _models: Models = field(init=False, repr=False)
+    _published: dict[str, Future[bool]] = field(default_factory=dict, init=False, repr=False)
+    _tested: dict[str, Future[list[CheckResult]]] = field(default_factory=dict, init=False, repr=False)
 
     def run(self) -> "Build":
         """Build and test the selected models, each as soon as its parents are ready."""
@@ -126,8 +122,6 @@ class Build:
             self.store.commit(**{_done_mark(model): False for model in chosen})
         self._suite = full_suite(self.settings)
         self._models = _stored_models(self.raw, self.store, self.settings, _REUSED, leave_out=chosen)
-        self._published: dict[str, Future[bool]] = {}
-        self._tested: dict[str, Future[list[CheckResult]]] = {}
         # Few checks run at a time, so that they fill the gaps between builds and do not hold them up.
         with JobPool(self.raw.spark, len(chosen)) as building, JobPool(self.raw.spark, 3) as testing:
             for model in chosen:
@@ -185,7 +179,7 @@ class Build:
                 log.warning("Skipping %s because of %s", model.name, ancestor)
                 return False
         rows = self._write_table(model) if model.stored_as == "table" else self._models[model.name]
-        _use(self._models, model.name, rows)
+        self._models.use(model.name, rows)
         rows.createOrReplaceTempView(model.name)
         log.info("Published %s %s", model.stored_as, model.name)
         return True
@@ -225,11 +219,5 @@ def _stored_models(
     models = Models(raw, settings, reused)
     for model in MODELS:
         if model.stored_as == "table" and model.name in store and model not in leave_out:
-            _use(models, model.name, store.read(model.name))
+            models.use(model.name, store.read(model.name))
     return models
-
-
-def _use(models: Models, name: str, rows: DataFrame) -> None:
-    models.use(name, rows)
-    if name in _CONTAINED_IN:
-        models.use(_CONTAINED_IN[name], rows)

@@ -30,6 +30,15 @@ from stallbook.settings import Settings
 from stallbook.sources.tables import RawTables, load_order
 from stallbook.storage.scratch import materialize
 
+# Steps that a published model contains, so that they are read from it and not computed again.
+_CONTAINED_IN = {
+    "stock_daily": "located_shelves",
+    "product_dimension": "products",
+    "order_lines_fact": "valued_lines",
+    "stock_sku_daily_fact": "listed_days",
+    "restock_report": "velocities",
+}
+
 
 def step(build: Callable[["Models"], DataFrame]) -> property:
     """A frame that is built on first use, once, also when several threads ask for it."""
@@ -40,7 +49,10 @@ def step(build: Callable[["Models"], DataFrame]) -> property:
         with self._locks[name]:
             if name not in self._frames:
                 built = build(self)
-                self._frames[name] = materialize(built, name) if name in self._reused else built
+                if name in self._reused:
+                    self.use(name, materialize(built, name))
+                else:
+                    self._frames[name] = built
             return self._frames[name]
 
     return property(frame)
@@ -78,6 +90,8 @@ class Models:
     def use(self, name: str, frame: DataFrame) -> None:
         """Let dependants that are not built yet read `frame`, such as a published table, for this step."""
         self._frames[name] = frame
+        if name in _CONTAINED_IN:
+            self._frames[_CONTAINED_IN[name]] = frame
 
     def prepare(self, spark: SparkSession, *names: str) -> None:
         """Build independent steps side by side, which pays when they write scratch tables."""
@@ -87,25 +101,27 @@ class Models:
     # Orders
 
     @step
-    def orders(self) -> DataFrame:
+    def order_records(self) -> DataFrame:
         return orders.stage_orders(self.raw["orders_stats"])
 
     @step
-    def lines(self) -> DataFrame:
-        return orders.stage_lines(lines.with_order_fees(self.orders))
+    def priced_lines(self) -> DataFrame:
+        return orders.stage_lines(lines.with_order_fees(self.order_records))
 
     @step
     def unpriced_lines(self) -> DataFrame:
-        """`lines` for consumers that count units only: from its scratch table if there is one, else parsed lightly."""
-        return self.lines if "lines" in self._reused else orders.stage_lines(self.orders, units_only=True)
+        """`priced_lines` for consumers that only count units."""
+        if "priced_lines" in self._reused:
+            return self.priced_lines
+        return orders.stage_lines(self.order_records, units_only=True)
 
     @step
     def orders_staged(self) -> DataFrame:
-        return self.orders.drop(*orders.NESTED_COLUMNS)
+        return self.order_records.drop(*orders.NESTED_COLUMNS)
 
     @step
     def order_lines_staged(self) -> DataFrame:
-        return self.lines.selectExpr(*layouts.STAGED_LINE)
+        return self.priced_lines.selectExpr(*layouts.STAGED_LINE)
 
     @step
     def order_line_events_staged(self) -> DataFrame:
@@ -113,11 +129,11 @@ class Models:
 
     @step
     def order_fees_staged(self) -> DataFrame:
-        return orders.stage_fees(self.orders)
+        return orders.stage_fees(self.order_records)
 
     @step
     def order_payments_staged(self) -> DataFrame:
-        return orders.stage_payments(self.orders)
+        return orders.stage_payments(self.order_records)
 
     @step
     def business_orders_staged(self) -> DataFrame:
@@ -133,7 +149,7 @@ class Models:
 
     @step
     def lines_with_outcomes(self) -> DataFrame:
-        return lines.with_outcomes(self.lines)
+        return lines.with_outcomes(self.priced_lines)
 
     @step
     def lines_with_fees(self) -> DataFrame:
@@ -174,7 +190,7 @@ class Models:
 
     @step
     def settlement_comparison(self) -> DataFrame:
-        subsidised = orders.stage_lines(orders.with_subsidy_totals(self.orders))
+        subsidised = orders.stage_lines(orders.with_subsidy_totals(self.order_records))
         return settlement.compare_formulas(lines.with_outcomes(subsidised), self.settlement_lines_staged)
 
     @step

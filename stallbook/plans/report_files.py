@@ -40,7 +40,10 @@ def stage_order_report(files: DataFrame) -> DataFrame:
 
 
 def design_list_records(files: DataFrame) -> DataFrame:
-    """The typed records of every uploaded design list, each with the first `problem` it has, if any."""
+    """The typed records of every uploaded design list, each with the first `problem` it has, if any.
+
+    Repeated codes are looked for within a file, so no window is larger than one hand-edited list.
+    """
     records = _sheet_records(files, "lookups", "product_models.csv")
     texts = records.select(
         exprs("file_path", "record_no", **{name: f"fields.{name.upper()}" for name in DESIGN_COLUMNS})

@@ -161,7 +161,9 @@ def sku_season_backfit(spark: SparkSession, data_dir: str) -> DataFrame:
 def unredeemed_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each finished order's learnt risk of ending unbought. The held-out log loss is logged."""
     models = Models.over(spark, data_dir)
-    orders = unredeemed_risk.checkout_features(models.orders, models.order_lines_staged, models.business_orders_staged)
+    orders = unredeemed_risk.checkout_features(
+        models.order_records, models.order_lines_staged, models.business_orders_staged
+    )
     fit = unredeemed_risk.fit_risk(orders)
     log.info("Risk model: log loss on test orders %s, by payment type alone %s", fit.test_loss, fit.baseline_test_loss)
     return fit.rows.selectExpr("order_id", "data_split", "is_unredeemed", "risk")

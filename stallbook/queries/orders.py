@@ -53,7 +53,9 @@ def kept_instead_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_subsidy_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The marketplace's subsidies per order and kind, net of deductions."""
-    return orders.with_subsidy_totals(Models.over(spark, data_dir).orders).selectExpr("order_id", *orders.SUBSIDY_TYPES)
+    return orders.with_subsidy_totals(Models.over(spark, data_dir).order_records).selectExpr(
+        "order_id", *orders.SUBSIDY_TYPES
+    )
 
 
 def order_cash_balance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,6 @@ def sales_report_daily(
     """Publish sales and failed sales in one table, so that margin after failures is a plain sum."""
     models = Models.over(spark, data_dir, settings, reused=["order_lines_fact", "product_descriptions"])
     models.prepare(spark, "order_lines_fact", "product_descriptions")
-    models.use("valued_lines", models.order_lines_fact)
     return publish(Store(spark, store_dir), models, "sales_report_daily").selectExpr(
         "report_key",
         *sales.REPORT_GRAIN,
@@ -70,7 +69,7 @@ def loss_reason_mix(spark: SparkSession, data_dir: str, settings: Settings = Set
 
 def failed_delivery_economics(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often parcels go unbought and what that costs in fees, by payment type, region and warehouse."""
-    return sales.failed_delivery_costs(Models.over(spark, data_dir).orders)
+    return sales.failed_delivery_costs(Models.over(spark, data_dir).order_records)
 
 
 def order_settlement_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
