@@ -6,13 +6,12 @@ report is unknown, and is never mistaken for zero stock.
 
 from pyspark.sql import DataFrame
 
-from stallbook.functions.dates import folder_date
 from stallbook.functions.parsing import read_count
 from stallbook.functions.sql import exprs
 from stallbook.operators.latest import latest_per_key
-from stallbook.operators.nested import evaluate_once, unpivot_positive
+from stallbook.operators.nested import unpivot_positive
 from stallbook.operators.timeline import fill_gaps, observed_days
-from stallbook.sources.tables import load_order
+from stallbook.sources.tables import dated_by_folder, load_order
 
 # The marketplace's stock types, with the report column that counts each.
 STOCK_TYPES = {
@@ -31,8 +30,7 @@ SHELF = ("snapshot_date", "reported_sku", "warehouse_name")
 def shelf_counts(raw: DataFrame) -> DataFrame:
     """Raw report rows dated by their folder, with the seven `UNITS`; unreadable and negative counts are 0."""
     counts = {name: f"greatest({read_count(column)}, 0)" for name, column in zip(UNITS, STOCK_TYPES.values())}
-    dated = evaluate_once(raw, snapshot_date=folder_date("_source_file")).where("snapshot_date IS NOT NULL")
-    return dated.select(
+    return dated_by_folder(raw, "snapshot_date").select(
         exprs(
             *load_order(raw),
             "snapshot_date",

@@ -2,14 +2,13 @@
 
 from pyspark.sql import DataFrame
 
-from stallbook.functions.dates import folder_date, month_start
+from stallbook.functions.dates import month_start
 from stallbook.functions.money import money
 from stallbook.functions.parsing import read_count, read_decimal
 from stallbook.functions.sql import exprs, ratio, total
 from stallbook.operators.joins import join_lookup
 from stallbook.operators.latest import latest_per_key
-from stallbook.operators.nested import evaluate_once
-from stallbook.sources.tables import load_order
+from stallbook.sources.tables import dated_by_folder, load_order
 
 # What the report prints in place of a turnover when nothing was sold.
 NO_SALES = "Нет продаж"
@@ -78,5 +77,4 @@ def cluster_turnover(turnover: DataFrame, products: DataFrame) -> DataFrame:
 
 def _latest_issue(raw: DataFrame) -> DataFrame:
     named = raw.withColumnsRenamed({"shop_sku": "sku", "macroregion_name": "cluster_name"})
-    dated = evaluate_once(named, report_date=folder_date("_source_file")).where("report_date IS NOT NULL")
-    return latest_per_key(dated, REPORT_ROW, load_order(raw))
+    return latest_per_key(dated_by_folder(named, "report_date"), REPORT_ROW, load_order(raw))

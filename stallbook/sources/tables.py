@@ -5,9 +5,11 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
-from stallbook.functions.parsing import read_count
+from stallbook.functions.dates import folder_name
+from stallbook.functions.parsing import read_count, read_date
 from stallbook.functions.sql import exprs, literal
 from stallbook.operators.joins import union_all
+from stallbook.operators.nested import evaluate_once
 from stallbook.storage.store import Store
 
 
@@ -84,6 +86,12 @@ def load_order(raw: DataFrame) -> list[str]:
     return [name for name in (*LOAD_COLUMNS, "_record_no") if name in raw.columns]
 
 
+def dated_by_folder(raw: DataFrame, day: str) -> DataFrame:
+    """Add `day`, the date that names each record's folder, and drop the records that have none."""
+    with_folder = evaluate_once(raw, _folder=folder_name("_source_file"))
+    return evaluate_once(with_folder, **{day: read_date("_folder")}).where(f"{day} IS NOT NULL").drop("_folder")
+
+
 @dataclass(frozen=True)
 class RawTables:
     """The raw tables at `<folder>/<table>.parquet`, looked up by name.
