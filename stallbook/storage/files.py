@@ -1,13 +1,15 @@
 """Read and write individually named files from Spark tasks.
 
 Spark's own writers choose their file names, and its readers list a whole folder before they read any of it.
-These two functions take the names from a DataFrame instead, on any file system that Arrow can open.
+The functions here take the names from a DataFrame instead, on any file system that Arrow can open.
 """
 
 import os
 import posixpath
 import sys
 from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
 from functools import partial
 from itertools import groupby
 from operator import itemgetter
@@ -16,51 +18,76 @@ from uuid import uuid4
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import BinaryType, StructField, StructType
 
+from stallbook.storage.folders import Folder
+
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _BATCH_BYTES = 16 * 2**20
 
 
+@dataclass(frozen=True)
+class TaskFolder:
+    """A folder as tasks reach it. Get one from `task_folder`."""
+
+    uri: str
+
+    def open(self, name: str) -> pa.NativeFile:
+        """A file below the folder, open for reading at any offset."""
+        system, path = self._locate(name)
+        return system.open_input_file(path)
+
+    @contextmanager
+    def create(self, name: str) -> Iterator[pa.NativeFile]:
+        """A stream whose file takes its name only when it is complete, so that a retried task does no harm."""
+        system, target = self._locate(name)
+        draft = f"{posixpath.dirname(target)}/.{uuid4().hex}"
+        system.create_dir(posixpath.dirname(target))
+        with system.open_output_stream(draft, compression=None, buffer_size=2**16) as stream:
+            yield stream
+        system.move(draft, target)
+
+    def _locate(self, name: str) -> tuple[fs.FileSystem, str]:
+        if ".." in name.split("/"):
+            raise ValueError(f"{name!r} would leave its folder")
+        if self.uri.startswith("file:"):
+            system, root = fs.LocalFileSystem(), os.path.abspath(self.uri.removeprefix("file:"))
+        else:
+            system, root = fs.FileSystem.from_uri(self.uri.replace("s3a://", "s3://", 1))
+        return system, posixpath.normpath(f"{root}/{name}")
+
+
+def task_folder(spark: SparkSession, path: str) -> TaskFolder:
+    """`path` as Spark itself resolves it: without a scheme it is on the default file system, not a task's own disk."""
+    return TaskFolder(Folder(spark, path).uri)
+
+
 def with_content(listing: DataFrame, folder: str) -> DataFrame:
     """Add `content`, the bytes of the file at each row's `file_path` below `folder`."""
+    spark = listing.sparkSession
     schema = StructType([*listing.schema, StructField("content", BinaryType())])
     # A listing is tiny next to the work it stands for, so its size must not decide the number of tasks.
-    tasks = listing.sparkSession.sparkContext.defaultParallelism
-    return listing.repartition(tasks, "file_path").mapInArrow(partial(_read_files, folder), schema)
+    spread = listing.repartition(spark.sparkContext.defaultParallelism, "file_path")
+    return spread.mapInArrow(partial(_read_files, task_folder(spark, folder)), schema)
 
 
 def write_files(chunks: DataFrame, folder: str) -> int:
     """Write one file per `file_path` below `folder`, from its `content` in `chunk_no` order.
 
-    Chunks are streamed, and a file takes its name only when it is complete, so a retried task does no harm.
-    Returns the number of files.
+    Chunks are streamed, so no file has to fit in memory. Returns the number of files.
     """
     ordered = chunks.repartition("file_path").sortWithinPartitions("file_path", "chunk_no")
-    writer = partial(_write_files, folder)
+    writer = partial(_write_files, task_folder(chunks.sparkSession, folder))
     return ordered.select("file_path", "content").mapInArrow(writer, "file_path string").count()
 
 
-def _open(folder: str) -> tuple[fs.FileSystem, str]:
-    if folder.startswith("file:") or "://" not in folder:
-        return fs.LocalFileSystem(), os.path.abspath(folder.removeprefix("file:"))
-    return fs.FileSystem.from_uri(folder.replace("s3a://", "s3://", 1))
-
-
-def _below(root: str, relative: str) -> str:
-    if ".." in relative.split("/"):
-        raise ValueError(f"{relative!r} would leave its folder")
-    return posixpath.normpath(f"{root}/{relative}")
-
-
-def _read_files(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    system, root = _open(folder)
+def _read_files(folder: TaskFolder, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         contents, size = [], 0
         for done, path in enumerate(batch["file_path"].to_pylist(), start=1):
-            with system.open_input_stream(_below(root, path), compression=None) as stream:
+            with folder.open(path) as stream:
                 contents.append(stream.readall())
             size += len(contents[-1])
             if size >= _BATCH_BYTES or done == len(batch):
@@ -69,15 +96,10 @@ def _read_files(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
                 contents, size = [], 0
 
 
-def _write_files(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    system, root = _open(folder)
+def _write_files(folder: TaskFolder, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     chunks = (chunk for batch in batches for chunk in zip(*batch.to_pydict().values()))
     for path, group in groupby(chunks, key=itemgetter(0)):
-        target = _below(root, path)
-        draft = f"{posixpath.dirname(target)}/.{uuid4().hex}"
-        system.create_dir(posixpath.dirname(target))
-        with system.open_output_stream(draft, compression=None, buffer_size=2**16) as stream:
+        with folder.create(path) as stream:
             for _, content in group:
                 stream.write(content)
-        system.move(draft, target)
         yield pa.record_batch({"file_path": [path]})
