@@ -23,7 +23,9 @@ from stallbook.llm.samples import labelled_sample
 from stallbook.llm.words import Words, hash_ranges
 from stallbook.operators.latest import overall
 
-_STEM_BYTES = (3, 4, 5, 6)
+_STEM_BYTES = range(4, 10)
+# The log-likelihood ratio below which a cue may lean to the toxic side by chance.
+_MIN_EVIDENCE = 6
 _SHARD_BYTES = 4 * MB
 _SCORED = "struct<score: double, sentences: array<struct<start: long, end: long, score: double>>>"
 
@@ -46,10 +48,9 @@ class ToxicityModel:
 
     def _score(self, threshold: float, texts: pa.Array) -> pa.Array:
         words = Words.of(texts)
-        spelling_of, cues = _cues(words)
-        weight_of = np.append(self.weights, 0)[_cue_numbers(cues, self.cues)].sum(axis=1)
         sentence_bounds, text_bounds = _sentences(words)
-        hazards = np.logaddexp(0, self.bias + sums_between(weight_of[spelling_of], sentence_bounds))
+        cued, found = _hits(words, sentence_bounds, self.cues)
+        hazards = np.logaddexp(0, self.bias + np.bincount(cued, self.weights[found], len(sentence_bounds) - 1))
         own, scores = -np.expm1(-hazards), -np.expm1(-sums_between(hazards, text_bounds))
 
         owners, worst = owners_of(text_bounds), np.zeros(len(texts))
@@ -100,9 +101,13 @@ def _cues(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return numbered.indices.to_numpy(), np.column_stack([hash_ranges(data, starts, lengths), *stems]).view(np.int64)
 
 
-def _cue_numbers(cues: np.ndarray, known: np.ndarray) -> np.ndarray:
-    """The place of each cue among the `known` ones, or -1."""
-    return pc.index_in(cues.ravel(), pa.array(known, pa.int64())).fill_null(-1).to_numpy().reshape(cues.shape)
+def _hits(words: Words, sentence_bounds: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which sentence holds which of the `known` cues, by ascending sentence. Repeating a cue adds nothing."""
+    spelling_of, cues = _cues(words)
+    numbers = pc.index_in(cues.ravel(), pa.array(known, pa.int64())).fill_null(-1).to_numpy().reshape(cues.shape)
+    cued_words = np.flatnonzero((numbers >= 0).any(axis=1)[spelling_of])
+    sentences, found = np.searchsorted(sentence_bounds, cued_words, "right") - 1, numbers[spelling_of[cued_words]]
+    return np.divmod(np.unique((sentences[:, None] << 32 | found)[found >= 0]), 2**32)
 
 
 def _few_at_a_time(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Words]]:
@@ -130,24 +135,22 @@ def _screen_cues(sample: DataFrame, max_cues: int) -> np.ndarray:
     share = overall(sample, "(sum(label * octet_length(text)) + 1) / (sum(octet_length(text)) + 2)")
     leaning = totals.withColumn("share", share).where("toxic > 1 AND toxic / share >= 3 * clean / (1 - share)")
     evidence = "toxic * ln(toxic / (toxic + clean) / share) + clean * ln(clean / (toxic + clean) / (1 - share))"
-    surest = leaning.orderBy(*exprs(f"-({evidence})", "cue")).limit(max_cues)
+    surest = leaning.where(f"{evidence} >= {_MIN_EVIDENCE}").orderBy(*exprs(f"-({evidence})", "cue")).limit(max_cues)
     return np.sort(surest.toArrow()["cue"].to_numpy())
 
 
 def _bags(known: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each document as its number of sentences and the places of the `known` cues in them."""
     for rows, words in _few_at_a_time(batches):
-        spelling_of, cues = _cues(words)
-        numbers = _cue_numbers(cues, known)[spelling_of]
         sentence_bounds, text_bounds = _sentences(words)
-        at, found = np.nonzero(numbers >= 0)[0], numbers[numbers >= 0].astype(np.int64)
-        texts = words.owners()[at]
-        hits = structs(sentence=owners_of(sentence_bounds)[at] - text_bounds[texts], cue=found)
+        cued, found = _hits(words, sentence_bounds, known)
+        texts = owners_of(text_bounds)[cued]
+        hits = structs(sentence=cued - text_bounds[texts], cue=found)
         described = {"sentences": np.diff(text_bounds), "hits": lists(hits, texts, len(rows))}
         yield pa.record_batch({name: rows[name] for name in ("doc_id", "label", "population")} | described)
 
 
-def _fit_noisy_or(bags: pa.Table, n_cues: int, steps: int = 400, penalty: float = 0.002) -> tuple[np.ndarray, float]:
+def _fit_noisy_or(bags: pa.Table, n_cues: int, steps: int = 400, penalty: float = 0.03) -> tuple[np.ndarray, float]:
     """Maximise the likelihood of the document labels by Adam, with weights that are shrunk and never negative."""
     labels, sentences = bags["label"].to_numpy(), bags["sentences"].to_numpy()
     # The sample holds both labels alike; this gives them back their true shares.
