@@ -1,11 +1,15 @@
-"""Tell rows about their group, when one group may hold a third of them."""
+"""Joins that suit a corpus, where one group may hold a third of the rows and moving the texts is the main cost."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from stallbook.functions.sql import exprs
+from stallbook.operators.latest import overall
 
 # One for each bit of the mask that notes which of them a group uses.
 _SALTS = 64
+# 16 MB, which is of use up to some fifty million ids.
+_MAX_FILTER_WORDS = 2**21
 
 
 def with_group(rows: DataFrame, key: str, spread_by: str, having: str = "true", **aggregates: str) -> DataFrame:
@@ -19,3 +23,18 @@ def with_group(rows: DataFrame, key: str, spread_by: str, having: str = "true",
     groups = salted.groupBy(key).agg(*exprs(**aggregates, _used="bit_or(shiftleft(1L, _salt))")).where(having)
     copies = groups.selectExpr("*", f"explode(sequence(0, {_SALTS - 1})) AS _salt").where("getbit(_used, _salt) = 1")
     return salted.join(copies.drop("_used"), [key, "_salt"]).drop("_salt")
+
+
+def may_be_among(wanted: DataFrame) -> Column:
+    """A Bloom filter of bounded size: false for most rows whose `doc_id` is not in `wanted`, true for all others.
+
+    Only the documents that pass need to be shuffled for a join with `wanted`, which is read twice and should be
+    stored. A filter that overflows lets more of them pass, and never changes the result.
+    """
+    size, hashed = min(wanted.count() // 4 + 1, _MAX_FILTER_WORDS), "xxhash64(bigint(doc_id))"
+    word = f"int(pmod(shiftright({hashed}, 18), {size}))"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({hashed}, {shift}) & 63))" for shift in (0, 6, 12))
+    marks = wanted.select(exprs(word=word, bits=bits)).union(wanted.sparkSession.range(size).selectExpr("id", "0L"))
+    merged = marks.groupBy("word").agg(*exprs(bits="bit_or(bits)"))
+    words = overall(merged, "sort_array(collect_list(struct(word, bits))).bits")
+    return F.get(words, F.expr(word)).bitwiseAND(F.expr(bits)) == F.expr(bits)

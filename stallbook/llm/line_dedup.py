@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.functions.sql import exprs, struct_of
-from stallbook.llm.groups import with_group
+from stallbook.llm.groups import may_be_among, with_group
+from stallbook.operators.joins import union_all
 from stallbook.operators.nested import evaluate_once
 from stallbook.storage.scratch import materialize
 
@@ -97,7 +98,10 @@ def _cleaned(docs: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
     # Bounded by the lines of one document.
     numbers = "sort_array(array_distinct(flatten(collect_set(sequence(first_line, last_line)))))"
     cuts = repeated_runs(docs, min_lines, min_chars).groupBy("document").agg(*exprs(removed=numbers))
-    rows = docs.select(exprs(row="struct(*)", document=_DOCUMENT)).join(cuts, "document", "left")
+    cuts = materialize(cuts, "line-cuts")
+    is_suspect, wrapped = may_be_among(cuts.select("document.doc_id")), exprs(row="struct(*)", document=_DOCUMENT)
+    suspects = docs.where(is_suspect).select(wrapped).join(cuts, "document", "left")
+    rows = union_all([suspects, docs.where(~is_suspect).select(wrapped)])
     split = evaluate_once(rows, lines=_LINES.replace("text", "row.text"))
     kept = r"array_join(transform(array_except(sequence(0, size(lines) - 1), removed), i -> lines[i]), '\n')"
     return split.withColumn("kept_text", F.expr(f"IF(removed IS NULL, row.text, {kept})"))
