@@ -44,12 +44,14 @@ class ImportanceModel:
     passage_tokens: int = 128
 
     @classmethod
-    def fit(cls, target: DataFrame, raw: DataFrame, bucket_bits: int = 14, smoothing: float = 2.0) -> "ImportanceModel":
-        """Count every `text` of both. The target model leans on the raw one by `smoothing` n-grams a bucket."""
+    def fit(cls, target: DataFrame, raw: DataFrame, bucket_bits: int = 14, smoothing: float = 50) -> "ImportanceModel":
+        """Count every `text` of both, and scale the raw counts to the size of the target.
+
+        Both then get `smoothing` n-grams a bucket, so that a bucket which a small target happens to miss says little.
+        """
         in_target, in_raw = (_count_buckets(texts, bucket_bits) for texts in (target, raw))
-        raw_model = (in_raw + 1) / (in_raw + 1).sum()
-        smoothed = in_target + smoothing * len(raw_model) * raw_model
-        return cls(np.rint(np.log(smoothed / smoothed.sum() / raw_model) * _UNIT).astype(np.int64))
+        expected = in_raw * in_target.sum() / max(in_raw.sum(), 1)
+        return cls(np.rint(np.log((in_target + smoothing) / (expected + smoothing)) * _UNIT).astype(np.int64))
 
     def log_weight(self) -> Column:
         """The logarithm of the importance of `text`; null if it has no tokens."""

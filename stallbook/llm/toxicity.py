@@ -24,6 +24,7 @@ from stallbook.llm.words import Words, hash_ranges
 from stallbook.operators.latest import overall
 
 _STEM_BYTES = range(4, 10)
+_NO_CUE = 0
 # The log-likelihood ratio below which a cue may lean to the toxic side by chance.
 _MIN_EVIDENCE = 6
 _SHARD_BYTES = 4 * MB
@@ -97,8 +98,12 @@ def _cues(words: Words) -> tuple[np.ndarray, np.ndarray]:
     numbered = words.spellings().dictionary_encode()
     raw, offsets = raw_bytes(numbered.dictionary)
     data, starts, lengths = np.frombuffer(raw, np.uint8), offsets[:-1], np.diff(offsets)
-    stems = (hash_ranges(data, starts, np.minimum(lengths, size)) + np.uint64(size) for size in _STEM_BYTES)
-    return numbered.indices.to_numpy(), np.column_stack([hash_ranges(data, starts, lengths), *stems]).view(np.int64)
+    cues = np.full((len(starts), 1 + len(_STEM_BYTES)), _NO_CUE, np.uint64)
+    cues[:, 0] = hash_ranges(data, starts, lengths)
+    for column, size in enumerate(_STEM_BYTES, start=1):
+        reaching = np.flatnonzero(lengths >= size)
+        cues[reaching, column] = ~hash_ranges(data, starts[reaching], np.full(len(reaching), size))
+    return numbered.indices.to_numpy(), cues.view(np.int64)
 
 
 def _hits(words: Words, sentence_bounds: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -125,7 +130,7 @@ def _count_cues(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         is_toxic = rows["label"].to_numpy()[texts] == 1
         sides = {"toxic": spellings[is_toxic], "clean": spellings[~is_toxic]}
         counts = {side: np.bincount(used, minlength=len(cues)).repeat(cues.shape[1]) for side, used in sides.items()}
-        yield pa.record_batch({"cue": cues.ravel(), **counts})
+        yield pa.record_batch({"cue": cues.ravel(), **counts}).filter(cues.ravel() != _NO_CUE)
 
 
 def _screen_cues(sample: DataFrame, max_cues: int) -> np.ndarray:
