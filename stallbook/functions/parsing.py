@@ -5,36 +5,41 @@ checks the shape of the text first. Outer blanks are ignored.
 """
 
 _NUMBER = r"[+-]?(?:\d+\.?\d*|\.\d+)"
-# The JSON parser hands over very large and very small numbers in scientific notation.
-_JSON_NUMBER = _NUMBER + r"|-?\d\.\d+E-?\d{1,2}"
+_JSON_NUMBER = _NUMBER + r"(?:[eE][+-]?\d+)?"
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _DOTTED_DATE = r"\d\d\.\d\d\.(?!0000)\d{4}"
 _TIME = r"\d\d:\d\d:\d\d"
 _OFFSET = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
-_STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
 
 def _when_shaped(text: str, pattern: str, value: str) -> str:
     return rf"IF({text} RLIKE r'^\s*(?:{pattern})\s*\z', {value}, NULL)"
 
 
+def _number(field: str, sql_type: str, json: bool) -> str:
+    """An exponent is readable only in a true JSON number, which is printed without quotes."""
+    text = f"string({field})" if json else field
+    value = f"try_cast({text} AS {sql_type})"
+    plain = _when_shaped(text, _NUMBER, value)
+    return f"coalesce({plain}, {_when_shaped(f'to_json({field})', _JSON_NUMBER, value)})" if json else plain
+
+
 def read_decimal(text: str, precision: int = 18, scale: int = 2, *, json: bool = False) -> str:
-    """A number rounded half away from zero to `scale`. Pass `json` for a field of parsed JSON."""
-    value = f"try_cast({text} AS DECIMAL({precision}, {scale}))"
-    return _when_shaped(text, _JSON_NUMBER if json else _NUMBER, value)
+    """A number rounded half away from zero to `scale`. Pass `json` for a variant field of parsed JSON."""
+    return _number(text, f"DECIMAL({precision}, {scale})", json)
 
 
 def read_count(text: str, *, json: bool = False) -> str:
     """A whole number; `4.0` is 4, and fractions round half away from zero."""
+    rounded, text = read_decimal(text, 19, 0, json=json), f"string({text})" if json else text
     # Nearly all counts are bare digits. The integer cast is strict by itself and several times cheaper.
     looks_plain = f"{text} >= '0' AND {text} < ':' AND NOT contains({text}, '.')"
-    rounded = read_decimal(text, 19, 0, json=json)
     return f"IF({looks_plain}, try_cast({text} AS BIGINT), try_cast({rounded} AS BIGINT))"
 
 
-def read_double(text: str) -> str:
-    """A floating-point field of parsed JSON."""
-    return _when_shaped(text, _JSON_NUMBER, f"try_cast({text} AS DOUBLE)")
+def read_double(field: str) -> str:
+    """A variant field of parsed JSON as a floating-point number."""
+    return _number(field, "DOUBLE", json=True)
 
 
 def read_flag(text: str) -> str:
@@ -64,13 +69,17 @@ def read_wall_clock(text: str) -> str:
 
 
 def read_json(text: str, schema: str) -> str:
-    """JSON text under a declared schema; null if it is broken.
+    """JSON text under a declared schema, parsed once; null if it is broken or repeats a key within an object.
 
-    Declare the leaves as strings and type them with the readers above, so that one bad field costs only
-    itself. The text is parsed as the value of an enclosing object, because at top level Spark overlooks
-    trailing garbage and takes a lone object for an array.
+    A part of the wrong shape is null and costs only itself. Declare texts as `string` and numbers as `variant`,
+    which keeps every digit, and type them with the readers above. Spark overlooks what follows a complete value,
+    so the text is parsed in an array that ends in the text's own hash: only one whole value leaves that second.
     """
-    return f"""from_json(concat('{{"value":', {text}, '}}'), 'value {schema}', {_STRICT_JSON}).value"""
+    seal = f"xxhash64({text})"
+    sealed = f"try_parse_json(concat('[', {text}, ',', {seal}, ']'))"
+    value = f"try_variant_get(sealed, '$[0]', '{' '.join(schema.split())}')"
+    is_whole = f"try_variant_get(sealed, '$[1]', 'long') = {seal}"
+    return f"transform(array({sealed}), sealed -> IF({is_whole}, {value}, NULL))[0]"
 
 
 def read_utf8(content: str) -> str:

@@ -12,8 +12,8 @@ from stallbook.sources.tables import load_order
 
 OFFER = """struct<offerId string, name string, vendor string, vendorCode string, category string, type string,
     groupId string, cardStatus string, archived string, barcodes array<string>,
-    basicPrice struct<value string, discountBase string, currencyId string, updatedAt string>,
-    weightDimensions struct<length string, width string, height string, weight string>>"""
+    basicPrice struct<value variant, discountBase variant, currencyId string, updatedAt string>,
+    weightDimensions struct<length variant, width variant, height variant, weight variant>>"""
 MAPPING = """struct<marketSku string, marketSkuName string, marketModelId string, marketModelName string,
     marketCategoryId string, marketCategoryName string>"""
 # Descriptive columns that the staged model offers for ad-hoc work, and that no other model uses.

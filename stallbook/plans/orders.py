@@ -16,15 +16,15 @@ from stallbook.operators.latest import latest_per_key
 from stallbook.operators.nested import explode_indexed
 from stallbook.sources.tables import load_order
 
-REGION = "struct<id string, name string>"
-ITEM_UNITS = """shopSku string, count string, warehouse struct<id string, name string>,
-    details array<struct<itemStatus string, itemCount string, updateDate string, stockType string>>"""
-ITEM_OFFER = """offerName string, marketSku string, bidFee string,
-    prices array<struct<type string, costPerItem string, total string>>"""
-COMMISSIONS = "array<struct<type string, actual string>>"
-PAYMENTS = """array<struct<id string, date string, type string, source string, total string,
+REGION = "struct<id variant, name string>"
+ITEM_UNITS = """shopSku string, count variant, warehouse struct<id variant, name string>,
+    details array<struct<itemStatus string, itemCount variant, updateDate string, stockType string>>"""
+ITEM_OFFER = """offerName string, marketSku string, bidFee variant,
+    prices array<struct<type string, costPerItem variant, total variant>>"""
+COMMISSIONS = "array<struct<type string, actual variant>>"
+PAYMENTS = """array<struct<id string, date string, type string, source string, total variant,
     paymentOrder struct<id string, date string>>>"""
-SUBSIDIES = "array<struct<operationType string, type string, amount string>>"
+SUBSIDIES = "array<struct<operationType string, type string, amount variant>>"
 NESTED_COLUMNS = ("items", "commissions", "payments", "subsidies")
 
 # The marketplace's subsidy types, by the column that totals each.
@@ -146,7 +146,7 @@ def with_subsidy_totals(orders: DataFrame) -> DataFrame:
 
 def with_first_warehouse(orders: DataFrame) -> DataFrame:
     """Add `warehouse_id`, the warehouse of the order's first line."""
-    first = f"get({read_json('items', 'array<struct<warehouse struct<id string>>>')}, 0).warehouse.id"
+    first = f"get({read_json('items', 'array<struct<warehouse struct<id variant>>>')}, 0).warehouse.id"
     found = orders.select(exprs("*", _warehouse=first))
     return found.select(exprs("*", warehouse_id=read_count("_warehouse", json=True))).drop("_warehouse")
 

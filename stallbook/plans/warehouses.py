@@ -9,7 +9,7 @@ from stallbook.operators.joins import join_lookup
 from stallbook.operators.latest import latest_per_key, overall
 from stallbook.sources.tables import load_order
 
-ADDRESS = "struct<city string, street string, gps struct<latitude string, longitude string>>"
+ADDRESS = "struct<city string, street string, gps struct<latitude variant, longitude variant>>"
 
 
 def stage_warehouse_snapshots(raw: DataFrame) -> DataFrame:

@@ -7,8 +7,8 @@ from stallbook.functions.parsing import read_count, read_instant, read_json, rea
 from stallbook.functions.sql import array_total, exprs, struct_of
 from stallbook.operators.nested import explode_indexed
 
-PAGE = """struct<result struct<warehouses array<struct<warehouseId string, offers array<struct<
-    offerId string, updatedAt string, stocks array<struct<type string, count string>>>>>>>>"""
+PAGE = """struct<result struct<warehouses array<struct<warehouseId variant, offers array<struct<
+    offerId string, updatedAt string, stocks array<struct<type string, count variant>>>>>>>>"""
 
 _JSONL_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 

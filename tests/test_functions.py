@@ -51,8 +51,18 @@ READERS = {
     ),
     "json": (
         parsing.read_json("x", "array<struct<a string>>"),
-        {'[{"a": 1}, {"b": 2}]': [{"a": "1"}, {"a": None}], " [] ": []},
-        ['[{"a": 1}', '[{"a": 1}] x', '{"a": 1}', "[{'a': 1}]"],
+        {'[{"a": 1}, {"b": 2}]': [{"a": "1"}, {"a": None}], " [] ": [], '[{"a": 5}, 7]': [{"a": "5"}, None]},
+        ['[{"a": 1}', '[{"a": 1}] x', '{"a": 1}', "[{'a': 1}]", "[{}]}", "[{}]]", '[{}],"x":1', "[{}],1", "[{}],1]"],
+    ),
+    "json object": (
+        parsing.read_json("x", "struct<a string, b struct<c string>>"),
+        {'{"a": "x", "b": 7}': {"a": "x", "b": None}},
+        ['{"a": "x"}}', '{"a": NaN}', "[]"],
+    ),
+    "json number": (
+        parsing.read_decimal(parsing.read_json("x", "variant"), json=True),
+        {"1234567890123456.78": Decimal("1234567890123456.78"), "1.0E2": 100, "1.5e9": 15 * 10**8, '" 2.5 "': 2.5},
+        ['"1.0E2"', '"1.5E9"', "true", "[1]", "1e30"],
     ),
     "folder date": (dates.folder_date("x"), {"a/2025-01-05/f.csv": date(2025, 1, 5)}, ["2025-01-05", "2025-01-05/a/f"]),
 }
@@ -67,7 +77,7 @@ def test_reader_takes_only_its_own_format(request, reader, session):
 
 
 def test_json_numbers_survive_scientific_notation(spark):
-    number = parsing.read_decimal(parsing.read_json("x", "string"), 18, 4, json=True)
+    number = parsing.read_decimal(parsing.read_json("x", "variant"), 18, 4, json=True)
     assert evaluate(spark, number, ["12345678.91", "0.0005"]) == [Decimal("12345678.91"), Decimal("0.0005")]
 
 

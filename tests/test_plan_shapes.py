@@ -44,7 +44,7 @@ def test_the_two_order_feeds_join_on_the_partitioning_they_have(awkward_spark, s
     ],
 )
 def test_each_needed_json_column_is_parsed_once(spark, sample_dir, plan_of, query, documents):
-    assert plan_of(QUERIES[query](spark, sample_dir)).count("from_json(") == documents
+    assert plan_of(QUERIES[query](spark, sample_dir)).count("parseJson") == documents
 
 
 def test_scans_skip_unused_columns_and_take_filters(spark, sample_dir, plan_of):
