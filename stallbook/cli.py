@@ -23,12 +23,12 @@ from stallbook.quality.reconciliation import stale_fact_rows
 from stallbook.queries.registry import QUERIES
 from stallbook.session import get_session
 from stallbook.settings import Settings
-from stallbook.sources.downloads import list_downloads, read_files, stream_downloads
+from stallbook.sources.downloads import list_downloads, read_files
+from stallbook.sources.pieces import from_folder
 from stallbook.sources.tables import RawTables
-from stallbook.storage.files import with_content
 from stallbook.storage.scratch import materialize, scratch_scope
 from stallbook.storage.store import Store
-from stallbook.streaming.downloads import follow_downloads
+from stallbook.streaming.downloads import follow_folder
 from stallbook.streaming.orders import follow_daily_sales, follow_latest_orders
 from stallbook.streaming.runner import stream_table
 from stallbook.streaming.stock import follow_stock_position
@@ -74,7 +74,7 @@ def workbooks(spark: SparkSession, args: Args) -> None:
 
 def refresh(spark: SparkSession, args: Args) -> None:
     """The morning job: load the daily snapshots, then rebuild and test their staging."""
-    files, fetch = list_downloads(spark, args.landing), partial(with_content, folder=args.landing)
+    files, fetch = list_downloads(spark, args.landing), partial(from_folder, folder=args.landing)
     steps = refresh_snapshots(Store(spark, args.store), args.data, files, fetch, args.settings)
     if failed := [step.name for step in steps if step.error]:
         raise CheckFailed(f"Failed steps: {', '.join(failed)}")
@@ -103,7 +103,7 @@ def audit_orders(spark: SparkSession, args: Args) -> None:
 
 def drift(spark: SparkSession, args: Args) -> None:
     """Compare the columns of the downloads with the documented raw schemas."""
-    files, fetch = list_downloads(spark, args.landing), partial(with_content, folder=args.landing)
+    files, fetch = list_downloads(spark, args.landing), partial(from_folder, folder=args.landing)
     columns = materialize(schema_drift(files, RawTables(spark, args.data), fetch), "schema-drift")
     if args.check:
         _require_none(columns.where("status = 'undocumented'"), "columns are undocumented")
@@ -113,7 +113,7 @@ def drift(spark: SparkSession, args: Args) -> None:
 
 def follow_landing(spark: SparkSession, args: Args) -> None:
     """Load downloads as a stream."""
-    follow_downloads(Store(spark, args.store), stream_downloads(spark, args.landing), args.every)
+    follow_folder(Store(spark, args.store), args.landing, args.every)
 
 
 def follow_orders(spark: SparkSession, args: Args) -> None:

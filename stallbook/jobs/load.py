@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame
 from stallbook.functions.sql import exprs, literal, total
 from stallbook.operators.joins import union_all
 from stallbook.parallel import JobPool
-from stallbook.sources.downloads import Fetch, as_given, download_records, list_downloads
+from stallbook.sources.downloads import download_records, list_downloads
 from stallbook.sources.naming import IS_JSONL
-from stallbook.storage.files import with_content
+from stallbook.sources.pieces import Fetch, from_folder, from_rows
 from stallbook.storage.scratch import materialize
 from stallbook.storage.store import Store
 
@@ -21,20 +21,19 @@ log = logging.getLogger(__name__)
 MANIFEST = "loaded_files"
 QUARANTINE = "rejected_lines"
 
-_IS_RECORD = "record_no IS NOT NULL AND NOT is_rejected"
+# More distinct columns than this in one load means that some file uses data as its keys or has lost its header.
+MAX_COLUMNS = 100_000
 
+_IS_RECORD = "record_no IS NOT NULL AND NOT is_rejected"
 
-def load_folder(store: Store, folder: str, listing: DataFrame | None = None, reload: bool = False) -> None:
-    """Load the new files below a landing folder; files that are loaded already are not even opened.
 
-    `listing` gives `file_path` and `landed_at` where the downloader keeps such a log, and spares listing the
-    folder.
-    """
-    files = list_downloads(store.spark, folder) if listing is None else listing
-    load_downloads(store, files, partial(with_content, folder=folder), reload)
+def load_folder(store: Store, folder: str, landing_times: DataFrame | None = None, reload: bool = False) -> None:
+    """Load the new files below a landing folder; files that are loaded already are not even opened."""
+    files = list_downloads(store.spark, folder, landing_times)
+    load_downloads(store, files, partial(from_folder, folder=folder), reload)
 
 
-def load_downloads(store: Store, files: DataFrame, fetch: Fetch = as_given, reload: bool = False) -> None:
+def load_downloads(store: Store, files: DataFrame, fetch: Fetch = from_rows, reload: bool = False) -> None:
     """Append the records of those `files` that the manifest does not list yet; `reload` starts from nothing.
 
     All files are parsed in one pass and each table gets one write, however many files it has. A table's rows,
@@ -109,10 +108,13 @@ def loaded_totals(store: Store) -> DataFrame:
 
 def _columns_by_table(records: DataFrame) -> dict[str, list[str]]:
     names = f"array_append(coalesce(map_keys(fields), array()), IF({IS_JSONL}, '_RAW_JSON', NULL))"
+    found = records.selectExpr("table_name", f"explode({names})").distinct().take(MAX_COLUMNS + 1)
+    if len(found) > MAX_COLUMNS:
+        raise ValueError(f"The new files have over {MAX_COLUMNS} distinct columns; nothing was loaded")
     columns = defaultdict(set)
-    for table, name in records.selectExpr("table_name", f"explode({names})").distinct().collect():
+    for table, name in found:
         columns[table].add(name)
-    return {table: sorted(found - {None}) for table, found in columns.items()}
+    return {table: sorted(own - {None}) for table, own in columns.items()}
 
 
 def _table_rows(records: DataFrame, table: str, columns: list[str]) -> DataFrame:

@@ -16,7 +16,7 @@ from stallbook.parallel import JobPool
 from stallbook.plans import catalogue, stock, warehouses
 from stallbook.quality.checks import count_failures, enforce, not_null, unique
 from stallbook.settings import Settings
-from stallbook.sources.downloads import Fetch, as_given
+from stallbook.sources.pieces import Fetch, from_rows
 from stallbook.sources.tables import RawTables, load_order
 from stallbook.storage.store import Store
 
@@ -56,7 +56,7 @@ SNAPSHOTS = (
 
 
 def refresh_snapshots(
-    store: Store, data_dir: str, files: DataFrame, fetch: Fetch = as_given, settings: Settings = Settings()
+    store: Store, data_dir: str, files: DataFrame, fetch: Fetch = from_rows, settings: Settings = Settings()
 ) -> list[Step]:
     """Load the new snapshot downloads among `files` onto the history in `data_dir`, and publish their staging.
 

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from stallbook.functions.dates import seconds_between
 from stallbook.functions.sql import exprs, first_match, literal, struct_of, total
 from stallbook.operators.joins import union_all
-from stallbook.sources.downloads import Fetch, as_given, download_records
+from stallbook.sources.downloads import download_records
+from stallbook.sources.pieces import Fetch, from_rows
 from stallbook.sources.tables import RawTables
 
 # Days without a load after which a source gives a warning, and an error.
@@ -57,7 +58,7 @@ def freshness(raw: RawTables, now: datetime, limits: Mapping[str, tuple[int, int
     return union_all(sources).select(exprs("*", status=first_match(statuses, "pass")))
 
 
-def schema_drift(files: DataFrame, raw: RawTables, fetch: Fetch = as_given) -> DataFrame:
+def schema_drift(files: DataFrame, raw: RawTables, fetch: Fetch = from_rows) -> DataFrame:
     """Every column that the downloads carry or the raw tables document, with how often it is filled."""
     found = (
         download_records(files, fetch)

@@ -5,48 +5,42 @@ files is read in a single pass, inside the JVM.
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from stallbook.functions.parsing import read_utf8
 from stallbook.functions.sql import exprs, struct_of
 from stallbook.operators.nested import evaluate_once
 from stallbook.sources.naming import IS_CSV, column_name
-
-RECORDS_PER_SLICE = 4096
-
-# Quantifiers are possessive, so matching takes linear time and constant stack however long a field is.
-_QUOTED_TEXT = '(?:[^"]++|"")*+'
+from stallbook.sources.pieces import QUOTED_TEXT, Fetch, from_rows, record_pattern
 
 
 def _field_pattern(separator: str) -> str:
-    return rf'(?:"{_QUOTED_TEXT}"?)?+(?:[^{separator}\r\n]++|\r(?!\n))*+'
+    return rf'(?:"{QUOTED_TEXT}"?)?+(?:[^{separator}\r\n]++|\r(?!\n))*+'
 
 
 def _split_records(separator: str) -> str:
-    """A quote opens a quoted field only at the start of a field; anywhere else it is an ordinary character."""
-    piece = rf'[^"\r\n]++|(?<![^{separator}\n])"{_QUOTED_TEXT}"?|"|\r(?!\n)'
-    return f"regexp_extract_all(text, r'(?:{piece})++', 0)"
+    return f"regexp_extract_all(text, r'{record_pattern(separator)}', 0)"
 
 
 def _split_fields(record: str) -> str:
     def split_at(separator: str) -> str:
         return f"regexp_extract_all(concat('{separator}', {record}), r'{separator}({_field_pattern(separator)})', 1)"
 
-    inside = f"""replace(regexp_extract(f, '^"({_QUOTED_TEXT})', 1), '""', '"')"""
-    after = f"""regexp_replace(f, '^"{_QUOTED_TEXT}"?', '')"""
+    inside = f"""replace(regexp_extract(f, '^"({QUOTED_TEXT})', 1), '""', '"')"""
+    after = f"""regexp_replace(f, '^"{QUOTED_TEXT}"?', '')"""
     fields = f"IF(has_semicolons, {split_at(';')}, {split_at(',')})"
     return f"""transform({fields}, f -> IF(startswith(f, '"'), concat({inside}, {after}), f))"""
 
 
-def csv_records(files: DataFrame) -> DataFrame:
+def csv_records(files: DataFrame, fetch: Fetch = from_rows) -> DataFrame:
     """One row per record of the `.csv` files, with `record_no` from 1 and `fields` by column name.
 
     Empty and missing fields are null. Surplus fields are dropped, and so are columns whose name is empty or
     repeated. A file without records gives one row with a null `record_no`, so that it and its header are not
     lost. Columns of `files` other than `content` are passed on.
     """
-    passed_on = [name for name in files.columns if name != "content"]
-    texts = evaluate_once(files.where(IS_CSV), text=read_utf8("content"))
+    pieces = fetch(files.where(IS_CSV))
+    passed_on = [name for name in pieces.columns if name != "content"]
+    texts = evaluate_once(pieces, text=read_utf8("content"))
     first_line = r"substring_index(trim(LEADING '\r\n' FROM text), '\n', 1)"
     more_semicolons = f"length(replace({first_line}, ';')) < length(replace({first_line}, ','))"
     split = evaluate_once(
@@ -59,9 +53,8 @@ def csv_records(files: DataFrame) -> DataFrame:
         *passed_on, "has_semicolons", "names", "posexplode_outer(slice(records, 2, size(records))) AS (i, record)"
     )
 
-    # Finding the record ends is cheap and sequential. The rest of a large file's work is shared out in slices.
-    shared_out = records.repartition("file_path", F.expr(f"i DIV {RECORDS_PER_SLICE}"))
     cell = struct_of(name="name", text="IF(text = '', NULL, text)")
     cells = f"""zip_with(names, {_split_fields("coalesce(record, '')")}, (name, text) -> {cell})"""
     fields = f"map_from_entries(filter({cells}, cell -> cell.name IS NOT NULL))"
-    return evaluate_once(shared_out, fields=fields).select(exprs(*passed_on, record_no="i + 1L", fields="fields"))
+    numbered = exprs(*passed_on, record_no="numbered_from + i + 1", fields="fields")
+    return evaluate_once(records, fields=fields).select(numbered).drop("numbered_from")

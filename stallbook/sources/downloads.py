@@ -1,58 +1,59 @@
 """Downloads as rows of `file_path`, `landed_at` and `content`, and the records inside them."""
 
-from collections.abc import Callable, Sequence
+import posixpath
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stallbook.functions.sql import exprs
 from stallbook.sources.csv_files import csv_records
 from stallbook.sources.jsonl_files import jsonl_records
-from stallbook.sources.naming import IS_CSV, IS_JSONL, table_name
+from stallbook.sources.naming import table_name
+from stallbook.sources.pieces import Fetch, from_rows
+from stallbook.storage.files import list_files, with_content
 from stallbook.storage.folders import Folder
+from stallbook.storage.scratch import materialize
 
-# Adds `content` to a listing. Jobs call it after they have chosen their files, so no other file is opened.
-Fetch = Callable[[DataFrame], DataFrame]
 
-_BINARY_FILES = "path string, modificationTime timestamp_ltz, length bigint, content binary"
+def list_downloads(spark: SparkSession, folder: str, landing_times: DataFrame | None = None) -> DataFrame:
+    """The `file_path`, `landed_at` and `size` of all files below a landing folder as of now, without opening any.
 
-
-def as_given(files: DataFrame) -> DataFrame:
-    """The `Fetch` for files that already have their content."""
-    return files
-
-
-def list_downloads(spark: SparkSession, folder: str) -> DataFrame:
-    """The files below a landing folder, without opening any. A file landed when it was last modified."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    return _as_downloads(files, folder).drop("content")
+    A file landed when it was last modified, unless the downloader's log of `landing_times` names it.
+    """
+    files = list_files(spark, folder)
+    if landing_times is None:
+        return materialize(files.withColumnRenamed("modified_at", "landed_at"), "listing")
+    timed = files.join(landing_times.select("file_path", "landed_at"), "file_path", "left")
+    return materialize(timed.select(exprs("file_path", "size", landed_at="nvl(landed_at, modified_at)")), "listing")
 
 
 def read_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Individually named files, or glob patterns, with `file_path` cut down to the last two folders and the name."""
-    files = spark.read.format("binaryFile").load(list(paths))
-    return files.select(
-        exprs(file_path="substring_index(path, '/', -3)", landed_at="modificationTime", content="content")
-    )
-
+    """Individually named files, or glob patterns, on one file system.
 
-def stream_downloads(spark: SparkSession, folder: str, files_per_batch: int = 10_000) -> DataFrame:
-    """The files below a landing folder as a stream. However old a file claims to be, it is not skipped."""
-    options = {"recursiveFileLookup": True, "maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
-    files = spark.readStream.format("binaryFile").schema(_BINARY_FILES).options(**options).load(folder)
-    return _as_downloads(files, folder)
-
-
-def download_records(files: DataFrame, fetch: Fetch = as_given) -> DataFrame:
+    `file_path` is the path below the folder that they all share, and has at least two folders and the name.
+    """
+    found = {path: Folder(spark, path).matching_files() for path in paths}
+    if unmatched := [path for path, files in found.items() if not files]:
+        raise FileNotFoundError(", ".join(unmatched))
+    sizes = {uri: size for files in found.values() for uri, size in files.items()}
+    # The first segments of a qualified path name its file system.
+    ancestors = [uri.split("/")[: max(uri.count("/") - 2, 3 if "://" in uri else 1)] for uri in sizes]
+    root = "/".join(posixpath.commonprefix(ancestors)) + "/"
+    listing = [(uri.removeprefix(root), size) for uri, size in sizes.items()]
+    return with_content(spark.createDataFrame(listing, "file_path string, size bigint"), root)
+
+
+def download_records(files: DataFrame, fetch: Fetch = from_rows) -> DataFrame:
     """The records of CSV and JSONL downloads in one shape, each routed to its `table_name`.
 
     `fields` maps column names to text, with nested values as JSON. A JSONL row has its whole `line`, and
     `is_rejected` if that is no record. Every file has a row, with a null `record_no` if it holds nothing.
     """
     origin = ("file_path", "landed_at")
-    from_csv = csv_records(fetch(files.where(IS_CSV))).select(
+    from_csv = csv_records(files, fetch).select(
         exprs(*origin, "record_no", "fields", line="string(NULL)", is_rejected="false")
     )
-    from_jsonl = jsonl_records(fetch(files.where(IS_JSONL))).select(
+    from_jsonl = jsonl_records(files, fetch).select(
         exprs(
             *origin,
             record_no="line_no",
@@ -62,9 +63,3 @@ def download_records(files: DataFrame, fetch: Fetch = as_given) -> DataFrame:
         )
     )
     return from_csv.unionByName(from_jsonl).select(exprs("*", table_name=table_name("file_path")))
-
-
-def _as_downloads(files: DataFrame, folder: str) -> DataFrame:
-    root = Folder(files.sparkSession, folder).uri.rstrip("/")
-    relative = f"substr(path, {len(root) + 2})"
-    return files.select(exprs(file_path=relative, landed_at="modificationTime", content="content"))

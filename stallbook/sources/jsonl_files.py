@@ -1,7 +1,7 @@
 """JSONL downloads without a fixed schema.
 
-Spark splits and distributes the lines. Their top-level members are cut out in Python, because Spark's JSON
-parser rewrites numbers (`1.50`, long ids) and accepts lines that go on after their object.
+Spark distributes the pieces of the files. The top-level members of each line are cut out in Python, in one pass,
+because Spark's JSON parser rewrites numbers (`1.50`, long ids) and accepts lines that go on after their object.
 """
 
 import json
@@ -13,61 +13,65 @@ from functools import lru_cache
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
-from stallbook.functions.parsing import read_utf8
 from stallbook.sources.naming import IS_JSONL, NOT_A_NAME_CHARACTER
+from stallbook.sources.pieces import Fetch, from_rows
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-LINES_PER_SLICE = 1024
-
-_MEMBERS = pa.list_(pa.struct([("name", pa.string()), ("kind", pa.string()), ("text", pa.string())]))
+_MEMBER = pa.struct([("name", pa.string()), ("kind", pa.string()), ("text", pa.string())])
+_LINE = pa.schema({"line_no": pa.int64(), "line": pa.string(), "members": pa.list_(_MEMBER)})
 _KINDS = {'"': "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean", "n": "null"}
-_PUNCTUATION = re.compile(r"[\s,:]*")
+_OPENING = re.compile(r'[ \t\r]*\{[ \t\r]*(?:(?=")|(\})[ \t\r]*\Z)')
+_COLON = re.compile(r"[ \t\r]*:[ \t\r]*")
+_COMMA_OR_END = re.compile(r'[ \t\r]*(?:,[ \t\r]*(?=")|(\})[ \t\r]*\Z)')
 _LONE_SURROGATE = re.compile(r"[\ud800-\udfff]")
 
 
-def jsonl_records(files: DataFrame) -> DataFrame:
+def jsonl_records(files: DataFrame, fetch: Fetch = from_rows) -> DataFrame:
     """One row per non-blank line of the `.jsonl` files: `line_no` from 1, `line` and `members`.
 
     `members` lists the normalised name, kind and text of each top-level key. It is null for a line that is not
-    exactly one JSON object. A file without such lines gives one row with a null `line_no`. Columns of `files`
-    other than `content` are passed on.
+    exactly one JSON object. A piece without such lines gives one row with a null `line_no`, so that an empty file
+    is not lost. Columns of `files` other than `content` are passed on.
     """
-    passed_on = [name for name in files.columns if name != "content"]
-    numbered = rf"transform(split({read_utf8('content')}, r'\n'), (line, i) -> struct(i + 1L AS line_no, line AS line))"
-    lines = files.where(IS_JSONL).selectExpr(*passed_on, rf"inline_outer(filter({numbered}, n -> n.line RLIKE r'\S'))")
-    schema = StructType([*lines.schema, StructField("members", from_arrow_type(_MEMBERS))])
-    return lines.repartition("file_path", F.expr(f"line_no DIV {LINES_PER_SLICE}")).mapInArrow(_add_members, schema)
+    pieces = fetch(files.where(IS_JSONL))
+    passed_on = pieces.drop("content", "numbered_from").schema
+    return pieces.mapInArrow(_split_lines, StructType([*passed_on, *from_arrow_schema(_LINE)]))
 
 
-def _add_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _split_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     decoder = json.JSONDecoder(parse_int=str, parse_float=str, parse_constant=_refuse_constant)
     name_of = lru_cache(4096)(lambda key: re.sub(NOT_A_NAME_CHARACTER, "_", key).strip("_").upper())
     for batch in batches:
-        members = [_members(line, decoder, name_of) if line else None for line in batch["line"].to_pylist()]
-        yield batch.append_column("members", pa.array(members, _MEMBERS))
+        passed_on = batch.drop_columns(["content", "numbered_from"])
+        for index, (content, before) in enumerate(zip(batch["content"], batch["numbered_from"].to_pylist())):
+            text = content.as_py().decode("utf-8" if before else "utf-8-sig", "replace")
+            numbered = enumerate(text.split("\n"), start=before + 1)
+            lines = [(n, line, _members(line, decoder, name_of)) for n, line in numbered if line.strip(" \t\r\f\v")]
+            parsed = pa.record_batch(list(zip(*lines or [(None, None, None)])), _LINE)
+            origin = passed_on.take([index] * len(parsed))
+            yield pa.record_batch(origin.columns + parsed.columns, names=origin.column_names + parsed.column_names)
 
 
 def _members(line: str, decoder: json.JSONDecoder, name_of: Callable[[str], str]) -> list[tuple] | None:
+    members, step = {}, _OPENING.match(line)
     try:
-        if not isinstance(decoder.decode(line), dict):
-            return None
+        while step and not step[1]:
+            key, position = decoder.raw_decode(line, step.end())
+            if not (colon := _COLON.match(line, position)):
+                return None
+            value, position = decoder.raw_decode(line, start := colon.end())
+            kind = _KINDS.get(line[start], "number")
+            text = _LONE_SURROGATE.sub("�", value) if kind == "string" else line[start:position]
+            if name := name_of(key):
+                members[name] = (name, kind, None if kind == "null" else text)
+            step = _COMMA_OR_END.match(line, position)
     except (ValueError, RecursionError):
         return None
-    members, position = {}, line.index("{") + 1
-    while line[position := _PUNCTUATION.match(line, position).end()] != "}":
-        key, position = decoder.raw_decode(line, position)
-        start = _PUNCTUATION.match(line, position).end()
-        value, position = decoder.raw_decode(line, start)
-        kind = _KINDS.get(line[start], "number")
-        text = _LONE_SURROGATE.sub("�", value) if kind == "string" else line[start:position]
-        if name := name_of(key):
-            members[name] = (name, kind, None if kind == "null" else text)
-    return list(members.values())
+    return list(members.values()) if step else None
 
 
 def _refuse_constant(constant: str) -> None:

@@ -62,7 +62,9 @@ def _stored_rows(content: bytes) -> Iterator[dict]:
         members = dict.fromkeys(archive.namelist())
         items = _elements(archive, _STRINGS_MEMBER, "si") if _STRINGS_MEMBER in members else ()
         shared = dict(enumerate(map(_rich_text, items)))
-        for sheet in filter(None, map(_SHEET_MEMBER.fullmatch, members)):
+        if not (sheets := list(filter(None, map(_SHEET_MEMBER.fullmatch, members)))):
+            raise ValueError("the archive holds no sheet")
+        for sheet in sheets:
             for row_no, row in enumerate(_elements(archive, sheet[0], "row"), start=1):
                 cells = [_cell_text(cell, shared) for cell in _children(row, "c")]
                 yield {"sheet_no": int(sheet[1]), "row_no": row_no, "cells": cells}

@@ -1,17 +1,17 @@
-"""Read and write individually named files from Spark tasks.
+"""List, read and write individually named files from Spark tasks.
 
-Spark's own writers choose their file names, and its readers list a whole folder before they read any of it.
-The functions here take the names from a DataFrame instead, on any file system that Arrow can open.
+Spark's own writers choose their file names, and its readers overlook empty files and names that start with `_`.
+The functions here keep the names in a DataFrame instead, on any file system that Arrow can open.
 """
 
 import os
 import posixpath
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
-from itertools import groupby
+from itertools import batched, chain, groupby
 from operator import itemgetter
 from uuid import uuid4
 
@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import BinaryType, StructField, StructType
 
 from stallbook.storage.folders import Folder
@@ -26,6 +27,9 @@ from stallbook.storage.folders import Folder
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _BATCH_BYTES = 16 * 2**20
+_TASK_BYTES = 64 * 2**20
+# A folder has no size.
+_ENTRY = pa.schema({"file_path": pa.string(), "modified_at": pa.timestamp("us", "UTC"), "size": pa.int64()})
 
 
 @dataclass(frozen=True)
@@ -49,6 +53,13 @@ class TaskFolder:
             yield stream
         system.move(draft, target)
 
+    def entries(self, name: str, recursive: bool) -> Iterator[dict]:
+        """What lies in a folder below this one, or in this one for an empty `name`."""
+        system, path = self._locate(name)
+        for info in system.get_file_info(fs.FileSelector(path, recursive=recursive)):
+            relative = posixpath.join(name, info.path[len(path) :].lstrip("/"))
+            yield {"file_path": relative, "modified_at": info.mtime, "size": info.size if info.is_file else None}
+
     def _locate(self, name: str) -> tuple[fs.FileSystem, str]:
         if ".." in name.split("/"):
             raise ValueError(f"{name!r} would leave its folder")
@@ -64,13 +75,41 @@ def task_folder(spark: SparkSession, path: str) -> TaskFolder:
     return TaskFolder(Folder(spark, path).uri)
 
 
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The `file_path`, `modified_at` and `size` of every file below `folder`.
+
+    The first two levels are listed by one task, and what lies below them by many.
+    """
+    source, schema = task_folder(spark, folder), from_arrow_schema(_ENTRY)
+    top = spark.sql("SELECT '' AS file_path, bigint(NULL) AS size").mapInArrow(partial(_list_top, source), schema)
+    return top.repartition(spark.sparkContext.defaultParallelism).mapInArrow(partial(_list_below, source), schema)
+
+
+def tasks_for(listing: DataFrame) -> int:
+    """How many tasks should read the listed files. The listing's own size says nothing about that."""
+    volume = listing.selectExpr("coalesce(sum(size), 0)").first()[0]
+    return max(listing.sparkSession.sparkContext.defaultParallelism, volume // _TASK_BYTES)
+
+
 def with_content(listing: DataFrame, folder: str) -> DataFrame:
-    """Add `content`, the bytes of the file at each row's `file_path` below `folder`."""
-    spark = listing.sparkSession
-    schema = StructType([*listing.schema, StructField("content", BinaryType())])
-    # A listing is tiny next to the work it stands for, so its size must not decide the number of tasks.
-    spread = listing.repartition(spark.sparkContext.defaultParallelism, "file_path")
-    return spread.mapInArrow(partial(_read_files, task_folder(spark, folder)), schema)
+    """Replace each row's `size` by `content`, the bytes of the whole file at its `file_path` below `folder`."""
+    spread = listing.drop("size").repartition(tasks_for(listing))
+    schema = StructType([*spread.schema, StructField("content", BinaryType())])
+    return spread.mapInArrow(partial(_read_files, task_folder(listing.sparkSession, folder)), schema)
+
+
+def with_column_of_bytes(
+    batches: Iterator[pa.RecordBatch], name: str, read: Callable[[dict], bytes]
+) -> Iterator[pa.RecordBatch]:
+    """Inside a task: add what `read` gives for each row, in batches of bounded size."""
+    for batch in batches:
+        contents, size = [], 0
+        for done, row in enumerate(batch.to_pylist(), start=1):
+            contents.append(read(row))
+            size += len(contents[-1])
+            if size >= _BATCH_BYTES or done == len(batch):
+                yield batch[done - len(contents) : done].append_column(name, pa.array(contents, pa.binary()))
+                contents, size = [], 0
 
 
 def write_files(chunks: DataFrame, folder: str) -> int:
@@ -83,17 +122,31 @@ def write_files(chunks: DataFrame, folder: str) -> int:
     return ordered.select("file_path", "content").mapInArrow(writer, "file_path string").count()
 
 
+def _opened(folder: TaskFolder, entries: Iterator[dict], recursive: bool) -> Iterator[dict]:
+    for entry in entries:
+        yield from folder.entries(entry["file_path"], recursive) if entry["size"] is None else [entry]
+
+
+def _as_batches(entries: Iterator[dict]) -> Iterator[pa.RecordBatch]:
+    return (pa.RecordBatch.from_pylist(list(some), _ENTRY) for some in batched(entries, 10_000))
+
+
+def _list_top(folder: TaskFolder, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    root = chain.from_iterable(batch.to_pylist() for batch in batches)
+    return _as_batches(_opened(folder, _opened(folder, root, recursive=False), recursive=False))
+
+
+def _list_below(folder: TaskFolder, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    entries = _opened(folder, chain.from_iterable(batch.to_pylist() for batch in batches), recursive=True)
+    return _as_batches(entry for entry in entries if entry["size"] is not None)
+
+
 def _read_files(folder: TaskFolder, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        contents, size = [], 0
-        for done, path in enumerate(batch["file_path"].to_pylist(), start=1):
-            with folder.open(path) as stream:
-                contents.append(stream.readall())
-            size += len(contents[-1])
-            if size >= _BATCH_BYTES or done == len(batch):
-                rows = batch.slice(done - len(contents), len(contents))
-                yield rows.append_column("content", pa.array(contents, pa.binary()))
-                contents, size = [], 0
+    def read(row: dict) -> bytes:
+        with folder.open(row["file_path"]) as file:
+            return file.readall()
+
+    return with_column_of_bytes(batches, "content", read)
 
 
 def _write_files(folder: TaskFolder, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

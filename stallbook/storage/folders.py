@@ -26,6 +26,14 @@ class Folder:
         names = (status.getPath().getName() for status in self._system.listStatus(self._path))
         return sorted(name for name in names if not name.startswith((".", "_")))
 
+    def __contains__(self, name: str) -> bool:
+        return self._system.exists(self._new_path(self._path, name))
+
+    def matching_files(self) -> dict[str, int]:
+        """Taking the path for a glob pattern: the fully qualified path and the size of each file that it names."""
+        found = self._system.globStatus(self._path) or ()
+        return {status.getPath().toString(): status.getLen() for status in found if status.isFile()}
+
     def read_text(self, name: str) -> str:
         """The content of a small file."""
         stream = self._system.open(self._new_path(self._path, name))

@@ -4,7 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from stallbook.jobs.load import MANIFEST, load_downloads, loaded_totals
+from stallbook.jobs.load import MANIFEST, load_downloads, load_folder, loaded_totals
 from stallbook.storage.store import Store
 from stallbook.streaming.runner import run_stream
 
@@ -13,3 +13,17 @@ def follow_downloads(store: Store, files: DataFrame, interval: str | None = None
     """Load a stream of downloads, and return the totals per table. The manifest keeps out repeats."""
     run_stream(files, store, MANIFEST, partial(load_downloads, store), interval)
     return loaded_totals(store)
+
+
+def follow_folder(store: Store, folder: str, interval: str | None = None) -> DataFrame:
+    """Load what has landed in `folder`, once or at every `interval`, and return the totals per table.
+
+    Spark's file stream would overlook empty files and names that start with `_`. The stream here only keeps the
+    beat; each batch lists the folder, and the manifest is the saved progress.
+    """
+    if interval:
+        beat = store.spark.readStream.format("rate-per-micro-batch").option("rowsPerBatch", 1).load()
+        run_stream(beat, store, "landing_folder", lambda _: load_folder(store, folder), interval)
+    else:
+        load_folder(store, folder)
+    return loaded_totals(store)

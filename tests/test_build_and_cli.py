@@ -146,6 +146,15 @@ def test_workbook_command_converts_what_it_can_and_reports_the_rest(store, tmp_p
     assert (tmp_path / "csv/1/2026-05/report/shipped.csv").read_text() == "REPORT_MONTH,APPENDIX,ORDER_ID\n"
 
 
+def test_workbooks_whose_paths_end_alike_stay_apart(store, tmp_path):
+    shops = {f"{shop}/1/2026-05/report.xlsx": workbook({2: [["Номер заказа"], [shop]]}) for shop in ("a", "_b")}
+    paths = [f"{land(tmp_path / 'in', shops)}/{path}" for path in shops]
+    assert run("workbooks", *paths, "--csv-dir", tmp_path / "csv", "--store", store.root) == 0
+    for shop in ("a", "_b"):
+        lines = (tmp_path / f"csv/{shop}/1/2026-05/report/shipped.csv").read_text().splitlines()
+        assert lines[1:] == [f"2026-05,shipped,{shop}"]
+
+
 def test_query_command_passes_the_business_parameters(messy_dir, tmp_path):
     assert run(
         "query", "source_freshness", "--data", messy_dir, "--now", "2030-01-01", "--output", tmp_path / "out"

@@ -6,14 +6,17 @@ import random
 from collections import Counter
 from datetime import date, datetime
 from decimal import Decimal
+from functools import partial
 
 from stallbook.jobs import intake
 from stallbook.queries import ingest
+from stallbook.sources import pieces
+from stallbook.sources.downloads import download_records, list_downloads
 from stallbook.sources.settlement_sheets import appendix_cells
 from stallbook.sources.tables import COLUMNS
 from stallbook.storage.store import Store
 from tests import by_hand
-from tests.builders import archive, download, downloads, sheet_xml, workbook, write_tables
+from tests.builders import archive, download, downloads, land, sheet_xml, workbook, write_tables
 from tests.comparing import records, tuples
 
 
@@ -43,6 +46,25 @@ def test_random_csv_text_matches_the_standard_library(spark, tmp_path):
     assert tuples(ingest.raw_csv_cells(spark, folder)) == cells_by_hand(folder)
 
 
+def test_files_give_the_same_records_when_cut_into_tiny_pieces(spark, tmp_path):
+    chance = random.Random(1)
+    parts = {
+        "csv": [b"a", b"1", b",", b";", b'"', b'""', b"\n", b"\n", b"\r\n", b"\xff", "я".encode(), b"\xef\xbb\xbf"],
+        "jsonl": [b'{"a": 1}\n', b'{"b": "\xd1\x8f"}\r\n', b"\n", b"{}", b"[", b"\xef\xbb\xbf"],
+    }
+    files = {f"r/{n}.{kind}": b"".join(chance.choices(parts[kind], k=n % 80)) for n in range(300) for kind in parts}
+    rows, folder = downloads(spark, files), land(tmp_path, files)
+
+    def read(*source):
+        found = download_records(*source).where("record_no IS NOT NULL")
+        return tuples(found, "file_path", "record_no", "to_json(fields)", "line", "is_rejected")
+
+    whole, from_disk = read(rows), partial(pieces.from_folder, folder=folder, piece_bytes=7)
+    assert read(rows, partial(pieces.from_rows, piece_bytes=16)) == whole
+    assert read(list_downloads(spark, folder), from_disk) == whole
+    assert from_disk(list_downloads(spark, folder)).count() > 5 * len(files)
+
+
 def test_very_long_fields_and_files_are_read_whole(spark, tmp_path):
     long_text = 'a,"\n' * 200_000
     quoted = long_text.replace('"', '""')
@@ -67,6 +89,7 @@ def test_sample_jsonl_fields_round_trip(spark, sample_dir):
 def test_jsonl_keeps_numbers_as_written_and_quarantines_other_lines(spark, tmp_path):
     good = r' {"price": 1.50, "big":-1E+400, "a b": 1, "A-B": "x\nя", "я": 1, "n": null, "o": {"k": [1, "}"]}} '
     bad = ['{"a": 1', '{"a": 1} {"a": 2}', "[1]", '"text"', '{"a": NaN}', "{'a': 1}"]
+    bad += ['{"a": 1,}', '{"a" 1}', '{"a": 1 "b": 2}', "{,}", "{1: 2}", '{"a": }', '{"a": 01}', "{}}"]
     folder = landed(tmp_path, {"r/1/a.jsonl": "\r\n".join(["", good, "{}", *bad]), "r/1/empty.jsonl": ""})
     fields = ingest.raw_jsonl_fields(spark, folder, str(tmp_path / "store")).drop("file_path")
     assert tuples(fields) == [
@@ -100,11 +123,12 @@ def test_workbook_cells_are_raw_and_a_damaged_workbook_gives_none(spark, tmp_pat
         "w/cut_sheet.xlsx": archive(sound | {"xl/worksheets/sheet13.xml": "<worksheet><sheetData>"}),
         "w/lost_string.xlsx": archive(sound | {"xl/sharedStrings.xml": "<sst/>"}),
         "w/error_page.xlsx": "<html>502</html>",
+        "w/no_sheet.xlsx": archive({"readme.txt": ""}),
     }
     cells = ingest.workbook_cells(spark, landed(tmp_path, files), str(tmp_path / "store")).drop("file_path")
     assert tuples(cells) == [(12, 1, 0, "a & b"), (12, 1, 1, ""), (12, 1, 2, ""), (12, 3, 0, "3.1E11")]
     listed = tuples(Store(spark, str(tmp_path / "store")).read(intake.UNREADABLE_WORKBOOKS), "file_path")
-    assert [path for (path,) in listed] == sorted(files)[:3]
+    assert [path for (path,) in listed] == sorted(files)[:4]
 
 
 def test_appendices_become_tidy_csv_files(spark, store, tmp_path):

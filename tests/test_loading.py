@@ -48,6 +48,13 @@ def test_loading_in_portions_and_again_gives_the_same_tables(spark, store):
     assert_loaded_once(store)
 
 
+def test_a_real_folder_loses_no_empty_or_oddly_named_file(store, tmp_path):
+    files = FILES | {"_sales/_1/deep/er/_a.csv": "id\n1", "sales/.hidden.csv": "id\n2", "top.jsonl": "{}"}
+    load_folder(store, land(tmp_path / "landing", files))
+    expected = by_hand.load_report([download(*file) for file in files.items() if "ignored" not in file[0]])
+    assert [row[:4] for row in tuples(loaded_files(store))] == [row[:4] for row in expected]
+
+
 def test_a_stop_between_tables_loses_and_doubles_nothing(spark, store, monkeypatch):
     commit = store.commit
 

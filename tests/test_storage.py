@@ -5,7 +5,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from stallbook.storage.files import with_content, write_files
+from stallbook.storage.files import list_files, task_folder, with_content, write_files
 from stallbook.storage.restate import restate
 from stallbook.storage.scratch import materialize, scratch_path, scratch_scope
 from stallbook.storage.store import Store
@@ -72,7 +72,7 @@ def test_named_files_round_trip(spark, tmp_path):
     chunks = [("a b/_x (1).csv.gz", 1, b"second"), ("a b/_x (1).csv.gz", 0, b"first,"), ("я:%20/empty", 0, b"")]
     frame = spark.createDataFrame(chunks, "file_path string, chunk_no int, content binary")
     assert write_files(frame, str(tmp_path)) == 2
-    read_back = with_content(frame.select("file_path").distinct(), str(tmp_path))
+    read_back = with_content(list_files(spark, str(tmp_path)).drop("modified_at"), str(tmp_path))
     assert tuples(read_back) == [("a b/_x (1).csv.gz", b"first,second"), ("я:%20/empty", b"")]
 
 
@@ -80,3 +80,13 @@ def test_a_file_cannot_leave_its_folder(spark, tmp_path):
     frame = spark.createDataFrame([("../escaped", 0, b"")], "file_path string, chunk_no int, content binary")
     with pytest.raises(Exception, match="would leave its folder"):
         write_files(frame, str(tmp_path / "inner"))
+
+
+def test_tasks_get_paths_as_spark_resolves_them(spark, tmp_path):
+    settings = spark._jsc.hadoopConfiguration()
+    settings.set("fs.viewfs.mounttable.shared.link./out", tmp_path.as_uri())
+    settings.set("fs.defaultFS", "viewfs://shared")
+    try:
+        assert task_folder(spark, "/out/csv").uri == "viewfs://shared/out/csv"
+    finally:
+        settings.set("fs.defaultFS", "file:///")

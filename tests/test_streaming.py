@@ -8,13 +8,12 @@ import pytest
 
 from stallbook.plans.models import Models
 from stallbook.queries.plain_sql import standalone, statements
-from stallbook.sources.downloads import stream_downloads
 from stallbook.storage.store import Store
-from stallbook.streaming.downloads import follow_downloads
+from stallbook.streaming.downloads import follow_downloads, follow_folder
 from stallbook.streaming.orders import LIVE_SALES, follow_daily_sales, follow_latest_orders, restate_daily_sales
 from stallbook.streaming.runner import stream_table
 from stallbook.streaming.stock import STOCK_POSITION, follow_stock_position, update_stock_position
-from tests.builders import item, land, order, raw_frame, shelf
+from tests.builders import download, item, land, order, raw_frame, shelf, write_table
 from tests.comparing import assert_same_rows, duck, tuples
 
 
@@ -82,11 +81,17 @@ def test_a_download_that_lands_late_is_still_loaded_once(spark, store, tmp_path)
         folder = land(tmp_path / "landing", files)
         for path in files.keys() & {"sales/0/a.csv"}:
             os.utime(f"{folder}/{path}", (1_000_000_000, 1_000_000_000))
-        return tuples(
-            follow_downloads(Store(spark, store.root), stream_downloads(spark, folder, 1)).drop("last_landed_at")
-        )
+        return tuples(follow_folder(Store(spark, store.root), folder).drop("last_landed_at"))
 
     (tmp_path / "landing").mkdir()
     assert follow({}) == []
     follow({"sales/1/a.csv": "id\n1\n2", "orders/1/a.jsonl": "{}\n["})
     assert follow({"sales/0/a.csv": "id;more\n3;x", "logs/run.log": ""}) == [("ORDERS", 1, 1, 1), ("SALES_A", 2, 3, 0)]
+    assert follow({"sales/_2/_a.csv": "id\n4", "sales/3/a.csv": ""})[1] == ("SALES_A", 4, 4, 0)
+
+
+def test_a_download_that_the_stream_repeats_adds_no_rows(spark, store, tmp_path):
+    for number in (1, 2):
+        write_table(tmp_path / "feed" / f"{number}.parquet", "landing_files", [download("sales/1/a.csv", "id\n1")])
+    totals = follow_downloads(store, stream_table(spark, "landing_files", str(tmp_path / "feed"), 1))
+    assert tuples(totals, "table_name", "files_loaded", "rows_loaded") == [("SALES_A", 1, 1)]
