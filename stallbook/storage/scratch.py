@@ -26,10 +26,12 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{_current_folder(spark)}/stallbook-{label}-{uuid4().hex}"
 
 
-def materialize(rows: DataFrame, label: str, partition_by: str | None = None) -> DataFrame:
+def materialize(
+    rows: DataFrame, label: str, partition_by: str | None = None, compression: str | None = None
+) -> DataFrame:
     """Compute `rows` now, once, and return them as a scan of a scratch table."""
     path = scratch_path(rows.sparkSession, label)
-    rows.write.parquet(path, partitionBy=partition_by)
+    rows.write.parquet(path, partitionBy=partition_by, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
