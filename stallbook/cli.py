@@ -5,27 +5,34 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import fields
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stallbook.functions.sql import exprs
 from stallbook.jobs.build import Build, register_views
+from stallbook.jobs.extract import write_extract
 from stallbook.jobs.incremental import ORDER_FACT, update_order_fact
 from stallbook.jobs.intake import UNREADABLE_WORKBOOKS, convert_workbooks
 from stallbook.jobs.load import MANIFEST, load_folder
+from stallbook.jobs.periodic import build_order_report, refresh_orders, refresh_settlement
 from stallbook.jobs.refresh import refresh_snapshots
+from stallbook.plans.calendar import FIRST_DAY
 from stallbook.plans.models import Models
+from stallbook.plans.stock_diagnostics import days_to_request
 from stallbook.quality.checks import CheckFailed, enforce
-from stallbook.quality.raw_layer import schema_drift
+from stallbook.quality.raw_layer import period_coverage, schema_drift
 from stallbook.quality.reconciliation import stale_fact_rows
 from stallbook.queries.registry import QUERIES
 from stallbook.session import get_session
 from stallbook.settings import Settings
 from stallbook.sources.downloads import list_downloads, read_files
-from stallbook.sources.pieces import from_folder
+from stallbook.sources.pieces import Fetch, from_folder
+from stallbook.sources.settlement_sheets import read_headings
+from stallbook.sources.stock_pages import IS_STOCK_PAGE, flatten_stock_pages, write_stock_records
 from stallbook.sources.tables import RawTables
+from stallbook.storage.files import with_content
 from stallbook.storage.scratch import materialize, scratch_scope
 from stallbook.storage.store import Store
 from stallbook.streaming.downloads import follow_folder
@@ -53,6 +60,12 @@ _OPTIONS = {
     "--lists": {"help": "folder with the hand-kept lists as CSV files, in place of their Parquet tables"},
     "--full-refresh": {"action": "store_true", "help": "rebuild the table whole"},
     "--check": {"action": "store_true", "help": "fail if a column is undocumented"},
+    "--headings": {"help": "CSV file of further workbook headings, with the columns heading and column_name"},
+    "--jsonl-dir": {"required": True, "help": "folder for the JSONL files"},
+    "--extract-dir": {"required": True, "help": "folder that holds a subfolder for each extract"},
+    "--date": {"type": date.fromisoformat, "help": "the date of the extract; today if not given"},
+    "--first-day": {"type": date.fromisoformat, "default": FIRST_DAY, "help": "the start of the history"},
+    "--stock-days": {"type": int, "default": 3, "help": "for how many days before today stock reports are due"},
     "paths": {"nargs": "+", "help": "workbook files or glob patterns"},
     "statement": {"help": "a SELECT over the models"},
 }
@@ -68,18 +81,59 @@ def load(spark: SparkSession, args: Args) -> None:
 def workbooks(spark: SparkSession, args: Args) -> None:
     """Convert accounting workbooks into one CSV file per appendix."""
     store = Store(spark, args.store)
-    convert_workbooks(store, read_files(spark, args.paths), args.csv_dir)
-    _require_none(store.read(UNREADABLE_WORKBOOKS), "workbooks could not be read")
+    convert_workbooks(store, read_files(spark, args.paths), args.csv_dir, read_headings(spark, args.headings))
+    _require_none(store.read(UNREADABLE_WORKBOOKS), "workbooks could not be read", args.output)
 
 
 def refresh(spark: SparkSession, args: Args) -> None:
     """The morning job: load the daily snapshots, then rebuild and test their staging."""
-    files, fetch = list_downloads(spark, args.landing), partial(from_folder, folder=args.landing)
+    files, fetch = _landed(spark, args)
     steps = refresh_snapshots(Store(spark, args.store), args.data, files, fetch, args.settings)
     if failed := [step.name for step in steps if step.error]:
         raise CheckFailed(f"Failed steps: {', '.join(failed)}")
 
 
+def weekly(spark: SparkSession, args: Args) -> None:
+    """The weekly job: load order downloads, bring the order facts up to date and report the lines that moved."""
+    _deliver(refresh_orders(_raw_with_loads(spark, args), *_landed(spark, args), args.settings), args.output)
+
+
+def monthly(spark: SparkSession, args: Args) -> None:
+    """The monthly job: load accounting workbooks and publish the settlement lines."""
+    files, read = list_downloads(spark, args.landing), partial(with_content, folder=args.landing)
+    refresh_settlement(_raw_with_loads(spark, args), files, read, read_headings(spark, args.headings))
+
+
+def order_report(spark: SparkSession, args: Args) -> None:
+    """Load the marketplace's order reports, and publish and test their lines."""
+    enforce(build_order_report(Store(spark, args.store), *_landed(spark, args)))
+
+
+def stock_pages(spark: SparkSession, args: Args) -> None:
+    """Flatten the paged stock responses into JSONL, a folder per snapshot date."""
+    pages = with_content(list_downloads(spark, args.landing).where(IS_STOCK_PAGE), args.landing)
+    write_stock_records(flatten_stock_pages(pages), args.jsonl_dir)
+
+
+def backfill(spark: SparkSession, args: Args) -> None:
+    """List those of the last days whose stock report is neither loaded nor waiting to be."""
+    first_day, last_day = (args.settings.today - timedelta(days) for days in (args.stock_days, 1))
+    reports, files = _raw_with_loads(spark, args)["stock_reports"], list_downloads(spark, args.landing)
+    _deliver(days_to_request(reports, files, first_day, last_day), args.output)
+
+
+def coverage(spark: SparkSession, args: Args) -> None:
+    """Show which periods of the exports are loaded, unfinished or missing."""
+    periods = period_coverage(_raw_with_loads(spark, args), args.settings.today, args.first_day, args.stock_days)
+    _deliver(periods.orderBy("source", "period_start"), args.output)
+
+
+def extract(spark: SparkSession, args: Args) -> None:
+    """Freeze the dashboard sources as a dated extract, and give its control totals."""
+    day = args.date or args.settings.today
+    _deliver(write_extract(_raw_with_loads(spark, args), args.extract_dir, day, args.settings), args.output)
+
+
 def build(spark: SparkSession, args: Args) -> None:
     """Build, publish and test the models."""
     raw = _raw_with_loads(spark, args)
@@ -98,15 +152,16 @@ def audit_orders(spark: SparkSession, args: Args) -> None:
     raw = _raw_with_loads(spark, args)
     models = Models(raw, args.settings)
     stale = stale_fact_rows(raw.loads.read(ORDER_FACT), models.lines_with_reasons, models.unit_costs_staged)
-    _require_none(materialize(stale, "stale-rows"), "lines are out of date; update-orders --full-refresh mends them")
+    problem = "lines are out of date; update-orders --full-refresh mends them"
+    _require_none(materialize(stale, "stale-rows"), problem, args.output)
 
 
 def drift(spark: SparkSession, args: Args) -> None:
     """Compare the columns of the downloads with the documented raw schemas."""
-    files, fetch = list_downloads(spark, args.landing), partial(from_folder, folder=args.landing)
+    files, fetch = _landed(spark, args)
     columns = materialize(schema_drift(files, RawTables(spark, args.data), fetch), "schema-drift")
     if args.check:
-        _require_none(columns.where("status = 'undocumented'"), "columns are undocumented")
+        _require_none(columns.where("status = 'undocumented'"), "columns are undocumented", args.output)
     else:
         _deliver(columns.orderBy("table_name", "column_name"), args.output)
 
@@ -123,8 +178,9 @@ def follow_orders(spark: SparkSession, args: Args) -> None:
 
 def follow_sales(spark: SparkSession, args: Args) -> None:
     """Keep daily sales current from a stream of raw orders."""
-    costs = Models.over(spark, args.data).unit_costs_staged
-    follow_daily_sales(Store(spark, args.store), stream_table(spark, "orders_stats", args.feed), costs, args.every)
+    raw = _raw_with_loads(spark, args)
+    downloads = stream_table(spark, "orders_stats", args.feed)
+    follow_daily_sales(raw.loads, downloads, Models(raw).unit_costs_staged, args.every)
 
 
 def follow_stock(spark: SparkSession, args: Args) -> None:
@@ -140,11 +196,12 @@ def sql(spark: SparkSession, args: Args) -> None:
 
 
 def query(spark: SparkSession, args: Args) -> None:
-    """Run one named query on the raw tables."""
+    """Run one named query on the raw tables, and on the downloads loaded into the store if one is given."""
     offered = {"store_dir": args.store, "settings": args.settings, "strict": args.strict}
     taken = inspect.signature(QUERIES[args.name]).parameters
     options = {name: value for name, value in offered.items() if name in taken}
-    _deliver(QUERIES[args.name](spark, args.data, **options), args.output)
+    data = _raw_with_loads(spark, args) if args.store else args.data
+    _deliver(QUERIES[args.name](spark, data, **options), args.output)
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -185,11 +242,18 @@ def _parser() -> argparse.ArgumentParser:
         return subparser
 
     add(load, "--landing", "--store", "--reload")
-    add(workbooks, "paths", "--csv-dir", "--store")
+    add(workbooks, "paths", "--csv-dir", "--store", "--headings", "--output")
     add(refresh, "--landing", "--data", "--store")
+    add(weekly, "--landing", "--data", "--store", "--output")
+    add(monthly, "--landing", "--data", "--store", "--headings")
+    add(order_report, "--landing", "--store")
+    add(stock_pages, "--landing", "--jsonl-dir")
+    add(backfill, "--landing", "--data", "--store", "--stock-days", "--output")
+    add(coverage, "--data", "--store", "--first-day", "--stock-days", "--output")
+    add(extract, "--data", "--store", "--lists", "--extract-dir", "--date", "--output")
     add(build, "--data", "--store", "--lists", "--select", "--skip-after-error", "--incremental", "--resume")
     add(update_orders, "--data", "--store", "--full-refresh")
-    add(audit_orders, "--data", "--store")
+    add(audit_orders, "--data", "--store", "--output")
     add(drift, "--landing", "--data", "--check", "--output")
     add(follow_landing, "--landing", "--store", "--every")
     add(follow_orders, "--feed", "--store", "--every")
@@ -198,7 +262,7 @@ def _parser() -> argparse.ArgumentParser:
     add(sql, "statement", "--data", "--store", "--lists", "--output")
     named = add(query, "--data", "--output")
     named.add_argument("name", choices=QUERIES, metavar="NAME", help=", ".join(QUERIES))
-    named.add_argument("--store", help="keep what the query publishes in this folder")
+    named.add_argument("--store", help="read loaded downloads from this store, and publish to it")
     named.add_argument("--strict", action="store_true", help="let a query's failed checks end the command")
     return parser
 
@@ -212,6 +276,10 @@ def _raw_with_loads(spark: SparkSession, args: Args) -> RawTables:
     return RawTables(spark, args.data, loads=Store(spark, args.store), lists=getattr(args, "lists", None))
 
 
+def _landed(spark: SparkSession, args: Args) -> tuple[DataFrame, Fetch]:
+    return list_downloads(spark, args.landing), partial(from_folder, folder=args.landing)
+
+
 def _deliver(rows: DataFrame, output: str | None = None) -> None:
     if output:
         rows.write.parquet(output)
@@ -219,7 +287,7 @@ def _deliver(rows: DataFrame, output: str | None = None) -> None:
         rows.show(100, truncate=False)
 
 
-def _require_none(rows: DataFrame, problem: str) -> None:
+def _require_none(rows: DataFrame, problem: str, output: str | None) -> None:
     if count := rows.count():
-        _deliver(rows)
+        _deliver(rows, output)
         raise CheckFailed(f"{count} {problem}")

@@ -62,6 +62,7 @@ def sales_evidence(
     for period in ("life", "r180", "season"):
         sums |= {f"{period}_days": f"count_if(in_{period})", f"{period}_units": total("units_ordered", f"in_{period}")}
     sums |= {
+        "life_units_kept": total("units_kept", "in_life"),
         "t_eff": total("weight"),
         "n_eff": total("weight * units_ordered"),
         "kept_eff": total("weight * units_kept"),

@@ -50,12 +50,28 @@ def with_restock_rate(evidence: DataFrame, settings: Settings, calendar: DataFra
         exprs(
             "*",
             velocity_restock=shrunk_rate("season_units", "season_days", prior, prior_units),
-            restock_own_share=ratio("season_days", posterior_exposure("season_days", prior, prior_units)),
+            velocity_restock_prior=prior,
+            velocity_restock_own_share=ratio("season_days", posterior_exposure("season_days", prior, prior_units)),
             restock_basis=first_match(bases, "recent_x_season"),
         )
     ).drop("_index", "curve", "months")
 
 
+def with_explanation(rates: DataFrame, settings: Settings) -> DataFrame:
+    """Add what lets a person check a forecast: the plain rates, the season behind them, and the parameters used."""
+    return rates.select(
+        exprs(
+            "*",
+            velocity_lifetime=ratio("life_units", "life_days"),
+            velocity_recent_180=ratio("r180_units", "r180_days"),
+            velocity_season_ly=ratio("season_units", "season_days"),
+            type_curve_on_evidence=ratio("curve_units", "t_eff"),
+            restock_lead_days=literal(settings.lead_days),
+            restock_horizon_days=literal(settings.horizon_days),
+        )
+    )
+
+
 def restock_list(rates: DataFrame, stockouts: DataFrame, products: DataFrame, settings: Settings) -> DataFrame:
     """Per SKU: days of cover, sales lost lately, the batch for the horizon, and whether to produce it.
 

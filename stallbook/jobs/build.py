@@ -13,6 +13,7 @@ from stallbook.jobs.incremental import ORDER_FACT, update_order_fact
 from stallbook.jobs.publish import run_checks
 from stallbook.operators.joins import union_all
 from stallbook.parallel import JobPool
+from stallbook.plans.layouts import MONTHS
 from stallbook.plans.models import Models
 from stallbook.quality.checks import ERROR, CheckFailed, CheckResult, results_frame
 from stallbook.quality.suite import Suite, full_suite
@@ -84,7 +85,9 @@ _REUSED = (
     "unit_costs_staged",
     "shelves",
     "stock_daily",
+    "sku_code_attributes",
     "sales_report_daily",
+    "stock_history_report",
 )
 
 
@@ -180,7 +183,7 @@ class Build:
                 return False
         rows = self._write_table(model) if model.stored_as == "table" else self._models[model.name]
         self._models.use(model.name, rows)
-        rows.createOrReplaceTempView(model.name)
+        _register(model, self._models, self.store)
         log.info("Published %s %s", model.stored_as, model.name)
         return True
 
@@ -189,7 +192,9 @@ class Build:
             return self.store.read(model.name)
         if self.incremental and model.name == ORDER_FACT:
             return update_order_fact(self.store, self.raw, self.settings)
-        return self.store.replace(model.name, self._models[model.name], **{_done_mark(model): True})
+        change = self.store.stage(model.name, self._models[model.name], MONTHS.get(model.name))
+        self.store.commit(change, **{_done_mark(model): True})
+        return self.store.read(model.name)
 
     def _test(self, name: str) -> list[CheckResult]:
         if not self._is_ready(name):
@@ -202,7 +207,13 @@ def register_views(raw: RawTables, store: Store, settings: Settings = Settings()
     """Make a built store queryable by SQL in another session: its tables, and the views on top of them."""
     models = _stored_models(raw, store, settings)
     for model in MODELS:
-        models[model.name].createOrReplaceTempView(model.name)
+        _register(model, models, store)
+
+
+def _register(model: Model, models: Models, store: Store) -> None:
+    """A stored daily fact gets a column `month`, as YYYY-MM, by which a query can skip the other months' files."""
+    is_dated = model.stored_as == "table" and model.name in MONTHS and model.name in store
+    (store.read_labelled(model.name, "month") if is_dated else models[model.name]).createOrReplaceTempView(model.name)
 
 
 def _done_mark(model: Model) -> str:

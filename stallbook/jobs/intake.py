@@ -1,6 +1,7 @@
 """Take in the files that need more than loading: accounting workbooks and the seller's hand-kept lists."""
 
 import logging
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
@@ -29,9 +30,11 @@ def read_workbooks(store: Store, files: DataFrame) -> DataFrame:
     return rows.where("error IS NULL")
 
 
-def convert_workbooks(store: Store, files: DataFrame, csv_folder: str) -> DataFrame:
+def convert_workbooks(
+    store: Store, files: DataFrame, csv_folder: str, headings: Mapping[str, str] | None = None
+) -> DataFrame:
     """Write `<csv_folder>/<workbook path without .xlsx>/<appendix>.csv`, and return the tidy records."""
-    records = appendix_records(read_workbooks(store, files))
+    records = appendix_records(read_workbooks(store, files), headings)
     header = "concat(array('REPORT_MONTH', 'APPENDIX'), columns)"
     fields = f"IF(record_no = 0, {header}, concat(array(coalesce(report_month, ''), appendix), cells))"
     quoted = r"""IF(f RLIKE r'[",\r\n]', concat('"', replace(f, '"', '""'), '"'), f)"""

@@ -34,17 +34,25 @@ def load_folder(store: Store, folder: str, landing_times: DataFrame | None = Non
 
 
 def load_downloads(store: Store, files: DataFrame, fetch: Fetch = from_rows, reload: bool = False) -> None:
-    """Append the records of those `files` that the manifest does not list yet; `reload` starts from nothing.
+    """Append the records of those `files` that the manifest does not list yet; `reload` starts from nothing."""
+    if reload:
+        store.commit(drop=[*loaded_tables(store), MANIFEST, QUARANTINE])
+    load_records(store, download_records(not_loaded(store, files), fetch))
+
+
+def not_loaded(store: Store, files: DataFrame) -> DataFrame:
+    """Those of `files` that the manifest does not list."""
+    return files.join(store.read(MANIFEST), "file_path", "left_anti") if MANIFEST in store else files
 
-    All files are parsed in one pass and each table gets one write, however many files it has. A table's rows,
+
+def load_records(store: Store, parsed: DataFrame) -> None:
+    """Append rows in the shape of `download_records` to their tables.
+
+    They are computed in one pass and each table gets one write, however many files it has. A table's rows,
     rejected lines and manifest entries are committed together, so a stop can neither lose nor double a file.
     """
-    if reload:
-        store.commit(drop=[*loaded_tables(store), MANIFEST, QUARANTINE])
-    if MANIFEST in store:
-        files = files.join(store.read(MANIFEST), "file_path", "left_anti")
-    parsed = download_records(files, fetch).selectExpr("*", "md5(table_name) AS table_folder")
-    records = materialize(parsed, "records", partition_by="table_folder")
+    routed = parsed.selectExpr("*", "md5(table_name) AS table_folder")
+    records = materialize(routed, "records", partition_by="table_folder")
     entries = records.groupBy(exprs("file_path", "table_name", loaded_at="landed_at")).agg(
         *exprs(records=f"count_if({_IS_RECORD})", rows_rejected="count_if(is_rejected)")
     )

@@ -1,8 +1,11 @@
 """Publish or test single models."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 
 from stallbook.operators.joins import union_all
+from stallbook.plans.layouts import MONTHS
 from stallbook.plans.models import Models
 from stallbook.quality.checks import CheckResult, count_failures, enforce, findings, judge
 from stallbook.quality.suite import Suite, publication_checks
@@ -11,14 +14,16 @@ from stallbook.storage.store import Store
 
 def publish(store: Store, models: Models, name: str) -> DataFrame:
     """Write a model, run its publication checks on the written rows, and only then replace the old table."""
-    change = store.stage(name, models[name])
+    change = store.stage(name, models[name], MONTHS.get(name))
     models.use(name, store.preview(change))
     enforce(count_failures(name, publication_checks(models.settings)[name], models))
     store.commit(change)
     return models[name]
 
 
-def run_checks(store: Store, models: Models, suite: Suite, findings_table: str) -> list[CheckResult]:
+def run_checks(
+    store: Store, models: Models | Mapping[str, DataFrame], suite: Suite, findings_table: str
+) -> list[CheckResult]:
     """Run a suite, keep what it found in `findings_table`, and return the result of each check."""
     found = union_all([findings(name, checks, models) for name, checks in suite.items()])
     return judge(store.replace(findings_table, found), suite)

@@ -5,11 +5,15 @@ A snapshot that is missed cannot be had again later, so a failing step never kee
 
 import logging
 from collections.abc import Callable
+from dataclasses import replace
+from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from stallbook.functions.sql import exprs, literal, struct_of
+from stallbook.functions.dates import folder_date
+from stallbook.functions.parsing import read_date
+from stallbook.functions.sql import exprs, literal, one_of, struct_of
 from stallbook.jobs.load import load_downloads
 from stallbook.operators.joins import union_all
 from stallbook.parallel import JobPool
@@ -17,7 +21,8 @@ from stallbook.plans import catalogue, stock, warehouses
 from stallbook.quality.checks import count_failures, enforce, not_null, unique
 from stallbook.settings import Settings
 from stallbook.sources.pieces import Fetch, from_rows
-from stallbook.sources.tables import RawTables, load_order
+from stallbook.sources.tables import RawData, RawTables, load_order
+from stallbook.storage.restate import by_month, partitions_of
 from stallbook.storage.store import Store
 
 log = logging.getLogger(__name__)
@@ -26,13 +31,14 @@ RUN_LOG = "refresh_log"
 
 
 class Snapshot(NamedTuple):
-    """A daily source: how it is staged, under what name and key, and what it is a snapshot of."""
+    """A daily source: how it is staged, under what name and key, what it is a snapshot of, and of which day."""
 
     source: str
     table: str
     stage: Callable[[DataFrame], DataFrame]
     key: tuple[str, ...]
     entity: str
+    raw_date: str = read_date("snapshot_date")
 
 
 class Step(NamedTuple):
@@ -49,6 +55,7 @@ SNAPSHOTS = (
         lambda raw: stock.stock_levels(stock.latest_shelves(stock.shelf_counts(raw))),
         (*stock.SHELF, "stock_type"),
         "sku",
+        folder_date("_source_file"),
     ),
     Snapshot("offer_mappings", "offers_staged", catalogue.stage_offers, ("sku", "snapshot_date"), "sku"),
     Snapshot("warehouses", "warehouse_snapshots", warehouses.stage_warehouse_snapshots, ("id", "snapshot_date"), "id"),
@@ -56,19 +63,19 @@ SNAPSHOTS = (
 
 
 def refresh_snapshots(
-    store: Store, data_dir: str, files: DataFrame, fetch: Fetch = from_rows, settings: Settings = Settings()
+    store: Store, data: RawData, files: DataFrame, fetch: Fetch = from_rows, settings: Settings = Settings()
 ) -> list[Step]:
-    """Load the new snapshot downloads among `files` onto the history in `data_dir`, and publish their staging.
+    """Load the new snapshot downloads among `files` onto the history in `data`, and publish their staging.
 
     The steps are appended to `RUN_LOG` and returned.
     """
-    raw = RawTables(store.spark, data_dir, loads=store)
+    raw = replace(RawTables.of(store.spark, data), loads=store)
 
     def refresh(snapshot: Snapshot) -> list[Step]:
         own_files = files.where(f"startswith(file_path, '{snapshot.source}/')")
         return [
             _attempt(f"load {snapshot.source}", lambda: load_downloads(store, own_files, fetch)),
-            _attempt(f"publish {snapshot.table}", lambda: _publish(store, snapshot, raw[snapshot.source])),
+            _attempt(f"publish {snapshot.table}", lambda: _publish(store, snapshot, raw, settings.now)),
         ]
 
     with JobPool(store.spark) as pool:
@@ -103,13 +110,19 @@ def snapshot_summary(store: Store) -> DataFrame:
     return union_all(summaries)
 
 
-def _publish(store: Store, snapshot: Snapshot, raw: DataFrame) -> None:
-    is_from_download = "_record_no IS NOT NULL" if "_record_no" in raw.columns else "false"
-    staged = snapshot.stage(raw).select(exprs("*", is_from_download=is_from_download)).drop(*load_order(raw))
-    change = store.stage(snapshot.table, staged)
+def _publish(store: Store, snapshot: Snapshot, raw: RawTables, now: datetime) -> None:
+    """Stage the months that have news since the last run. The date is part of every key, so no other can change."""
+    last_run, run, months = store.properties.get(snapshot.table), raw.mark(now), by_month("snapshot_date")
+    records, touched = raw[snapshot.source], None
+    if last_run:
+        touched = partitions_of(raw.news(snapshot.source, last_run), by_month(snapshot.raw_date))
+        records = records.where(one_of(by_month(snapshot.raw_date), sorted(touched)))
+    is_from_download = "_record_no IS NOT NULL" if "_record_no" in records.columns else "false"
+    staged = snapshot.stage(records).select(exprs("*", is_from_download=is_from_download)).drop(*load_order(records))
+    change = store.stage(snapshot.table, staged, months, touched)
     checks = [unique(*snapshot.key), not_null("snapshot_date")]
     enforce(count_failures(snapshot.table, checks, {snapshot.table: store.preview(change)}))
-    store.commit(change)
+    store.commit(change, **{snapshot.table: run})
 
 
 def _attempt(name: str, action: Callable[[], None]) -> Step:

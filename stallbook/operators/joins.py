@@ -7,18 +7,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.functions.sql import exprs
+from stallbook.storage.scratch import materialize
 
 SALT_BUCKETS = 16
 
 
-def fits_broadcast(lookup: DataFrame) -> bool:
-    """Whether the tables that a lookup is condensed from are, all together, within the broadcast threshold.
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether stored `rows`, measured as decoded, are within the session's broadcast threshold.
 
-    The planner's own estimate is of no use here, since it multiplies the sizes of joined tables.
+    The planner goes by the size of the files, and those can be a hundred times smaller than what they hold.
     """
-    threshold = lookup.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    tables = lookup._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(tables.apply(i).stats().sizeInBytes())) for i in range(tables.size())) <= threshold
+    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    sizes = [str(8 + 8 * len(rows.columns))]
+    for name, sql_type in rows.dtypes:
+        if sql_type in ("string", "binary") or "<" in sql_type:
+            sizes.append(f"coalesce(octet_length(string(`{name}`)), 0L)")
+    return threshold >= 0 and rows.selectExpr(f"coalesce(sum({' + '.join(sizes)}), 0)").first()[0] <= threshold
+
+
+def key_set(rows: DataFrame, key: str) -> DataFrame:
+    """The distinct values of `key`, stored and sized, to narrow a large table by a semi-join without shuffling it."""
+    keys = materialize(rows.select(key).distinct(), "keys")
+    return F.broadcast(keys) if fits_broadcast(keys) else keys.hint("merge")
 
 
 def join_lookup(
@@ -26,16 +36,16 @@ def join_lookup(
 ) -> DataFrame:
     """Left-join a lookup in which `keys` and `where` find at most one row. A null key matches a null key.
 
-    A lookup of checked size is broadcast. A larger one is salted: the facts of each key are dealt into
-    buckets by `spread_by`, some column with many values. Both sides are then plain shuffles, which lets
-    adaptive execution split any bucket that is still too large.
+    The lookup is computed now, stored and measured. A small one is broadcast. A larger one is salted: the facts
+    of each key are dealt into buckets by `spread_by`, some column with many values. Both sides are then plain
+    shuffles, which lets adaptive execution split any bucket that is still too large.
     """
-    keys = list(keys)
+    keys, lookup = list(keys), materialize(lookup, "lookup")
     if fits_broadcast(lookup):
         lookup = F.broadcast(lookup)
     else:
         facts = facts.selectExpr("*", f"int(pmod(xxhash64({spread_by}), {SALT_BUCKETS})) AS _salt")
-        lookup = lookup.selectExpr("*", f"explode(sequence(0, {SALT_BUCKETS - 1})) AS _salt")
+        lookup = lookup.selectExpr("*", f"explode(sequence(0, {SALT_BUCKETS - 1})) AS _salt").hint("merge")
         keys.append("_salt")
     renamed = {key: f"_lookup_{key}" for key in keys}
     matches = F.expr(" AND ".join([*(f"{key} <=> {other}" for key, other in renamed.items()), f"({where})"]))

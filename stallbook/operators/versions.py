@@ -1,10 +1,12 @@
 """Values that change over time: build their history from snapshots, and look up the version of a day."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from stallbook.functions.sql import exprs, struct_of
+from stallbook.functions.sql import exprs, literal, struct_of
 from stallbook.operators.joins import join_lookup, union_all
 from stallbook.operators.latest import overall
 from stallbook.operators.timeline import observed_days
@@ -36,6 +38,12 @@ def join_version(facts: DataFrame, versions: DataFrame, key: str, day: str, spre
     return join_lookup(facts, periods, [key], spread_by, within).drop("_start", "_end").fillna(0, "versions_in_force")
 
 
+def history_before(history: DataFrame, day: date) -> DataFrame:
+    """`history` as it stood before the snapshot of `day` was merged."""
+    earlier = history.where(f"valid_from < {literal(day)}")
+    return earlier.withColumn("valid_to", F.expr(f"IF(valid_to < {literal(day)}, valid_to, NULL)"))
+
+
 def merge_snapshots(
     history: DataFrame | None, snapshots: DataFrame, key: str, day: str, tracked: Sequence[str]
 ) -> DataFrame:

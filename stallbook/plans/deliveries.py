@@ -38,6 +38,25 @@ NOT_PAID = ("USER_NOT_PAID", "RESERVATION_EXPIRED", "USER_WANTED_ANOTHER_PAYMENT
 REFUSED = ("USER_REFUSED_PRODUCT", "USER_REFUSED_QUALITY")
 UNINFORMATIVE = ("USER_CHANGED_MIND", "FULL_NOT_RANSOM")
 
+# The marketplace's codes that the delivery feed is known to carry, by staged column. Any other deserves a look.
+ACCEPTED_CODES = {
+    "order_status_coarse": ("PROCESSING", "DELIVERY", "PICKUP", "DELIVERED", "CANCELLED"),
+    "delivery_type": ("PICKUP", "DELIVERY", "POST"),
+    "dispatch_type": ("MARKET_BRANDED_OUTLET", "UNKNOWN"),
+    "payment_type": ("PREPAID", "POSTPAID"),
+    "payment_method": """
+        CARD_ONLINE CARD_ON_DELIVERY BOUND_CARD_ON_DELIVERY SBP BNPL_ON_DELIVERY BNPL_BANK_ON_DELIVERY BNPL_TBYB
+    """.split(),
+    "order_substatus": """
+        CUSTOM DAMAGED_BOX DELIVERY_NOT_MANAGED_REGION DELIVERY_PROBLEMS DELIVERY_SERVICE_DELIVERED
+        DELIVERY_SERVICE_RECEIVED DELIVERY_SERVICE_UNDELIVERED FULL_NOT_RANSOM PICKUP_EXPIRED PICKUP_SERVICE_RECEIVED
+        READY_FOR_LAST_MILE READY_TO_SHIP REPLACING_ORDER SERVICE_FAULT STARTED USER_BOUGHT_CHEAPER USER_CHANGED_MIND
+        USER_FORGOT_TO_USE_BONUS USER_HAS_NO_TIME_TO_PICKUP_ORDER USER_NOT_PAID USER_REFUSED_DELIVERY
+        USER_REFUSED_PRODUCT USER_REFUSED_QUALITY USER_WANTED_ANOTHER_PAYMENT_METHOD USER_WANTS_TO_CHANGE_ADDRESS
+        USER_WANTS_TO_CHANGE_DELIVERY_DATE WAREHOUSE_FAILED_TO_SHIP
+    """.split(),
+}
+
 
 class ReasonRule(NamedTuple):
     """One way to explain a cancellation. An inferred reason is a guess from timing, not a statement."""

@@ -1,5 +1,8 @@
 """The groups of columns that the published models take from the wide frames behind them."""
 
+from stallbook.plans.lines import FEE_COLUMNS
+from stallbook.storage.restate import by_month
+
 STAGED_LINE = (
     "order_id",
     "line_index",
@@ -55,6 +58,32 @@ LINE_MONEY = (
     "cogs_estimated",
     "contribution_margin",
 )
+FACT_LINE = (
+    "order_id",
+    "line_index",
+    "sku",
+    "warehouse_id",
+    "ordered_date",
+    "delivered_date",
+    "status_updated_at",
+    "line_status",
+    "loss_reason",
+    "loss_reason_is_inferred",
+    "is_test_order",
+    "units_ordered",
+    "units_rejected",
+    "units_returned",
+    "units_delivered",
+    "price_total",
+    "revenue",
+    *FEE_COLUMNS,
+    "bid_fee",
+    "unit_cost",
+    "cogs",
+    "cogs_estimated",
+    "contribution_margin",
+)
+PRODUCT_NAMES = ("product_name", "model_code", "model_name", "collection", "lifecycle_status")
 PRODUCT_DESCRIPTION = (
     "sku",
     "product_name",
@@ -71,3 +100,13 @@ PRODUCT_DESCRIPTION = (
     "launch_date",
     "is_in_catalogue",
 )
+
+# How the dated models are partitioned when they are stored.
+MONTHS = {
+    "order_lines_fact": by_month("ordered_date"),
+    "sales_daily_fact": by_month("delivered_date"),
+    "sales_report_daily": by_month("event_date"),
+    "inventory_daily_fact": by_month("snapshot_date"),
+    "stock_sku_daily_fact": by_month("date_day"),
+    "stock_history_report": by_month("date_day"),
+}

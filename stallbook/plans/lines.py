@@ -7,7 +7,7 @@ from stallbook.functions.dates import market_date
 from stallbook.functions.money import money, pro_rata
 from stallbook.functions.sql import array_greatest, array_total, exprs, first_match, one_of
 from stallbook.operators.allocation import allocate
-from stallbook.operators.joins import join_lookup
+from stallbook.operators.joins import join_lookup, union_all
 from stallbook.operators.nested import evaluate_once
 from stallbook.operators.versions import join_version
 from stallbook.plans.orders import with_fee_totals
@@ -147,14 +147,16 @@ def with_kept_instead(lines: DataFrame, attributes: DataFrame) -> DataFrame:
     """Label each refused line of a partly kept order with what the buyer took home in its place.
 
     "Some kept line has another size" holds exactly when the least or greatest kept size differs, so windows
-    answer it without pairing the lines of an order.
+    answer it without pairing the lines of an order. Only partly kept orders pay for the join and the sorts; the
+    others pass by. Reads `lines` twice, so store them first.
     """
 
     def kept_another(column: str, sharing: str) -> str:
         kept, window = f"IF({IS_SALE}, {column}, NULL)", f"OVER (PARTITION BY order_id, {sharing})"
         return f"model_code IS NOT NULL AND (min({kept}) {window} != {column} OR max({kept}) {window} != {column})"
 
-    described = join_lookup(lines, attributes.selectExpr("sku", "model_code", "size"), ["sku"], spread_by="order_id")
+    variants = attributes.selectExpr("sku", "model_code", "size")
+    described = join_lookup(lines.where("is_order_partly_kept"), variants, ["sku"], spread_by="order_id")
     evidence = (
         described.select(exprs("*", _other_item=f"bool_or({IS_SALE}) OVER (PARTITION BY order_id)"))
         .select(exprs("*", _same_sku=f"bool_or({IS_SALE}) OVER (PARTITION BY order_id, model_code, size, sku)"))
@@ -163,11 +165,12 @@ def with_kept_instead(lines: DataFrame, attributes: DataFrame) -> DataFrame:
     )
     label = first_match(
         {
-            None: "NOT (is_order_partly_kept AND units_rejected > 0)",
+            None: "units_rejected <= 0",
             "other_size": "_other_size",
             "other_colour": "_other_colour",
             "same_sku": "_same_sku AND sku IS NOT NULL",
             "other_item": "_other_item",
         }
     )
-    return evidence.selectExpr(*lines.columns, f"{label} AS kept_instead")
+    labelled = evidence.selectExpr(*lines.columns, f"{label} AS kept_instead")
+    return union_all([labelled, lines.where("NOT is_order_partly_kept")])

@@ -6,6 +6,7 @@ from collections.abc import Callable, Collection, Mapping
 from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stallbook.forecasting import evidence, restock, velocity
 from stallbook.functions.sql import exprs
@@ -27,7 +28,7 @@ from stallbook.plans.calendar import calendar
 from stallbook.plans.sku_days import SkuActivity, sku_activity, stockout_history
 from stallbook.plans.turnover import monthly_turnover
 from stallbook.settings import Settings
-from stallbook.sources.tables import RawTables, load_order
+from stallbook.sources.tables import RawData, RawTables, load_order
 from stallbook.storage.scratch import materialize
 
 # Steps that a published model contains, so that they are read from it and not computed again.
@@ -61,10 +62,12 @@ def step(build: Callable[["Models"], DataFrame]) -> property:
 class Models:
     """Every model as an attribute, built from `raw` only when it is asked for.
 
-    Steps are lazy plans, so the optimizer prunes each to what its consumer needs. A job that reads a step
-    several times names it in `reused`, and it is then computed once into a scratch table.
+    Steps are lazy plans but for their lookups, so the optimizer prunes each to what its consumer needs. A job that
+    reads a step several times names it in `reused`, and it is then computed once into a scratch table.
     """
 
+    ORDER_SOURCES = ("orders_stats", "business_orders", "cogs_by_sku")
+
     def __init__(
         self,
         raw: RawTables | Mapping[str, DataFrame],
@@ -79,10 +82,20 @@ class Models:
 
     @classmethod
     def over(
-        cls, spark: SparkSession, data_dir: str, settings: Settings = Settings(), reused: Collection[str] = ()
+        cls, spark: SparkSession, data: RawData, settings: Settings = Settings(), reused: Collection[str] = ()
     ) -> "Models":
         """The models over the raw tables in a folder."""
-        return cls(RawTables(spark, data_dir), settings, reused)
+        return cls(RawTables.of(spark, data), settings, reused)
+
+    @classmethod
+    def of_orders(cls, raw: RawTables, orders: DataFrame, settings: Settings = Settings()) -> "Models":
+        """The order models for a `key_set` of `order_id` only. No other order's records are shuffled."""
+        narrowed = {
+            "orders_stats": raw["orders_stats"].join(orders, F.expr("id = order_id"), "left_semi"),
+            "business_orders": raw["business_orders"].join(orders, F.expr("orderid = order_id"), "left_semi"),
+            "cogs_by_sku": raw["cogs_by_sku"],
+        }
+        return cls(narrowed, settings)
 
     def __getitem__(self, name: str) -> DataFrame:
         return getattr(self, name) if isinstance(getattr(Models, name, None), property) else self.raw[name]
@@ -354,7 +367,7 @@ class Models:
 
     @step
     def restock_rates(self) -> DataFrame:
-        return restock.with_restock_rate(self.evidence_by_size, self.settings)
+        return restock.with_explanation(restock.with_restock_rate(self.evidence_by_size, self.settings), self.settings)
 
     @step
     def restock_report(self) -> DataFrame:
@@ -366,5 +379,10 @@ class Models:
         return availability.stock_history(self.stock_sku_daily_fact, self.sku_code_attributes)
 
     @step
-    def stock_history_report(self) -> DataFrame:
+    def stock_history_with_losses(self) -> DataFrame:
         return availability.with_expected_losses(self.stock_history, self.velocities)
+
+    @step
+    def stock_history_report(self) -> DataFrame:
+        names = self.product_descriptions.select("sku", *layouts.PRODUCT_NAMES)
+        return self.stock_history_with_losses.drop(*layouts.PRODUCT_NAMES).join(names, "sku", "left")

@@ -26,6 +26,7 @@ PAYMENTS = """array<struct<id string, date string, type string, source string, t
     paymentOrder struct<id string, date string>>>"""
 SUBSIDIES = "array<struct<operationType string, type string, amount variant>>"
 NESTED_COLUMNS = ("items", "commissions", "payments", "subsidies")
+STATUS_UPDATED_AT = read_instant("statusupdatedate")
 
 # The marketplace's subsidy types, by the column that totals each.
 SUBSIDY_TYPES = {"subsidy_coupons": "SUBSIDY", "subsidy_cashback": "CASHBACK", "subsidy_delivery": "DELIVERY"}
@@ -43,7 +44,7 @@ def stage_orders(raw: DataFrame) -> DataFrame:
             order_id="id",
             partner_order_id="partnerorderid",
             ordered_date=read_date("creationdate"),
-            status_updated_at=read_instant("statusupdatedate"),
+            status_updated_at=STATUS_UPDATED_AT,
             order_status="status",
             payment_type="paymenttype",
             buyer_type="buyertype",

@@ -10,12 +10,28 @@ from stallbook.sources.csv_files import csv_records
 from stallbook.sources.naming import is_sheet_of
 from stallbook.sources.tables import COLUMNS
 
+IS_ORDER_REPORT = is_sheet_of("united_orders", "orders_and_offers_transactions.csv")
+ORDER_REPORT_TABLE = "UNITED_ORDERS_ORDERS_AND_OFFERS_TRANSACTIONS"
+# The statuses that the order report gives its lines.
+DELIVERED_TO_BUYER = "Delivered to buyer"
+OFFER_STATUSES = (
+    "Shipped",
+    DELIVERED_TO_BUYER,
+    "Unredeemed in transit",
+    "Unredeemed received",
+    "Return received in warehouse",
+    "Cancelled",
+)
 DESIGN_COLUMNS = tuple(COLUMNS["product_models"])
 
 
-def stage_order_report(files: DataFrame) -> DataFrame:
+def sheet_records(files: DataFrame, wanted: str) -> DataFrame:
+    """The CSV records of the files that meet the condition `wanted`."""
+    return csv_records(files.where(wanted)).where("record_no IS NOT NULL")
+
+
+def stage_order_report(records: DataFrame) -> DataFrame:
     """One typed line per order, SKU and line status. Downloads overlap, and the last record to land wins."""
-    records = _sheet_records(files, "united_orders", "orders_and_offers_transactions.csv")
     arrival = ("landed_at", "file_path", "record_no")
     lines = records.select(
         exprs(
@@ -36,7 +52,7 @@ def stage_order_report(files: DataFrame) -> DataFrame:
             shipment_warehouse="fields.SHIPMENT_WAREHOUSE",
         )
     )
-    return latest_per_key(lines, ["order_id", "sku", "offer_status"], arrival).drop(*arrival)
+    return latest_per_key(lines, ["order_id", "sku", "offer_status"], arrival).drop("record_no")
 
 
 def design_list_records(files: DataFrame) -> DataFrame:
@@ -44,7 +60,7 @@ def design_list_records(files: DataFrame) -> DataFrame:
 
     Repeated codes are looked for within a file, so no window is larger than one hand-edited list.
     """
-    records = _sheet_records(files, "lookups", "product_models.csv")
+    records = sheet_records(files, is_sheet_of("lookups", "product_models.csv"))
     texts = records.select(
         exprs("file_path", "record_no", **{name: f"fields.{name.upper()}" for name in DESIGN_COLUMNS})
     )
@@ -58,7 +74,3 @@ def design_list_records(files: DataFrame) -> DataFrame:
     }
     typed_columns = {name: dates.get(name, name) for name in DESIGN_COLUMNS}
     return texts.select(exprs("file_path", "record_no", **typed_columns, problem=first_match(problems)))
-
-
-def _sheet_records(files: DataFrame, report: str, file_name: str) -> DataFrame:
-    return csv_records(files.where(is_sheet_of(report, file_name))).where("record_no IS NOT NULL")

@@ -5,13 +5,13 @@ than any other.
 """
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import DataFrame
 
 from stallbook.functions.dates import market_date, month_start
-from stallbook.functions.money import money
+from stallbook.functions.money import money, pro_rata
 from stallbook.functions.sql import exprs, ratio, struct_of, surrogate_key, total, translate
-from stallbook.operators.joins import union_all
 from stallbook.operators.ranking import with_rank
 from stallbook.operators.ratios import Ratio, ratios_of_sums
 from stallbook.plans.lines import (
@@ -157,14 +157,33 @@ def loss_events(lines: DataFrame) -> DataFrame:
 
 def sales_report(fact: DataFrame, products: DataFrame) -> DataFrame:
     """Sales and failed sales at `REPORT_GRAIN`, described by product. Reads `fact` twice, so store it first."""
-    # Only partly kept orders can have a label, and only they pay for the join and the sorts behind it.
-    labelled = [with_kept_instead(fact.where("is_order_partly_kept"), products), fact.where("NOT is_order_partly_kept")]
-    days = sum_events(outcome_events(union_all(labelled)), REPORT_GRAIN)
+    days = sum_events(outcome_events(with_kept_instead(fact, products)), REPORT_GRAIN)
     return days.join(products, "sku", "left").select(
         exprs("*", report_key=surrogate_key(*REPORT_GRAIN), days_since_launch="datediff(event_date, launch_date)")
     )
 
 
+def margin_at_risk(events: DataFrame, usual_share: Decimal) -> DataFrame:
+    """Per month, the share of the margin that would go if the marketplace charged back the discounts that it funds.
+
+    The high bound takes all of them, the low one only what exceeds their `usual_share` of revenue.
+    """
+    funded = total(pro_rata("price_marketplace_total", "units_delivered", "units_ordered"), "outcome = 'delivered'")
+    sums = {name: money(f"coalesce({EVENT_MEASURES[name]}, 0)") for name in ("revenue", "contribution_margin")}
+    months = events.groupBy(exprs(month_start=month_start("event_date")))
+    excess = money(f"greatest(funded_discount - {usual_share} * revenue, 0)")
+    margin = "greatest(contribution_margin, 0)"
+    return months.agg(*exprs(**sums, funded_discount=money(funded))).select(
+        exprs(
+            "*",
+            funded_share=ratio("funded_discount", "revenue"),
+            excess_discount=excess,
+            margin_at_risk_low=ratio(excess, margin),
+            margin_at_risk_high=ratio("funded_discount", margin),
+        )
+    )
+
+
 def margin_by_model(events: DataFrame, products: DataFrame) -> DataFrame:
     """Each design's result over all time, failed sales included, ranked by contribution margin."""
     by_sku = sum_events(events, ["sku", "outcome"], _RESULT_MEASURES)

@@ -41,7 +41,7 @@ FORMULAS = {
 }
 
 
-def stage_settlement(raw: DataFrame) -> DataFrame:
+def stage_settlement(raw: DataFrame, *passed_on: str) -> DataFrame:
     """One typed event per month, appendix, order and SKU. A reissued row replaces the earlier one."""
     known = raw.where(one_of("appendix", EVENT_COLUMNS))
     latest = latest_per_key(known, ["partner_order_id", "shop_sku", "appendix", "report_month"], load_order(raw))
@@ -52,6 +52,7 @@ def stage_settlement(raw: DataFrame) -> DataFrame:
     return latest.select(exprs("*", units=units, day=day)).select(
         exprs(
             *SETTLEMENT_DETAILS,
+            *passed_on,
             "report_month",
             event_type="appendix",
             order_id="partner_order_id",

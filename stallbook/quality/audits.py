@@ -8,7 +8,7 @@ from stallbook.functions.dates import market_date
 from stallbook.functions.sql import exprs, first_match, literal, one_of
 from stallbook.operators.joins import join_lookup
 from stallbook.plans.catalogue import TYPE_CODE
-from stallbook.plans.deliveries import UNINFORMATIVE
+from stallbook.plans.deliveries import ACCEPTED_CODES, UNINFORMATIVE
 from stallbook.plans.lines import IS_REAL, IS_SALE
 from stallbook.plans.stock import UNITS
 from stallbook.storage.scratch import materialize
@@ -43,6 +43,19 @@ def guessed_substatuses(cancellations: DataFrame) -> DataFrame:
     )
 
 
+def new_codes(deliveries: DataFrame) -> DataFrame:
+    """The codes of the delivery feed that are not among the `ACCEPTED_CODES`, and since when orders have them."""
+    unknown = (f"'{name}', IF({one_of(name, codes)}, NULL, {name})" for name, codes in ACCEPTED_CODES.items())
+    codes = f"stack({len(ACCEPTED_CODES)}, {', '.join(unknown)}) AS (column_name, code)"
+    day = market_date("order_updated_at")
+    return (
+        deliveries.selectExpr("order_updated_at", codes)
+        .where("code IS NOT NULL")
+        .groupBy("column_name", "code")
+        .agg(*exprs(order_count="count(*)", first_seen=f"min({day})", last_seen=f"max({day})"))
+    )
+
+
 def unexplained_losses(lines: DataFrame, now: datetime, grace_days: int = 7) -> DataFrame:
     """Refused lines that still have no usable reason although the delivery feed has had time to catch up."""
     overdue = f"status_updated_at < {literal(now - timedelta(days=grace_days))}"

@@ -1,11 +1,12 @@
 """Watch the raw layer: are loads arriving, and do they still have the documented columns?"""
 
 from collections.abc import Mapping
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 
-from stallbook.functions.dates import seconds_between
+from stallbook.functions.dates import days_through, folder_name, market_date, seconds_between
+from stallbook.functions.parsing import read_date
 from stallbook.functions.sql import exprs, first_match, literal, struct_of, total
 from stallbook.operators.joins import union_all
 from stallbook.sources.downloads import download_records
@@ -30,6 +31,8 @@ DOCUMENTED_BY = {
     "WAREHOUSES": "warehouses",
     "STOCK_REPORTS_STOCKS_ON_WAREHOUSES": "stock_reports",
 }
+_FOLDER = folder_name("_source_file")
+_QUARTER = "trunc(day, 'quarter')"
 
 
 def freshness(raw: RawTables, now: datetime, limits: Mapping[str, tuple[int, int]] = FRESHNESS_LIMITS) -> DataFrame:
@@ -58,6 +61,35 @@ def freshness(raw: RawTables, now: datetime, limits: Mapping[str, tuple[int, int
     return union_all(sources).select(exprs("*", status=first_match(statuses, "pass")))
 
 
+def period_coverage(raw: RawTables, today: date, first_day: date, stock_days: int) -> DataFrame:
+    """Each day, month or quarter that should have been requested by `today`, and whether it is loaded.
+
+    A period is unfinished if nothing of it was loaded after it had ended. Stock reports are due for the last
+    `stock_days`, the other exports from `first_day`.
+    """
+    now, start = literal(today), literal(first_day)
+    history, month = days_through(start, f"{now} - 1"), "trunc(day, 'month')"
+    ended = f"filter({history}, d -> d = last_day(d))"
+    # Per source: the text that dates a row, the days whose periods are due, and the period of a `day`.
+    sources = {
+        "stock_reports": (_FOLDER, days_through(f"{now} - {stock_days}", f"{now} - 1"), "day", "day"),
+        "goods_turnover": (_FOLDER, ended, f"IF(day = last_day(day), {month}, NULL)", "day"),
+        "goods_realization": ("concat(trim(report_month), '-01')", ended, month, "day"),
+        "orders_stats": ("creationdate", history, _QUARTER, f"least(add_months({_QUARTER}, 3) - 1, {now})"),
+    }
+    entries = []
+    for source, (text, due_days, period_start, period_end) in sources.items():
+        period = {"source": literal(source), "period_start": period_start}
+        due = raw.spark.sql(f"SELECT explode({due_days}) AS day")
+        files = raw[source].groupBy(exprs("_source_file", text=text)).agg(*exprs(n="count(*)", last="max(_loaded_at)"))
+        dated = files.select(exprs("*", day=read_date("text")))
+        entries += [due.select(exprs(**period, period_end=period_end)), dated.select(exprs("*", **period))]
+    statuses = {"missing": "raw_rows = 0", "unfinished": f"{market_date('last_loaded_at')} <= period_end"}
+    figures = {"raw_rows": total("n"), "files": "count(DISTINCT _source_file)", "last_loaded_at": "max(last)"}
+    periods = union_all(entries).groupBy("source", "period_start").agg(*exprs(period_end="max(period_end)", **figures))
+    return periods.where("period_end IS NOT NULL").select(exprs("*", status=first_match(statuses, "loaded")))
+
+
 def schema_drift(files: DataFrame, raw: RawTables, fetch: Fetch = from_rows) -> DataFrame:
     """Every column that the downloads carry or the raw tables document, with how often it is filled."""
     found = (

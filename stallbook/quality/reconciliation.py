@@ -5,14 +5,18 @@ sides, so that rows missing from either show up.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from stallbook.functions.dates import market_date
 from stallbook.functions.money import money
 from stallbook.functions.sql import exprs, first_match, total
-from stallbook.operators.joins import differences, side_by_side, union_all
+from stallbook.operators.joins import differences, join_lookup, side_by_side, union_all
+from stallbook.operators.latest import overall
 from stallbook.plans.lines import IS_LOSS, IS_REAL, IS_SALE, with_unit_costs
+from stallbook.plans.report_files import DELIVERED_TO_BUYER
 from stallbook.plans.sales import EVENT_MEASURES, SALES_MONEY
 from stallbook.plans.stock import UNITS
+from stallbook.plans.warehouses import with_warehouse_ids
 
 
 def fee_differences(allocation: DataFrame, fees: DataFrame) -> DataFrame:
@@ -172,3 +176,69 @@ def calendar_defects(calendar: DataFrame) -> DataFrame:
         spanned_days="datediff(max(date_day), min(date_day)) + 1",
     )
     return calendar.select(counts).where("row_count != distinct_days OR row_count != spanned_days")
+
+
+def report_against_feed(report: DataFrame, fact: DataFrame) -> DataFrame:
+    """Per SKU of each order that the order report names: its units and revenue there and in the order feed.
+
+    A line's status is part of the report's key, so outdated statuses linger. Only the order's newest file counts.
+    """
+    keys, kinds = ["order_id", "sku"], ("delivered", "unredeemed", "returned")
+    file = "struct(landed_at, file_path)"
+    named = report.where("order_id IS NOT NULL")
+    current = named.select(exprs("*", is_newest=f"{file} = max({file}) OVER (PARTITION BY order_id)"))
+    units, is_delivered = "units_delivered_or_returned", f"offer_status = '{DELIVERED_TO_BUYER}'"
+    reported = exprs(
+        delivered=total(units, is_delivered),
+        unredeemed=total(units, "startswith(offer_status, 'Unredeemed')"),
+        returned=total(units, "startswith(offer_status, 'Return')"),
+        revenue=money(total(f"{units} * unit_price", is_delivered)),
+    )
+    fed = exprs(
+        delivered=total("units_delivered", "delivered_date IS NOT NULL"),
+        unredeemed=total("units_rejected"),
+        returned=total("units_returned"),
+        revenue=money(total("revenue")),
+    )
+    lines = fact.withColumn("order_id", F.expr("string(order_id)")).join(named, "order_id", "left_semi")
+    both = side_by_side(
+        keys,
+        report=current.where("is_newest AND sku IS NOT NULL").groupBy(keys).agg(*reported),
+        feed=lines.where("sku IS NOT NULL").groupBy(keys).agg(*fed),
+    )
+    verdicts = {
+        "missing_in_feed": "feed IS NULL",
+        "missing_in_report": "report IS NULL",
+        "units_differ": " OR ".join(f"report.{kind} != feed.{kind}" for kind in kinds),
+        "revenue_differs": "report.revenue != feed.revenue",
+    }
+    figures = {f"{side}_{name}": f"{side}.{name}" for name in (*kinds, "revenue") for side in ("report", "feed")}
+    return both.select(exprs(*keys, **figures, verdict=first_match(verdicts, "agrees")))
+
+
+def turnover_against_stock(turnover: DataFrame, shelves: DataFrame, warehouses: DataFrame) -> DataFrame:
+    """Per month end, label and cluster: the stock that the turnover report states, and that of the stock report.
+
+    `warehouses` have their clusters and roles. `shelves` are those of the month ends, and are read twice.
+    """
+    reported = turnover.select(exprs("report_date", "cluster_name", label="sku", reported_units="units_on_stock"))
+    places = warehouses.select("warehouse_id", "cluster_name", "is_return_warehouse")
+    located = with_warehouse_ids(shelves.where("units_fit > 0"), warehouses)
+    counted = join_lookup(located, places, ["warehouse_id"], spread_by="reported_sku").select(
+        exprs("cluster_name", "units_fit", "is_return_warehouse", report_date="snapshot_date", label="reported_sku")
+    )
+    stock_days = overall(shelves.select("snapshot_date").distinct(), "collect_list(snapshot_date)")
+    sums = (total("units_fit"), total("units_fit", "is_return_warehouse"))
+    stock, at_returns = (f"IF(bool_or(has_report), {units}, NULL)" for units in sums)
+    verdicts = {
+        "no_stock_report": "stock_units IS NULL",
+        "not_reported": "reported_units IS NULL",
+        "agrees": "reported_units = stock_units",
+    }
+    return (
+        union_all([reported, counted])
+        .withColumn("has_report", F.array_contains(stock_days, F.col("report_date")))
+        .groupBy("report_date", "label", "cluster_name")
+        .agg(*exprs(reported_units="max(reported_units)", stock_units=stock, returns_units=at_returns))
+        .select(exprs("*", difference="reported_units - stock_units", verdict=first_match(verdicts, "differs")))
+    )

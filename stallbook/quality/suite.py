@@ -1,12 +1,12 @@
 """The checks declared on each model.
 
 `publication_checks` guard a model whenever it is published; their errors mean a fault in the code, whatever
-the input. The other checks describe what healthy exports look like, and are run by the full build.
+the input. So do those of the `row_promises`. The other checks describe what healthy exports look like. The full
+build runs them all.
 """
 
 from stallbook.functions.dates import market_date
-from stallbook.functions.sql import literal
-from stallbook.plans import catalogue, costs, deliveries, lines, settlement, stock
+from stallbook.plans import catalogue, costs, deliveries, lines, report_files, settlement, stock
 from stallbook.plans.sku_days import DEMAND_UNITS, MORNING_UNITS
 from stallbook.quality import audits, reconciliation
 from stallbook.quality.checks import (
@@ -22,6 +22,7 @@ from stallbook.quality.checks import (
     same_row_count,
     unique,
 )
+from stallbook.quality.promises import row_promises
 from stallbook.settings import Settings
 
 Suite = dict[str, list[Check]]
@@ -43,7 +44,8 @@ CANCELLATION_REASONS = (
 LOSS_REASONS = (*CANCELLATION_REASONS, "not_in_source")
 
 LINE = ("order_id", "line_index")
-MARGIN_ADDS_UP = rule("margin_adds_up", "revenue = fee_total + cogs + contribution_margin")
+FACT_IS_CURRENT = finds_nothing("is_current", reconciliation.stale_fact_rows, "lines_with_reasons", "unit_costs_staged")
+CURVE_UNDER_EVIDENCE = rule("curve_under_evidence", "type_curve_on_evidence > 0").where("life_days > 0").warn()
 REPORT_AT_MONTH_END = rule("report_at_month_end", "report_date = last_day(report_date)").warn()
 
 COLUMN_CHECKS: Suite = {
@@ -66,18 +68,20 @@ COLUMN_CHECKS: Suite = {
 ROW_RULES: Suite = {
     "unit_costs_staged": [
         rule("cost_adds_up", "abs(unit_cost - cost_items_total) < 0.01"),
-        rule("cost_dates_ordered", "valid_from <= valid_to"),
+        rule("cost_dates_ordered", "valid_to >= valid_from"),
         rule("estimate_matches_basis", "is_estimate = (cost_basis = 'plan_2024')"),
     ],
     "business_orders_staged": [
-        rule("delivered_has_arrival", "real_delivery_date IS NOT NULL").where("order_status_coarse = 'DELIVERED'"),
-        rule("arrival_after_order", f"{market_date('ordered_at')} <= real_delivery_date"),
+        rule("delivered_has_arrival", "order_status_coarse != 'DELIVERED' OR real_delivery_date IS NOT NULL"),
+        rule("arrival_after_order", f"real_delivery_date >= {market_date('ordered_at')}"),
     ],
     "order_lines_fact": [
         rule("units_not_negative", "units_delivered >= 0"),
-        rule("sale_has_revenue", "revenue > 0").where(lines.IS_SALE).warn(),
+        rule("sale_has_revenue", "delivered_date IS NULL OR units_delivered <= 0 OR revenue > 0").warn(),
+    ],
+    "inventory_daily_fact": [
+        rule("fit_within_bounds", "units_fit BETWEEN units_available AND units_available + units_freeze")
     ],
-    "inventory_daily_fact": [rule("fit_within_bounds", "units_fit - units_available BETWEEN 0 AND units_freeze")],
     "turnover_monthly_fact": [
         rule("turnover_matches_sales", "has_sales = (turnover_days IS NOT NULL)"),
         REPORT_AT_MONTH_END,
@@ -98,11 +102,20 @@ RELATIONSHIPS: Suite = {
     ],
 }
 
+ORDER_REPORT_CHECKS = [
+    unique("order_id", "sku", "offer_status"),
+    *map(not_null, ("order_id", "sku", "ordered_date")),
+    in_range("units_shipped", 0),
+    in_range("unit_price", 0),
+    accepted_values("offer_status", report_files.OFFER_STATUSES).warn(),
+]
+
 
 def full_suite(settings: Settings) -> Suite:
     """Every declared check, by model."""
     parts = (
         publication_checks(settings),
+        row_promises(settings),
         COLUMN_CHECKS,
         ROW_RULES,
         RELATIONSHIPS,
@@ -110,7 +123,7 @@ def full_suite(settings: Settings) -> Suite:
         _staging_checks(),
         _intermediate_checks(settings),
         _mart_checks(settings),
-        _report_checks(settings),
+        _report_checks(),
     )
     suite: Suite = {}
     for part in parts:
@@ -176,6 +189,7 @@ def publication_checks(settings: Settings) -> Suite:
                 "orders_keep_up_with_stock",
                 f"(datediff(latest_snapshot_date, latest_demand_date) <= {settings.max_order_lag_days}) IS TRUE",
             ).warn(),
+            CURVE_UNDER_EVIDENCE,
         ],
         "stock_history_report": [unique("date_day", "sku"), same_row_count("stock_sku_daily_fact")],
     }
@@ -205,7 +219,7 @@ def _list_checks() -> Suite:
             *_key("model_code"),
             *_filled("model_name", "lifecycle_status"),
             accepted_values("lifecycle_status", catalogue.LIFECYCLE_STATUSES),
-            rule("dated_if_discontinued", "(discontinued_date IS NULL) != (lifecycle_status = 'discontinued')"),
+            rule("dated_if_discontinued", "(lifecycle_status = 'discontinued') = (discontinued_date IS NOT NULL)"),
         ],
         "warehouse_attributes": [
             *_key("warehouse_id"),
@@ -249,13 +263,7 @@ def _staging_checks() -> Suite:
             *_filled("order_status_coarse", "order_substatus", "ordered_at", "order_updated_at"),
             not_null("is_cancel_requested").warn(),
             not_null("delivery_type").warn(),
-            accepted_values("order_status_coarse", (*lines.IN_FLIGHT, "DELIVERED", "CANCELLED")).warn(),
-            accepted_values("delivery_type", ("PICKUP", "DELIVERY", "POST")).warn(),
-            accepted_values("payment_type", PAYMENT_TYPES).warn(),
-            rule("planned_dates_ordered", "planned_delivery_from_date <= planned_delivery_to_date"),
-            accepted_values("order_substatus", ["DELIVERY_SERVICE_DELIVERED"]).where(
-                "order_status_coarse = 'DELIVERED'"
-            ).warn(),
+            *(accepted_values(name, codes).warn() for name, codes in deliveries.ACCEPTED_CODES.items()),
         ],
         "offers_staged": [
             *_key("sku", "snapshot_date"),
@@ -278,7 +286,6 @@ def _staging_checks() -> Suite:
             unique(*stock.SHELF, "stock_type"),
             *_filled(*stock.SHELF, "sku", "units"),
             accepted_values("stock_type", stock.STOCK_TYPES),
-            rule("only_empty_shelves_have_no_units", "is_empty_stock = (units = 0) AND units >= 0"),
         ],
         "unit_costs_staged": [
             *_key("sku", "valid_from"),
@@ -300,8 +307,7 @@ def _intermediate_checks(settings: Settings) -> Suite:
             *_filled("reason_rule", "cancellation_reason", "reason_is_inferred"),
             accepted_values("reason_rule", [entry.name for entry in rules]),
             accepted_values("cancellation_reason", CANCELLATION_REASONS),
-            not_null("real_delivery_date").where("cancellation_reason = 'refused_at_handover' OR reason_is_inferred"),
-            rule("reason_found", "reason_rule != 'no_evidence'").warn(),
+            finds_nothing("substatuses_classified", audits.guessed_substatuses).warn(),
             *_not_negative("days_at_pickup"),
         ],
         "order_fee_allocation": [*_filled(*LINE, *lines.FEE_COLUMNS), in_range("fee_share", 0, 1)],
@@ -310,19 +316,12 @@ def _intermediate_checks(settings: Settings) -> Suite:
             *_filled("line_status", "units_delivered"),
             *_not_negative("units_delivered"),
             accepted_values("line_status", LINE_STATUSES),
-            rule("travelling_is_not_final", "NOT is_final").where("line_status = 'in_flight'"),
-            rule("cancelled_delivers_nothing", "units_delivered = 0").where("line_status = 'cancelled'"),
-        ],
-        "order_line_loss_reasons": [
-            unique(*LINE),
-            accepted_values("loss_reason", LOSS_REASONS),
-            not_null("loss_reason_is_inferred").where("loss_reason NOT IN ('unknown', 'not_in_source')"),
         ],
+        "order_line_loss_reasons": [unique(*LINE), accepted_values("loss_reason", LOSS_REASONS)],
         "stock_daily": [
             *_key("snapshot_date", "sku", "warehouse_name"),
             *_not_negative(*stock.UNITS),
             not_null("warehouse_id").warn(),
-            rule("fit_is_available_plus_reserved", "units_fit - units_available = units_freeze").warn(),
         ],
     }
 
@@ -331,26 +330,13 @@ def _mart_checks(settings: Settings) -> Suite:
     today = settings.now.date()
     is_listed = foreign_key("sku", "product_dimension").warn()
     return {
-        "calendar_dimension": [
-            *_filled("date_day", "day_name", "month_name", "iso_week_number", "iso_year"),
-            in_range("day_of_week", 1, 7),
-            rule("week_starts_on_monday", "date_day = iso_week_start_date + (day_of_week - 1)"),
-            rule("weekend_is_last_two_days", "is_weekend = (day_of_week > 5)"),
-            rule("month_starts_on_first", "month_start_date = make_date(year_number, month_number, 1)"),
-        ],
+        "calendar_dimension": _filled("date_day", "day_name", "month_name", "iso_week_number", "iso_year"),
         "product_dimension": [
             *_filled("sku", "product_type_code", "warehouse_sku", "is_sku_parsed", "is_in_catalogue"),
             accepted_values("size", (catalogue.ONE_SIZE, *catalogue.SIZES)),
             accepted_values("lifecycle_status", catalogue.LIFECYCLE_STATUSES),
             not_null("product_type").warn(),
-            rule(
-                "decoded_whole_or_not_at_all",
-                "is_sku_parsed = (concat(size, model_code, model_colour_code) IS NOT NULL)",
-            ),
-            rule("ordered_before_delivered", "first_ordered_date <= last_delivered_date"),
-            rule(
-                "live_card_complete", "(current_basic_price * volume_l * weight_kg > 0) IS TRUE"
-            ).where("is_in_catalogue").warn(),
+            *(check.where("is_in_catalogue").warn() for check in _filled("current_basic_price", "volume_l")),
             finds_nothing("nothing_to_look_at", lambda products: audits.catalogue_issues(products, today)).warn(),
             finds_nothing("one_category_per_type", audits.ambiguous_categories).warn(),
             finds_nothing("labels_map_back", audits.unmapped_labels, "settlement_lines_staged").warn(),
@@ -366,12 +352,8 @@ def _mart_checks(settings: Settings) -> Suite:
             *_filled(*LINE, "line_status", "fee_total", "cogs"),
             not_null("revenue").warn(),
             *_not_negative("revenue", "cogs"),
-            MARGIN_ADDS_UP,
             is_listed,
             accepted_values("cost_basis", COST_BASES),
-            rule("reason_only_for_refusals", "(units_rejected = 0) = (loss_reason IS NULL)"),
-            rule("no_units_no_money", "revenue = 0 AND cogs = 0").where("units_delivered = 0"),
-            rule("estimate_is_all_or_nothing", "cogs_estimated IN (0, cogs)"),
             finds_nothing("one_cost_per_sale", audits.sales_without_one_cost),
             finds_nothing("losses_explained", lambda fact: audits.unexplained_losses(fact, settings.now)).warn(),
             finds_nothing(
@@ -379,52 +361,36 @@ def _mart_checks(settings: Settings) -> Suite:
                 lambda *tables: settlement.revenue_drift(*tables).where("is_flagged"),
                 "settlement_lines_staged",
             ).warn(),
-            finds_nothing("is_current", reconciliation.stale_fact_rows, "lines_with_reasons", "unit_costs_staged"),
+            FACT_IS_CURRENT,
             finds_nothing("every_fee_has_a_line", reconciliation.fee_differences, "order_fees_staged").warn(),
         ],
         "sales_daily_fact": [
             *_key("delivered_date", "sku"),
-            in_range("units_delivered", 1),
             *_not_negative("revenue", "cogs"),
             in_range("fee_total", 0).warn(),
-            MARGIN_ADDS_UP.warn(),
             is_listed,
-            rule("estimate_within_cogs", "cogs_estimated <= cogs"),
-            rule("orders_within_lines", "0 < sku_orders_count AND sku_orders_count <= lines_count"),
+            rule("estimate_is_part_of_cogs", "cogs_estimated BETWEEN 0 AND cogs"),
         ],
         "inventory_daily_fact": [
             *_key("snapshot_date", "sku", "warehouse_id"),
             *_not_negative(*stock.UNITS),
             is_listed,
             foreign_key("warehouse_id", "warehouse_dimension"),
-            rule(
-                "unlisted_is_empty", f"reported_sku IS NULL AND {' + '.join(stock.UNITS)} = 0"
-            ).where("NOT is_reported"),
-            rule("stocked_today_is_last_stocked", "(last_stocked_date <=> snapshot_date) = (units_fit > 0)"),
-            rule(
-                "stocked_days_surround_day", "last_stocked_date <= snapshot_date AND snapshot_date < next_stocked_date"
-            ),
-            rule("day_is_over", f"snapshot_date < {market_date(literal(settings.now))}").warn(),
         ],
         "stock_sku_daily_fact": [
             *_key("date_day", "sku"),
             *_filled("is_report_missing", "is_demand_known", *DEMAND_UNITS),
             is_listed,
-            rule("outcomes_add_up", f"units_ordered = {' + '.join(DEMAND_UNITS[1:])}"),
-            rule("stockout_follows_first_stock", "first_stocked_date <= date_day").where("is_stockout_day"),
-            rule("demand_not_ahead_of_stock", "datediff(latest_demand_date, latest_snapshot_date) <= 1"),
         ],
         "turnover_monthly_fact": [
             *_key("report_month", "sku", "cluster_name"),
             *_not_negative("turnover_days", "storage_amount", "units_on_stock", "avg_daily_units_sold"),
             is_listed,
-            rule("unbilled_is_free", "storage_amount = 0").where("NOT is_storage_billed"),
         ],
     }
 
 
-def _report_checks(settings: Settings) -> Suite:
-    own_rate = "try_divide(n_eff, t_eff)"
+def _report_checks() -> Suite:
     return {
         "sales_report_daily": [
             *_filled("report_key", "event_date", "sku", "outcome"),
@@ -432,12 +398,6 @@ def _report_checks(settings: Settings) -> Suite:
             accepted_values("outcome", ("delivered", "unredeemed", "returned")),
             accepted_values("loss_reason", LOSS_REASONS),
             accepted_values("kept_instead", ("other_size", "other_colour", "same_sku", "other_item")),
-            MARGIN_ADDS_UP.warn(),
-            rule("sale_loses_nothing", "units_delivered > 0 AND units_lost = 0").where("outcome = 'delivered'"),
-            rule("loss_earns_nothing", "units_lost > 0 AND revenue = 0 AND cogs = 0").where("outcome != 'delivered'"),
-            rule("parts_within_lost_units", "greatest(units_lost_defect, units_lost_inferred) <= units_lost"),
-            rule("reason_only_for_refusals", "(outcome != 'unredeemed') = (loss_reason IS NULL)"),
-            rule("swap_happens_at_counter", "loss_reason <=> 'refused_at_handover'").where("kept_instead IS NOT NULL"),
             finds_nothing(
                 "balanced_per_sku",
                 lambda *tables: reconciliation.sales_report_balance(*tables).where("NOT is_balanced"),
@@ -448,22 +408,13 @@ def _report_checks(settings: Settings) -> Suite:
             *_key("sku"),
             *_filled("is_restock_candidate", "is_stockout_now", "velocity_basis", "season_index"),
             *(in_range(rate, 0, inclusive=False) for rate in ("velocity_recent", "velocity_now", "velocity_restock")),
-            *(in_range(share, 0, 1) for share in ("own_share", "restock_own_share", "kept_share", "coverage")),
-            in_range("season_index", settings.season_index_min, settings.season_index_max),
+            *(in_range(share, 0, 1) for share in ("own_share", "velocity_restock_own_share", "kept_share", "coverage")),
             accepted_values("velocity_basis", ("own", "blended", "prior")),
             accepted_values("season_basis", ("type_last_year", "clamped", "no_history")),
             accepted_values("restock_basis", ("own_season", "blended", "recent_x_season")),
-            rule(
-                "between_own_rate_and_prior",
-                f"(velocity_recent - velocity_prior) * (velocity_recent - {own_rate}) < 1e-9",
-            ),
-            rule("run_only_while_sold_out", "is_stockout_now = (stockout_run_days IS NOT NULL)"),
-            not_null("first_stocked_date").where("is_restock_candidate"),
         ],
         "stock_history_report": [
             *_filled("date_day", "sku", "stock_state"),
             accepted_values("stock_state", ("no_report", "in_stock", "stockout", "not_delivered")),
-            rule("one_state_per_report_day", "in_stock_day_n + stockout_day_n <= report_day_n"),
-            rule("evidence_needs_stock", "evidence_day_n BETWEEN full_run_evidence_day_n AND in_stock_day_n"),
         ],
     }

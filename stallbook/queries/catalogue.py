@@ -5,12 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from stallbook.jobs.incremental import update_catalogue_history
 from stallbook.jobs.publish import publish
 from stallbook.plans.models import Models
+from stallbook.sources.tables import RawData
 from stallbook.storage.store import Store
 
 
-def sku_code_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+def sku_code_attributes(spark: SparkSession, data: RawData) -> DataFrame:
     """Every listed SKU code decoded into type, size, colour, model and colourway."""
-    return Models.over(spark, data_dir).sku_code_attributes.selectExpr(
+    return Models.over(spark, data).sku_code_attributes.selectExpr(
         "sku",
         "product_type_code",
         "product_type",
@@ -24,9 +25,9 @@ def sku_code_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def product_dimension(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def product_dimension(spark: SparkSession, data: RawData, store_dir: str | None = None) -> DataFrame:
     """Publish every SKU ever listed: its last card, attributes, design, warehouse label and sales dates."""
-    return publish(Store(spark, store_dir), Models.over(spark, data_dir), "product_dimension").selectExpr(
+    return publish(Store(spark, store_dir), Models.over(spark, data), "product_dimension").selectExpr(
         "sku",
         "product_name",
         "market_category_name",
@@ -54,16 +55,16 @@ def product_dimension(spark: SparkSession, data_dir: str, store_dir: str | None
     )
 
 
-def catalogue_version_history(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def catalogue_version_history(spark: SparkSession, data: RawData, store_dir: str | None = None) -> DataFrame:
     """Bring the stored history of product cards up to the newest snapshot; deletions are versions too."""
-    return update_catalogue_history(Store(spark, store_dir), Models.over(spark, data_dir).offers_staged)
+    return update_catalogue_history(Store(spark, store_dir), Models.over(spark, data).offers_staged)
 
 
-def warehouse_dimension(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def warehouse_dimension(spark: SparkSession, data: RawData, store_dir: str | None = None) -> DataFrame:
     """Publish every warehouse ever listed, with its address, role and the span of its stock history."""
-    return publish(Store(spark, store_dir), Models.over(spark, data_dir), "warehouse_dimension").drop("street")
+    return publish(Store(spark, store_dir), Models.over(spark, data), "warehouse_dimension").drop("street")
 
 
-def calendar_dimension(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def calendar_dimension(spark: SparkSession, data: RawData, store_dir: str | None = None) -> DataFrame:
     """Publish a gap-free calendar with ISO weeks, months and quarters, reaching two months ahead."""
-    return publish(Store(spark, store_dir), Models.over(spark, data_dir), "calendar_dimension")
+    return publish(Store(spark, store_dir), Models.over(spark, data), "calendar_dimension")

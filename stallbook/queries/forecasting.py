@@ -1,23 +1,28 @@
 """Sales rates, restock advice, backtests and fitted models."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
-from stallbook.forecasting import backtest, seasonality, unredeemed_risk, velocity
+from stallbook.forecasting import backtest, production, seasonality, unredeemed_risk, velocity
 from stallbook.forecasting.prior_strength import fit_prior_units
 from stallbook.forecasting.season_fit import fit_seasons
 from stallbook.jobs.publish import publish
 from stallbook.plans.models import Models
+from stallbook.quality.checks import failures
+from stallbook.quality.suite import CURVE_UNDER_EVIDENCE
 from stallbook.settings import Settings
+from stallbook.sources.tables import RawData
 from stallbook.storage.store import Store
 
-log = logging.getLogger(__name__)
+PRODUCTION_PLAN = "production_plan"
+UNPLANNED_CANDIDATES = "candidates_without_colourway"
+SKUS_WITHOUT_CURVE = "skus_without_season_curve"
+SEASON_FIT_FIGURES = "season_fit_figures"
+RISK_MODEL_FIGURES = "risk_model_figures"
 
 
-def sku_sales_evidence(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
+def sku_sales_evidence(spark: SparkSession, data: RawData, settings: Settings = Settings()) -> DataFrame:
     """Each SKU's sales per in-stock day, plain and decay-weighted, so that stock-outs pause the clock."""
-    return Models.over(spark, data_dir, settings).sales_evidence.selectExpr(
+    return Models.over(spark, data, settings).sales_evidence.selectExpr(
         "sku",
         "life_days",
         "life_units",
@@ -34,22 +39,22 @@ def sku_sales_evidence(spark: SparkSession, data_dir: str, settings: Settings =
     )
 
 
-def type_month_curve(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
+def type_month_curve(spark: SparkSession, data: RawData, settings: Settings = Settings()) -> DataFrame:
     """The seasonal curve of each product type: monthly sales per in-stock SKU day, shrunk to its level."""
-    curves = seasonality.month_curves(Models.over(spark, data_dir, settings).evidence_by_type, settings)
+    curves = seasonality.month_curves(Models.over(spark, data, settings).evidence_by_type, settings)
     return curves.selectExpr("product_type_code", "month_start", "sku_days", "units", "type_level", "curve_rate")
 
 
-def type_curve_now(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
+def type_curve_now(spark: SparkSession, data: RawData, settings: Settings = Settings()) -> DataFrame:
     """Where each product type stands on its seasonal curve today, and how much recent evidence backs that."""
-    evidence = Models.over(spark, data_dir, settings).evidence_by_type
+    evidence = Models.over(spark, data, settings).evidence_by_type
     now = seasonality.curves_now(seasonality.month_curves(evidence, settings), seasonality.history_calendar(evidence))
     return now.selectExpr("product_type_code", "curve_now", "coverage")
 
 
-def type_rates(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
+def type_rates(spark: SparkSession, data: RawData, settings: Settings = Settings()) -> DataFrame:
     """Velocity, kept share and season index per product type, each shrunk towards the whole brand."""
-    rates = velocity.pooled_rates(Models.over(spark, data_dir, settings).evidence_by_type, settings)
+    rates = velocity.pooled_rates(Models.over(spark, data, settings).evidence_by_type, settings)
     return rates.where("product_type_code IS NOT NULL").selectExpr(
         "product_type_code",
         "brand_velocity",
@@ -61,15 +66,15 @@ def type_rates(spark: SparkSession, data_dir: str, settings: Settings = Settings
     )
 
 
-def sku_size_index(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
+def sku_size_index(spark: SparkSession, data: RawData, settings: Settings = Settings()) -> DataFrame:
     """How fast each SKU's size sells against size M of the same colourway."""
-    sized = velocity.with_size_index(Models.over(spark, data_dir, settings).evidence_by_size, settings)
+    sized = velocity.with_size_index(Models.over(spark, data, settings).evidence_by_size, settings)
     return sized.selectExpr("sku", "product_type_code", "size", "size_ratio_to_m", "size_index")
 
 
-def sku_velocity(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
+def sku_velocity(spark: SparkSession, data: RawData, settings: Settings = Settings()) -> DataFrame:
     """Each SKU's daily sales rate, shrunk to its type and size, with a 95% interval."""
-    return Models.over(spark, data_dir, settings).velocities.selectExpr(
+    return Models.over(spark, data, settings).velocities.selectExpr(
         "sku",
         "velocity_prior",
         "velocity_recent",
@@ -81,18 +86,18 @@ def sku_velocity(spark: SparkSession, data_dir: str, settings: Settings = Settin
     )
 
 
-def sku_restock_rate(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
+def sku_restock_rate(spark: SparkSession, data: RawData, settings: Settings = Settings()) -> DataFrame:
     """Each SKU's expected daily sales in the season in which a batch ordered today would arrive."""
-    return Models.over(spark, data_dir, settings).restock_rates.selectExpr(
+    return Models.over(spark, data, settings).restock_rates.selectExpr(
         "sku", "velocity_strength", "velocity_now", "season_index", "season_basis", "velocity_restock", "restock_basis"
     )
 
 
 def restock_report(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, settings: Settings = Settings()
+    spark: SparkSession, data: RawData, store_dir: str | None = None, settings: Settings = Settings()
 ) -> DataFrame:
     """Publish the restock list: cover, lost sales, batch size and which SKUs to produce again."""
-    return publish(Store(spark, store_dir), Models.over(spark, data_dir, settings), "restock_report").selectExpr(
+    return publish(Store(spark, store_dir), Models.over(spark, data, settings), "restock_report").selectExpr(
         "sku",
         "model_name",
         "size",
@@ -115,55 +120,91 @@ def restock_report(
     )
 
 
-def velocity_backtest(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
+def restock_explanation(
+    spark: SparkSession, data: RawData, store_dir: str | None = None, settings: Settings = Settings()
+) -> DataFrame:
+    """Publish the restock list and return the figures behind it. SKUs with evidence but no curve are stored too."""
+    store, models = Store(spark, store_dir), Models.over(spark, data, settings)
+    report = publish(store, models, "restock_report")
+    store.replace(SKUS_WITHOUT_CURVE, failures(CURVE_UNDER_EVIDENCE, report, models).select("sku", "life_days"))
+    return report.selectExpr(
+        "sku",
+        "life_units_kept",
+        "velocity_lifetime",
+        "velocity_recent_180",
+        "velocity_season_ly",
+        "type_curve_on_evidence",
+        "velocity_restock_prior",
+        "velocity_restock_own_share",
+        "restock_lead_days",
+        "restock_horizon_days",
+    )
+
+
+def production_plan(
+    spark: SparkSession, data: RawData, store_dir: str | None = None, settings: Settings = Settings()
+) -> DataFrame:
+    """Publish the print runs per colourway and size with the cash they need, and the candidates that fit no run."""
+    store, models = Store(spark, store_dir), Models.over(spark, data, settings, reused=["restock_report"])
+    store.commit(
+        store.stage(PRODUCTION_PLAN, production.print_runs(models.restock_report, models.unit_costs_staged)),
+        store.stage(UNPLANNED_CANDIDATES, production.candidates_without_colourway(models.restock_report)),
+    )
+    return store.read(PRODUCTION_PLAN)
+
+
+def velocity_backtest(spark: SparkSession, data: RawData, settings: Settings = Settings()) -> DataFrame:
     """The velocity estimate and a simple fallback rule at past cut-offs, against what then sold."""
-    models = Models.over(spark, data_dir, settings)
+    models = Models.over(spark, data, settings)
     replayed = backtest.replay_velocity(models.listed_days, models.sku_code_attributes, settings)
     return replayed.selectExpr("cutoff_date", "sku", "target_days", "actual_units", "predicted_units", "baseline_units")
 
 
-def velocity_interval_coverage(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
+def velocity_interval_coverage(spark: SparkSession, data: RawData, settings: Settings = Settings()) -> DataFrame:
     """How often the rate realised after a past cut-off lay within the interval given at the time."""
-    models = Models.over(spark, data_dir, settings)
+    models = Models.over(spark, data, settings)
     replayed = backtest.replay_velocity(models.listed_days, models.sku_code_attributes, settings)
     return backtest.interval_coverage(replayed)
 
 
-def velocity_parameter_search(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
+def velocity_parameter_search(spark: SparkSession, data: RawData, settings: Settings = Settings()) -> DataFrame:
     """The backtest error for each half-life and prior weight on a grid, with the best pair marked."""
-    models = Models.over(spark, data_dir, settings)
+    models = Models.over(spark, data, settings)
     return backtest.search_parameters(models.listed_days, models.sku_code_attributes, settings)
 
 
-def velocity_backtest_bootstrap(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
+def velocity_backtest_bootstrap(spark: SparkSession, data: RawData, settings: Settings = Settings()) -> DataFrame:
     """The velocity estimate's gain over the fallback rule, with a confidence interval from resampled SKUs."""
-    return backtest.gain_over_baseline(velocity_backtest(spark, data_dir, settings))
+    return backtest.gain_over_baseline(velocity_backtest(spark, data, settings))
 
 
-def restock_rate_backtest(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
+def restock_rate_backtest(spark: SparkSession, data: RawData, settings: Settings = Settings()) -> DataFrame:
     """Past restock forecasts against what sold after the batch would have arrived, by product type."""
-    models = Models.over(spark, data_dir, settings)
+    models = Models.over(spark, data, settings)
     return backtest.replay_restock_rate(models.listed_days, models.sku_code_attributes, settings)
 
 
-def prior_strength_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+def prior_strength_fit(spark: SparkSession, data: RawData) -> DataFrame:
     """How many units the velocity prior should be worth, learnt from the spread between SKUs."""
-    return fit_prior_units(Models.over(spark, data_dir).evidence_by_type)
+    return fit_prior_units(Models.over(spark, data).evidence_by_type)
 
 
-def sku_season_backfit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sales as a SKU effect times a type-month effect. The passes used and the remaining error are logged."""
-    fit = fit_seasons(Models.over(spark, data_dir).evidence_by_type)
-    log.info("Season fit: %d passes, worst remaining error %.1f%% of its tolerance", fit.iterations, 100 * fit.error)
+def sku_season_backfit(spark: SparkSession, data: RawData, store_dir: str | None = None) -> DataFrame:
+    """Sales as a SKU effect times a type-month effect. The passes used and the remaining error are stored."""
+    fit = fit_seasons(Models.over(spark, data).evidence_by_type)
+    figures = spark.createDataFrame([(fit.iterations, fit.error)], "passes int, error_as_share_of_tolerance double")
+    Store(spark, store_dir).replace(SEASON_FIT_FIGURES, figures)
     return fit.rows
 
 
-def unredeemed_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each finished order's learnt risk of ending unbought. The held-out log loss is logged."""
-    models = Models.over(spark, data_dir)
+def unredeemed_risk_model(spark: SparkSession, data: RawData, store_dir: str | None = None) -> DataFrame:
+    """Each finished order's learnt risk of ending unbought. The held-out log loss is stored."""
+    models = Models.over(spark, data)
     orders = unredeemed_risk.checkout_features(
         models.order_records, models.order_lines_staged, models.business_orders_staged
     )
     fit = unredeemed_risk.fit_risk(orders)
-    log.info("Risk model: log loss on test orders %s, by payment type alone %s", fit.test_loss, fit.baseline_test_loss)
+    losses = [(fit.test_loss, fit.baseline_test_loss)]
+    figures = spark.createDataFrame(losses, "test_log_loss double, test_log_loss_by_payment_type double")
+    Store(spark, store_dir).replace(RISK_MODEL_FIGURES, figures)
     return fit.rows.selectExpr("order_id", "data_split", "is_unredeemed", "risk")

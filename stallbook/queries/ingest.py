@@ -6,27 +6,28 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stallbook.functions.sql import exprs
 from stallbook.jobs import intake, refresh
-from stallbook.plans.report_files import stage_order_report
+from stallbook.plans.calendar import FIRST_DAY
+from stallbook.plans.report_files import IS_ORDER_REPORT, sheet_records, stage_order_report
 from stallbook.plans.stock_diagnostics import days_to_request
 from stallbook.quality import raw_layer
 from stallbook.settings import Settings
 from stallbook.sources import stock_pages
 from stallbook.sources.csv_files import csv_records
 from stallbook.sources.jsonl_files import jsonl_records
-from stallbook.sources.tables import RawTables
+from stallbook.sources.tables import RawData, RawTables
 from stallbook.storage.scratch import materialize, scratch_path
 from stallbook.storage.store import Store
 
 
-def raw_csv_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+def raw_csv_cells(spark: SparkSession, data: RawData) -> DataFrame:
     """Every cell of every CSV download as plain text, under its normalised column name."""
-    records = csv_records(_downloads(spark, data_dir)).where("record_no IS NOT NULL")
+    records = csv_records(_downloads(spark, data)).where("record_no IS NOT NULL")
     return records.selectExpr("file_path", "record_no", "explode(fields) AS (column_name, cell_text)")
 
 
-def raw_jsonl_fields(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def raw_jsonl_fields(spark: SparkSession, data: RawData, store_dir: str | None = None) -> DataFrame:
     """Every top-level field of every JSONL download. Lines that are no JSON object are quarantined."""
-    parsed = jsonl_records(_downloads(spark, data_dir).drop("landed_at"))
+    parsed = jsonl_records(_downloads(spark, data).drop("landed_at"))
     rejected_text = "IF(members IS NULL, line, NULL)"
     lines = materialize(parsed.select(exprs("file_path", "line_no", "members", line=rejected_text)), "jsonl")
     Store(spark, store_dir).replace("unreadable_jsonl_lines", lines.where("line IS NOT NULL").drop("members"))
@@ -43,55 +44,66 @@ def raw_jsonl_fields(spark: SparkSession, data_dir: str, store_dir: str | None =
     )
 
 
-def workbook_cells(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def workbook_cells(spark: SparkSession, data: RawData, store_dir: str | None = None) -> DataFrame:
     """Every stored cell of every XLSX download. Workbooks that cannot be read are listed in the store."""
-    rows = intake.read_workbooks(Store(spark, store_dir), _downloads(spark, data_dir))
+    rows = intake.read_workbooks(Store(spark, store_dir), _downloads(spark, data))
     return rows.selectExpr("file_path", "sheet_no", "row_no", "posexplode(cells) AS (column_no, cell_text)")
 
 
-def stock_snapshot_pages_flatten(spark: SparkSession, data_dir: str, jsonl_dir: str | None = None) -> DataFrame:
+def stock_snapshot_pages_flatten(spark: SparkSession, data: RawData, jsonl_dir: str | None = None) -> DataFrame:
     """The paged stock responses as one record per warehouse and offer, also written as JSONL by date."""
-    records = stock_pages.flatten_stock_pages(_downloads(spark, data_dir))
+    records = stock_pages.flatten_stock_pages(_downloads(spark, data))
     written = stock_pages.write_stock_records(records, jsonl_dir or scratch_path(spark, "stock-records"))
     return stock_pages.with_stock_totals(written)
 
 
-def order_report_items_staged(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_report_items_staged(spark: SparkSession, data: RawData) -> DataFrame:
     """The overlapping order report files as typed lines, one per order, SKU and line status."""
-    return stage_order_report(_downloads(spark, data_dir))
+    return stage_order_report(sheet_records(_downloads(spark, data), IS_ORDER_REPORT)).drop("landed_at", "file_path")
 
 
-def lookup_files_load(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def lookup_files_load(spark: SparkSession, data: RawData, store_dir: str | None = None) -> DataFrame:
     """The uploaded design lists, typed, with the rule that each faulty row breaks. Sound rows are published."""
-    return intake.load_design_lists(Store(spark, store_dir), _downloads(spark, data_dir))
+    return intake.load_design_lists(Store(spark, store_dir), _downloads(spark, data))
 
 
-def daily_snapshot_refresh(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def daily_snapshot_refresh(spark: SparkSession, data: RawData, store_dir: str | None = None) -> DataFrame:
     """Run the morning job, and sum up the staged stock, catalogue and warehouse snapshots by date."""
     store = Store(spark, store_dir)
-    steps = refresh.refresh_snapshots(store, data_dir, _downloads(spark, data_dir))
+    steps = refresh.refresh_snapshots(store, data, _downloads(spark, data))
     if errors := [f"{step.name}: {step.error}" for step in steps if step.error]:
         raise RuntimeError("; ".join(errors))
     return refresh.snapshot_summary(store)
 
 
-def raw_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def raw_schema_drift(spark: SparkSession, data: RawData) -> DataFrame:
     """The columns that the downloads carry, against those that the raw tables document."""
-    return raw_layer.schema_drift(_downloads(spark, data_dir), RawTables(spark, data_dir))
+    return raw_layer.schema_drift(_downloads(spark, data), RawTables.of(spark, data))
 
 
-def source_freshness(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
+def source_freshness(spark: SparkSession, data: RawData, settings: Settings = Settings()) -> DataFrame:
     """How long ago each raw source was last loaded, and whether that is too long."""
-    return raw_layer.freshness(RawTables(spark, data_dir), settings.now)
+    return raw_layer.freshness(RawTables.of(spark, data), settings.now)
+
+
+def source_period_coverage(
+    spark: SparkSession,
+    data: RawData,
+    settings: Settings = Settings(),
+    first_day: date = FIRST_DAY,
+    stock_days: int = 3,
+) -> DataFrame:
+    """Which days, months and quarters of the periodic exports are loaded, unfinished or missing as of today."""
+    return raw_layer.period_coverage(RawTables.of(spark, data), settings.today, first_day, stock_days)
 
 
 def stock_backfill_plan(
-    spark: SparkSession, data_dir: str, first_day: date = date(2025, 2, 1), last_day: date = date(2026, 7, 15)
+    spark: SparkSession, data: RawData, first_day: date = date(2025, 2, 1), last_day: date = date(2026, 7, 15)
 ) -> DataFrame:
     """The stock report days that still have to be requested, so that a backfill resumes where it stopped."""
-    raw = RawTables(spark, data_dir)
+    raw = RawTables.of(spark, data)
     return days_to_request(raw["stock_reports"], raw["landing_files"], first_day, last_day)
 
 
-def _downloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    return RawTables(spark, data_dir)["landing_files"]
+def _downloads(spark: SparkSession, data: RawData) -> DataFrame:
+    return RawTables.of(spark, data)["landing_files"]

@@ -7,108 +7,85 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stallbook.jobs.incremental import catch_up_order_fact
 from stallbook.jobs.publish import publish
-from stallbook.plans import deliveries, lines, orders
+from stallbook.plans import deliveries, layouts, lines, orders
 from stallbook.plans.models import Models
 from stallbook.settings import Settings
-from stallbook.sources.tables import RawTables
+from stallbook.sources.tables import RawData, RawTables
+from stallbook.storage.scratch import materialize
 from stallbook.storage.store import Store
 
 EARLIER_RUNS = (datetime(2026, 3, 1, tzinfo=UTC), datetime(2026, 5, 15, tzinfo=UTC))
 
 
-def cancellation_reasons(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
+def cancellation_reasons(spark: SparkSession, data: RawData, settings: Settings = Settings()) -> DataFrame:
     """Why each cancelled order failed, by which rule, and whether that is a guess."""
-    return Models.over(spark, data_dir, settings).cancellation_reasons.selectExpr(
+    return Models.over(spark, data, settings).cancellation_reasons.selectExpr(
         "order_id", "order_substatus", "days_at_pickup", "reason_rule", "cancellation_reason", "reason_is_inferred"
     )
 
 
-def storage_period_sensitivity(spark: SparkSession, data_dir: str, periods: Sequence[int] = (2, 7, 14)) -> DataFrame:
+def storage_period_sensitivity(spark: SparkSession, data: RawData, periods: Sequence[int] = (2, 7, 14)) -> DataFrame:
     """How the cancellation reasons shift if pickup points are assumed to keep parcels for other `periods`."""
-    return deliveries.reasons_by_storage_period(Models.over(spark, data_dir).business_orders_staged, periods)
+    return deliveries.reasons_by_storage_period(Models.over(spark, data).business_orders_staged, periods)
 
 
-def order_fee_allocation(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def order_fee_allocation(spark: SparkSession, data: RawData, store_dir: str | None = None) -> DataFrame:
     """Each order's fees split over its lines, checked to add up to what the marketplace reported."""
-    return publish(Store(spark, store_dir), Models.over(spark, data_dir), "order_fee_allocation")
+    return publish(Store(spark, store_dir), Models.over(spark, data), "order_fee_allocation")
 
 
-def order_line_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_line_outcomes(spark: SparkSession, data: RawData) -> DataFrame:
     """What became of every ordered unit: delivered, refused, returned, cancelled or still travelling."""
-    return Models.over(spark, data_dir).order_line_outcomes
+    return Models.over(spark, data).order_line_outcomes
 
 
-def order_line_loss_reasons(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
+def order_line_loss_reasons(spark: SparkSession, data: RawData, settings: Settings = Settings()) -> DataFrame:
     """The reason for each refused line, with the order's other lines overruling the guess about the order."""
-    return Models.over(spark, data_dir, settings).order_line_loss_reasons
+    return Models.over(spark, data, settings).order_line_loss_reasons
 
 
-def kept_instead_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+def kept_instead_labels(spark: SparkSession, data: RawData) -> DataFrame:
     """For each refused line, what the buyer kept instead: another size or colour, the same, or something else."""
-    models = Models.over(spark, data_dir)
-    real = lines.with_partly_kept(models.order_line_outcomes.where(lines.IS_REAL))
+    models = Models.over(spark, data)
+    real = materialize(lines.with_partly_kept(models.order_line_outcomes.where(lines.IS_REAL)), "real-lines")
     refused = lines.with_kept_instead(real, models.sku_code_attributes).where("units_rejected > 0")
     return refused.selectExpr("order_id", "line_index", "sku", "units_rejected", "kept_instead")
 
 
-def order_subsidy_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_subsidy_totals(spark: SparkSession, data: RawData) -> DataFrame:
     """The marketplace's subsidies per order and kind, net of deductions."""
-    return orders.with_subsidy_totals(Models.over(spark, data_dir).order_records).selectExpr(
+    return orders.with_subsidy_totals(Models.over(spark, data).order_records).selectExpr(
         "order_id", *orders.SUBSIDY_TYPES
     )
 
 
-def order_cash_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_cash_balance(spark: SparkSession, data: RawData) -> DataFrame:
     """Net cash per order after refunds, and how much of it has not been paid out yet."""
-    return orders.cash_balance(Models.over(spark, data_dir).order_payments_staged)
+    return orders.cash_balance(Models.over(spark, data).order_payments_staged)
 
 
-def pickup_wait_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+def pickup_wait_quantiles_approx(spark: SparkSession, data: RawData) -> DataFrame:
     """About how long parcels wait until they are collected or given up, to judge the storage period."""
-    return deliveries.wait_quantiles(Models.over(spark, data_dir).business_orders_staged)
+    return deliveries.wait_quantiles(Models.over(spark, data).business_orders_staged)
 
 
 def order_lines_fact(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, settings: Settings = Settings()
+    spark: SparkSession, data: RawData, store_dir: str | None = None, settings: Settings = Settings()
 ) -> DataFrame:
     """Publish the order line fact: revenue, allocated fees, versioned cost and contribution margin."""
-    fact = publish(Store(spark, store_dir), Models.over(spark, data_dir, settings), "order_lines_fact")
-    return fact.selectExpr(
-        "order_id",
-        "line_index",
-        "sku",
-        "warehouse_id",
-        "ordered_date",
-        "delivered_date",
-        "status_updated_at",
-        "line_status",
-        "loss_reason",
-        "loss_reason_is_inferred",
-        "is_test_order",
-        "units_ordered",
-        "units_rejected",
-        "units_returned",
-        "units_delivered",
-        "price_total",
-        "revenue",
-        *lines.FEE_COLUMNS,
-        "bid_fee",
-        "unit_cost",
-        "cogs",
-        "cogs_estimated",
-        "contribution_margin",
-    )
+    fact = publish(Store(spark, store_dir), Models.over(spark, data, settings), "order_lines_fact")
+    return fact.selectExpr(*layouts.FACT_LINE)
 
 
 def order_lines_fact_incremental(
     spark: SparkSession,
-    data_dir: str,
+    data: RawData,
     store_dir: str | None = None,
     settings: Settings = Settings(),
     earlier_runs: Sequence[datetime] = EARLIER_RUNS,
 ) -> DataFrame:
     """The order line fact as incremental runs at `earlier_runs` and now leave it, with each row's run."""
-    fact = catch_up_order_fact(Store(spark, store_dir), RawTables(spark, data_dir), earlier_runs, settings)
+    fact = catch_up_order_fact(Store(spark, store_dir), RawTables.of(spark, data), earlier_runs, settings)
     return fact.selectExpr(
         "order_id",
         "line_index",

@@ -9,15 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from stallbook.functions.sql import exprs, literal
 from stallbook.jobs.build import CHECK_RESULTS, Build
 from stallbook.jobs.incremental import catch_up_order_fact
+from stallbook.jobs.periodic import ORDER_REPORT, build_order_report
 from stallbook.jobs.publish import run_checks
-from stallbook.operators.joins import union_all
-from stallbook.plans import catalogue, lines, settlement, warehouses
+from stallbook.operators.joins import key_set, union_all
+from stallbook.plans import catalogue, lines, settlement, stock, warehouses
 from stallbook.plans.models import Models
 from stallbook.quality import audits, reconciliation, suite
 from stallbook.quality.checks import CheckFailed, enforce, failures, results_frame
 from stallbook.queries.orders import EARLIER_RUNS
 from stallbook.settings import Settings
-from stallbook.sources.tables import RawTables
+from stallbook.sources.tables import RawData, RawTables
 from stallbook.storage.scratch import materialize
 from stallbook.storage.store import Store
 
@@ -25,15 +26,15 @@ log = logging.getLogger(__name__)
 
 
 def full_model_build(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, settings: Settings = Settings()
+    spark: SparkSession, data: RawData, store_dir: str | None = None, settings: Settings = Settings()
 ) -> DataFrame:
     """Build, publish and test every model, and list them with their rows. Failed tests are only recorded."""
-    return Build(RawTables(spark, data_dir), Store(spark, store_dir), settings).run().summary()
+    return Build(RawTables.of(spark, data), Store(spark, store_dir), settings).run().summary()
 
 
 def declared_test_suite(
     spark: SparkSession,
-    data_dir: str,
+    data: RawData,
     store_dir: str | None = None,
     settings: Settings = Settings(),
     strict: bool = False,
@@ -44,28 +45,28 @@ def declared_test_suite(
     from being built, and the run raises.
     """
     store = Store(spark, store_dir)
-    build = Build(RawTables(spark, data_dir), store, settings, skip_after_error=strict).run()
+    build = Build(RawTables.of(spark, data), store, settings, skip_after_error=strict).run()
     if strict:
         enforce(build.results)
     return store.read(CHECK_RESULTS).select(exprs("*", blocks_build="status = 'error'"))
 
 
-def staging_column_checks(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def staging_column_checks(spark: SparkSession, data: RawData, store_dir: str | None = None) -> DataFrame:
     """The main column tests on order staging: required values, keys, code lists, ranges and fill rates."""
-    results = run_checks(Store(spark, store_dir), Models.over(spark, data_dir), suite.COLUMN_CHECKS, "findings_columns")
+    results = run_checks(Store(spark, store_dir), Models.over(spark, data), suite.COLUMN_CHECKS, "findings_columns")
     return results_frame(spark, results).selectExpr("check_name", "checked_rows", "failing_rows", "status")
 
 
-def row_rule_checks(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def row_rule_checks(spark: SparkSession, data: RawData, store_dir: str | None = None) -> DataFrame:
     """The business rules that tie columns of a row together, across staging and facts."""
-    models = Models.over(spark, data_dir, reused=["stock_daily"])
+    models = Models.over(spark, data, reused=["stock_daily"])
     results = results_frame(spark, run_checks(Store(spark, store_dir), models, suite.ROW_RULES, "findings_row_rules"))
     return results.selectExpr("check_name", "checked_rows", "failing_rows", "failing_rows = 0 AS passed")
 
 
-def relationship_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+def relationship_checks(spark: SparkSession, data: RawData) -> DataFrame:
     """SKUs, models, colours, warehouses and orders that are used but missing from their parent list."""
-    models = Models.over(spark, data_dir)
+    models = Models.over(spark, data, reused=["listed_skus"])
     orphans = [
         failures(check, models[model], models).select(
             exprs(check_name=literal(check.name), missing_value="string(missing_value)", child_rows="failing_rows")
@@ -76,98 +77,122 @@ def relationship_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(orphans)
 
 
-def fee_allocation_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def fee_allocation_check(spark: SparkSession, data: RawData) -> DataFrame:
     """Orders whose allocated line fees differ from the fees that the marketplace reported."""
-    models = Models.over(spark, data_dir)
+    models = Models.over(spark, data)
     return reconciliation.fee_differences(models.order_fee_allocation, models.order_fees_staged)
 
 
-def sales_report_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_report_reconciliation(spark: SparkSession, data: RawData) -> DataFrame:
     """Per SKU, whether the sales report holds every sale and loss of the order lines, and each fee once."""
-    models = Models.over(spark, data_dir, reused=["order_lines_fact", "product_descriptions"])
+    models = Models.over(spark, data, reused=["order_lines_fact", "product_descriptions"])
     models.prepare(spark, "order_lines_fact", "product_descriptions")
     return reconciliation.sales_report_balance(models.sales_report_daily, models.order_lines_fact)
 
 
-def inventory_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def inventory_reconciliation(spark: SparkSession, data: RawData) -> DataFrame:
     """Per day, whether the dense stock table has a row for every live pair and keeps every unit."""
-    models = Models.over(spark, data_dir, reused=["stock_daily"])
+    models = Models.over(spark, data, reused=["stock_daily"])
     return reconciliation.inventory_balance(models.inventory_daily_fact, models.stock_daily)
 
 
 def fact_staleness_audit(
-    spark: SparkSession, data_dir: str, settings: Settings = Settings(), earlier_runs: Sequence[datetime] = EARLIER_RUNS
+    spark: SparkSession, data: RawData, settings: Settings = Settings(), earlier_runs: Sequence[datetime] = EARLIER_RUNS
 ) -> DataFrame:
     """The rows that incremental runs at `earlier_runs` and now would leave out of date, and why."""
-    models = Models.over(spark, data_dir, settings)
-    stored = catch_up_order_fact(Store(spark), RawTables(spark, data_dir), earlier_runs, settings)
+    models = Models.over(spark, data, settings)
+    stored = catch_up_order_fact(Store(spark), RawTables.of(spark, data), earlier_runs, settings)
     return reconciliation.stale_fact_rows(stored, models.lines_with_reasons, models.unit_costs_staged)
 
 
-def cost_version_continuity(spark: SparkSession, data_dir: str) -> DataFrame:
+def cost_version_continuity(spark: SparkSession, data: RawData) -> DataFrame:
     """Gaps, overlaps and unclosed periods between the cost versions of a SKU."""
-    return audits.cost_version_breaks(Models.over(spark, data_dir).unit_costs_staged)
+    return audits.cost_version_breaks(Models.over(spark, data).unit_costs_staged)
 
 
-def cost_coverage_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def cost_coverage_check(spark: SparkSession, data: RawData) -> DataFrame:
     """Delivered lines that have no cost version, or more than one, on their delivery day."""
-    models = Models.over(spark, data_dir)
+    models = Models.over(spark, data)
     return audits.sales_without_one_cost(lines.with_unit_costs(models.order_line_outcomes, models.unit_costs_staged))
 
 
-def revenue_settlement_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_settlement_check(spark: SparkSession, data: RawData) -> DataFrame:
     """Revenue against the settlement report by month, flagging drift above 3% and missing orders."""
-    models = Models.over(spark, data_dir)
+    models = Models.over(spark, data)
     return settlement.revenue_drift(models.lines_with_outcomes, models.settlement_lines_staged)
 
 
-def order_sources_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_sources_agreement(spark: SparkSession, data: RawData) -> DataFrame:
     """Orders on which the two order feeds disagree in coverage, date, payment type or test flag."""
-    models = Models.over(spark, data_dir)
+    models = Models.over(spark, data)
     return reconciliation.order_feed_disagreements(models.orders_staged, models.business_orders_staged)
 
 
-def unclassified_substatuses(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
+def unclassified_substatuses(spark: SparkSession, data: RawData, settings: Settings = Settings()) -> DataFrame:
     """Cancellation substatuses that nobody has classified and that therefore fall into the guessing rules."""
-    return audits.guessed_substatuses(Models.over(spark, data_dir, settings).cancellation_reasons)
+    return audits.guessed_substatuses(Models.over(spark, data, settings).cancellation_reasons)
 
 
-def loss_reason_gaps(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
+def new_code_warnings(spark: SparkSession, data: RawData) -> DataFrame:
+    """Status, delivery and payment codes outside their accepted lists. The build warns about the same codes."""
+    return audits.new_codes(Models.over(spark, data).business_orders_staged)
+
+
+def order_report_reconciliation(spark: SparkSession, data: RawData, store_dir: str | None = None) -> DataFrame:
+    """Load, publish and test the marketplace's order report, and hold the order feed's units and revenue against it."""
+    store, raw = Store(spark, store_dir), RawTables.of(spark, data)
+    build_order_report(store, raw["landing_files"])
+    report = store.read(ORDER_REPORT)
+    orders = key_set(report.select(exprs(order_id="try_cast(order_id AS BIGINT)")), "order_id")
+    return reconciliation.report_against_feed(report, Models.of_orders(raw, orders).lines_with_margin)
+
+
+def turnover_stock_reconciliation(spark: SparkSession, data: RawData) -> DataFrame:
+    """The month-end stock of the turnover report against the daily stock reports, per label and cluster."""
+    models = Models.over(spark, data, reused=["turnover_monthly_fact", "warehouses_staged"])
+    month_ends = key_set(models.turnover_monthly_fact.select(exprs(snapshot_date="report_date")), "snapshot_date")
+    counts = stock.shelf_counts(models["stock_reports"]).join(month_ends, "snapshot_date", "left_semi")
+    shelves = materialize(stock.latest_shelves(counts), "month-end-shelves")
+    places = warehouses.with_roles(models.warehouses_staged, models["warehouse_attributes"])
+    return reconciliation.turnover_against_stock(models.turnover_monthly_fact, shelves, places)
+
+
+def loss_reason_gaps(spark: SparkSession, data: RawData, settings: Settings = Settings()) -> DataFrame:
     """Refused lines that still have no usable reason a week after their last status change."""
-    return audits.unexplained_losses(Models.over(spark, data_dir, settings).outcomes_with_reasons, settings.now)
+    return audits.unexplained_losses(Models.over(spark, data, settings).outcomes_with_reasons, settings.now)
 
 
-def line_status_census(spark: SparkSession, data_dir: str) -> DataFrame:
+def line_status_census(spark: SparkSession, data: RawData) -> DataFrame:
     """Which combinations of order status, refusals, returns and line status really occur."""
-    return audits.status_combinations(Models.over(spark, data_dir).order_line_outcomes)
+    return audits.status_combinations(Models.over(spark, data).order_line_outcomes)
 
 
-def unresolved_warehouses(spark: SparkSession, data_dir: str) -> DataFrame:
+def unresolved_warehouses(spark: SparkSession, data: RawData) -> DataFrame:
     """Warehouse names in stock reports that match no known warehouse, and the stock that drops out."""
-    return audits.unknown_warehouse_names(Models.over(spark, data_dir).stock_daily)
+    return audits.unknown_warehouse_names(Models.over(spark, data).stock_daily)
 
 
-def warehouse_label_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def warehouse_label_check(spark: SparkSession, data: RawData) -> DataFrame:
     """Warehouse labels in the settlement report that cannot be mapped back to their SKU."""
-    models = Models.over(spark, data_dir)
+    models = Models.over(spark, data)
     labelled = catalogue.with_warehouse_labels(models.listed_skus, models.settlement_lines_staged)
     return audits.unmapped_labels(labelled, models.settlement_lines_staged)
 
 
-def returns_warehouse_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
+def returns_warehouse_shipments(spark: SparkSession, data: RawData) -> DataFrame:
     """Warehouses that are supposed to hold only returns but shipped orders."""
-    models = Models.over(spark, data_dir)
+    models = Models.over(spark, data)
     with_roles = warehouses.with_roles(models.warehouses_staged, models["warehouse_attributes"])
     return audits.shipments_from_returns(with_roles, models.unpriced_lines)
 
 
-def catalogue_shrink_check(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+def catalogue_shrink_check(spark: SparkSession, data: RawData, strict: bool = False) -> DataFrame:
     """Each catalogue snapshot's size against those before it.
 
     Only a shrunk newest snapshot fails the check, since that is the one the product dimension trusts. The
     failure is logged, or raised if `strict`.
     """
-    sizes = materialize(audits.snapshot_sizes(Models.over(spark, data_dir).listings), "snapshot-sizes")
+    sizes = materialize(audits.snapshot_sizes(Models.over(spark, data).listings), "snapshot-sizes")
     if last := sizes.where("is_newest AND is_shrunk").first():
         message = f"The catalogue of {last.snapshot_date} lists {last.n_sku} SKUs, down from {last.n_sku_baseline}"
         if strict:
@@ -176,13 +201,13 @@ def catalogue_shrink_check(spark: SparkSession, data_dir: str, strict: bool = Fa
     return sizes
 
 
-def catalogue_review_list(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
+def catalogue_review_list(spark: SparkSession, data: RawData, settings: Settings = Settings()) -> DataFrame:
     """SKUs that need a person's attention: just deleted, or live with a code that does not parse."""
-    models = Models.over(spark, data_dir)
+    models = Models.over(spark, data)
     decoded = catalogue.decode_skus(models.last_cards, models["product_codes"])
     return audits.catalogue_issues(catalogue.with_sales_dates(decoded, models.order_line_outcomes), settings.now.date())
 
 
-def taxonomy_ambiguity(spark: SparkSession, data_dir: str) -> DataFrame:
+def taxonomy_ambiguity(spark: SparkSession, data: RawData) -> DataFrame:
     """Product types and marketplace categories that do not map one to one."""
-    return audits.ambiguous_categories(Models.over(spark, data_dir).last_cards)
+    return audits.ambiguous_categories(Models.over(spark, data).last_cards)

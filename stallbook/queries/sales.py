@@ -1,24 +1,29 @@
 """Sales, failed sales, and how revenue compares with what the marketplace settles."""
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession
 
+from stallbook.jobs.extract import write_extract
 from stallbook.jobs.publish import publish
-from stallbook.plans import catalogue, sales, settlement
+from stallbook.plans import catalogue, cohorts, sales, settlement
 from stallbook.plans.models import Models
 from stallbook.settings import Settings
+from stallbook.sources.tables import RawData, RawTables
+from stallbook.storage.scratch import scratch_path
 from stallbook.storage.store import Store
 
 
-def sales_daily_fact(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def sales_daily_fact(spark: SparkSession, data: RawData, store_dir: str | None = None) -> DataFrame:
     """Publish delivered sales per day and SKU, reconciled in every measure with the order lines."""
-    return publish(Store(spark, store_dir), Models.over(spark, data_dir, reused=["valued_lines"]), "sales_daily_fact")
+    return publish(Store(spark, store_dir), Models.over(spark, data, reused=["valued_lines"]), "sales_daily_fact")
 
 
 def sales_report_daily(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, settings: Settings = Settings()
+    spark: SparkSession, data: RawData, store_dir: str | None = None, settings: Settings = Settings()
 ) -> DataFrame:
     """Publish sales and failed sales in one table, so that margin after failures is a plain sum."""
-    models = Models.over(spark, data_dir, settings, reused=["order_lines_fact", "product_descriptions"])
+    models = Models.over(spark, data, settings, reused=["order_lines_fact", "product_descriptions"])
     models.prepare(spark, "order_lines_fact", "product_descriptions")
     return publish(Store(spark, store_dir), models, "sales_report_daily").selectExpr(
         "report_key",
@@ -33,60 +38,80 @@ def sales_report_daily(
     )
 
 
-def loss_events(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
+def loss_events(spark: SparkSession, data: RawData, settings: Settings = Settings()) -> DataFrame:
     """Every refusal and return on its own date, with the line's fees unless a sale carries them."""
-    return sales.loss_events(Models.over(spark, data_dir, settings).lines_with_reasons)
+    return sales.loss_events(Models.over(spark, data, settings).lines_with_reasons)
 
 
-def sku_demand_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+def sku_demand_daily(spark: SparkSession, data: RawData) -> DataFrame:
     """Units ordered per day and SKU, split by what became of them."""
-    return Models.over(spark, data_dir).sku_demand_daily
+    return Models.over(spark, data).sku_demand_daily
 
 
-def monthly_orders_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_orders_approx(spark: SparkSession, data: RawData) -> DataFrame:
     """Estimated distinct orders per SKU, month and overall, which daily counts cannot give by adding up."""
-    return sales.distinct_orders(Models.over(spark, data_dir).order_line_outcomes)
+    return sales.distinct_orders(Models.over(spark, data).order_line_outcomes)
 
 
-def model_margin_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_margin_ranking(spark: SparkSession, data: RawData) -> DataFrame:
     """Which designs make money once fees, cost of goods and failed sales are counted."""
-    models = Models.over(spark, data_dir)
+    models = Models.over(spark, data)
     designs = catalogue.with_designs(models.sku_code_attributes, models["product_models"])
     return sales.margin_by_model(sales.outcome_events(models.lines_with_margin), designs)
 
 
-def sales_ratios_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_ratios_monthly(spark: SparkSession, data: RawData) -> DataFrame:
     """Margin, fee and loss ratios per month and product type, with monthly subtotals and a grand total."""
-    models = Models.over(spark, data_dir)
+    models = Models.over(spark, data)
     return sales.headline_ratios(sales.outcome_events(models.lines_with_margin), models.sku_types)
 
 
-def loss_reason_mix(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
+def loss_reason_mix(spark: SparkSession, data: RawData, settings: Settings = Settings()) -> DataFrame:
     """Monthly loss rates per product type and reason; a type's rates add up to its overall loss rate."""
-    models = Models.over(spark, data_dir, settings)
+    models = Models.over(spark, data, settings)
     return sales.loss_rates_by_reason(sales.outcome_events(models.outcomes_with_reasons), models.sku_types)
 
 
-def failed_delivery_economics(spark: SparkSession, data_dir: str) -> DataFrame:
+def failed_delivery_economics(spark: SparkSession, data: RawData) -> DataFrame:
     """How often parcels go unbought and what that costs in fees, by payment type, region and warehouse."""
-    return sales.failed_delivery_costs(Models.over(spark, data_dir).order_records)
+    return sales.failed_delivery_costs(Models.over(spark, data).order_records)
+
+
+def promotion_margin_exposure(spark: SparkSession, data: RawData, usual_share: Decimal = Decimal("0.20")) -> DataFrame:
+    """Month by month, how much margin is at risk if the marketplace charges its funded discounts back."""
+    return sales.margin_at_risk(sales.outcome_events(Models.over(spark, data).lines_with_margin), usual_share)
+
+
+def launch_cohort_curves(spark: SparkSession, data: RawData) -> DataFrame:
+    """Units, revenue and margin that each design had sold by every day after its launch."""
+    models = Models.over(spark, data, reused=["sales_daily_fact"])
+    designs = catalogue.with_designs(models.sku_code_attributes, models["product_models"])
+    return cohorts.launch_curves(models.sales_daily_fact, designs)
+
+
+def dashboard_extract(
+    spark: SparkSession, data: RawData, extract_dir: str | None = None, settings: Settings = Settings()
+) -> DataFrame:
+    """Write today's extract of the three dashboard sources, and return its control totals."""
+    folder = extract_dir or scratch_path(spark, "extracts")
+    return write_extract(RawTables.of(spark, data), folder, settings.today, settings)
 
 
-def order_settlement_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_settlement_comparison(spark: SparkSession, data: RawData) -> DataFrame:
     """Four candidate revenue formulas beside the settled amounts, order by order."""
-    return Models.over(spark, data_dir).settlement_comparison
+    return Models.over(spark, data).settlement_comparison
 
 
-def revenue_formulas_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_formulas_monthly(spark: SparkSession, data: RawData) -> DataFrame:
     """Month by month, how far each revenue formula is from what the marketplace settled."""
-    return settlement.formulas_by_month(order_settlement_comparison(spark, data_dir))
+    return settlement.formulas_by_month(order_settlement_comparison(spark, data))
 
 
-def largest_settlement_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def largest_settlement_gaps(spark: SparkSession, data: RawData) -> DataFrame:
     """The 50 orders whose revenue differs most from the settled amount."""
-    return settlement.largest_gaps(order_settlement_comparison(spark, data_dir))
+    return settlement.largest_gaps(order_settlement_comparison(spark, data))
 
 
-def delivery_date_lag_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+def delivery_date_lag_histogram(spark: SparkSession, data: RawData) -> DataFrame:
     """Whether an order's last status change is a good stand-in for its delivery date."""
-    return settlement.delivery_lags(order_settlement_comparison(spark, data_dir))
+    return settlement.delivery_lags(order_settlement_comparison(spark, data))

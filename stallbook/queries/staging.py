@@ -8,68 +8,68 @@ from stallbook.plans.costs import COST_DETAILS
 from stallbook.plans.models import Models
 from stallbook.plans.settlement import SETTLEMENT_DETAILS
 from stallbook.plans.turnover import package_measurements
-from stallbook.sources.tables import RawTables
+from stallbook.sources.tables import RawData, RawTables
 from stallbook.storage.store import Store
 
 
-def orders_staged(spark: SparkSession, data_dir: str) -> DataFrame:
+def orders_staged(spark: SparkSession, data: RawData) -> DataFrame:
     """The typed header of each order's latest download."""
-    return Models.over(spark, data_dir).orders_staged
+    return Models.over(spark, data).orders_staged
 
 
-def order_lines_staged(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_lines_staged(spark: SparkSession, data: RawData) -> DataFrame:
     """The lines of each order, with the nested price list turned into columns."""
-    return Models.over(spark, data_dir).order_lines_staged
+    return Models.over(spark, data).order_lines_staged
 
 
-def order_line_events_staged(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_line_events_staged(spark: SparkSession, data: RawData) -> DataFrame:
     """The refusals and returns recorded on order lines."""
-    return Models.over(spark, data_dir).order_line_events_staged
+    return Models.over(spark, data).order_line_events_staged
 
 
-def order_fees_staged(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_fees_staged(spark: SparkSession, data: RawData) -> DataFrame:
     """The fees that the marketplace charged on each order."""
-    return Models.over(spark, data_dir).order_fees_staged
+    return Models.over(spark, data).order_fees_staged
 
 
-def order_payments_staged(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_payments_staged(spark: SparkSession, data: RawData) -> DataFrame:
     """The payments and refunds of each order, with the payout that settled them."""
-    return Models.over(spark, data_dir).order_payments_staged
+    return Models.over(spark, data).order_payments_staged
 
 
-def business_orders_staged(spark: SparkSession, data_dir: str) -> DataFrame:
+def business_orders_staged(spark: SparkSession, data: RawData) -> DataFrame:
     """The latest delivery record of each order, without the buyer's private notes."""
-    return Models.over(spark, data_dir).business_orders_staged
+    return Models.over(spark, data).business_orders_staged
 
 
-def offers_staged(spark: SparkSession, data_dir: str) -> DataFrame:
+def offers_staged(spark: SparkSession, data: RawData) -> DataFrame:
     """One typed product card per SKU and catalogue snapshot."""
-    return Models.over(spark, data_dir).offers_staged.drop(*CARD_DETAILS)
+    return Models.over(spark, data).offers_staged.drop(*CARD_DETAILS)
 
 
-def settlement_lines_staged(spark: SparkSession, data_dir: str) -> DataFrame:
+def settlement_lines_staged(spark: SparkSession, data: RawData) -> DataFrame:
     """The five appendices of the settlement report as one event table, with reissues applied."""
-    return Models.over(spark, data_dir).settlement_lines_staged.drop(*SETTLEMENT_DETAILS)
+    return Models.over(spark, data).settlement_lines_staged.drop(*SETTLEMENT_DETAILS)
 
 
-def stock_levels_staged(spark: SparkSession, data_dir: str) -> DataFrame:
+def stock_levels_staged(spark: SparkSession, data: RawData) -> DataFrame:
     """The stock reports as one row per day, label, warehouse and stock type."""
-    return Models.over(spark, data_dir).stock_levels_staged
+    return Models.over(spark, data).stock_levels_staged
 
 
 def unit_costs_staged(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, strict: bool = False
+    spark: SparkSession, data: RawData, store_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
     """The cost versions of the newest cost file. Rejected rows are quarantined, and fatal if `strict`."""
-    costs = accept_cost_file(Store(spark, store_dir), RawTables(spark, data_dir)["cogs_by_sku"], strict)
+    costs = accept_cost_file(Store(spark, store_dir), RawTables.of(spark, data)["cogs_by_sku"], strict)
     return costs.drop(*COST_DETAILS)
 
 
-def warehouses_staged(spark: SparkSession, data_dir: str) -> DataFrame:
+def warehouses_staged(spark: SparkSession, data: RawData) -> DataFrame:
     """Every warehouse as it was last listed, with its address."""
-    return Models.over(spark, data_dir).warehouses_staged
+    return Models.over(spark, data).warehouses_staged
 
 
-def package_measurements_staged(spark: SparkSession, data_dir: str) -> DataFrame:
+def package_measurements_staged(spark: SparkSession, data: RawData) -> DataFrame:
     """The size and category under which each turnover report bills a product for storage."""
-    return package_measurements(RawTables(spark, data_dir)["goods_turnover"])
+    return package_measurements(RawTables.of(spark, data)["goods_turnover"])

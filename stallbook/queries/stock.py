@@ -6,33 +6,34 @@ from stallbook.jobs.publish import publish
 from stallbook.plans import availability, catalogue, sku_days, stock_diagnostics, turnover
 from stallbook.plans.models import Models
 from stallbook.settings import Settings
+from stallbook.sources.tables import RawData
 from stallbook.storage.store import Store
 
 
-def stock_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+def stock_daily(spark: SparkSession, data: RawData) -> DataFrame:
     """End-of-day stock per SKU and warehouse, with labels merged and warehouse names resolved to ids."""
-    return Models.over(spark, data_dir).stock_daily
+    return Models.over(spark, data).stock_daily
 
 
-def inventory_daily_fact(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def inventory_daily_fact(spark: SparkSession, data: RawData, store_dir: str | None = None) -> DataFrame:
     """Publish the dense stock table per report day, SKU and warehouse, in which an unlisted pair is zero."""
-    models = Models.over(spark, data_dir, reused=["stock_daily"])
+    models = Models.over(spark, data, reused=["stock_daily"])
     return publish(Store(spark, store_dir), models, "inventory_daily_fact")
 
 
 def stock_sku_daily_fact(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, settings: Settings = Settings()
+    spark: SparkSession, data: RawData, store_dir: str | None = None, settings: Settings = Settings()
 ) -> DataFrame:
     """Publish each SKU's morning stock and demand on every calendar day, with holes in the data kept visible."""
-    fact = publish(Store(spark, store_dir), Models.over(spark, data_dir, settings), "stock_sku_daily_fact")
+    fact = publish(Store(spark, store_dir), Models.over(spark, data, settings), "stock_sku_daily_fact")
     return fact.drop("sku_orders_count")
 
 
 def stock_history_report(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, settings: Settings = Settings()
+    spark: SparkSession, data: RawData, store_dir: str | None = None, settings: Settings = Settings()
 ) -> DataFrame:
     """Publish the availability history: daily stock state, additive counters and expected lost sales."""
-    return publish(Store(spark, store_dir), Models.over(spark, data_dir, settings), "stock_history_report").selectExpr(
+    return publish(Store(spark, store_dir), Models.over(spark, data, settings), "stock_history_report").selectExpr(
         "date_day",
         "sku",
         "product_type_code",
@@ -52,15 +53,15 @@ def stock_history_report(
     )
 
 
-def size_runs_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+def size_runs_daily(spark: SparkSession, data: RawData) -> DataFrame:
     """Per colourway and day, how many of its sizes were on the shelf and whether the run was complete."""
-    models = Models.over(spark, data_dir)
+    models = Models.over(spark, data)
     return availability.size_runs(models.stock_days, models.sku_code_attributes)
 
 
-def sku_stockout_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def sku_stockout_history(spark: SparkSession, data: RawData) -> DataFrame:
     """Each SKU's stock this morning, how long it has been sold out, and its recent stock-out days."""
-    return sku_days.stockout_history(Models.over(spark, data_dir).stock_days).selectExpr(
+    return sku_days.stockout_history(Models.over(spark, data).stock_days).selectExpr(
         "sku",
         "units_available_sod",
         "first_stocked_date",
@@ -71,40 +72,40 @@ def sku_stockout_history(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def availability_monthly(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
+def availability_monthly(spark: SparkSession, data: RawData, settings: Settings = Settings()) -> DataFrame:
     """Availability, sales per in-stock day and sales lost to stock-outs, per product type and month."""
-    return availability.monthly_availability(Models.over(spark, data_dir, settings).stock_history_report)
+    return availability.monthly_availability(Models.over(spark, data, settings).stock_history_with_losses)
 
 
-def size_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+def size_mix(spark: SparkSession, data: RawData) -> DataFrame:
     """Which sizes to produce: each size's share of demand on days when all sizes were in stock."""
-    return availability.size_shares(Models.over(spark, data_dir).stock_history)
+    return availability.size_shares(Models.over(spark, data).stock_history)
 
 
-def turnover_monthly_fact(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def turnover_monthly_fact(spark: SparkSession, data: RawData, store_dir: str | None = None) -> DataFrame:
     """Publish the marketplace's turnover and storage charges per month, label and cluster."""
-    return publish(Store(spark, store_dir), Models.over(spark, data_dir), "turnover_monthly_fact")
+    return publish(Store(spark, store_dir), Models.over(spark, data), "turnover_monthly_fact")
 
 
-def turnover_by_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
+def turnover_by_cluster(spark: SparkSession, data: RawData) -> DataFrame:
     """Turnover and storage charges per cluster, product type and month, with labels mapped back to SKUs."""
-    models = Models.over(spark, data_dir)
+    models = Models.over(spark, data)
     labelled = catalogue.with_warehouse_labels(models.sku_types, models.settlement_lines_staged)
     return turnover.cluster_turnover(models.turnover_monthly_fact, labelled)
 
 
-def stock_report_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def stock_report_coverage(spark: SparkSession, data: RawData) -> DataFrame:
     """The stock history as unbroken runs of reported and missing days, with the sizes of the reports."""
-    return stock_diagnostics.report_coverage(Models.over(spark, data_dir).shelves)
+    return stock_diagnostics.report_coverage(Models.over(spark, data).shelves)
 
 
-def stock_report_day_offset(spark: SparkSession, data_dir: str) -> DataFrame:
+def stock_report_day_offset(spark: SparkSession, data: RawData) -> DataFrame:
     """Which day a stock report really describes, judged by when orders show up as reservations."""
-    models = Models.over(spark, data_dir)
+    models = Models.over(spark, data)
     return stock_diagnostics.reservation_offsets(models.sku_shelves, models.sku_demand_daily)
 
 
-def stock_covers_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+def stock_covers_demand(spark: SparkSession, data: RawData) -> DataFrame:
     """Whether the previous day's stock covers the units ordered, and what explains the exceptions."""
-    models = Models.over(spark, data_dir)
+    models = Models.over(spark, data)
     return stock_diagnostics.demand_cover(models.sku_shelves, models.order_line_outcomes)

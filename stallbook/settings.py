@@ -1,10 +1,12 @@
 """The tunable business parameters, in one place."""
 
 from dataclasses import dataclass, field
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime, timedelta, timezone
 
 # Jobs never read the clock themselves, so a rerun gives the same answer. The command line passes the real time.
 DEFAULT_NOW = datetime(2026, 7, 16, 12, tzinfo=UTC)
+# Moscow keeps no summer time.
+_MARKET_OFFSET = timezone(timedelta(hours=3))
 
 
 def _tunable(default, meaning: str):
@@ -31,3 +33,8 @@ class Settings:
     season_min_coverage: float = _tunable(0.5, "share of recent days a type needs for a season index")
     max_stock_age_days: int = _tunable(2, "age of the newest stock day that raises a warning")
     max_order_lag_days: int = _tunable(3, "days that orders may lag the stock report without a warning")
+
+    @property
+    def today(self) -> date:
+        """The marketplace's date at `now`."""
+        return self.now.astimezone(_MARKET_OFFSET).date()

@@ -1,9 +1,15 @@
 """The appendices of the monthly accounting workbook, tidied into records under ASCII column names."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, SparkSession
 
 from stallbook.functions.dates import folder_name
-from stallbook.functions.sql import exprs, first_match, translate
+from stallbook.functions.parsing import read_count
+from stallbook.functions.sql import exprs, first_match, struct_of, translate
+from stallbook.operators.joins import union_all
+from stallbook.operators.nested import evaluate_once
+from stallbook.sources.naming import column_name
 
 APPENDICES = {2: "shipped", 3: "delivered", 4: "unredeemed", 5: "returned", 6: "lost"}
 
@@ -36,16 +42,25 @@ HEADING_PATTERNS = {
 }
 
 
-def appendix_records(rows: DataFrame) -> DataFrame:
+def read_headings(spark: SparkSession, path: str | None) -> dict[str, str]:
+    """A user's own list of headings: a small CSV file with the columns `heading` and `column_name`."""
+    if path is None:
+        return {}
+    options = {"header": True, "enforceSchema": False, "mode": "FAILFAST", "escape": '"', "multiLine": True}
+    listed = spark.read.csv(path, "heading string, column_name string", **options).dropna()
+    return dict(listed.selectExpr(_wording("heading"), column_name("column_name")).collect())
+
+
+def appendix_records(rows: DataFrame, headings: Mapping[str, str] | None = None) -> DataFrame:
     """From `workbook_rows`, each appendix's header (`record_no` 0) and records (from 1).
 
     `columns` holds the ASCII names and `cells` the texts, padded or cut to the same width. The preamble,
     empty rows and totals are left out, and so is a sheet without a header. The windows hold one sheet, which
-    the XLSX format limits to about a million rows.
+    the XLSX format limits to about a million rows. The user's `headings` go before the known ones.
     """
     so_far = "OVER (PARTITION BY file_path, appendix ORDER BY row_no ROWS UNBOUNDED PRECEDING)"
     opening = r"regexp_replace(get(cells, 0), r'(?U)^\s+|\s+\z', '')"
-    names = f"transform(cells, (heading, i) -> {_column_name('heading', 'i')})"
+    names = f"transform(cells, (heading, i) -> {_column_name('heading', 'i', HEADINGS | dict(headings or {}))})"
     return (
         rows.select(exprs("file_path", "row_no", "cells", appendix=translate("sheet_no", APPENDICES), opening=opening))
         .where(f"appendix IS NOT NULL AND exists(cells, c -> c != '') AND NOT startswith(opening, '{TOTALS_MARK}')")
@@ -72,7 +87,31 @@ def appendix_cells(records: DataFrame) -> DataFrame:
     return cells.select(exprs(*record, "column_no", column_name="cell.columns", cell_text="cell.cells"))
 
 
-def _column_name(heading: str, position: str) -> str:
-    wording = rf"trim(regexp_replace({heading}, r'(?U)\s+', ' '))"
+def workbook_records(rows: DataFrame, files: DataFrame, headings: Mapping[str, str]) -> DataFrame:
+    """The `workbook_rows` of `files` in the shape of `download_records`, bound for the raw settlement table.
+
+    Of repeated column names the first counts. A record without a SKU or a readable order is rejected, and so is an
+    unreadable workbook; `line` then holds the record or the error.
+    """
+    names, texts = "concat(array('REPORT_MONTH', 'APPENDIX'), columns)", "concat(array(report_month, appendix), cells)"
+    cell = struct_of(name="name", text="IF(text = '', NULL, text)")
+    tidy = appendix_records(rows, headings).where("record_no > 0")
+    paired = evaluate_once(tidy, pairs=f"zip_with({names}, {texts}, (name, text) -> {cell})")
+    fields = "map_from_entries(filter(pairs, (c, i) -> array_position(pairs.name, c.name) = i + 1))"
+    has_no_key = f"(fields.SHOP_SKU IS NULL OR {read_count('fields.PARTNER_ORDER_ID')} IS NULL)"
+    records = evaluate_once(paired, fields=fields).select(
+        exprs("file_path", "record_no", "fields", line=f"IF({has_no_key}, to_json(fields), NULL)")
+    )
+    errors = rows.where("error IS NOT NULL").select(exprs("file_path", line="error"))
+    landed = files.select("file_path", "landed_at").join(union_all([records, errors]), "file_path", "left")
+    return landed.select(exprs("*", is_rejected="line IS NOT NULL", table_name="'GOODS_REALIZATION'"))
+
+
+def _wording(heading: str) -> str:
+    return rf"trim(regexp_replace({heading}, r'(?U)\s+', ' '))"
+
+
+def _column_name(heading: str, position: str, headings: Mapping[str, str]) -> str:
+    wording = _wording(heading)
     by_pattern = first_match({name: f"{wording} LIKE '{pattern}'" for name, pattern in HEADING_PATTERNS.items()})
-    return f"coalesce({translate(wording, HEADINGS)}, {by_pattern}, concat('COL_', {position}))"
+    return f"coalesce({translate(wording, headings)}, {by_pattern}, concat('COL_', {position}))"

@@ -4,9 +4,13 @@ from pyspark.sql import DataFrame
 
 from stallbook.functions.dates import folder_date
 from stallbook.functions.parsing import read_count, read_instant, read_json, read_utf8
-from stallbook.functions.sql import array_total, exprs, struct_of
+from stallbook.functions.sql import array_total, exprs, literal, struct_of
+from stallbook.operators.joins import key_set
 from stallbook.operators.nested import explode_indexed
+from stallbook.storage.files import write_files
+from stallbook.storage.scratch import materialize
 
+IS_STOCK_PAGE = "startswith(file_path, 'stock_snapshots/') AND endswith(file_path, '.json')"
 PAGE = """struct<result struct<warehouses array<struct<warehouseId variant, offers array<struct<
     offerId string, updatedAt string, stocks array<struct<type string, count variant>>>>>>>>"""
 
@@ -15,7 +19,7 @@ _JSONL_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZon
 
 def flatten_stock_pages(files: DataFrame) -> DataFrame:
     """One record per warehouse and offer of every page, with its `stocks`. Broken pages give none."""
-    pages = files.where("startswith(file_path, 'stock_snapshots/') AND endswith(file_path, '.json')")
+    pages = files.where(IS_STOCK_PAGE)
     listed = f"{read_json(read_utf8('content'), PAGE)}.result.warehouses"
     # The warehouse is taken apart first, or each of its offers would carry a copy of all the others.
     warehouses = explode_indexed(pages, listed, "warehouse_index", "warehouse").select(
@@ -43,10 +47,21 @@ def flatten_stock_pages(files: DataFrame) -> DataFrame:
 
 
 def write_stock_records(records: DataFrame, folder: str) -> DataFrame:
-    """Write the records as JSONL into a new folder, one subfolder per snapshot date, and read them back."""
-    records.write.options(**_JSONL_OPTIONS).partitionBy("snapshot_date").json(folder)
-    reader = records.sparkSession.read.schema(records.schema).options(**_JSONL_OPTIONS)
-    return reader.json(folder).select(records.columns)
+    """Write the records as JSONL, a subfolder per snapshot date and a file per page, and read them back.
+
+    A page that was written before is replaced. Other pages and dates stay as they are.
+    """
+    records = materialize(records, "stock-records")
+    options = ", ".join(literal(text) for option in _JSONL_OPTIONS.items() for text in option)
+    lines = exprs(
+        file_path="concat('snapshot_date=', coalesce(string(snapshot_date), 'undated'), '/', md5(file_path), '.json')",
+        chunk_no="struct(warehouse_index, offer_index)",
+        content=rf"binary(concat(to_json(struct(*), map({options})), '\n'))",
+    )
+    if not write_files(records.select(lines), folder):
+        return records
+    reader = records.sparkSession.read.schema(records.schema).options(**_JSONL_OPTIONS, recursiveFileLookup=True)
+    return reader.json(folder).join(key_set(records, "file_path"), "file_path", "left_semi")
 
 
 def with_stock_totals(records: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """The raw tables and their declared schemas."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -9,6 +10,7 @@ from stallbook.functions.dates import folder_name
 from stallbook.functions.parsing import read_count, read_date
 from stallbook.functions.sql import exprs, literal
 from stallbook.operators.joins import union_all
+from stallbook.operators.latest import latest_per_key
 from stallbook.operators.nested import evaluate_once
 from stallbook.storage.store import Store
 
@@ -74,6 +76,8 @@ COLUMNS: dict[str, dict[str, str]] = {
 HAND_KEPT = ("warehouse_attributes", "product_codes", "product_models")
 # Downloads land in a folder named after their table, but for these.
 LANDING_FOLDERS = {"cogs_by_sku": "cogs"}
+# What a downloaded record needs in order to join its table.
+_ADMITTED = {"orders_stats": "id IS NOT NULL", "business_orders": "orderid IS NOT NULL"}
 
 
 def schema_of(table: str) -> str:
@@ -107,14 +111,57 @@ class RawTables:
     loaded_before: datetime | None = None
     lists: str | None = None
 
+    @classmethod
+    def of(cls, spark: SparkSession, data: "RawData") -> "RawTables":
+        """The tables in a folder, or `data` itself if it is tables already."""
+        return cls(spark, data) if isinstance(data, str) else data
+
     def __getitem__(self, table: str) -> DataFrame:
         rows = self._read(table, self.spark.read.schema(schema_of(table)))
         if "_loaded_at" not in COLUMNS[table]:
             return rows
-        if self.loads:
-            loaded = [name for name in self.loads.tables if f"{name}_".startswith(f"{table.upper()}_")]
-            rows = union_all([rows, *(_conform(self.loads.read(name), table) for name in loaded)])
-        return rows.where(f"_loaded_at < {literal(self.loaded_before)}") if self.loaded_before else rows
+        return self._visible(union_all([rows, self.downloaded(table)]) if self._loaded_tables(table) else rows)
+
+    @property
+    def history(self) -> "RawTables":
+        """The tables without the downloads loaded since."""
+        return replace(self, loads=None)
+
+    def pinned(self) -> dict[str, DataFrame]:
+        """The tables with their files listed now, so that everything read from them shows one state."""
+        return {table: self[table] for table in COLUMNS if table != "landing_files"}
+
+    def with_undeclared(self, table: str, *columns: str) -> DataFrame:
+        """The table with `_record_no` and further text `columns`, which only downloads can fill."""
+        return self._visible(union_all([self.history[table], self.downloaded(table, *columns)]))
+
+    def downloaded(self, table: str, *undeclared: str, after_version: int = 0) -> DataFrame:
+        """The records that loaded downloads add to the table."""
+        records = self._loaded(table, undeclared, after_version).where(_ADMITTED.get(table, "true"))
+        # Between files a delivery's own update time can decide. Within one, only its last record counts.
+        is_delivery = table == "business_orders"
+        return latest_per_key(records, ["orderid", "_source_file"], ["_record_no"]) if is_delivery else records
+
+    def rejected(self, table: str) -> DataFrame:
+        """Where the loaded records lie that cannot join the table: `_source_file` and `_record_no`."""
+        return self._loaded(table).where(f"NOT {_ADMITTED.get(table, 'true')}").select("_source_file", "_record_no")
+
+    def mark(self, now: datetime) -> dict:
+        """What a job that runs `now` has seen, to be stored with its result and given to `news` next time."""
+        return {"time": now.isoformat(), "version": self.loads.version if self.loads else 0}
+
+    def news(self, table: str, mark: dict) -> DataFrame:
+        """The records that came since `mark`, some of them twice.
+
+        A download is stamped with the time at which it landed, which can be long before it is loaded. So whatever
+        entered the store since counts as well.
+        """
+        entered = self._visible(self.downloaded(table, after_version=mark.get("version", 0)))
+        return union_all([self[table].where(f"_loaded_at >= {literal(datetime.fromisoformat(mark['time']))}"), entered])
+
+    def has_loaded(self, table: str, mark: dict) -> bool:
+        """Whether any download of the table entered the store since `mark`."""
+        return any(self.loads.has_grown(name, mark.get("version", 0)) for name in self._loaded_tables(table))
 
     def stored_columns(self, table: str) -> list[str]:
         """The columns that the table's files really have."""
@@ -125,6 +172,20 @@ class RawTables:
         stored = {name.lower() for name in self.stored_columns(table)}
         return [name for name in COLUMNS[table] if name not in stored]
 
+    def _visible(self, rows: DataFrame) -> DataFrame:
+        return rows.where(f"_loaded_at < {literal(self.loaded_before)}") if self.loaded_before else rows
+
+    def _loaded_tables(self, table: str) -> list[str]:
+        stored = self.loads.tables if self.loads else ()
+        return [name for name in stored if f"{name}_".startswith(f"{table.upper()}_")]
+
+    def _loaded(self, table: str, undeclared: Sequence[str] = (), after_version: int = 0) -> DataFrame:
+        columns = COLUMNS[table] | dict.fromkeys(undeclared, "string")
+        nulls = {name: f"CAST(NULL AS {sql_type})" for name, sql_type in columns.items()}
+        loaded = (self.loads.read(name, after_version=after_version) for name in self._loaded_tables(table))
+        shape = self.spark.range(1).select(exprs(**nulls, _record_no="bigint(NULL)")).where("false")
+        return union_all([shape, *(_conform(rows, table, columns) for rows in loaded)])
+
     def _read(self, table: str, reader: DataFrameReader) -> DataFrame:
         if self.lists and table in HAND_KEPT:
             return reader.csv(
@@ -133,12 +194,16 @@ class RawTables:
         return reader.parquet(f"{self.folder}/{table}.parquet")
 
 
-def _conform(loaded: DataFrame, table: str) -> DataFrame:
+# Where a query finds its input: the folder of the raw tables, or those together with the downloads loaded since.
+RawData = str | RawTables
+
+
+def _conform(loaded: DataFrame, table: str, declared: Mapping[str, str]) -> DataFrame:
     """The loaded all-text records that came from the table's folder, under its declared columns."""
     present = {name.lower() for name in loaded.columns}
     columns = {
         name: read_count(name) if sql_type == "bigint" else name
-        for name, sql_type in COLUMNS[table].items()
+        for name, sql_type in declared.items()
         if name in present
     }
     own = loaded.where(f"startswith(_source_file, '{LANDING_FOLDERS.get(table, table)}/')")

@@ -34,6 +34,10 @@ class Folder:
         found = self._system.globStatus(self._path) or ()
         return {status.getPath().toString(): status.getLen() for status in found if status.isFile()}
 
+    def size(self) -> int:
+        """The bytes of all files below the folder."""
+        return self._system.getContentSummary(self._path).getLength()
+
     def read_text(self, name: str) -> str:
         """The content of a small file."""
         stream = self._system.open(self._new_path(self._path, name))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from stallbook.functions.dates import month_text
-from stallbook.operators.joins import union_all
+from stallbook.operators.joins import key_set, union_all
 from stallbook.storage.scratch import materialize
 from stallbook.storage.store import UNPARTITIONED, Change, Store
 
@@ -18,16 +18,20 @@ def partitions_of(rows: DataFrame, partition_by: str) -> set[str]:
     return {row[0] for row in rows.selectExpr(partition_by).distinct().collect()}
 
 
-def restate(store: Store, table: str, rows: DataFrame, key: str, partition_by: str) -> Change:
+def restate(
+    store: Store, table: str, rows: DataFrame, key: str, partition_by: str, outdated: DataFrame | None = None
+) -> Change:
     """Stage `rows` in place of all stored rows that share their `key`, wherever those lie.
 
-    A key may come back with fewer rows, in another partition or with new columns.
+    A key may come back with fewer rows, in another partition or with new columns. A caller that has looked up the
+    `outdated` rows passes them, which spares a scan of all keys; they go even if `rows` lacks their key.
     """
     if table not in store:
         return store.stage(table, rows, partition_by)
     rows = materialize(rows, "restated")
-    keys = rows.select(key)
-    outdated = store.read(table).join(keys, key, "left_semi")
+    keys = key_set(rows if outdated is None else outdated, key)
+    if outdated is None:
+        outdated = store.read(table).join(keys, key, "left_semi")
     touched = partitions_of(union_all([rows, outdated]), partition_by) | {UNPARTITIONED}
     kept = store.read(table, touched).join(keys, key, "left_anti")
     return store.stage(table, union_all([rows, kept]), partition_by, replaces=touched)

@@ -6,13 +6,16 @@ so a job that stops half-way leaves the previous state intact and can simply be
 
 import json
 import threading
+from bisect import bisect_left
 from collections.abc import Collection
 from dataclasses import dataclass
+from functools import reduce
+from itertools import groupby
 from urllib.parse import quote, unquote, unquote_plus
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from stallbook.storage.folders import Folder, NewFolder
 from stallbook.storage.scratch import scratch_path
@@ -53,9 +56,9 @@ class Store:
         self._lock = threading.Lock()
         self._written: dict[str, NewFolder] = {}
         self._superseded: set[str] = set()
-        commits = self._log.names()
+        newest = _newest_version(self._log)
         empty = {"version": 0, "tables": {}, "properties": {}}
-        self._state = json.loads(self._log.read_text(commits[-1])) if commits else empty
+        self._state = json.loads(self._log.read_text(_commit_name(newest))) if newest else empty
 
     def __contains__(self, table: str) -> bool:
         return table in self._state["tables"]
@@ -70,16 +73,43 @@ class Store:
         """Values that jobs committed along with their data, such as the time of the last run."""
         return self._state["properties"]
 
-    def read(self, table: str, partitions: Collection[str] | None = None) -> DataFrame:
-        """The committed rows, or those of some partitions. Rows older than a column read null in it."""
+    @property
+    def version(self) -> int:
+        """The number of the newest commit."""
+        return self._state["version"]
+
+    def read(self, table: str, partitions: Collection[str] | None = None, after_version: int = 0) -> DataFrame:
+        """The committed rows, or those of some partitions or later commits. Older rows read null in a new column."""
+        entry = self._state["tables"][table]
+        return self._scan(StructType.fromJson(entry["schema"]), _folders(entry, partitions, after_version))
+
+    def read_labelled(self, table: str, label: str) -> DataFrame:
+        """The committed rows with their partition in the column `label`. A filter on it opens no other files."""
         entry = self._state["tables"][table]
-        folders = [folder for name, folder in entry["folders"] if partitions is None or name in partitions]
-        return self._scan(StructType.fromJson(entry["schema"]), folders)
+        schema = StructType([*StructType.fromJson(entry["schema"]), StructField(_PARTITION, StringType())])
+        writes = groupby(sorted(_folders(entry)), _location)
+        scans = [self._scan(schema, list(folders), basePath=f"{self.root}/{location}") for location, folders in writes]
+        rows = reduce(DataFrame.union, scans or [self._scan(schema, ())])
+        return rows.withColumn(label, F.url_decode(_PARTITION)).drop(_PARTITION)
+
+    def has_grown(self, table: str, after_version: int) -> bool:
+        """Whether a later commit wrote to `table`."""
+        return bool(_folders(self._state["tables"][table], after_version=after_version))
 
     def preview(self, change: Change) -> DataFrame:
         """The rows of a change that may not be committed yet."""
         return self._scan(change.schema, change.folders.values())
 
+    def preview_whole(self, change: Change, partitions: Collection[str] | None = None) -> DataFrame:
+        """What `read` would give for the change's table once the change is committed."""
+        entry = _apply(change, self._state["tables"].get(change.table), self.version + 1)
+        return self._scan(StructType.fromJson(entry["schema"]), _folders(entry, partitions))
+
+    def stored_bytes(self, change: Change) -> int:
+        """The size of the change's files."""
+        locations = set(map(_location, change.folders.values()))
+        return sum(Folder(self.spark, f"{self.root}/{location}").size() for location in locations)
+
     def stage(
         self,
         table: str,
@@ -105,11 +135,11 @@ class Store:
         """Make `changes` and `properties` visible together. Tables in `drop` start again from nothing."""
         with self._lock:
             tables = {name: entry for name, entry in self._state["tables"].items() if name not in drop}
+            version = self.version + 1
             for change in changes:
-                tables[change.table] = _apply(change, tables.get(change.table))
-            version = self._state["version"] + 1
+                tables[change.table] = _apply(change, tables.get(change.table), version)
             state = {"version": version, "tables": tables, "properties": self.properties | properties}
-            self._log.create_text(f"{version:012d}.json", json.dumps(state))
+            self._log.create_text(_commit_name(version), json.dumps(state))
             # A long-running writer clears its own old output, one commit late for the sake of open readers.
             for location in self._superseded & self._written.keys():
                 self._written.pop(location).remove()
@@ -125,22 +155,46 @@ class Store:
         """Add `rows` to `table`, along with any columns that are new to it."""
         self.commit(self.stage(table, rows, replaces=()))
 
-    def _scan(self, schema: StructType, folders: Collection[str]) -> DataFrame:
+    def _scan(self, schema: StructType, folders: Collection[str], **options: str) -> DataFrame:
         if not folders:
             return self.spark.createDataFrame([], schema).where("false")
-        return self.spark.read.schema(schema).parquet(*(f"{self.root}/{folder}" for folder in folders))
+        reader = self.spark.read.schema(schema).options(**options)
+        return reader.parquet(*(f"{self.root}/{folder}" for folder in folders))
+
 
+def _commit_name(version: int) -> str:
+    return f"{version:012d}.json"
 
-def _apply(change: Change, stored: dict | None) -> dict:
-    fields, folders = [], []
+
+def _newest_version(log: Folder) -> int:
+    """Commits are numbered without gaps, so a few probes find the newest however many there are."""
+    beyond = 1
+    while _commit_name(beyond) in log:
+        beyond *= 2
+    return bisect_left(range(1, beyond), True, beyond // 2, key=lambda version: _commit_name(version) not in log)
+
+
+def _apply(change: Change, stored: dict | None, version: int) -> dict:
+    fields, folders, versions = [], [], {}
     if stored and change.replaces is not None:
-        fields = StructType.fromJson(stored["schema"]).fields
+        fields, versions = StructType.fromJson(stored["schema"]).fields, stored.get("versions", {})
         folders = [(name, folder) for name, folder in stored["folders"] if name not in change.replaces]
     known = {field.name for field in fields}
     fields += [field for field in change.schema if field.name not in known]
-    return {"schema": StructType(fields).jsonValue(), "folders": [*folders, *change.folders.items()]}
+    folders += change.folders.items()
+    versions = {_location(folder): versions.get(_location(folder), version) for _, folder in folders}
+    return {"schema": StructType(fields).jsonValue(), "folders": folders, "versions": versions}
+
+
+def _folders(entry: dict, partitions: Collection[str] | None = None, after_version: int = 0) -> list[str]:
+    chosen = (folder for name, folder in entry["folders"] if partitions is None or name in partitions)
+    return [folder for folder in chosen if entry.get("versions", {}).get(_location(folder), 1) > after_version]
+
+
+def _location(folder: str) -> str:
+    """The folder of the write that a partition belongs to."""
+    return folder.partition(f"/{_PARTITION}=")[0]
 
 
 def _locations(state: dict) -> set[str]:
-    folders = (folder for entry in state["tables"].values() for _, folder in entry["folders"])
-    return {folder.partition(f"/{_PARTITION}=")[0] for folder in folders}
+    return {_location(folder) for entry in state["tables"].values() for folder in _folders(entry)}

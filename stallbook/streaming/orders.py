@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.functions.sql import exprs
+from stallbook.operators.joins import key_set
 from stallbook.plans.lines import with_allocated_fees, with_margin, with_order_fees, with_outcomes
 from stallbook.plans.orders import NESTED_COLUMNS, stage_lines, stage_orders
 from stallbook.plans.sales import SALES_MONEY, daily_sales
@@ -27,8 +28,8 @@ def follow_latest_orders(store: Store, downloads: DataFrame, interval: str | Non
 
 def upsert_orders(store: Store, batch: DataFrame) -> None:
     """Store the header of each order for which `batch` has a newer record."""
-    newer = _newer_than_stored(stage_orders(batch).drop(*NESTED_COLUMNS), store, LATEST_ORDERS)
-    store.commit(restate(store, LATEST_ORDERS, newer, "order_id", by_month("ordered_date")))
+    newer, outdated = _against_stored(stage_orders(batch).drop(*NESTED_COLUMNS), store, LATEST_ORDERS)
+    store.commit(restate(store, LATEST_ORDERS, newer, "order_id", by_month("ordered_date"), outdated))
 
 
 def follow_daily_sales(store: Store, downloads: DataFrame, costs: DataFrame, interval: str | None = None) -> DataFrame:
@@ -43,7 +44,7 @@ def restate_daily_sales(store: Store, costs: DataFrame, batch: DataFrame) -> Non
     The months that an order leaves are summed again too, which takes back its earlier figures and drops the
     groups that it emptied. Both tables change in one commit.
     """
-    newer = _newer_than_stored(stage_orders(batch), store, LIVE_LINES)
+    newer, outdated = _against_stored(stage_orders(batch), store, LIVE_LINES)
     # An order without lines keeps one empty row, or an older record could later bring its lines back.
     lines = with_allocated_fees(with_outcomes(stage_lines(with_order_fees(newer), keep_empty_orders=True)))
     kept = with_margin(lines, costs).selectExpr(
@@ -57,13 +58,19 @@ def restate_daily_sales(store: Store, costs: DataFrame, batch: DataFrame) -> Non
         *SALES_MONEY,
     )
     months = by_month("delivered_date")
-    restated = restate(store, LIVE_LINES, kept, "order_id", months)
+    restated = restate(store, LIVE_LINES, kept, "order_id", months, outdated)
     store.commit(restated, store.stage(LIVE_SALES, daily_sales(store.preview(restated)), months, restated.replaces))
 
 
-def _newer_than_stored(orders: DataFrame, store: Store, table: str) -> DataFrame:
+def _against_stored(orders: DataFrame, store: Store, table: str) -> tuple[DataFrame, DataFrame | None]:
+    """Those of `orders` that are newer than what is stored of them, and the stored rows that they outdate.
+
+    The table is scanned once, for the keys of the batch, and is not shuffled.
+    """
     if table not in store:
-        return orders
-    stored = store.read(table).select(exprs(stored_id="order_id", stored_version="struct(loaded_at, source_file)"))
+        return orders, None
+    stored = materialize(store.read(table).join(key_set(orders, "order_id"), "order_id", "left_semi"), "stored-orders")
+    versions = stored.select(exprs(stored_id="order_id", stored_version="struct(loaded_at, source_file)"))
     is_outdated = F.expr("order_id = stored_id AND struct(loaded_at, source_file) <= stored_version")
-    return orders.join(stored, is_outdated, "left_anti")
+    newer = orders.join(versions, is_outdated, "left_anti")
+    return newer, stored.join(newer.select("order_id"), "order_id", "left_semi")

@@ -16,6 +16,7 @@ LIVE_SHELVES = "live_shelves"
 MONTH_ENDS = "live_stock_by_month"
 STOCK_POSITION = "stock_position"
 
+_MONTH = by_month("snapshot_date")
 _UNITS = ("units_available", "units_freeze", "units_fit")
 
 
@@ -26,21 +27,23 @@ def follow_stock_position(store: Store, reports: DataFrame, interval: str | None
 
 
 def update_stock_position(store: Store, batch: DataFrame) -> None:
-    """Merge `batch` into the months that it touches, and derive every SKU's position again.
+    """Merge `batch` into the days that it touches, and derive every SKU's position again.
 
     A replaced download can move a SKU's last day backwards, so the winning rows are kept and not just their
     maxima. A summary per SKU and month stands in for the months that the batch leaves alone.
     """
-    months, touched = by_month("snapshot_date"), None
+    day, touched = "string(snapshot_date)", None
     counts = shelf_counts(batch).selectExpr(*SHELF, "sku", *_UNITS, *load_order(batch))
     if LIVE_SHELVES in store:
-        touched = partitions_of(counts, months)
+        touched = partitions_of(counts, day)
         counts = counts.unionByName(store.read(LIVE_SHELVES, touched))
-    shelves = store.stage(LIVE_SHELVES, latest_shelves(counts), months, touched)
+    shelves = store.stage(LIVE_SHELVES, latest_shelves(counts), day, touched)
 
-    summaries = _month_ends(store.preview(shelves).where("sku IS NOT NULL"))
+    months = sorted({name[: len("YYYY-MM")] for name in shelves.folders})
+    their_days = {f"{month}-{number:02d}" for month in months for number in range(1, 32)}
+    summaries = _month_ends(store.preview_whole(shelves, their_days).where("sku IS NOT NULL"))
     if touched is not None:
-        summaries = summaries.unionByName(store.read(MONTH_ENDS).where(f"NOT {one_of(months, sorted(touched))}"))
+        summaries = summaries.unionByName(store.read(MONTH_ENDS).where(f"NOT {one_of(_MONTH, months)}"))
     month_ends = store.stage(MONTH_ENDS, summaries)
     store.commit(shelves, month_ends, store.stage(STOCK_POSITION, _position(store.preview(month_ends))))
 
@@ -49,7 +52,7 @@ def _month_ends(shelves: DataFrame) -> DataFrame:
     """Per SKU and month: its last reported day with that day's units, and its last day with available units."""
     days = shelves.groupBy("sku", "snapshot_date").agg(*exprs(**{name: f"sum({name})" for name in _UNITS}))
     return (
-        days.groupBy(exprs("sku", month=by_month("snapshot_date")))
+        days.groupBy(exprs("sku", month=_MONTH))
         .agg(
             *exprs(
                 snapshot_date="max(snapshot_date)",
