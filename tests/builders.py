@@ -10,6 +10,7 @@ from xml.sax.saxutils import escape
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from stallbook.cli import main
 from stallbook.sources.tables import COLUMNS, schema_of
 
 _ARROW_TYPES = {
@@ -23,6 +24,11 @@ _ARROW_TYPES = {
 }
 
 
+def run(*arguments):
+    """A command's exit status."""
+    return main([str(argument) for argument in arguments])
+
+
 def utc(text):
     return datetime.fromisoformat(text).replace(tzinfo=UTC)
 
@@ -99,6 +105,14 @@ def shelf(day, sku, units, warehouse="North", loaded=None, **columns):
     }
 
 
+def loaded(**columns):
+    return columns | {"_loaded_at": utc("2026-02-01"), "_source_file": "export"}
+
+
+def card(sku, day="2026-01-01", **fields):
+    return loaded(snapshot_date=day, offer=json.dumps({"offerId": sku, **fields}))
+
+
 def download(path, content, landed="2026-07-16"):
     content = content.encode() if isinstance(content, str) else content
     return {"file_path": path, "landed_at": utc(landed), "content": content}

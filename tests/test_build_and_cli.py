@@ -4,23 +4,23 @@ import json
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from stallbook.cli import main
 from stallbook.jobs.build import CHECK_RESULTS, MODELS, Build
+from stallbook.plans import lines
+from stallbook.plans.layouts import MONTHS
 from stallbook.quality.checks import CheckFailed
+from stallbook.quality.promises import row_promises
 from stallbook.quality.suite import full_suite, publication_checks
 from stallbook.queries.plain_sql import statements
+from stallbook.queries.quality import declared_test_suite, full_model_build
 from stallbook.settings import Settings
 from stallbook.sources.tables import RawTables
 from stallbook.storage.store import Store
-from tests.builders import item, land, order, shelf, workbook, write_table, write_tables
+from tests.builders import item, land, order, run, shelf, workbook, write_table, write_tables
 from tests.comparing import assert_same_rows, duck, tuples
 
 
-def run(*arguments):
-    return main([str(argument) for argument in arguments])
-
-
 @pytest.fixture(scope="module")
 def build(spark, messy_dir, tmp_path_factory):
     session = spark.newSession()
@@ -40,7 +40,7 @@ def test_build_records_every_check_and_stores_the_failures(build):
     }
     assert tuples(build.store.read(CHECK_RESULTS)) == sorted(build.results)
     assert {model.name for model in MODELS if model.stored_as == "table"} <= set(build.store.tables)
-    for model, checks in publication_checks(Settings()).items():
+    for model, checks in [*publication_checks(Settings()).items(), *row_promises(Settings()).items()]:
         assert all(results[model, check.name].status != "error" for check in checks)
     stored = build.store.read("findings_order_lines_staged").where("check_name = 'line_sku_filled'")
     assert stored.count() == results["order_lines_staged", "line_sku_filled"].failing_rows > 0
@@ -53,6 +53,34 @@ def test_a_built_store_answers_sql_in_another_session(build, messy_dir, tmp_path
     assert pq.read_table(tmp_path / "out").to_pylist() == [{"n": rows["stock_sku_daily_fact"]}]
 
 
+@pytest.mark.parametrize("name", [name for name in MONTHS if name.endswith("_fact")])
+def test_a_query_for_one_month_opens_only_its_files(build, name):
+    rows = build.raw.spark.table(name)
+    month = rows.where("month != 'undated'").selectExpr("max(month)").first()[0]
+    scan = rows.where(F.col("month") == month)._jdf.queryExecution().sparkPlan().collectLeaves().head()
+    own_files = [path for path in rows.inputFiles() if f"={month}/" in path]
+    assert scan.selectedPartitions().totalNumberOfFiles() == len(own_files) < len(rows.inputFiles())
+
+
+def test_a_broken_model_blocks_the_build_and_stops_its_dependants_if_strict(spark, tmp_path, monkeypatch):
+    def with_wrong_estimates(*frames, sound=lines.with_margin):
+        return sound(*frames).withColumn("cogs_estimated", F.expr("cogs + 1"))
+
+    monkeypatch.setattr(lines, "with_margin", with_wrong_estimates)
+    session, folder = spark.newSession(), write_tables(tmp_path / "data", orders_stats=[order(1, [item()])])
+    blocking = tuples(declared_test_suite(session, folder).where("blocks_build"), "model", "check_name")
+    assert {("order_lines_fact", "cogs_estimated"), ("sales_daily_fact", "estimate_is_part_of_cogs")} <= set(blocking)
+    with pytest.raises(CheckFailed, match="cogs_estimated"):
+        declared_test_suite(session, folder, str(tmp_path / "store"), strict=True)
+    gated = Store(session, str(tmp_path / "store"))
+    assert "inventory_daily_fact" in gated and "sales_daily_fact" not in gated
+
+
+def test_a_build_of_empty_tables_lists_every_model(spark, tmp_path):
+    listed = tuples(full_model_build(spark.newSession(), write_tables(tmp_path)))
+    assert listed == sorted((model.name, model.layer, model.stored_as, 0) for model in MODELS)
+
+
 def test_an_error_skips_the_dependants_and_only_those(spark, store, tmp_path):
     folder = write_tables(tmp_path / "data", orders_stats=[order(1, [item(sku=None)])])
     chosen = ["order_lines_staged", "sales_daily_fact", "calendar_dimension"]
@@ -72,10 +100,10 @@ def test_a_resumed_build_writes_only_what_the_stopped_one_did_not(spark, store,
         ).run()
         return target.read("calendar_dimension").inputFiles()
 
-    def stop_at_turnover(table, rows, stage=store.stage):
+    def stop_at_turnover(table, *rest, stage=store.stage):
         if table == "turnover_monthly_fact":
             raise OSError("stopped")
-        return stage(table, rows)
+        return stage(table, *rest)
 
     monkeypatch.setattr(store, "stage", stop_at_turnover)
     with pytest.raises(OSError, match="stopped"):
@@ -110,7 +138,8 @@ def test_loaded_downloads_reach_the_order_fact(spark, store, tmp_path):
     assert tuples(Store(spark, store.root).read("order_lines_fact"), "written_in_run", "cogs") == [(1, 0), (1, 0)]
     assert run("drift", "--landing", landing, "--data", data, "--check") == 1
     assert run("load", "--landing", landing, "--store", store.root) == 0
-    assert run("audit-orders", *places) == 1
+    assert run("audit-orders", *places, "--output", tmp_path / "stale") == 1
+    assert sorted(pq.read_table(tmp_path / "stale")["order_id"].to_pylist()) == [1, 2]
     assert run("update-orders", *places, "--full-refresh") == 0
     fact = Store(spark, store.root).read("order_lines_fact")
     assert tuples(fact, "order_id", "fee_total", "cogs") == [(1, 5, 0), (2, 0, 30)]

@@ -3,18 +3,24 @@
 from collections import defaultdict
 from dataclasses import replace
 from datetime import date, timedelta
+from functools import partial
+from pathlib import Path
 
 import pytest
 
 from stallbook.jobs.incremental import ORDER_FACT, update_catalogue_history, update_order_fact
+from stallbook.jobs.load import load_downloads
+from stallbook.plans.catalogue import stage_offers
 from stallbook.plans.models import Models
 from stallbook.quality.reconciliation import stale_fact_rows
 from stallbook.queries.orders import order_lines_fact_incremental
 from stallbook.queries.plain_sql import standalone, statements
 from stallbook.queries.quality import fact_staleness_audit
+from stallbook.settings import Settings
 from stallbook.sources.tables import RawTables
 from stallbook.storage.store import Store
-from tests.builders import cost, delivery, item, order, utc, write_tables
+from stallbook.streaming.orders import upsert_orders
+from tests.builders import card, cost, delivery, download, item, order, raw_frame, utc, write_tables
 from tests.comparing import assert_same_rows, duck, records, tuples
 
 
@@ -120,3 +126,53 @@ def test_catalogue_history_is_the_same_however_the_snapshots_are_portioned(spark
     ):
         history = update_catalogue_history(store, offers, through)
     assert_same_rows(history.toArrow(), duck(messy_dir).sql(statements()["catalogue_version_history"]).to_arrow_table())
+
+
+def test_a_repaired_snapshot_takes_back_its_false_deletions(spark, store):
+    broken = [card(sku, f"2026-01-0{day}") for day in (1, 2, 3) for sku in "AB" if (day, sku) != (2, "B")]
+    for cards, versions in [(broken, 4), ([*broken, card("B", "2026-01-02")], 2)]:
+        history = update_catalogue_history(store, stage_offers(raw_frame(spark, "offer_mappings", cards)))
+        assert history.count() == versions
+    assert tuples(history, "sku", "valid_to", "version_no") == [("A", None, 1), ("B", None, 1)]
+
+
+def test_a_cost_file_that_is_loaded_after_a_run_restates_all_orders(spark, store, tmp_path):
+    orders = [order(1, [item("A")], day="2025-02-01"), order(2, [item("A")])]
+    folder = write_tables(tmp_path / "data", orders_stats=orders, cogs_by_sku=[cost("A", "2025-01-01", None, "100")])
+    raw = RawTables(spark, folder, loads=store)
+    edition = download("cogs/1/by_sku.csv", "sku,valid_from,unit_cost\nA,2025-01-01,999", "2026-07-16T08:00")
+    update_order_fact(store, raw, Settings(now=utc("2026-07-16T09:00")))
+    load_downloads(store, raw_frame(spark, "landing_files", [edition]))
+    for hour, runs in [(11, (2, 2)), (12, (2, 3))]:
+        fact = update_order_fact(store, raw, Settings(now=utc(f"2026-07-16T{hour}:00")))
+        assert tuples(fact, "order_id", "unit_cost", "written_in_run") == [(1, 999, runs[0]), (2, 999, runs[1])]
+
+
+def test_a_second_call_does_not_replay_past_runs(spark, store, tmp_path):
+    orders = [order(1, [item()]), order(1, [item()], [("FEE", 3)], loaded="2026-06-01")]
+    folder = write_tables(tmp_path / "data", orders_stats=orders)
+    for _ in range(2):
+        assert tuples(order_lines_fact_incremental(spark, folder, store.root), "fee_total", "written_in_run") == [(3, 3)]
+
+
+def shuffled_bytes(spark, job):
+    """The size of the shuffle files that `job` leaves."""
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+    first = spark._jsc.sc().newShuffleId()
+    job()
+    files = (path for folder in folders for path in Path(folder).glob("*/shuffle_*.data"))
+    return sum(path.stat().st_size for path in files if int(path.name.split("_")[1]) > first)
+
+
+def test_a_small_batch_shuffles_no_more_against_ten_times_the_history(spark, tmp_path):
+    recent, volumes = [order(0, [item()], day="2026-07-01", loaded="2026-07-02")], []
+    for size in (2000, 20_000):
+        history = [order(7919 * n, [item()], day="2025-02-01") for n in range(1, size)] + recent
+        raw, store = RawTables(spark, write_tables(tmp_path / str(size), orders_stats=history)), Store(spark)
+        update_order_fact(store, raw)
+        upsert_orders(store, raw["orders_stats"])
+        batch = raw_frame(spark, "orders_stats", [recent[0] | {"_loaded_at": utc("2026-07-03")}])
+        jobs = (partial(update_order_fact, store, raw), partial(upsert_orders, store, batch))
+        volumes += [shuffled_bytes(spark, job) for job in jobs]
+    # The keys of the larger history alone would take over 60,000 bytes.
+    assert max(volumes) < 10_000

@@ -118,6 +118,17 @@ def test_morning_job_stages_downloads_over_history_and_can_be_repeated(spark, st
     assert "NEW_COLUMN" in Store(spark, store.root).read("STOCK_REPORTS_STOCKS_ON_WAREHOUSES").columns
 
 
+def test_a_second_morning_rewrites_only_the_months_with_news(spark, store, morning_dir):
+    def files_after(day):
+        report = {f"stock_reports/{day}/{day}/stocks_on_warehouses.csv": "shop_sku,warehouse,valid\nA,North,2"}
+        refresh.refresh_snapshots(store, morning_dir, downloads(spark, report))
+        return [store.read("stock_levels_staged", {month}).inputFiles() for month in ("2026-06", "2026-07")]
+
+    (old_june, old_july), (june, july) = files_after("2026-06-30"), files_after("2026-07-16")
+    assert june == old_june != [] and july != old_july
+    assert store.read("stock_levels_staged").count() == 8
+
+
 def test_morning_job_goes_on_after_a_failed_step(spark, store, morning_dir):
     Path(morning_dir, "offer_mappings.parquet").write_text("no longer Parquet")
     with pytest.raises(RuntimeError, match="publish offers_staged"):

@@ -75,6 +75,16 @@ def test_lookup_join_gives_the_same_rows_broadcast_or_salted(request, session, i
     assert tuples(joined) == [(i, key, names.get(key)) for i, key in enumerate(keys)]
 
 
+def test_a_lookup_is_judged_by_its_own_decoded_size(spark):
+    def plan(lookup):
+        joined = join_lookup(spark.range(10**9).selectExpr("id", "id % 3 AS k"), lookup, ["k"], "id")
+        return joined._jdf.queryExecution().executedPlan().toString()
+
+    compressible = materialize(spark.range(20_000).selectExpr("id AS k", "repeat('x', 5000) AS text"), "wide")
+    assert "BroadcastExchange" not in plan(compressible)
+    assert "hashpartitioning" not in plan(spark.range(5 * 10**6).selectExpr("id % 3 AS k").groupBy("k").count())
+
+
 def test_salting_spreads_a_hot_key_over_tasks(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")

@@ -6,6 +6,7 @@ from types import SimpleNamespace
 import pytest
 
 from stallbook.storage.files import list_files, task_folder, with_content, write_files
+from stallbook.storage.folders import Folder
 from stallbook.storage.restate import restate
 from stallbook.storage.scratch import materialize, scratch_path, scratch_scope
 from stallbook.storage.store import Store
@@ -43,6 +44,13 @@ def test_older_rows_read_null_in_a_new_column(spark, store):
     assert tuples(store.read("odd name/[1]")) == [(0, None), (1, "x")]
 
 
+def test_the_newest_commit_is_found_without_listing_them(spark, store, monkeypatch):
+    monkeypatch.delattr(Folder, "names")
+    for run in range(1, 12):
+        store.commit(run=run)
+        assert Store(spark, store.root).properties == {"run": run}
+
+
 def test_a_second_writer_is_refused(spark, store):
     other = Store(spark, store.root)
     store.commit(run=1)
