@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from stallbook.functions.sql import exprs
 from stallbook.llm import arrays
 from stallbook.llm.components import connected_components
-from stallbook.llm.groups import with_group
+from stallbook.llm.groups import may_be_among, with_group
 from stallbook.llm.lsh_forest import Forest, shared_nodes
 from stallbook.llm.words import CHAIN, Words
 from stallbook.storage.scratch import materialize
@@ -83,8 +83,10 @@ class JaccardJoin:
 
     def keep_one_per_class(self, docs: DataFrame) -> DataFrame:
         """The rows of `docs` without those whose class has a smaller id."""
-        surplus = self.classes(docs).where("class_id < doc_id")
-        return docs.join(surplus, docs["doc_id"] == surplus["doc_id"], "left_anti")
+        surplus = materialize(self.classes(docs).where("class_id < doc_id").select("doc_id"), "surplus")
+        is_suspect = may_be_among(surplus)
+        cleared = docs.where(is_suspect).join(surplus.hint("merge"), docs["doc_id"] == surplus["doc_id"], "left_anti")
+        return docs.where(~is_suspect).union(cleared)
 
     def _sketches(self, docs: DataFrame) -> DataFrame:
         sketch = arrays.per_text(partial(_sketch, self.ngram, self.forest), _SKETCH)
@@ -100,7 +102,9 @@ class JaccardJoin:
         nodes = materialize(shared_nodes(self.forest, distinct, self.threshold, self.recall), "nodes")
         seats = materialize(self._seats(nodes, distinct.drop("signature")), "seats")
 
-        texts = _identified(docs).join(seats.withColumnRenamed("text_hash", "wanted"), "doc_id")
+        needed = _identified(docs).where(may_be_among(seats))
+        texts = needed.join(seats.withColumnRenamed("text_hash", "wanted").hint("merge"), "doc_id")
+        # The wanted hash is the least under its id. Spark would make a join key of an equality, and shuffle again.
         visitors = texts.where("text_hash <= wanted").join(_visits(nodes, seats), "doc_id")
         tile, side = "xxhash64(least(cell, other), greatest(cell, other))", "int(cell > other) - int(cell < other)"
         rows = visitors.select(exprs("doc_id", "copies", "text", tile=tile, side=side))
