@@ -2,22 +2,21 @@
 
 import json
 import os
-from functools import cached_property
-from itertools import chain
+from functools import cached_property, partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column
 from tokenizers import Tokenizer
 
-from stallbook.llm.arrays import MB, binaries, bounds_of, per_text, raw_bytes, shards, stretches, sums_between
+from stallbook.llm.arrays import MB, binaries, bounds_of, per_text, raw_bytes, sums_between
 from stallbook.llm.words import byte_kinds
 
 _DEFAULT_FILE = "byte_bpe_50k.json"
-# The longer a shard, the more of its words are repeats that need no encoding.
-_SHARD_BYTES = 48 * MB
+_SHARD_BYTES = 4 * MB
+_REMEMBERED_PIECES = 2**19
+_PIECES_PER_CALL = 128
 
 # The first bytes of Unicode's other blanks (C2, E1 to E3) are left out, since a cut beside those is not safe.
 _LETTER, _SIGN, _SPACE, _OTHER_SCRIPT = 1, 2, 3, 4
@@ -35,8 +34,12 @@ class Vocabulary:
         self._definition = Path(path or Path(os.environ["TOKENIZER_DIR"], _DEFAULT_FILE)).read_text(encoding="utf-8")
         self._encodes_by_word = _encodes_by_word(json.loads(self._definition))
         self.end_id = end_id
-        self.size = 1 + max(end_id, *Tokenizer.from_str(self._definition).get_vocab().values())
+        ids = Tokenizer.from_str(self._definition).get_vocab()
+        self.size = 1 + max(end_id, *ids.values())
         self.dtype = np.dtype("<u2" if self.size <= 2**16 else "<u4")
+        # A byte-level vocabulary spells each byte as one character.
+        self._token_bytes = np.bincount(list(ids.values()), list(map(len, ids))).astype(np.uint16)
+        self._remembered: tuple[pa.Array, pa.LargeListArray] | None = None
 
     def ids(self) -> Column:
         """The ids of `text` and the end id, as bytes of `dtype`."""
@@ -47,32 +50,45 @@ class Vocabulary:
         return per_text(self._count, "long", _SHARD_BYTES)
 
     def _ids(self, texts: pa.Array) -> pa.Array:
-        encoded, parts = self._encode(texts)
-        lengths, packed = np.diff(encoded.offsets), []
-        for pieces, bounds in parts:
-            counts = sums_between(lengths[pieces], bounds)
-            ids = np.insert(encoded.take(pieces).flatten().to_numpy(), np.cumsum(counts), self.end_id)
-            packed.append(binaries(ids, bounds_of(counts + 1) * self.dtype.itemsize))
-        return pa.concat_arrays(packed).cast(pa.binary())
+        encoded, pieces, bounds = self._encode(texts)
+        counts = sums_between(np.diff(encoded.offsets)[pieces], bounds)
+        ids = np.insert(encoded.take(pieces).flatten().to_numpy(), np.cumsum(counts), self.end_id)
+        return binaries(ids, bounds_of(counts + 1) * self.dtype.itemsize).cast(pa.binary())
 
     def _count(self, texts: pa.Array) -> pa.Array:
-        encoded, parts = self._encode(texts)
-        lengths = np.diff(encoded.offsets)
-        return pa.array(np.concatenate([sums_between(lengths[pieces], bounds) + 1 for pieces, bounds in parts]))
-
-    def _encode(self, texts: pa.Array) -> tuple[pa.LargeListArray, list[tuple[np.ndarray, np.ndarray]]]:
-        """The ids of each distinct piece and, for every few texts, their pieces' numbers and each text's share."""
-        pieces, bounds = zip(*map(_cut_between_words if self._encodes_by_word else _uncut, shards(texts)))
-        numbered = pa.chunked_array(pieces).dictionary_encode().combine_chunks()
-        distinct = numbered.dictionary
-        ids, lengths = [np.zeros(0, self.dtype)], []
-        for start, stop in stretches(pc.binary_length(distinct), MB // 16):
-            strings = [piece.decode(errors="replace") for piece in distinct[start:stop].to_pylist()]
-            found = [one.ids for one in self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
-            lengths += map(len, found)
-            ids.append(np.fromiter(chain.from_iterable(found), self.dtype))
-        numbers = np.split(numbered.indices.to_numpy(), np.cumsum([len(part) for part in pieces[:-1]], dtype=int))
-        return pa.LargeListArray.from_arrays(bounds_of(lengths), np.concatenate(ids)), list(zip(numbers, bounds))
+        encoded, pieces, bounds = self._encode(texts)
+        return pa.array(sums_between(np.diff(encoded.offsets)[pieces], bounds) + 1)
+
+    def _encode(self, texts: pa.Array) -> tuple[pa.LargeListArray, np.ndarray, np.ndarray]:
+        """The ids of each distinct piece, the number of every piece of `texts`, and each text's share of them.
+
+        Most words of a text have occurred before, so a task remembers its recent pieces and encodes only new ones.
+        """
+        texts = _valid_utf8(texts)
+        if not self._encodes_by_word:
+            whole = self._tokenize(texts.fill_null(""))
+            return whole, np.arange(len(texts)), np.arange(len(texts) + 1)
+        pieces, bounds = _cut_between_words(texts)
+        known, encoded = self._remembered or (pieces[:0], self._tokenize_pieces(pieces[:0]))
+        numbered = pa.concat_arrays([known, pieces]).dictionary_encode()
+        encoded = pa.concat_arrays([encoded, self._tokenize_pieces(numbered.dictionary[len(known) :])])
+        is_full = len(encoded) > _REMEMBERED_PIECES or numbered.dictionary.nbytes > 4 * _SHARD_BYTES
+        self._remembered = None if is_full else (numbered.dictionary, encoded)
+        return encoded, numbered.indices.to_numpy()[len(known) :], bounds
+
+    def _tokenize_pieces(self, pieces: pa.Array) -> pa.LargeListArray:
+        """A piece that a space leads can follow any other, so they go in rows and are told apart by their lengths."""
+        raw, offsets = raw_bytes(pieces)
+        opens_row = ~_leads_word(np.frombuffer(raw.translate(_KINDS), np.uint8))[offsets]
+        opens_row[:-1] |= np.diff(offsets) == 1
+        opens_row[::_PIECES_PER_CALL] = True
+        ids = self._tokenize(binaries(raw, offsets[opens_row]).cast(pa.large_string())).values.to_numpy()
+        return pa.LargeListArray.from_arrays(np.searchsorted(bounds_of(self._token_bytes[ids]), offsets), ids)
+
+    def _tokenize(self, texts: pa.Array) -> pa.LargeListArray:
+        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
+        ids = [np.array(encode([text])[0].ids, self.dtype) for text in texts.to_pylist()]
+        return pa.array(ids, pa.large_list(pa.from_numpy_dtype(self.dtype)))
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -97,18 +113,27 @@ def _encodes_by_word(definition: dict) -> bool:
     )
 
 
+def _valid_utf8(texts: pa.Array) -> pa.Array:
+    try:
+        texts.validate(full=True)
+    except pa.ArrowInvalid:
+        return pa.array([(text or b"").decode(errors="replace") for text in texts.cast(pa.binary()).to_pylist()])
+    return texts
+
+
+def _leads_word(kind: np.ndarray) -> np.ndarray:
+    """For each position and the end: whether it holds a space that something visible follows."""
+    leads = np.zeros(len(kind) + 1, bool)
+    leads[:-2] = (kind[:-1] == _SPACE) & (kind[1:] != _SPACE) & (kind[1:] != 0)
+    return leads
+
+
 def _cut_between_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """Cut before the space that leads a word, and between a letter and a following digit or sign."""
     raw, text_starts = raw_bytes(texts)
     kind = np.frombuffer(raw.translate(_KINDS), np.uint8)
-    this, following = kind[:-1], kind[1:]
-    is_cut = np.zeros(len(raw) + 1, bool)
-    is_cut[:-2] = (this == _SPACE) & (following != _SPACE) & (following != 0)
-    is_cut[1:-1] |= (this == _LETTER) & (following == _SIGN)
+    is_cut = _leads_word(kind)
+    is_cut[1:-1] |= (kind[:-1] == _LETTER) & (kind[1:] == _SIGN)
     is_cut[text_starts] = True
     cuts = np.flatnonzero(is_cut)
-    return binaries(raw, cuts).cast(pa.binary()), np.searchsorted(cuts, text_starts)
-
-
-def _uncut(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    return texts.cast(pa.binary()).fill_null(b""), np.arange(len(texts) + 1)
+    return binaries(raw, cuts), np.searchsorted(cuts, text_starts)
