@@ -51,7 +51,9 @@ def write_token_files(
         raise FileExistsError(folder)
     target = task_folder(spark, folder)
     with scratch_scope(spark):
-        tokenized = materialize(docs.select(F.col("doc_id").cast("long"), vocabulary.ids().alias("ids")), "token-ids")
+        rows = docs.select(F.col("doc_id").cast("long"), vocabulary.ids().alias("ids"))
+        # The default codec only finds repeats, and token ids have few of those.
+        tokenized = materialize(rows, "token-ids", compression="zstd")
         code = HuffmanCode.from_counts(_count_ids(tokenized, vocabulary), max_bits)
         with target.create("code.bin") as stream:
             stream.write(code.lengths.tobytes())
