@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import logging
+import re
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 from datetime import UTC, date, datetime, timedelta
@@ -190,9 +191,10 @@ def follow_stock(spark: SparkSession, args: Args) -> None:
 
 def sql(spark: SparkSession, args: Args) -> None:
     """Run a SQL statement on the models of a built store."""
-    raw = _raw_with_loads(spark, args)
-    register_views(raw, raw.loads, args.settings)
-    _deliver(spark.sql(args.statement), args.output)
+    # The views read scratch tables that go when the command ends, so they get a session of their own.
+    raw = _raw_with_loads(spark.newSession(), args)
+    register_views(raw, raw.loads, args.settings, only=re.findall(r"\w+", args.statement.lower()))
+    _deliver(raw.spark.sql(args.statement), args.output)
 
 
 def query(spark: SparkSession, args: Args) -> None:

@@ -203,11 +203,14 @@ class Build:
         return run_checks(self.store, self._models, {name: checks}, f"findings_{name}")
 
 
-def register_views(raw: RawTables, store: Store, settings: Settings = Settings()) -> None:
-    """Make a built store queryable by SQL in another session: its tables, and the views on top of them."""
+def register_views(
+    raw: RawTables, store: Store, settings: Settings = Settings(), only: Collection[str] | None = None
+) -> None:
+    """Make a built store queryable by SQL in another session: its tables and the views on top, or `only` some."""
     models = _stored_models(raw, store, settings)
     for model in MODELS:
-        _register(model, models, store)
+        if only is None or model.name in only:
+            _register(model, models, store)
 
 
 def _register(model: Model, models: Models, store: Store) -> None:
