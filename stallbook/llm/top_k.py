@@ -8,10 +8,12 @@ The dimensions are cut into m slices, each a list of partial scores that no task
 3. The scores of the rest are resolved exactly, and ranked.
 
 Ties go to the smaller `vec_id`, and a query is not its own candidate. A shorter vector is padded with zeros. Rows
-without an id take no part, and of rows that share an id the least vector counts.
+without an id take no part, and of rows that share an id the least vector counts. If a score could overflow 64
+bits, the vectors long enough to cause that (over three billion) take no part either.
 """
 
-from collections.abc import Iterator
+import math
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -25,7 +27,8 @@ from stallbook.llm.arrays import MB, ranges, stretches
 from stallbook.storage.scratch import materialize, scratch_path, scratch_scope
 
 _RANKED = "query_id long, rank int, vec_id long, score long"
-_NO_CUTOFF = -(2**62)
+_NO_CUTOFF = -(2**63 - 1)
+_MAX_SCORE = 0.999 * 2**63
 _QUERIES_AT_ONCE = 128
 _SQUARES = "aggregate({}, 0D, (total, x) -> total + double(x) * x)"
 
@@ -33,10 +36,10 @@ _SQUARES = "aggregate({}, 0D, (total, x) -> total + double(x) * x)"
 def quantize(embeddings: DataFrame, scale: int = 256) -> DataFrame:
     """`vec_id`, and as `vector` the integers floor(`scale` * x) of `embedding`.
 
-    Vectors that are null or hold a null or non-finite value are left out. So are those longer than 2^30 after
-    scaling, whose scores would not fit 64 bits.
+    Vectors that are null or hold a null or non-finite value are left out. So are those with an integer that
+    would not fit 64 bits.
     """
-    is_usable = f"{_SQUARES.format('embedding')} * {scale}D * {scale} <= {2**60}D"
+    is_usable = f"forall(embedding, x -> abs({scale} * double(x)) <= {_MAX_SCORE})"
     vector = f"transform(embedding, x -> floor({scale} * double(x)))"
     return embeddings.where(is_usable).select(exprs(vec_id="bigint(vec_id)", vector=vector))
 
@@ -54,13 +57,9 @@ def top_inner_products(
     with scratch_scope(spark):
         # Of equal vectors only the first k + 1 can ever be ranked: k, and one that may be the query itself.
         candidates = materialize(_first(_one_per_id(vectors), k + 1, "vector", "vec_id").drop("rank"), "vectors")
-        queries = materialize(_one_per_id(queries), "queries")
+        queries, candidates = _without_overflow(materialize(_one_per_id(queries), "queries"), candidates)
         width = -(-(candidates.selectExpr("max(size(vector))").first()[0] or 1) // slices)
-        sliced = candidates.selectExpr("*", f"explode(sequence(0, {slices - 1})) AS slice_no")
-        part = f"slice(vector, slice_no * {width} + 1, {width})"
-        rest = f"filter(vector, (x, i) -> i DIV {width} <> slice_no)"
-        lists = sliced.select(exprs("vec_id", "slice_no", vector=part, rest=f"sqrt({_SQUARES.format(rest)})"))
-        lists = materialize(lists, "slices", partition_by="slice_no")
+        lists = materialize(_sliced(candidates, slices, width), "slices", partition_by="slice_no")
 
         blocks = max(1, -(-queries.count() * 8 * (width * slices + 4 * max(gathered, k)) // block_bytes))
         for block_no in range(blocks):
@@ -109,6 +108,20 @@ def _one_per_id(vectors: DataFrame) -> DataFrame:
     return vectors.where("vec_id IS NOT NULL").groupBy("vec_id").agg(*exprs(vector="min(vector)"))
 
 
+def _without_overflow(*sides: DataFrame) -> Sequence[DataFrame]:
+    squares = _SQUARES.format("vector")
+    longest = [side.selectExpr(f"sqrt(coalesce(max({squares}), 0))").first()[0] for side in sides]
+    return sides if math.prod(longest) <= _MAX_SCORE else [side.where(f"{squares} <= {_MAX_SCORE}") for side in sides]
+
+
+def _sliced(vectors: DataFrame, slices: int, width: int) -> DataFrame:
+    """A row for each vector and slice, with the length of the `rest` of the vector."""
+    part = f"slice(vector, slice_no * {width} + 1, {width})"
+    rest = f"filter(vector, (x, i) -> i DIV {width} <> slice_no)"
+    numbered = vectors.selectExpr("*", f"explode(sequence(0, {slices - 1})) AS slice_no")
+    return numbered.select(exprs("vec_id", "slice_no", vector=part, rest=f"sqrt({_SQUARES.format(rest)})"))
+
+
 def _first(rows: DataFrame, count: int, per: str, order: str) -> DataFrame:
     """The first rows of each group, with their `rank`. Spark applies the limit before the shuffle as well."""
     ranked = rows.select(exprs("*", rank=f"row_number() OVER (PARTITION BY {per} ORDER BY {order})"))
@@ -157,8 +170,8 @@ def _entries_over_threshold(
     block: Broadcast, cutoffs: Broadcast, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     (query_ids, matrix), (kth_score, kth_id) = block.value, cutoffs.value
-    slices, squares = matrix.shape[1], (matrix**2).sum(axis=2)
-    query_rest = np.sqrt(squares.sum(axis=1, keepdims=True) - squares)
+    slices, squares = matrix.shape[1], (matrix.astype(float) ** 2).sum(axis=2)
+    query_rest = np.sqrt(squares @ (1 - np.eye(slices)))
     for slice_no, first, rows, scores in _partial_scores(matrix, batches):
         asked, at = np.nonzero(scores >= kth_score[first : first + len(scores), None] // slices)
         score, query, ids = scores[asked, at], first + asked, rows["vec_id"].to_numpy()[at]

@@ -1,6 +1,7 @@
 """The three-phase search against the scores of all pairs."""
 
 import math
+from operator import mul
 
 import duckdb
 import numpy as np
@@ -20,7 +21,7 @@ def quantized(spark, rows):
 def best_by_hand(rows, every, k):
     vectors = {vec_id: [math.floor(256 * x) for x in embedding] for vec_id, embedding in sorted(rows)}
     for query_id in (vec_id for vec_id in vectors if vec_id % every == 0):
-        scores = {n: sum(a * b for a, b in zip(vectors[query_id], other)) for n, other in vectors.items() if n != query_id}
+        scores = {n: sum(map(mul, vectors[query_id], other)) for n, other in vectors.items() if n != query_id}
         for rank, vec_id in enumerate(sorted(scores, key=lambda n: (-scores[n], n))[:k], start=1):
             yield query_id, rank, vec_id, scores[vec_id]
 
@@ -37,11 +38,17 @@ def test_ties_zeros_and_a_vector_that_fills_a_third(spark, options):
 
 def test_odd_vectors_and_fewer_candidates_than_k(spark):
     usable = [(0, [3e6 + 0.004, -1.0]), (1, [-3e6 - 0.012, 0.3, 9.0]), (2, []), (3, [-0.001])]
-    unusable = [(4, None), (5, [1.0, None]), (6, [math.nan]), (7, [-math.inf]), (8, [1e30]), (None, [1.0])]
+    unusable = [(4, None), (5, [1.0, None]), (6, [math.nan]), (7, [-math.inf]), (8, [1e30]), (9, [1e9]), (None, [1.0])]
     table = quantized(spark, [*usable, usable[1], *unusable])
     assert tuples(top_k.top_inner_products(table, table)) == list(best_by_hand(usable, 1, 5))
 
 
+def test_a_huge_vector_takes_part_while_its_scores_fit(spark):
+    rows = [(0, [0.999, -0.5]), (1, [1e13 + 0.004, 3.0]), (2, [1e13, 3.0]), (3, [-1e13, 0.0])]
+    table = quantized(spark, rows)
+    assert tuples(top_k.top_inner_products(table.where("vec_id = 0"), table, 2)) == list(best_by_hand(rows, 9, 2))
+
+
 def test_empty_tables(spark):
     some = quantized(spark, [(1, [1.0])])
     assert top_k.top_inner_products(some, some.limit(0)).count() == 0
