@@ -68,6 +68,24 @@ def pack_lengths(
     return pooled.groupBy("pool").applyInArrow(pack_pool, _PLACEMENT)
 
 
+def fill_sequences(docs: DataFrame, placement: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """The training sequences of a placement: `sequence_id`, `ids` and the `offsets` at which their pieces start.
+
+    `ids` are bytes of `vocabulary.dtype`, padded to the capacity with the end id. Documents are found by their id,
+    which must therefore be present and unique.
+    """
+    width, padding = vocabulary.dtype.itemsize, np.array(vocabulary.end_id, vocabulary.dtype).tobytes().hex()
+    piece = f"substring(ids, int(token_start) * {width} + 1, int(n_tokens) * {width})"
+    pieces = docs.select("doc_id", vocabulary.ids().alias("ids")).join(placement, "doc_id")
+    # A sequence has no more pieces than tokens.
+    gathered = pieces.groupBy("sequence_id", "capacity").agg(
+        *exprs(pieces=f"sort_array(collect_list(struct(offset, {piece} AS ids)))")
+    )
+    joined = "aggregate(pieces.ids, X'', (so_far, more) -> concat(so_far, more))"
+    padded = f"rpad({joined}, int(capacity) * {width}, X'{padding}')"
+    return gathered.select(exprs("sequence_id", ids=padded, offsets="pieces.offset"))
+
+
 def best_fit(lengths: Sequence[int], costs: Mapping[int, float]) -> tuple[list[int], list[int], list[int]]:
     """The bin and offset of each of the descending `lengths`, and the final capacity of each bin."""
     ascending = lengths[::-1]

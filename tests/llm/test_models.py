@@ -24,7 +24,8 @@ def sentences(seed, count):
 
 def test_sample_is_bounded_and_gives_a_rare_label_its_turn(spark):
     docs = documents(spark, [(n, "x" * 10) for n in range(2000)] + [(2000, None), (2001, "x" * 5000)])
-    labels = frame(spark, [(n, int(n >= 1970)) for n in range(2002)] + [(None, 1), (5, None)], doc_id="int64", label="int32")
+    rows = [(n, int(n >= 1970)) for n in range(2002)] + [(None, 1), (5, None)]
+    labels = frame(spark, rows, doc_id="int64", label="int32")
     assert tuples(labelled_sample(docs, labels, 200, 30_000).groupBy("label").count()) == [(0, 168), (1, 30)]
     assert labelled_sample(docs, labels, 200, 500).count() == 50
 
@@ -94,7 +95,8 @@ def test_words_of_a_switching_text_get_their_own_language(spark):
     rows = [*enumerate([*ODD_TEXTS, "12 — 🙂"]), (50, mixed), (None, mixed)]
     found = {row.doc_id: row for row in model.label(with_clashing_columns(documents(spark, rows), "lang")).collect()}
     assert [(span.lang, mixed[span.start : span.end]) for span in found[50].spans] == stretches
-    assert (found[50].lang, found[50].score) == ("cc", pytest.approx(30 / 48, abs=0.02)) and found[None][1:] == found[50][1:]
+    assert (found[50].lang, found[50].score) == ("cc", pytest.approx(30 / 48, abs=0.02))
+    assert found[None][1:] == found[50][1:]
     assert {n for n, row in found.items() if (row.lang, row.score, row.spans) == ("und", 0, [])} == {0, 1, 2, 3, 8}
     assert all(found[n].lang in ALPHABETS and 0 < found[n].score <= 1 for n in (4, 5, 6, 7))
     assert model.label(docs.limit(0)).count() == 0
@@ -134,7 +136,8 @@ def test_resampling_odd_rows(spark):
     rows = [*enumerate(ODD_TEXTS), (None, "no id"), (20, "twice"), (20, "twice")]
     docs = with_clashing_columns(documents(spark, rows), "key", "log_weight")
     model = resampling.ImportanceModel.fit(docs.limit(0), docs)
-    assert tuples(resampling.resample(docs, model).where("NOT selected"), "doc_id", "log_weight") == [(n, None) for n in range(3)]
+    passed_over = resampling.resample(docs, model).where("NOT selected")
+    assert tuples(passed_over, "doc_id", "log_weight") == [(n, None) for n in range(3)]
     kept = resampling.keep_resampled(docs, model, k=3)
     assert kept.columns == docs.columns and kept.count() in (3, 4)
     assert tuples(kept, "doc_id") == tuples(resampling.resample(docs, model, k=3).where("selected"), "doc_id")

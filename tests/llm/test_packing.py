@@ -63,6 +63,14 @@ def test_odd_texts(spark):
     assert_sound(packing.pack_documents(docs, Vocabulary()), dict(enumerate(map(len, encoded_whole(ODD_TEXTS)))))
 
 
+def test_sequences_hold_the_tokens_of_their_pieces(spark):
+    texts, vocabulary = ["one two three four five six seven eight nine", "ten", None], Vocabulary()
+    docs, (long, short, empty) = documents(spark, enumerate(texts)), encoded_whole(texts)
+    filled = packing.fill_sequences(docs, packing.pack_documents(docs, vocabulary, [6, 8]), vocabulary)
+    sequences = [(np.frombuffer(ids, vocabulary.dtype).tolist(), offsets) for _, ids, offsets in tuples(filled)]
+    assert sequences == [(long[:8], [0]), ([*long[8:], *short, *empty, 2], [0, 2, 4])]
+
+
 def test_query_places_every_token(spark, sample_dir):
     doc_ids, texts = zip(*sample_rows(sample_dir, "documents", "doc_id", "text"))
     tokens = dict(zip(doc_ids, map(len, encoded_whole(texts))))

@@ -6,6 +6,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 import corpus_pipeline
+from stallbook.llm.__main__ import main
 from stallbook.storage.scratch import materialize
 from tests.comparing import tuples
 from tests.llm.corpus import ODD_TEXTS, documents, sample_rows, with_clashing_columns
@@ -44,3 +45,8 @@ def test_run_on_no_documents(spark, sample_dir, tmp_path):
     for table in ("labels", "benchmark"):
         shutil.copy(f"{sample_dir}/{table}.parquet", tmp_path)
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_a_query_runs_from_the_command_line(spark, sample_dir, tmp_path):
+    main(["benchmark_contamination", "--data", sample_dir, "--output", str(tmp_path / "out")])
+    assert len(pq.read_table(tmp_path / "out")) == len(sample_rows(sample_dir, "documents", "doc_id"))

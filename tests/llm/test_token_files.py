@@ -34,9 +34,9 @@ def test_ids_equal_those_of_the_whole_text(spark, name):
     parts = [*"aZ7.'\n\t\r\0\x1cé \u0085 　 東🙂«", " ", " ", "  ", "'s", "'ll", "the", "<|endoftext|>"]
     texts = [*ODD_TEXTS, *("".join(draw.choices(parts, k=draw.randint(1, 25))) for _ in range(3000))]
     vocabulary = Vocabulary(tokenizer_file(name))
-    found = tuples(documents(spark, enumerate(texts)).select("doc_id", vocabulary.ids().alias("ids"), vocabulary.count()))
-    expected = encoded_whole(texts, tokenizer_file(name))
-    assert [(np.frombuffer(ids, vocabulary.dtype).tolist(), n) for _, ids, n in found] == [(e, len(e)) for e in expected]
+    rows = documents(spark, enumerate(texts)).select("doc_id", vocabulary.ids().alias("ids"), vocabulary.count())
+    found = [(np.frombuffer(ids, vocabulary.dtype).tolist(), count) for _, ids, count in tuples(rows)]
+    assert found == [(ids, len(ids)) for ids in encoded_whole(texts, tokenizer_file(name))]
 
 
 def test_unlimited_code_is_as_short_as_plain_huffman():

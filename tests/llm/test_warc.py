@@ -55,10 +55,11 @@ def test_keys_reverse_the_host_and_ignore_what_does_not_matter(spark):
 def test_every_row_comes_back_with_its_full_payload(spark, archive):
     originals = {7: 3, 8: 3} | {100 + n: 14 for n in range(40)}
     expected = [
-        (n, "revisit" if n in originals else "response", originals.get(n), (html or "").encode()) for n, _, html in PAGES
+        (n, "revisit" if n in originals else "response", originals.get(n), (html or "").encode())
+        for n, _, html in sorted(PAGES, key=lambda page: page[0] or 0)
     ]
     fetched = warc.fetch_urls(pages(spark, PAGES), str(archive))
-    assert tuples(fetched, "page_id", "record_type", "refers_to", "payload") == sorted(expected, key=lambda r: r[0] or 0)
+    assert tuples(fetched, "page_id", "record_type", "refers_to", "payload") == expected
 
 
 def test_lookups_by_url_and_by_domain(spark, archive):
