@@ -100,7 +100,8 @@ def _cleaned(docs: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
     cuts = repeated_runs(docs, min_lines, min_chars).groupBy("document").agg(*exprs(removed=numbers))
     cuts = materialize(cuts, "line-cuts")
     is_suspect, wrapped = may_be_among(cuts.select("document.doc_id")), exprs(row="struct(*)", document=_DOCUMENT)
-    suspects = docs.where(is_suspect).select(wrapped).join(cuts, "document", "left")
+    # The planner would broadcast the cuts by the size of their files, a tenth of what they hold.
+    suspects = docs.where(is_suspect).select(wrapped).join(cuts.hint("merge"), "document", "left")
     rows = union_all([suspects, docs.where(~is_suspect).select(wrapped)])
     split = evaluate_once(rows, lines=_LINES.replace("text", "row.text"))
     kept = r"array_join(transform(array_except(sequence(0, size(lines) - 1), removed), i -> lines[i]), '\n')"
