@@ -10,6 +10,7 @@ _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _DOTTED_DATE = r"\d\d\.\d\d\.(?!0000)\d{4}"
 _TIME = r"\d\d:\d\d:\d\d"
 _OFFSET = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
+_STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
 
 def _when_shaped(text: str, pattern: str, value: str) -> str:
@@ -69,7 +70,7 @@ def read_wall_clock(text: str) -> str:
 
 
 def read_json(text: str, schema: str) -> str:
-    """JSON text under a declared schema, parsed once; null if it is broken or repeats a key within an object.
+    """JSON text under a declared schema, parsed once; null if it is broken.
 
     A part of the wrong shape is null and costs only itself. Declare texts as `string` and numbers as `variant`,
     which keeps every digit, and type them with the readers above. Spark overlooks what follows a complete value,
@@ -79,7 +80,15 @@ def read_json(text: str, schema: str) -> str:
     sealed = f"try_parse_json(concat('[', {text}, ',', {seal}, ']'))"
     value = f"try_variant_get(sealed, '$[0]', '{' '.join(schema.split())}')"
     is_whole = f"try_variant_get(sealed, '$[1]', 'long') = {seal}"
-    return f"transform(array({sealed}), sealed -> IF({is_whole}, {value}, NULL))[0]"
+    choice = f"CASE WHEN {is_whole} THEN {value} WHEN sealed IS NULL THEN {_with_repeated_keys(text, schema, seal)} END"
+    return f"transform(array({sealed}), sealed -> {choice})[0]"
+
+
+def _with_repeated_keys(text: str, schema: str, seal: str) -> str:
+    """The variant parser refuses an object that repeats a key. This one lets the last count."""
+    wrapped = f"""concat('{{"values":[', {text}, '],"seal":', {seal}, '}}')"""
+    parsed = f"from_json({wrapped}, 'values array<{schema}>, seal long', {_STRICT_JSON})"
+    return f"transform(array({parsed}), p -> IF(p.seal = {seal} AND size(p.values) = 1, p.values[0], NULL))[0]"
 
 
 def read_utf8(content: str) -> str:

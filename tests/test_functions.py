@@ -56,7 +56,7 @@ READERS = {
     ),
     "json object": (
         parsing.read_json("x", "struct<a string, b struct<c string>>"),
-        {'{"a": "x", "b": 7}': {"a": "x", "b": None}},
+        {'{"a": "x", "b": 7}': {"a": "x", "b": None}, '{"a": "x", "a": "y"}': {"a": "y", "b": None}},
         ['{"a": "x"}}', '{"a": NaN}', "[]"],
     ),
     "json number": (
