@@ -5,7 +5,8 @@ checks the shape of the text first. Outer blanks are ignored.
 """
 
 _NUMBER = r"[+-]?(?:\d+\.?\d*|\.\d+)"
-_JSON_NUMBER = _NUMBER + r"(?:[eE][+-]?\d+)?"
+# A JSON value as it is printed: any true number, or a text that reads as one. Only the former may have an exponent.
+_JSON_NUMBER = rf'-?\d.*|"(?: |\\[tnrf])*{_NUMBER}(?: |\\[tnrf])*"'
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _DOTTED_DATE = r"\d\d\.\d\d\.(?!0000)\d{4}"
 _TIME = r"\d\d:\d\d:\d\d"
@@ -18,11 +19,8 @@ def _when_shaped(text: str, pattern: str, value: str) -> str:
 
 
 def _number(field: str, sql_type: str, json: bool) -> str:
-    """An exponent is readable only in a true JSON number, which is printed without quotes."""
-    text = f"string({field})" if json else field
-    value = f"try_cast({text} AS {sql_type})"
-    plain = _when_shaped(text, _NUMBER, value)
-    return f"coalesce({plain}, {_when_shaped(f'to_json({field})', _JSON_NUMBER, value)})" if json else plain
+    shown, pattern = (f"to_json({field})", _JSON_NUMBER) if json else (field, _NUMBER)
+    return _when_shaped(shown, pattern, f"try_cast({field} AS {sql_type})")
 
 
 def read_decimal(text: str, precision: int = 18, scale: int = 2, *, json: bool = False) -> str:
@@ -32,10 +30,10 @@ def read_decimal(text: str, precision: int = 18, scale: int = 2, *, json: bool =
 
 def read_count(text: str, *, json: bool = False) -> str:
     """A whole number; `4.0` is 4, and fractions round half away from zero."""
-    rounded, text = read_decimal(text, 19, 0, json=json), f"string({text})" if json else text
+    rounded = f"try_cast({read_decimal(text, 19, 0, json=json)} AS BIGINT)"
     # Nearly all counts are bare digits. The integer cast is strict by itself and several times cheaper.
     looks_plain = f"{text} >= '0' AND {text} < ':' AND NOT contains({text}, '.')"
-    return f"IF({looks_plain}, try_cast({text} AS BIGINT), try_cast({rounded} AS BIGINT))"
+    return rounded if json else f"IF({looks_plain}, try_cast({text} AS BIGINT), {rounded})"
 
 
 def read_double(field: str) -> str:

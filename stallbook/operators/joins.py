@@ -10,6 +10,8 @@ from stallbook.functions.sql import exprs
 from stallbook.storage.scratch import materialize
 
 SALT_BUCKETS = 16
+# Allowed for between the size of a small Parquet file and what it holds.
+_WORST_EXPANSION = 1000
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -17,8 +19,7 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
     The planner goes by the size of the files, and those can be a hundred times smaller than what they hold.
     """
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    sizes = [str(8 + 8 * len(rows.columns))]
+    threshold, sizes = _broadcast_threshold(rows), [str(8 + 8 * len(rows.columns))]
     for name, sql_type in rows.dtypes:
         if sql_type in ("string", "binary") or "<" in sql_type:
             sizes.append(f"coalesce(octet_length(string(`{name}`)), 0L)")
@@ -36,12 +37,13 @@ def join_lookup(
 ) -> DataFrame:
     """Left-join a lookup in which `keys` and `where` find at most one row. A null key matches a null key.
 
-    The lookup is computed now, stored and measured. A small one is broadcast. A larger one is salted: the facts
-    of each key are dealt into buckets by `spread_by`, some column with many values. Both sides are then plain
-    shuffles, which lets adaptive execution split any bucket that is still too large.
+    Unless it comes from a few kilobytes of files, the lookup is computed now, stored and measured. A small one is
+    broadcast. A larger one is salted: the facts of each key are dealt into buckets by `spread_by`, some column with
+    many values. Both sides are then plain shuffles, which lets adaptive execution split any bucket that is still
+    too large.
     """
-    keys, lookup = list(keys), materialize(lookup, "lookup")
-    if fits_broadcast(lookup):
+    keys = list(keys)
+    if _comes_from_tiny_files(lookup) or fits_broadcast(lookup := materialize(lookup, "lookup")):
         lookup = F.broadcast(lookup)
     else:
         facts = facts.selectExpr("*", f"int(pmod(xxhash64({spread_by}), {SALT_BUCKETS})) AS _salt")
@@ -79,3 +81,16 @@ def differences(expected: DataFrame, actual: DataFrame, keys: Sequence[str]) ->
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:
     """Stack frames by column name; a column that a frame lacks is null in its rows."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
+
+
+def _broadcast_threshold(rows: DataFrame) -> int:
+    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def _comes_from_tiny_files(rows: DataFrame) -> bool:
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    tables = [leaves.apply(i) for i in range(leaves.size())]
+    if any(table.nodeName() != "LogicalRelation" for table in tables):
+        return False
+    stored_bytes = sum(int(str(table.stats().sizeInBytes())) for table in tables)
+    return stored_bytes * _WORST_EXPANSION <= _broadcast_threshold(rows)

@@ -156,8 +156,10 @@ class RawTables:
         A download is stamped with the time at which it landed, which can be long before it is loaded. So whatever
         entered the store since counts as well.
         """
-        entered = self._visible(self.downloaded(table, after_version=mark.get("version", 0)))
-        return union_all([self[table].where(f"_loaded_at >= {literal(datetime.fromisoformat(mark['time']))}"), entered])
+        stamped = self[table].where(f"_loaded_at >= {literal(datetime.fromisoformat(mark['time']))}")
+        if not self.has_loaded(table, mark):
+            return stamped
+        return union_all([stamped, self._visible(self.downloaded(table, after_version=mark.get("version", 0)))])
 
     def has_loaded(self, table: str, mark: dict) -> bool:
         """Whether any download of the table entered the store since `mark`."""

@@ -152,7 +152,8 @@ def test_a_second_call_does_not_replay_past_runs(spark, store, tmp_path):
     orders = [order(1, [item()]), order(1, [item()], [("FEE", 3)], loaded="2026-06-01")]
     folder = write_tables(tmp_path / "data", orders_stats=orders)
     for _ in range(2):
-        assert tuples(order_lines_fact_incremental(spark, folder, store.root), "fee_total", "written_in_run") == [(3, 3)]
+        fact = order_lines_fact_incremental(spark, folder, store.root)
+        assert tuples(fact, "fee_total", "written_in_run") == [(3, 3)]
 
 
 def shuffled_bytes(spark, job):
