@@ -1,26 +1,47 @@
 """Array helpers for the work inside a task."""
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 MB = 2**20
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def per_text(kernel: Callable[[pa.Array], pa.Array], returns: str, shard_bytes: int = MB) -> Column:
-    """A column that `kernel` computes from `text`, a shard of whole texts at a time. No other column leaves the JVM."""
+    """A column that `kernel` computes from `text`, a shard of whole texts at a time. No other column leaves the JVM.
+
+    Unless the session has chosen a size for its Arrow batches, they are made small: both sides buffer one whole.
+    """
+    settings = SparkSession.active().conf
+    if settings.get(_BATCH_BYTES_SETTING, None) is None:
+        settings.set(_BATCH_BYTES_SETTING, str(8 * MB))
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return (kernel(shard) for batch in batches for shard in shards(batch, shard_bytes))
+        return tidily(kernel(shard) for batch in batches for shard in shards(batch, shard_bytes))
 
     return F.arrow_udf(run, returns)(F.col("text").cast("string"))
 
 
+def tidily(results: Iterable) -> Iterator:
+    """Pass on a task's `results`, then hand the memory that it has freed back to the system.
+
+    Spark keeps its Python workers for later tasks, several to a core, and each would hold on to its peak.
+    """
+    yield from results
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def shards(texts: pa.Array, shard_bytes: int = MB) -> Iterator[pa.Array]:
     """Consecutive slices of about `shard_bytes`, which bounds a task's working memory. No text is cut."""
     return (texts[start:stop] for start, stop in stretches(pc.binary_length(texts).fill_null(0), shard_bytes))

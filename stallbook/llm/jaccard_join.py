@@ -111,7 +111,8 @@ class JaccardJoin:
         # Tiles cost far more than their bytes suggest, so the partitions are not to be merged by size.
         tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         by_tile = rows.repartition(tasks, "tile").sortWithinPartitions("tile", "doc_id")
-        return by_tile.mapInArrow(partial(_verify, self.ngram, self.threshold, report), schema)
+        verify = partial(_verify, self.ngram, self.threshold, report)
+        return by_tile.mapInArrow(lambda batches: arrays.tidily(verify(batches)), schema)
 
     def _seats(self, nodes: DataFrame, representatives: DataFrame) -> DataFrame:
         """The `cell` of each document in a node. It sits with its least neighbour, unless too many want to."""

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.functions.sql import exprs, literal
-from stallbook.llm.arrays import per_text, shards, sums_between
+from stallbook.llm.arrays import per_text, shards, sums_between, tidily
 from stallbook.llm.samples import uniform
 from stallbook.llm.words import CHAIN, Words, byte_kinds
 from stallbook.storage.scratch import materialize
@@ -142,6 +142,7 @@ def _count_buckets(texts: DataFrame, bits: int) -> np.ndarray:
                 counts += sum(np.bincount(buckets, minlength=2**bits) for buckets in _buckets(shard, bits)[:2])
         yield pa.record_batch({"bucket": np.flatnonzero(counts), "n": counts[counts > 0]})
 
+    by_task = texts.select("text").mapInArrow(lambda batches: tidily(count(batches)), "bucket long, n long")
     # At most a row for each bucket.
-    totals = texts.select("text").mapInArrow(count, "bucket long, n long").groupBy("bucket").sum("n").toArrow()
+    totals = by_task.groupBy("bucket").sum("n").toArrow()
     return np.bincount(totals[0].to_numpy(), totals[1].to_numpy(), 2**bits)
