@@ -1,6 +1,7 @@
 """Delete runs of lines that have occurred before, found by winnowing. Everything here runs in the JVM.
 
-A run is `min_lines` consecutive lines, or fewer that have `min_chars` characters. Lines are compared without their
+A run is `min_lines` consecutive lines, or fewer that have `min_chars` characters. A line counts for at least four
+characters a word, so by default fifty words are a run however short they are. Lines are compared without their
 outer blanks, and blank lines are skipped. A run goes if the same lines start earlier: in a document with a smaller
 `doc_id`, or further up in its own. The first occurrence stays, and so does a short line that recurs by itself.
 
@@ -25,6 +26,7 @@ from stallbook.operators.nested import evaluate_once
 from stallbook.storage.scratch import materialize
 
 _LINES = r"split(text, '\n')"
+_CHARS_PER_WORD = 4
 _DOCUMENT = struct_of(doc_id="doc_id", text_hash="xxhash64(text)")
 
 
@@ -58,7 +60,10 @@ def _is_run(lines: str, min_lines: int, min_chars: int) -> str:
 def _fingerprints(docs: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
     """The selected lines, each `at` its place among the lines `around` it that a run through it can reach."""
     trimmed = rf"transform({_LINES}, line -> btrim(line, ' \t\r'))"
-    described = struct_of(hash="xxhash64(line)", chars="length(line)", line_no="line_no")
+    # Only lines that are too short by themselves are split into words.
+    words = rf"IF(line = '' OR substring(line, {min_chars}, 1) <> '', 0, size(split(line, '[ \t]+')))"
+    chars = f"greatest(length(line), {_CHARS_PER_WORD} * {words})"
+    described = struct_of(hash="xxhash64(line)", chars=chars, line_no="line_no")
     lines = f"filter(transform({trimmed}, (line, line_no) -> {described}), line -> line.chars > 0)"
     hashed = evaluate_once(docs.select("doc_id", "text"), document=_DOCUMENT, lines=lines).select("document", "lines")
 

@@ -17,7 +17,8 @@ def cleaned_by_hand(docs, min_lines=3, min_chars=200):
         for start in range(len(filled)):
             for stop in range(start + 1, min(start + min_lines, len(filled)) + 1):
                 numbers, run = zip(*filled[start:stop])
-                if run in seen and (len(run) == min_lines or sum(map(len, run)) >= min_chars):
+                chars = sum(max(len(line), 4 * len(line.split())) for line in run)
+                if run in seen and (len(run) == min_lines or chars >= min_chars):
                     removed |= set(range(numbers[0], numbers[-1] + 1))
                 seen.add(run)
         yield doc_id, "\n".join(line for n, line in enumerate(lines) if n not in removed), len(lines), sorted(removed)
@@ -43,6 +44,13 @@ def test_odd_rows_and_other_columns(spark):
     assert line_dedup.remove_repeated_runs(docs.limit(0)).count() == 0
 
 
+def test_fifty_short_words_are_a_run_and_fewer_are_not(spark):
+    one_line, two_lines, too_few = "a " * 49 + "a", "b " * 24 + "b\n" + "c " * 24 + "c", "d  " * 48 + "d"
+    passages = [one_line, two_lines, too_few]
+    cleaned = line_dedup.remove_repeated_runs(documents(spark, enumerate(passages * 2)))
+    assert tuples(cleaned) == list(enumerate([*passages, "", "", too_few]))
+
+
 def test_very_long_document_that_repeats_itself(spark):
     half = "\n".join(map(str, range(30_000)))
     assert tuples(line_dedup.remove_repeated_runs(documents(spark, [(1, f"{half}\n{half}")]))) == [(1, half)]
