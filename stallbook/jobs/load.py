@@ -31,6 +31,7 @@ def load_folder(store: Store, folder: str, landing_times: DataFrame | None = Non
     """Load the new files below a landing folder; files that are loaded already are not even opened."""
     files = list_downloads(store.spark, folder, landing_times)
     load_downloads(store, files, partial(from_folder, folder=folder), reload)
+    compact_loads(store)
 
 
 def load_downloads(store: Store, files: DataFrame, fetch: Fetch = from_rows, reload: bool = False) -> None:
@@ -75,6 +76,11 @@ def load_records(store: Store, parsed: DataFrame) -> None:
             store.commit(*(staged.result() for staged in bookkeeping))
 
 
+def compact_loads(store: Store, *logs: str) -> None:
+    """Merge the small folders that frequent loads and their `logs` leave behind. No load may be running meanwhile."""
+    store.compact([*loaded_tables(store), MANIFEST, QUARANTINE, *logs])
+
+
 def loaded_tables(store: Store) -> list[str]:
     """The tables of the store that hold loaded downloads."""
     return [table for table in store.tables if table == table.upper()]

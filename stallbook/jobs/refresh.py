@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from stallbook.functions.dates import folder_date
 from stallbook.functions.parsing import read_date
 from stallbook.functions.sql import exprs, literal, one_of, struct_of
-from stallbook.jobs.load import load_downloads
+from stallbook.jobs.load import compact_loads, load_downloads
 from stallbook.operators.joins import union_all
 from stallbook.parallel import JobPool
 from stallbook.plans import catalogue, stock, warehouses
@@ -90,6 +90,7 @@ def refresh_snapshots(
         for name, error in steps
     )
     store.append(RUN_LOG, store.spark.sql(f"SELECT inline(array({', '.join(entries)}))"))
+    compact_loads(store, RUN_LOG)
     return steps
 
 

@@ -8,7 +8,7 @@ import json
 import threading
 from bisect import bisect_left
 from collections.abc import Collection
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 from itertools import groupby
 from urllib.parse import quote, unquote, unquote_plus
@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from stallbook.functions.sql import literal
 from stallbook.storage.folders import Folder, NewFolder
 from stallbook.storage.scratch import scratch_path
 
@@ -29,13 +30,14 @@ class Change:
     """Written rows that stay invisible until they are committed.
 
     `folders` maps each partition to its data. `replaces` names the stored partitions that give way: none for
-    an append, and `None` for the whole table.
+    an append, and `None` for the whole table. `merges` names stored folders whose rows it holds once more.
     """
 
     table: str
     schema: StructType
     folders: dict[str, str]
     replaces: Collection[str] | None
+    merges: Collection[str] = ()
 
     def only(self, partition: str) -> "Change":
         """The share of an append that lies in one partition."""
@@ -107,8 +109,7 @@ class Store:
 
     def stored_bytes(self, change: Change) -> int:
         """The size of the change's files."""
-        locations = set(map(_location, change.folders.values()))
-        return sum(Folder(self.spark, f"{self.root}/{location}").size() for location in locations)
+        return self._size(set(map(_location, change.folders.values())))
 
     def stage(
         self,
@@ -155,6 +156,27 @@ class Store:
         """Add `rows` to `table`, along with any columns that are new to it."""
         self.commit(self.stage(table, rows, replaces=()))
 
+    def compact(self, tables: Collection[str], max_folders: int = 32, max_bytes: int = 2**30) -> None:
+        """Merge the newest `max_folders` folders of each partition into one, if they hold at most `max_bytes`.
+
+        Called after appends, it makes the folders of a table grow with its bytes and not with its commits. Merged
+        rows count as committed with the newest of them, so reading `after_version` may repeat rows but loses none.
+        """
+        changes = []
+        for table in filter(self.__contains__, tables):
+            entry = self._state["tables"][table]
+            for partition in dict(entry["folders"]):
+                newest = _folders(entry, [partition])[-max_folders:]
+                if len(newest) == max_folders and self._size(newest) <= max_bytes:
+                    rows = self._scan(StructType.fromJson(entry["schema"]), newest).hint("rebalance")
+                    partition_by = None if partition == UNPARTITIONED else literal(partition)
+                    changes.append(replace(self.stage(table, rows, partition_by, replaces=()), merges=newest))
+        if changes:
+            self.commit(*changes)
+
+    def _size(self, folders: Collection[str]) -> int:
+        return sum(Folder(self.spark, f"{self.root}/{folder}").size() for folder in folders)
+
     def _scan(self, schema: StructType, folders: Collection[str], **options: str) -> DataFrame:
         if not folders:
             return self.spark.createDataFrame([], schema).where("false")
@@ -179,6 +201,9 @@ def _apply(change: Change, stored: dict | None, version: int) -> dict:
     if stored and change.replaces is not None:
         fields, versions = StructType.fromJson(stored["schema"]).fields, stored.get("versions", {})
         folders = [(name, folder) for name, folder in stored["folders"] if name not in change.replaces]
+    if change.merges:
+        folders = [(name, folder) for name, folder in folders if folder not in change.merges]
+        version = max(versions.get(_location(folder), 1) for folder in change.merges)
     known = {field.name for field in fields}
     fields += [field for field in change.schema if field.name not in known]
     folders += change.folders.items()

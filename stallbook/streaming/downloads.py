@@ -1,17 +1,20 @@
 """Load downloads as they land."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 
-from stallbook.jobs.load import MANIFEST, load_downloads, load_folder, loaded_totals
+from stallbook.jobs.load import MANIFEST, compact_loads, load_downloads, load_folder, loaded_totals
 from stallbook.storage.store import Store
 from stallbook.streaming.runner import run_stream
 
 
 def follow_downloads(store: Store, files: DataFrame, interval: str | None = None) -> DataFrame:
     """Load a stream of downloads, and return the totals per table. The manifest keeps out repeats."""
-    run_stream(files, store, MANIFEST, partial(load_downloads, store), interval)
+
+    def load(batch: DataFrame) -> None:
+        load_downloads(store, batch)
+        compact_loads(store)
+
+    run_stream(files, store, MANIFEST, load, interval)
     return loaded_totals(store)
 
 

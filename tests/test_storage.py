@@ -67,6 +67,27 @@ def test_a_writer_clears_only_its_own_superseded_output(spark, store):
     assert of_earlier_run.count() == 1
 
 
+@pytest.mark.parametrize("partition_by", [None, "'a b/c'"])
+def test_compaction_bounds_the_folders_and_neither_hides_nor_invents_news(spark, store, partition_by):
+    for number in range(5):
+        before = store.version
+        store.commit(store.stage("t", spark.range(number, number + 1, 1, 1), partition_by, replaces=()))
+        seen = store.version
+        store.compact(["t", "absent"], max_folders=3)
+        assert (number,) in tuples(store.read("t", after_version=before))
+        assert not store.has_grown("t", seen)
+    reopened = Store(spark, store.root).read("t")
+    assert tuples(reopened) == [(number,) for number in range(5)]
+    assert len(reopened.inputFiles()) == 1
+
+
+def test_compaction_leaves_large_folders_alone(spark, store):
+    for _ in range(2):
+        store.append("t", spark.range(1))
+    store.compact(["t"], max_folders=2, max_bytes=10)
+    assert store.version == 2
+
+
 def test_restating_moves_keys_and_leaves_other_partitions_alone(spark, store):
     stored = spark.createDataFrame([(1, "a"), (1, "a"), (2, "b"), (3, "c")], "k int, p string")
     store.commit(restate(store, "t", stored, "k", "p"))
