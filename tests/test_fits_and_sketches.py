@@ -14,6 +14,7 @@ from stallbook.forecasting.unredeemed_risk import fit_risk
 from stallbook.plans.sales import distinct_orders
 from stallbook.queries import forecasting, orders, sales
 from stallbook.queries.plain_sql import standalone
+from stallbook.storage.store import Store
 from tests.comparing import duck, tuples
 
 
@@ -194,3 +195,16 @@ def test_wait_quantiles_are_waits_of_the_right_rank(awkward_spark, messy_dir):
         for share, quantile in zip((0.5, 0.9, 0.99), row[4:]):
             first, last = floor((share - 0.005) * len(waits)), ceil((share + 0.005) * len(waits))
             assert quantile in waits[max(first - 1, 0) : last]
+
+
+def test_the_season_fit_stores_its_passes_and_error(spark, store, sample_dir):
+    forecasting.sku_season_backfit(spark, sample_dir, store.root)
+    [(passes, error)] = tuples(Store(spark, store.root).read(forecasting.SEASON_FIT_FIGURES))
+    assert passes >= 1 and 0 <= error < 1
+
+
+def test_the_stored_log_loss_is_that_of_the_returned_risks(spark, store, sample_dir):
+    scored = forecasting.unredeemed_risk_model(spark, sample_dir, store.root).where("data_split = 'test'")
+    losses = [-log(risk if unredeemed else 1 - risk) for unredeemed, risk in tuples(scored, "is_unredeemed", "risk")]
+    [(stored_loss, _)] = tuples(Store(spark, store.root).read(forecasting.RISK_MODEL_FIGURES))
+    assert stored_loss == pytest.approx(np.mean(losses))
