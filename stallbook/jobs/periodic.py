@@ -8,7 +8,8 @@ from stallbook.functions.sql import exprs, one_of
 from stallbook.jobs.incremental import ORDER_FACT
 from stallbook.jobs.load import load_downloads, load_records, not_loaded
 from stallbook.jobs.publish import run_checks
-from stallbook.operators.joins import key_set, union_all
+from stallbook.operators.joins import union_all
+from stallbook.operators.key_ranges import KeyRanges
 from stallbook.plans.layouts import MONTHS
 from stallbook.plans.line_changes import line_changes
 from stallbook.plans.models import Models
@@ -54,7 +55,7 @@ def refresh_orders(
     if last_run and raw.news("cogs_by_sku", last_run).isEmpty():
         orders = _orders_in(lambda table: raw.news(table, last_run))
         lines = materialize(Models.of_orders(raw, orders, settings).order_lines_fact, "new-lines")
-        outdated = materialize(store.read(ORDER_FACT).join(orders, "order_id", "left_semi"), "old-lines")
+        outdated = materialize(orders.rows_in(store.read(ORDER_FACT)), "old-lines")
         fact = restate(store, ORDER_FACT, lines, "order_id", MONTHS[ORDER_FACT], outdated)
         touched = partitions_of(union_all([lines, outdated]), MONTHS[DAILY_SALES])
     else:
@@ -108,6 +109,6 @@ def build_order_report(store: Store, files: DataFrame, fetch: Fetch = from_rows)
     return results
 
 
-def _orders_in(records_of: Callable[[str], DataFrame]) -> DataFrame:
+def _orders_in(records_of: Callable[[str], DataFrame]) -> KeyRanges:
     named = [records_of(table).select(exprs(order_id=key)) for table, key in _ORDER_KEYS.items()]
-    return key_set(union_all(named), "order_id")
+    return KeyRanges(union_all(named), "order_id")

@@ -6,10 +6,10 @@ from collections.abc import Callable, Collection, Mapping
 from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stallbook.forecasting import evidence, restock, velocity
 from stallbook.functions.sql import exprs
+from stallbook.operators.key_ranges import KeyRanges
 from stallbook.parallel import JobPool
 from stallbook.plans import (
     availability,
@@ -88,11 +88,11 @@ class Models:
         return cls(RawTables.of(spark, data), settings, reused)
 
     @classmethod
-    def of_orders(cls, raw: RawTables, orders: DataFrame, settings: Settings = Settings()) -> "Models":
-        """The order models for a `key_set` of `order_id` only. No other order's records are shuffled."""
+    def of_orders(cls, raw: RawTables, orders: KeyRanges, settings: Settings = Settings()) -> "Models":
+        """The order models for some `orders` only. No other order's records are shuffled."""
         narrowed = {
-            "orders_stats": raw["orders_stats"].join(orders, F.expr("id = order_id"), "left_semi"),
-            "business_orders": raw["business_orders"].join(orders, F.expr("orderid = order_id"), "left_semi"),
+            "orders_stats": orders.rows_in(raw["orders_stats"], "id"),
+            "business_orders": orders.rows_in(raw["business_orders"], "orderid"),
             "cogs_by_sku": raw["cogs_by_sku"],
         }
         return cls(narrowed, settings)

@@ -12,6 +12,7 @@ from stallbook.jobs.incremental import catch_up_order_fact
 from stallbook.jobs.periodic import ORDER_REPORT, build_order_report
 from stallbook.jobs.publish import run_checks
 from stallbook.operators.joins import key_set, union_all
+from stallbook.operators.key_ranges import KeyRanges
 from stallbook.plans import catalogue, lines, settlement, stock, warehouses
 from stallbook.plans.models import Models
 from stallbook.quality import audits, reconciliation, suite
@@ -143,7 +144,7 @@ def order_report_reconciliation(spark: SparkSession, data: RawData, store_dir: s
     store, raw = Store(spark, store_dir), RawTables.of(spark, data)
     build_order_report(store, raw["landing_files"])
     report = store.read(ORDER_REPORT)
-    orders = key_set(report.select(exprs(order_id="try_cast(order_id AS BIGINT)")), "order_id")
+    orders = KeyRanges(report.select(exprs(order_id="try_cast(order_id AS BIGINT)")), "order_id")
     return reconciliation.report_against_feed(report, Models.of_orders(raw, orders).lines_with_margin)
 
 

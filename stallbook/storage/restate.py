@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 
 from stallbook.functions.dates import month_text
-from stallbook.operators.joins import key_set, union_all
+from stallbook.operators.joins import union_all
+from stallbook.operators.key_ranges import KeyRanges
 from stallbook.storage.scratch import materialize
 from stallbook.storage.store import UNPARTITIONED, Change, Store
 
@@ -29,9 +30,9 @@ def restate(
     if table not in store:
         return store.stage(table, rows, partition_by)
     rows = materialize(rows, "restated")
-    keys = key_set(rows if outdated is None else outdated, key)
+    keys = KeyRanges(rows if outdated is None else outdated, key)
     if outdated is None:
-        outdated = store.read(table).join(keys, key, "left_semi")
+        outdated = keys.rows_in(store.read(table))
     touched = partitions_of(union_all([rows, outdated]), partition_by) | {UNPARTITIONED}
-    kept = store.read(table, touched).join(keys, key, "left_anti")
+    kept = store.read(table, touched).join(keys.values, key, "left_anti")
     return store.stage(table, union_all([rows, kept]), partition_by, replaces=touched)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.functions.sql import exprs
-from stallbook.operators.joins import key_set
+from stallbook.operators.key_ranges import KeyRanges
 from stallbook.plans.lines import with_allocated_fees, with_margin, with_order_fees, with_outcomes
 from stallbook.plans.orders import NESTED_COLUMNS, stage_lines, stage_orders
 from stallbook.plans.sales import SALES_MONEY, daily_sales
@@ -65,11 +65,11 @@ def restate_daily_sales(store: Store, costs: DataFrame, batch: DataFrame) -> Non
 def _against_stored(orders: DataFrame, store: Store, table: str) -> tuple[DataFrame, DataFrame | None]:
     """Those of `orders` that are newer than what is stored of them, and the stored rows that they outdate.
 
-    The table is scanned once, for the keys of the batch, and is not shuffled.
+    The table is read once, only where the keys of the batch can lie, and is not shuffled.
     """
     if table not in store:
         return orders, None
-    stored = materialize(store.read(table).join(key_set(orders, "order_id"), "order_id", "left_semi"), "stored-orders")
+    stored = materialize(KeyRanges(orders, "order_id").rows_in(store.read(table)), "stored-orders")
     versions = stored.select(exprs(stored_id="order_id", stored_version="struct(loaded_at, source_file)"))
     is_outdated = F.expr("order_id = stored_id AND struct(loaded_at, source_file) <= stored_version")
     newer = orders.join(versions, is_outdated, "left_anti")
