@@ -2,12 +2,10 @@
 
 from pyspark.sql import DataFrame
 
-from stallbook.forecasting.evidence import SCENARIO
 from stallbook.forecasting.seasonality import curves_now, history_calendar, month_curves
-from stallbook.forecasting.velocity import BLENDED_EVIDENCE_UNITS, with_velocity
+from stallbook.forecasting.velocity import BLENDED_EVIDENCE_UNITS, OF_TYPE, with_velocity
 from stallbook.functions.sql import array_total, clamp, exprs, first_match, literal, ratio
 from stallbook.functions.statistics import posterior_exposure, shrunk_rate
-from stallbook.operators.joins import join_lookup
 from stallbook.settings import Settings
 
 
@@ -19,7 +17,7 @@ def with_restock_rate(evidence: DataFrame, settings: Settings, calendar: DataFra
     index, and at last blended with the SKU's own sales in that season a year ago.
     """
     curves = curves_now(month_curves(evidence, settings), history_calendar(evidence) if calendar is None else calendar)
-    placed = join_lookup(with_velocity(evidence, settings), curves, [*SCENARIO, "product_type_code"], spread_by="sku")
+    placed = with_velocity(evidence, settings, (curves, OF_TYPE))
     compared = placed.select(
         exprs(
             "*",

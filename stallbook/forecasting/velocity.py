@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from stallbook.forecasting.evidence import SCENARIO
 from stallbook.functions.sql import exprs, first_match, literal, one_of, ratio
 from stallbook.functions.statistics import gamma_quantile, posterior_exposure, shrunk_rate, shrunk_share
-from stallbook.operators.joins import join_lookup
+from stallbook.operators.joins import Lookup, join_lookup, join_lookups
 from stallbook.plans.catalogue import SIZES
 from stallbook.settings import Settings
 
@@ -18,6 +18,7 @@ BASE_SIZE = "M"
 BLENDED_EVIDENCE_UNITS = 3
 MIN_DAYS_LAST_YEAR = 30
 Z_95 = 1.96
+OF_TYPE = (*SCENARIO, "product_type_code")
 
 _POOLED = ("n_eff", "t_eff", "kept_eff", "resolved_eff", "n_eff_ly", "t_eff_ly", "season_units", "season_days")
 
@@ -82,7 +83,11 @@ def size_ratios(evidence: DataFrame, settings: Settings) -> DataFrame:
 
 def with_size_index(evidence: DataFrame, settings: Settings) -> DataFrame:
     """Add `size_ratio_to_m` and `size_index`, the ratio rescaled so that a type's weighted mean is 1."""
-    cell = (*SCENARIO, "product_type_code", "size")
+    return join_lookup(evidence, *_size_indexes(evidence, settings), spread_by="sku")
+
+
+def _size_indexes(evidence: DataFrame, settings: Settings) -> Lookup:
+    cell = (*OF_TYPE, "size")
     exposure = evidence.groupBy(*cell).agg(*exprs(days="sum(t_eff)"))
     # There are three ratios per scenario, and at most six cells in each window.
     rated = exposure.join(F.broadcast(size_ratios(evidence, settings)), [*SCENARIO, "size"], "left")
@@ -90,13 +95,16 @@ def with_size_index(evidence: DataFrame, settings: Settings) -> DataFrame:
     of_type = f"OVER (PARTITION BY {', '.join(SCENARIO)}, product_type_code)"
     type_mean = ratio(f"sum(days * {size_ratio}) {of_type}", f"sum(days) {of_type}")
     index = ratio(size_ratio, f"IF(product_type_code IS NULL, 1, coalesce({type_mean}, 1))")
-    return join_lookup(evidence, rated.select(exprs(*cell, size_ratio_to_m=size_ratio, size_index=index)), cell, "sku")
+    return rated.select(exprs(*cell, size_ratio_to_m=size_ratio, size_index=index)), cell
 
 
-def with_velocity(evidence: DataFrame, settings: Settings) -> DataFrame:
-    """Add the recent sales rate with its 95% interval, how much of it is the SKU's own, and its kept share."""
-    sized = with_size_index(evidence, settings)
-    pooled = join_lookup(sized, pooled_rates(evidence, settings), [*SCENARIO, "product_type_code"], spread_by="sku")
+def with_velocity(evidence: DataFrame, settings: Settings, *further: Lookup) -> DataFrame:
+    """Add the recent sales rate with its 95% interval, how much of it is the SKU's own, and its kept share.
+
+    `further` lookups are computed and joined along with those of size and type.
+    """
+    lookups = [_size_indexes(evidence, settings), (pooled_rates(evidence, settings), OF_TYPE), *further]
+    pooled = join_lookups(evidence, lookups, spread_by="sku")
     primed = pooled.select(exprs("*", velocity_prior="coalesce(type_velocity, brand_velocity) * size_index"))
     rated = primed.select(exprs("*", velocity_recent=shrunk_rate("n_eff", "t_eff", "velocity_prior", "prior_units")))
     kept_prior = "coalesce(type_kept_share, brand_kept_share)"

@@ -7,12 +7,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.functions.sql import exprs
+from stallbook.parallel import JobPool
 from stallbook.storage.scratch import materialize
 
 SALT_BUCKETS = 16
 # Allowed for between the size of a small Parquet file and what it holds.
 _WORST_EXPANSION = 1000
 
+Lookup = tuple[DataFrame, Sequence[str]]
+
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether stored `rows`, measured as decoded, are within the session's broadcast threshold.
@@ -42,8 +45,30 @@ def join_lookup(
     many values. Both sides are then plain shuffles, which lets adaptive execution split any bucket that is still
     too large.
     """
+    return _join_sized(facts, *_sized(lookup), keys, spread_by, where)
+
+
+def join_lookups(facts: DataFrame, lookups: Sequence[Lookup], spread_by: str) -> DataFrame:
+    """`join_lookup` for several lookups with their keys, which are computed side by side."""
+    with JobPool(facts.sparkSession) as pool:
+        sized = list(pool.map(_sized, (lookup for lookup, _ in lookups)))
+    for (lookup, is_small), (_, keys) in zip(sized, lookups):
+        facts = _join_sized(facts, lookup, is_small, keys, spread_by)
+    return facts
+
+
+def _sized(lookup: DataFrame) -> tuple[DataFrame, bool]:
+    if _comes_from_tiny_files(lookup):
+        return lookup, True
+    stored = materialize(lookup, "lookup")
+    return stored, fits_broadcast(stored)
+
+
+def _join_sized(
+    facts: DataFrame, lookup: DataFrame, is_small: bool, keys: Sequence[str], spread_by: str, where: str = "true"
+) -> DataFrame:
     keys = list(keys)
-    if _comes_from_tiny_files(lookup) or fits_broadcast(lookup := materialize(lookup, "lookup")):
+    if is_small:
         lookup = F.broadcast(lookup)
     else:
         facts = facts.selectExpr("*", f"int(pmod(xxhash64({spread_by}), {SALT_BUCKETS})) AS _salt")

@@ -253,7 +253,8 @@ class Models:
 
     @step
     def listed_skus(self) -> DataFrame:
-        return self.listings.select("sku").distinct()
+        listed = self.product_descriptions if "product_descriptions" in self._reused else self.listings
+        return listed.select("sku").distinct()
 
     @step
     def sku_types(self) -> DataFrame:
@@ -369,10 +370,13 @@ class Models:
     def restock_rates(self) -> DataFrame:
         return restock.with_explanation(restock.with_restock_rate(self.evidence_by_size, self.settings), self.settings)
 
+    @step
+    def stockouts(self) -> DataFrame:
+        return stockout_history(self.stock_sku_daily_fact)
+
     @step
     def restock_report(self) -> DataFrame:
-        stockouts = stockout_history(self.stock_sku_daily_fact)
-        return restock.restock_list(self.restock_rates, stockouts, self.product_descriptions, self.settings)
+        return restock.restock_list(self.restock_rates, self.stockouts, self.product_descriptions, self.settings)
 
     @step
     def stock_history(self) -> DataFrame:

@@ -97,7 +97,9 @@ def restock_report(
     spark: SparkSession, data: RawData, store_dir: str | None = None, settings: Settings = Settings()
 ) -> DataFrame:
     """Publish the restock list: cover, lost sales, batch size and which SKUs to produce again."""
-    return publish(Store(spark, store_dir), Models.over(spark, data, settings), "restock_report").selectExpr(
+    models = Models.over(spark, data, settings, reused=["product_descriptions", "stockouts"])
+    models.prepare(spark, "sku_code_attributes", "restock_rates", "stockouts")
+    return publish(Store(spark, store_dir), models, "restock_report").selectExpr(
         "sku",
         "model_name",
         "size",

@@ -33,7 +33,9 @@ def stock_history_report(
     spark: SparkSession, data: RawData, store_dir: str | None = None, settings: Settings = Settings()
 ) -> DataFrame:
     """Publish the availability history: daily stock state, additive counters and expected lost sales."""
-    return publish(Store(spark, store_dir), Models.over(spark, data, settings), "stock_history_report").selectExpr(
+    models = Models.over(spark, data, settings, reused=["product_descriptions", "sku_code_attributes"])
+    models.prepare(spark, "sku_code_attributes", "velocities", "stock_history")
+    return publish(Store(spark, store_dir), models, "stock_history_report").selectExpr(
         "date_day",
         "sku",
         "product_type_code",
