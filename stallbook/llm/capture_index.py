@@ -70,7 +70,7 @@ def find_domains(domains: DataFrame, folder: str) -> DataFrame:
 
 
 def _find(key_ranges: DataFrame, folder: str) -> DataFrame:
-    """The entries with keys from `low` through `high`. Blocks are found first, then dealt out to be read."""
+    """Each entry with a key from some `low` through its `high`, once. Blocks are found, then dealt out to be read."""
     spark = key_ranges.sparkSession
     source = task_folder(spark, folder)
     # One row for each task that wrote the index.
@@ -127,5 +127,5 @@ def _read_blocks(folder: TaskFolder, batches: Iterator[pa.RecordBatch]) -> Itera
     for (name, offset, length), wanted in groupby(requests, itemgetter("file", "offset", "length")):
         with folder.open(f"{name}.cdx.gz") as file:
             keys, entries = zip(*_fields(gzip.decompress(file.read_at(length, offset)), 1))
-        found = [at for one in wanted for at in range(bisect_left(keys, one["low"]), bisect_right(keys, one["high"]))]
-        yield pa.record_batch({"key": keys, "json": entries}).take(pa.array(found, pa.int64()))
+        found = {at for one in wanted for at in range(bisect_left(keys, one["low"]), bisect_right(keys, one["high"]))}
+        yield pa.record_batch({"key": keys, "json": entries}).take(pa.array(sorted(found), pa.int64()))

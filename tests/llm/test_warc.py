@@ -69,6 +69,13 @@ def test_lookups_by_url_and_by_domain(spark, archive):
     assert tuples(found, "page_id") == [(None,), (3,), (3,), (7,), (8,)]
 
 
+def test_a_domain_and_its_subdomain_give_each_capture_once(spark, tmp_path):
+    rows = [(1, "http://a.example/", "top"), (2, "http://shop.a.example/", "below"), (3, "http://b.example/", "other")]
+    warc.write_archives(pages(spark, rows), str(tmp_path), WHEN)
+    domains = frame(spark, [("a.example",), ("shop.a.example",)], domain="string")
+    assert tuples(warc.fetch_domains(domains, str(tmp_path)), "page_id") == [(1,), (2,)]
+
+
 def test_files_parse_as_plain_warc(archive):
     kinds = []
     for path in archive.glob("*.warc.gz"):
