@@ -53,10 +53,9 @@ def pack_lengths(
         raise ValueError("capacities must be positive")
     costs, largest = {capacity: cost(capacity) for capacity in sorted(capacities)}, max(capacities)
     sized = lengths.select(exprs(doc_id="bigint(doc_id)", total="bigint(n_tokens)"))
-    sized = materialize(sized, "lengths").where("total > 0")
-    pieces = sized.selectExpr("*", f"explode(sequence(0L, total - 1, {largest})) AS token_start")
+    pieces = _pieces(materialize(sized, "lengths"), largest)
     pools = max(1, -(-pieces.count() // pool_pieces))
-    pool, n_tokens = f"pmod(xxhash64(doc_id, token_start, total), {pools})", f"least(total - token_start, {largest})"
+    pool = f"pmod(xxhash64(doc_id, token_start, total), {pools})"
 
     def pack_pool(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by([("n_tokens", "descending"), ("doc_id", "ascending"), ("token_start", "ascending")])
@@ -64,19 +63,22 @@ def pack_lengths(
         placed = {"sequence_id": bins * pools + rows["pool"][0].as_py(), "capacity": sizes[bins], "offset": offsets}
         return pa.table(placed | {name: rows[name] for name in ("doc_id", "token_start", "n_tokens")})
 
-    pooled = pieces.select(exprs("doc_id", "token_start", n_tokens=n_tokens, pool=pool))
+    pooled = pieces.select(exprs("doc_id", "token_start", "n_tokens", pool=pool))
     return pooled.groupBy("pool").applyInArrow(pack_pool, _PLACEMENT)
 
 
 def fill_sequences(docs: DataFrame, placement: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """The training sequences of a placement: `sequence_id`, `ids` and the `offsets` at which their pieces start.
 
-    `ids` are bytes of `vocabulary.dtype`, padded to the capacity with the end id. Documents are found by their id,
-    which must therefore be present and unique.
+    `ids` are bytes of `vocabulary.dtype`, padded to the capacity with the end id. `docs` are the rows that were
+    packed; each is written once, also where ids are null or repeat.
     """
     width, padding = vocabulary.dtype.itemsize, np.array(vocabulary.end_id, vocabulary.dtype).tobytes().hex()
     piece = f"substring(ids, int(token_start) * {width} + 1, int(n_tokens) * {width})"
-    pieces = docs.select("doc_id", vocabulary.ids().alias("ids")).join(placement, "doc_id")
+    about = exprs(doc_id="bigint(doc_id)", total=f"length(ids) DIV {width}", row_no="monotonically_increasing_id()")
+    rows = docs.select("doc_id", vocabulary.ids().alias("ids")).select("ids", *about)
+    rows = materialize(rows, "token-ids", compression="zstd")
+    pieces = rows.select("row_no", "ids").join(_with_row_no(materialize(placement, "placement"), rows), "row_no")
     # A sequence has no more pieces than tokens.
     gathered = pieces.groupBy("sequence_id", "capacity").agg(
         *exprs(pieces=f"sort_array(collect_list(struct(offset, {piece} AS ids)))")
@@ -86,6 +88,24 @@ def fill_sequences(docs: DataFrame, placement: DataFrame, vocabulary: Vocabulary
     return gathered.select(exprs("sequence_id", ids=padded, offsets="pieces.offset"))
 
 
+def _with_row_no(placement: DataFrame, rows: DataFrame) -> DataFrame:
+    """The row that fills each place. Pieces alike in id, start and length fit each other's places, and take turns."""
+
+    def in_turns(pieces: DataFrame, order: str) -> DataFrame:
+        shaped = pieces.select(exprs("*", shape="struct(doc_id, token_start, n_tokens)"))
+        return shaped.select(exprs("*", turn=f"row_number() OVER (PARTITION BY shape ORDER BY {order})"))
+
+    longest = placement.selectExpr("coalesce(max(n_tokens), 1)").first()[0]
+    pieces = in_turns(_pieces(rows.drop("ids"), longest), "row_no").select("shape", "turn", "row_no")
+    return in_turns(placement, "sequence_id, offset").join(pieces, ["shape", "turn"])
+
+
+def _pieces(rows: DataFrame, longest: int) -> DataFrame:
+    """Rows of `total` tokens, cut into pieces of `n_tokens` from `token_start`."""
+    starts = rows.where("total > 0").selectExpr("*", f"explode(sequence(0L, total - 1, {longest})) AS token_start")
+    return starts.select(exprs("*", n_tokens=f"least(total - token_start, {longest})"))
+
+
 def best_fit(lengths: Sequence[int], costs: Mapping[int, float]) -> tuple[list[int], list[int], list[int]]:
     """The bin and offset of each of the descending `lengths`, and the final capacity of each bin."""
     ascending = lengths[::-1]

@@ -71,6 +71,17 @@ def test_sequences_hold_the_tokens_of_their_pieces(spark):
     assert sequences == [(long[:8], [0]), ([*long[8:], *short, *empty, 2], [0, 2, 4])]
 
 
+def test_sequences_hold_each_row_once_where_ids_are_null_or_repeat(spark):
+    rows = [(None, "one"), (None, "two"), (1, "red"), (1, "blue"), (1, "a b c d e f g h i j"), (2, "same"), (2, "same")]
+    docs, vocabulary = with_clashing_columns(documents(spark, rows), "ids", "row_no", "total"), Vocabulary()
+    filled = packing.fill_sequences(docs, packing.pack_documents(docs, vocabulary, [6, 8]), vocabulary)
+    written = np.frombuffer(b"".join(ids for _, ids, _ in tuples(filled)), vocabulary.dtype)
+    expected = np.concatenate(encoded_whole([text for _, text in rows]))
+    assert sorted(written[written != vocabulary.end_id]) == sorted(expected[expected != vocabulary.end_id])
+    nothing = docs.limit(0)
+    assert packing.fill_sequences(nothing, packing.pack_documents(nothing, vocabulary), vocabulary).count() == 0
+
+
 def test_query_places_every_token(spark, sample_dir):
     doc_ids, texts = zip(*sample_rows(sample_dir, "documents", "doc_id", "text"))
     tokens = dict(zip(doc_ids, map(len, encoded_whole(texts))))
