@@ -8,7 +8,8 @@ A folder holds:
 - `segments/`: a Parquet table of where each segment lies and how many ids precede it. It is written last.
 
 A null or empty text is stored as the end id alone. Every row is stored: null ids come first, and rows that share
-an id follow each other in the order of their bytes.
+an id follow each other in the order of their first 64 bytes, then of their hash. However many they are, they spread
+over the files like any others.
 """
 
 import struct
@@ -52,13 +53,15 @@ def write_token_files(
     target = task_folder(spark, folder)
     with scratch_scope(spark):
         rows = docs.select(F.col("doc_id").cast("long"), vocabulary.ids().alias("ids"))
+        place = "struct(substring(ids, 1, 64), xxhash64(ids), monotonically_increasing_id())"
         # The default codec only finds repeats, and token ids have few of those.
-        tokenized = materialize(rows, "token-ids", compression="zstd")
+        tokenized = materialize(rows.select(exprs("*", tie_break=place)), "token-ids", compression="zstd")
         code = HuffmanCode.from_counts(_count_ids(tokenized, vocabulary), max_bits)
         with target.create("code.bin") as stream:
             stream.write(code.lengths.tobytes())
 
-        ordered = tokenized.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "ids")
+        order = ("doc_id", "tie_break")
+        ordered = tokenized.repartitionByRange(*order).sortWithinPartitions(*order).drop("tie_break")
         writer = partial(_write_file, target, code, vocabulary.dtype, block_tokens)
         written = ordered.mapInArrow(writer, "file string, offset long, length long, start long, n_tokens long")
         segments = materialize(written, "segments")

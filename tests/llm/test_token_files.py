@@ -99,6 +99,14 @@ def test_corpus_of_no_or_one_distinct_id(spark, tmp_path, rows):
     assert tuples(read_token_files(spark, str(tmp_path))) == [(n, n - 1, 1, b"\2\0\0\0") for n, _ in rows]
 
 
+def test_a_crowd_of_equal_rows_spreads_over_the_files(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    write_token_files(documents(session, [(None, "same")] * 800), str(tmp_path), Vocabulary())
+    assert len(list(tmp_path.glob("tokens-*.bin"))) == int(session.conf.get("spark.sql.shuffle.partitions"))
+    assert tuples(read_token_files(session, str(tmp_path)), "start", "n_tokens") == [(2 * n, 2) for n in range(800)]
+
+
 def test_query_places_every_document_across_files(spark, sample_dir):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
