@@ -25,13 +25,13 @@ def with_group(rows: DataFrame, key: str, spread_by: str, having: str = "true",
     return salted.join(copies.drop("_used"), [key, "_salt"]).drop("_salt")
 
 
-def may_be_among(wanted: DataFrame) -> Column:
-    """A Bloom filter of bounded size: false for most rows whose `doc_id` is not in `wanted`, true for all others.
+def may_be_among(wanted: DataFrame, key: str = "doc_id") -> Column:
+    """A Bloom filter of bounded size: false for most rows whose integer `key` is not in `wanted`, true for the rest.
 
     Only the documents that pass need to be shuffled for a join with `wanted`, which is read twice and should be
     stored. A filter that overflows lets more of them pass, and never changes the result.
     """
-    size, hashed = min(wanted.count() // 4 + 1, _MAX_FILTER_WORDS), "xxhash64(bigint(doc_id))"
+    size, hashed = min(wanted.count() // 4 + 1, _MAX_FILTER_WORDS), f"xxhash64(bigint({key}))"
     word = f"int(pmod(shiftright({hashed}, 18), {size}))"
     bits = " | ".join(f"shiftleft(1L, int(shiftright({hashed}, {shift}) & 63))" for shift in (0, 6, 12))
     marks = wanted.select(exprs(word=word, bits=bits)).union(wanted.sparkSession.range(size).selectExpr("id", "0L"))

@@ -23,7 +23,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from stallbook.functions.sql import exprs
 from stallbook.llm import capture_index
 from stallbook.llm.arrays import MB
-from stallbook.llm.groups import with_group
+from stallbook.llm.groups import may_be_among, with_group
+from stallbook.operators.joins import union_all
 from stallbook.storage.files import TaskFolder, task_folder
 from stallbook.storage.folders import Folder
 from stallbook.storage.scratch import materialize, scratch_scope
@@ -51,7 +52,7 @@ def write_archives(
     """Write `pages` (`page_id`, `url`, `html`) and their index to the new `folder`.
 
     A payload under `min_revisit_bytes` is always stored, since a reference to it would save nothing. Copies are
-    found from digests alone; the payloads are shuffled once, by page, however many of them are equal.
+    found from digests alone. Only pages that may be revisits are shuffled, by page, however many of them are equal.
     """
     spark = pages.sparkSession
     if Folder(spark, folder).names():
@@ -65,7 +66,10 @@ def write_archives(
         digests = materialize(sizeable, "digests")
         copies = with_group(digests, "digest", "page_id", "n > 1", n="count(*)", original="min(struct(page_id, url))")
         revisits = copies.where("page_id > original.page_id").select("page_id", "digest", "original").distinct()
-        records = pages.join(revisits, ["page_id", "digest"], "left")
+        revisits = materialize(revisits, "revisits")
+        is_suspect = may_be_among(revisits, "page_id")
+        suspects = pages.where(is_suspect).join(revisits.hint("merge"), ["page_id", "digest"], "left")
+        records = union_all([suspects, pages.where(~is_suspect)])
         writer = partial(_write_archive, task_folder(spark, folder), f"{captured_at.astimezone(UTC):%Y-%m-%dT%TZ}")
         written = records.mapInArrow(writer, from_arrow_schema(_WRITTEN))
 
@@ -89,8 +93,11 @@ def fetch_domains(domains: DataFrame, folder: str) -> DataFrame:
 
 def _fetch(entries: DataFrame, folder: str) -> DataFrame:
     places = entries.selectExpr(f"inline(array(from_json(json, 'record {_PLACE}, response {_PLACE}')))")
+    # In the order of their URLs, nearly every record would be in another archive than the one before.
+    tasks = int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    by_stretch = places.repartition(tasks, *exprs("record.file", f"record.offset DIV {MB}"))
     reader = partial(_read_captures, task_folder(entries.sparkSession, folder))
-    return places.mapInArrow(reader, from_arrow_schema(_FETCHED))
+    return by_stretch.sortWithinPartitions("record").mapInArrow(reader, from_arrow_schema(_FETCHED))
 
 
 def _record_id(*identity: object) -> str:
@@ -165,11 +172,12 @@ def _read_captures(folder: TaskFolder, batches: Iterator[pa.RecordBatch]) -> Ite
             "payload": rest[: int(headers["Content-Length"])].partition(_BLANK_LINE)[2],
         }
 
+    read_response = lru_cache(maxsize=8)(read)
     fetched, size = [], 0
     for places in chain.from_iterable(batch.to_pylist() for batch in batches):
         capture = read(**places["record"])
         if places["response"]:
-            response = read(**places["response"])
+            response = read_response(**places["response"])
             capture |= {"refers_to": response["page_id"], "payload": response["payload"]}
         fetched.append(capture)
         size += places["record"]["length"] + len(capture["payload"])
