@@ -1,7 +1,7 @@
 """Join documents whose sets of word n-grams are similar: an LSH forest proposes, exact counting decides.
 
 1. Documents with the same words are folded into one representative, so copies cost one row each.
-2. The forest finds the trie nodes that representatives share.
+2. The forest finds the trie nodes that representatives share. Those crowded by a common passage are broken up.
 3. Neighbours are seated in cells of bounded size. Two cells that share a node form a tile, and one task counts the
    common n-grams of a tile's documents by a matrix product. A huge group of near copies becomes many tiles.
 4. A tile reports only each document's number of links and a spanning forest, from which classes are built.
@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame
 
 from stallbook.functions.sql import exprs
-from stallbook.llm import arrays
+from stallbook.llm import arrays, crowds
 from stallbook.llm.components import connected_components
 from stallbook.llm.groups import may_be_among, with_group
 from stallbook.llm.lsh_forest import Forest, shared_nodes
@@ -51,6 +51,7 @@ class JaccardJoin:
 
     No link is false. One right at the threshold is found with probability `recall` at least, and closer ones far
     more surely. A cell holds about `cell_words` words or `cell_docs` documents, which bounds a task's memory.
+    In a node of more than `crowd_leaves`, counting the n-grams costs less than comparing all its documents.
     """
 
     ngram: int = 5
@@ -59,6 +60,7 @@ class JaccardJoin:
     forest: Forest = Forest()
     cell_words: int = 2**19
     cell_docs: int = 1024
+    crowd_leaves: int = 8192
 
     def classes(self, docs: DataFrame) -> DataFrame:
         """Per document: `doc_id`, `class_id` (the least id that links lead to) and `n_links`, copies included."""
@@ -99,13 +101,10 @@ class JaccardJoin:
         first_copy = {name: f"min_by({name}, doc_id)" for name in ("doc_id", "text_hash", "n_words", "signature")}
         distinct = sketches.where("n_words > 0").groupBy("digest").agg(*exprs(**first_copy, copies="count(*)"))
         distinct = materialize(distinct.drop("digest"), "representatives")
-        nodes = materialize(shared_nodes(self.forest, distinct, self.threshold, self.recall), "nodes")
+        nodes = self._nodes(docs, distinct)
         seats = materialize(self._seats(nodes, distinct.drop("signature")), "seats")
 
-        needed = _identified(docs).where(may_be_among(seats))
-        texts = needed.join(seats.withColumnRenamed("text_hash", "wanted").hint("merge"), "doc_id")
-        # The wanted hash is the least under its id. Spark would make a join key of an equality, and shuffle again.
-        visitors = texts.where("text_hash <= wanted").join(_visits(nodes, seats), "doc_id")
+        visitors = _with_text(seats, docs).join(_visits(nodes, seats), "doc_id")
         tile, side = "xxhash64(least(cell, other), greatest(cell, other))", "int(cell > other) - int(cell < other)"
         rows = visitors.select(exprs("doc_id", "copies", "text", tile=tile, side=side))
         # Tiles cost far more than their bytes suggest, so the partitions are not to be merged by size.
@@ -114,6 +113,20 @@ class JaccardJoin:
         verify = partial(_verify, self.ngram, self.threshold, report)
         return by_tile.mapInArrow(lambda batches: arrays.tidily(verify(batches)), schema)
 
+    def _nodes(self, docs: DataFrame, representatives: DataFrame) -> DataFrame:
+        nodes = materialize(shared_nodes(self.forest, representatives, self.threshold, self.recall), "nodes")
+        if nodes.where(f"leaves > {self.crowd_leaves}").isEmpty():
+            return nodes
+        # The members of a crowd nearly agree in the other trees too, and meet there by chance in many small nodes.
+        sized = nodes.select(exprs("*", largest="max(leaves) OVER (PARTITION BY doc_id)"))
+        sized = materialize(with_group(sized, "node", "doc_id", crowd=f"max(largest) > {self.crowd_leaves}"), "nodes")
+        crowded, others = (sized.where(side).select(nodes.columns) for side in ("crowd", "NOT crowd"))
+        members = representatives.select("doc_id", "text_hash").join(crowded, "doc_id", "left_semi")
+        texts = _with_text(materialize(members, "crowd"), docs).dropDuplicates(["doc_id"])
+        elements = arrays.per_text(partial(_ngram_sets, self.ngram), "array<long>").alias("elements")
+        smaller = crowds.break_up(crowded, texts.select("doc_id", elements), self.threshold, self.crowd_leaves)
+        return materialize(others.unionByName(smaller), "nodes")
+
     def _seats(self, nodes: DataFrame, representatives: DataFrame) -> DataFrame:
         """The `cell` of each document in a node. It sits with its least neighbour, unless too many want to."""
         homes = nodes.groupBy("doc_id").agg(*exprs(home="min(least_id)")).join(representatives, "doc_id")
@@ -126,6 +139,14 @@ def _identified(docs: DataFrame) -> DataFrame:
     return docs.select(exprs("text", doc_id="bigint(doc_id)", text_hash="xxhash64(text)")).where("doc_id IS NOT NULL")
 
 
+def _with_text(chosen: DataFrame, docs: DataFrame) -> DataFrame:
+    """The stored rows `chosen`, with the `text` that has their `doc_id` and `text_hash`."""
+    needed = _identified(docs).where(may_be_among(chosen))
+    texts = needed.join(chosen.withColumnRenamed("text_hash", "wanted").hint("merge"), "doc_id")
+    # The wanted hash is the least under its id. Spark would make a join key of an equality, and shuffle again.
+    return texts.where("text_hash <= wanted")
+
+
 def _visits(nodes: DataFrame, seats: DataFrame) -> DataFrame:
     """Each document with every `other` cell, its own included, that has a document in one of its nodes.
 
@@ -162,6 +183,11 @@ def _ngrams(ngram: int, words: Words) -> tuple[np.ndarray, np.ndarray]:
     return arrays.scramble(rolled[arrays.ranges(starts, sizes)]), arrays.bounds_of(sizes)
 
 
+def _ngram_sets(ngram: int, texts: pa.Array) -> pa.Array:
+    ngrams, bounds = _ngrams(ngram, Words.of(texts))
+    return pa.array(map(np.unique, np.split(ngrams.view(np.int64), bounds[1:-1])), pa.list_(pa.int64()))
+
+
 def _verify(
     ngram: int, threshold: float, report: Callable[[Tile], dict], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:

@@ -52,7 +52,7 @@ class Forest:
 
 
 def shared_nodes(forest: Forest, signed: DataFrame, threshold: float, recall: float) -> DataFrame:
-    """For rows of `doc_id` and `signature`: the `node`s that each shares with others, and their `least_id`.
+    """For rows of `doc_id` and `signature`: the `node`s that each shares, their `least_id` and number of `leaves`.
 
     A leaf starts at the longest prefix that it has in common with a neighbour, and climbs. In a crowded part
     of a trie it stops as soon as `recall` is assured. In a sparse part it goes one level further: an isolated
@@ -70,7 +70,7 @@ def shared_nodes(forest: Forest, signed: DataFrame, threshold: float, recall: fl
     ancestors = levels.select(exprs("doc_id", "level", node="xxhash64(substring(label, 1, 2 + 2 * int(level)))"))
     worth_it = f"leaves > 1 AND (node_level = {safe} OR leaves <= {forest.sparse_leaves})"
     about_node = {"leaves": "count(*)", "node_level": "max(level)", "least_id": "min(doc_id)"}
-    return with_group(ancestors, "node", "doc_id", worth_it, **about_node).select("doc_id", "node", "least_id")
+    return with_group(ancestors, "node", "doc_id", worth_it, **about_node).drop("level", "node_level")
 
 
 def _with_longest_match(forest: Forest, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

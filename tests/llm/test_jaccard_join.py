@@ -7,7 +7,7 @@ from itertools import combinations, pairwise
 import numpy as np
 import pytest
 
-from stallbook.llm import queries
+from stallbook.llm import crowds, queries
 from stallbook.llm.components import connected_components
 from stallbook.llm.jaccard_join import JaccardJoin
 from stallbook.llm.lsh_forest import Forest
@@ -52,6 +52,21 @@ def test_classes_and_link_counts_when_groups_span_many_cells(spark, near_copies)
     assert tuples(JaccardJoin(cell_docs=12).classes(documents(spark, near_copies))) == classes_by_hand(near_copies)
 
 
+def test_no_link_is_lost_when_crowded_nodes_are_broken_up(spark, near_copies):
+    docs = with_clashing_columns(documents(spark, near_copies + near_copies[::3]), "elements", "size", "leaves")
+    assert tuples(JaccardJoin(cell_docs=12, crowd_leaves=5).classes(docs)) == classes_by_hand(near_copies)
+
+
+def test_of_a_crowd_around_one_passage_only_possible_partners_still_meet(spark):
+    passage = list(range(60))
+    sets = {n: passage + list(range(100 * n, 100 * n + 40)) for n in range(1, 301)}
+    sets |= {301: sets[1][:80], 302: [*passage, -1], 303: [*passage, -2]}
+    crowd = frame(spark, [(doc_id, -9) for doc_id in sets], doc_id="int64", node="int64")
+    elements = spark.createDataFrame(list(sets.items()), "doc_id long, elements array<long>")
+    meetings = crowds.break_up(crowd, elements, 0.8, max_holders=10).select("least_id", "doc_id").distinct()
+    assert tuples(meetings) == [(1, 1), (1, 301), (302, 302), (302, 303)]
+
+
 def test_pairs_link_representatives_once(spark, near_copies):
     first_with = {text: doc_id for doc_id, text in reversed(near_copies)}
     pairs, members = JaccardJoin(cell_words=3000).pairs(documents(spark, near_copies))
