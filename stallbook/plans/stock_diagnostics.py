@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from stallbook.functions.dates import days_through, folder_name
 from stallbook.functions.sql import exprs, literal, ratio, struct_of, total
+from stallbook.operators.joins import union_all
 from stallbook.operators.latest import overall
 from stallbook.operators.timeline import day_runs
 from stallbook.plans.lines import IS_REAL
@@ -48,21 +49,26 @@ def reservation_offsets(stock: DataFrame, demand: DataFrame, reach: int = 2) ->
 
     An order turns available units into reserved ones. The offset at which that shows most clearly is the day
     that a report really describes.
+
+    Stock and orders meet in one aggregation. In a join the planner would size the orders by their files, not by
+    the rows they explode into, and broadcast millions of them.
     """
     offsets = range(-reach, reach + 1)
     previous = "OVER (PARTITION BY sku ORDER BY snapshot_date)"
     deltas = {name: f"units_{name} - lag(units_{name}) {previous}" for name in ("available", "freeze", "fit")}
-    changes = (
-        _sku_totals(stock)
-        .select(exprs("sku", "snapshot_date", **deltas, gap=f"datediff(snapshot_date, lag(snapshot_date) {previous})"))
-        .where("gap = 1")
-    )
-    units_by_offset = ", ".join(f"max(IF(shift = {offset}, units_ordered, NULL))" for offset in offsets)
     nearby_orders = (
         demand.where("sku IS NOT NULL")
         .selectExpr("sku", "date_day", "units_ordered", f"explode(sequence({-reach}, {reach})) AS shift")
-        .groupBy(exprs("sku", snapshot_date="date_day + shift"))
-        .agg(*exprs(ordered=f"array({units_by_offset})"))
+        .select(exprs("sku", "shift", "units_ordered", snapshot_date="date_day + shift"))
+    )
+    units_by_offset = ", ".join(f"max(IF(shift = {offset}, units_ordered, NULL))" for offset in offsets)
+    entries = union_all([stock, nearby_orders])
+    gap = f"datediff(snapshot_date, lag(snapshot_date) {previous})"
+    changes = (
+        _sku_totals(entries, ordered=f"array({units_by_offset})", is_reported="bool_or(shift IS NULL)")
+        .where("is_reported")
+        .select(exprs("ordered", **deltas, gap=gap))
+        .where("gap = 1")
     )
 
     def comparison(label: str, counts: str, ordered: str | None = None) -> str:
@@ -81,8 +87,7 @@ def reservation_offsets(stock: DataFrame, demand: DataFrame, reach: int = 2) ->
         comparison(f"D{offset:+d}", f"ordered[{i}] IS NOT NULL", f"ordered[{i}]") for i, offset in enumerate(offsets)
     ]
     rows.append(comparison("baseline", f"ordered[{reach}] IS NULL"))
-    matched = changes.join(nearby_orders, ["sku", "snapshot_date"], "left")
-    return matched.select(exprs(comparisons=f"array({', '.join(rows)})")).selectExpr("inline(comparisons)")
+    return changes.select(exprs(comparisons=f"array({', '.join(rows)})")).selectExpr("inline(comparisons)")
 
 
 def demand_cover(stock: DataFrame, lines: DataFrame) -> DataFrame:
@@ -127,6 +132,6 @@ def demand_cover(stock: DataFrame, lines: DataFrame) -> DataFrame:
     return matched.select(exprs(outcomes=f"array({outcome(1)}, {outcome(0)})")).selectExpr("inline(outcomes)")
 
 
-def _sku_totals(stock: DataFrame) -> DataFrame:
+def _sku_totals(stock: DataFrame, **further: str) -> DataFrame:
     sums = {name: f"sum({name})" for name in ("units_available", "units_freeze", "units_fit")}
-    return stock.groupBy("sku", "snapshot_date").agg(*exprs(**sums))
+    return stock.groupBy("sku", "snapshot_date").agg(*exprs(**sums, **further))

@@ -65,3 +65,7 @@ def test_nothing_that_grows_with_the_data_is_broadcast_unchecked(awkward_spark,
 def test_calendars_and_totals_need_no_nested_loop_join(awkward_spark, messy_dir, plan_of, model):
     steps = operators(plan_of(Models.over(awkward_spark, messy_dir)[model]))
     assert not {"BroadcastNestedLoopJoin", "CartesianProduct"} & set(steps)
+
+
+def test_order_days_are_not_broadcast_however_small_their_files_are(spark, sample_dir, plan_of):
+    assert "BroadcastExchange" not in operators(plan_of(QUERIES["stock_report_day_offset"](spark, sample_dir)))
