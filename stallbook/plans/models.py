@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stallbook.forecasting import evidence, restock, velocity
 from stallbook.functions.sql import exprs
 from stallbook.operators.key_ranges import KeyRanges
+from stallbook.operators.partitions import partitions_for
 from stallbook.parallel import JobPool
 from stallbook.plans import (
     availability,
@@ -288,9 +289,14 @@ class Models:
     def warehouses_staged(self) -> DataFrame:
         return warehouses.stage_warehouses(self.raw["warehouses"])
 
+    @step
+    def stock_partitions(self) -> int:
+        """The number of partitions for the daily series, which all grow with the stock reports."""
+        return partitions_for(self.raw["stock_reports"])
+
     @step
     def shelves(self) -> DataFrame:
-        return stock.latest_shelves(stock.shelf_counts(self.raw["stock_reports"]))
+        return stock.latest_shelves(stock.shelf_counts(self.raw["stock_reports"]), self.stock_partitions)
 
     @step
     def sku_shelves(self) -> DataFrame:

@@ -10,6 +10,7 @@ from stallbook.functions.parsing import read_count
 from stallbook.functions.sql import exprs
 from stallbook.operators.latest import latest_per_key
 from stallbook.operators.nested import unpivot_positive
+from stallbook.operators.partitions import spread
 from stallbook.operators.timeline import fill_gaps, observed_days
 from stallbook.sources.tables import dated_by_folder, load_order
 
@@ -42,9 +43,16 @@ def shelf_counts(raw: DataFrame) -> DataFrame:
     )
 
 
-def latest_shelves(counts: DataFrame) -> DataFrame:
-    """The winning download of each `SHELF`: one label in one warehouse on one day."""
-    return latest_per_key(counts, SHELF, load_order(counts))
+def latest_shelves(counts: DataFrame, partitions: int | None = None) -> DataFrame:
+    """The winning download of each `SHELF`: one label in one warehouse on one day.
+
+    Few shelves are downloaded twice, so they are sorted only after the shuffle. It goes by label, of which a report
+    has one row per warehouse however large the catalogue is.
+    """
+    # One number settles nearly every comparison of the sort, and lines up a shelf's days so that they compress well.
+    place = "shiftleft(xxhash64(reported_sku, warehouse_name), 20) ^ unix_date(snapshot_date)"
+    placed = spread(counts, ["reported_sku"], partitions).select(exprs("*", _place=place))
+    return latest_per_key(placed, ["_place", *SHELF], load_order(counts)).drop("_place")
 
 
 def stock_levels(shelves: DataFrame) -> DataFrame:

@@ -1,9 +1,11 @@
 """The physical plans keep the properties that large inputs depend on."""
 
 import re
+from math import ceil
 
 import pytest
 
+from stallbook.operators import partitions
 from stallbook.plans.models import Models
 from stallbook.queries.registry import QUERIES
 
@@ -69,3 +71,17 @@ def test_calendars_and_totals_need_no_nested_loop_join(awkward_spark, messy_dir,
 
 def test_order_days_are_not_broadcast_however_small_their_files_are(spark, sample_dir, plan_of):
     assert "BroadcastExchange" not in operators(plan_of(QUERIES["stock_report_day_offset"](spark, sample_dir)))
+
+
+@pytest.fixture
+def small_tasks(monkeypatch):
+    monkeypatch.setattr(partitions, "ROWS_PER_TASK", 5000)
+
+
+@pytest.mark.parametrize("query", ["stock_levels_staged"])
+def test_shelves_are_sorted_only_in_tasks_sized_by_their_rows(spark, sample_dir, plan_of, small_tasks, query):
+    models = Models.over(spark, sample_dir)
+    tasks = ceil(models["stock_reports"].count() / partitions.ROWS_PER_TASK)
+    plan = plan_of(models[query] if hasattr(Models, query) else QUERIES[query](spark, sample_dir))
+    assert re.search(rf"hashpartitioning\(reported_sku#\d+, {tasks}\), REPARTITION_BY_NUM", plan)
+    assert not re.search(r"reported_sku.*row_number\(\), 1, Partial", plan)
