@@ -78,7 +78,7 @@ def small_tasks(monkeypatch):
     monkeypatch.setattr(partitions, "ROWS_PER_TASK", 5000)
 
 
-@pytest.mark.parametrize("query", ["stock_levels_staged", "stock_report_coverage"])
+@pytest.mark.parametrize("query", ["stock_levels_staged", "stock_report_coverage", "warehouse_dimension"])
 def test_shelves_are_sorted_only_in_tasks_sized_by_their_rows(spark, sample_dir, plan_of, small_tasks, query):
     models = Models.over(spark, sample_dir)
     tasks = ceil(models["stock_reports"].count() / partitions.ROWS_PER_TASK)
