@@ -16,6 +16,7 @@ from stallbook.functions.parsing import read_date
 from stallbook.functions.sql import exprs, literal, one_of, struct_of
 from stallbook.jobs.load import compact_loads, load_downloads
 from stallbook.operators.joins import union_all
+from stallbook.operators.partitions import partitions_for
 from stallbook.parallel import JobPool
 from stallbook.plans import catalogue, stock, warehouses
 from stallbook.quality.checks import count_failures, enforce, not_null, unique
@@ -39,6 +40,7 @@ class Snapshot(NamedTuple):
     key: tuple[str, ...]
     entity: str
     raw_date: str = read_date("snapshot_date")
+    is_balanced: bool = False
 
 
 class Step(NamedTuple):
@@ -52,10 +54,11 @@ SNAPSHOTS = (
     Snapshot(
         "stock_reports",
         "stock_levels_staged",
-        lambda raw: stock.stock_levels(stock.latest_shelves(stock.shelf_counts(raw))),
+        lambda raw: stock.stock_levels(stock.latest_shelves(stock.shelf_counts(raw), partitions_for(raw))),
         (*stock.SHELF, "stock_type"),
         "sku",
         folder_date("_source_file"),
+        is_balanced=True,
     ),
     Snapshot("offer_mappings", "offers_staged", catalogue.stage_offers, ("sku", "snapshot_date"), "sku"),
     Snapshot("warehouses", "warehouse_snapshots", warehouses.stage_warehouse_snapshots, ("id", "snapshot_date"), "id"),
@@ -120,8 +123,8 @@ def _publish(store: Store, snapshot: Snapshot, raw: RawTables, now: datetime) ->
         records = records.where(one_of(by_month(snapshot.raw_date), sorted(touched)))
     is_from_download = "_record_no IS NOT NULL" if "_record_no" in records.columns else "false"
     staged = snapshot.stage(records).select(exprs("*", is_from_download=is_from_download)).drop(*load_order(records))
-    change = store.stage(snapshot.table, staged, months, touched)
-    checks = [unique(*snapshot.key), not_null("snapshot_date")]
+    change = store.stage(snapshot.table, staged, months, touched, snapshot.is_balanced)
+    checks = [unique(*snapshot.key, day="snapshot_date"), not_null("snapshot_date")]
     enforce(count_failures(snapshot.table, checks, {snapshot.table: store.preview(change)}))
     store.commit(change, **{snapshot.table: run})
 

@@ -21,6 +21,16 @@ def observed_days(rows: DataFrame, day: str) -> DataFrame:
     )
 
 
+def day_block(day: str) -> str:
+    """The number of the stretch of 64 days that a date lies in."""
+    return f"shiftright(unix_date({day}), 6)"
+
+
+def day_bit(day: str) -> str:
+    """A date as one bit of an integer, which tells it from the others of its `day_block`."""
+    return f"shiftleft(1L, unix_date({day}) & 63)"
+
+
 def fill_gaps(rows: DataFrame, keys: Sequence[str], step: str, last_step: str, fill: Mapping[str, str]) -> DataFrame:
     """Give each key a row for every integer `step` from its first one through `last_step`.
 

@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallbook.functions.sql import exprs, literal, one_of
-from stallbook.operators.joins import union_all
+from stallbook.operators.joins import key_set, union_all
+from stallbook.operators.timeline import day_bit, day_block
 
 log = logging.getLogger(__name__)
 
@@ -94,11 +95,16 @@ def in_range(column: str, low: float | None = None, high: float | None = None, i
     return rule(f"{column}_range", " AND ".join(bounds))
 
 
-def unique(*columns: str) -> Check:
-    """No two rows agree in `columns`, null being a value. Every row of a repeated value fails."""
+def unique(*columns: str, day: str | None = None) -> Check:
+    """No two rows agree in `columns`, null being a value. Every row of a repeated value fails.
+
+    For stored daily series, name the one of `columns` that is the `day`. Only the series that may hold a day twice
+    are then shuffled row by row.
+    """
 
     def repeated(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*columns).agg(*exprs(failing_rows="count(*)")).where("failing_rows > 1")
+        suspects = _blocks_with_repeats(rows, columns, day) if day else rows
+        return suspects.groupBy(*columns).agg(*exprs(failing_rows="count(*)")).where("failing_rows > 1")
 
     return Check(f"{'_'.join(columns)}_unique", find=repeated)
 
@@ -215,6 +221,14 @@ def results_frame(spark: SparkSession, results: Sequence[CheckResult]) -> DataFr
     return spark.createDataFrame(pa.Table.from_pylist([result._asdict() for result in results], schema))
 
 
+def _blocks_with_repeats(rows: DataFrame, columns: Sequence[str], day: str) -> DataFrame:
+    """The rows of each series and `day_block` that has more rows than days. A hash collision can only add some."""
+    parts = (day_block(day) if name == day else name for name in columns)
+    blocked = rows.select(exprs(*columns, _block=f"xxhash64({', '.join(parts)})"))
+    sizes = blocked.groupBy("_block").agg(*exprs(entries="count(*)", days=f"bit_count(bit_or({day_bit(day)}))"))
+    return blocked.join(key_set(sizes.where("entries > coalesce(days, 0)"), "_block"), "_block", "left_semi")
+
+
 def _breaks(check: Check) -> str:
     return f"({check.row_filter}) AND NOT ({check.rule})"
 

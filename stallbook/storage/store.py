@@ -117,8 +117,13 @@ class Store:
         rows: DataFrame,
         partition_by: str | None = None,
         replaces: Collection[str] | None = None,
+        is_balanced: bool = False,
     ) -> Change:
-        """Write `rows` for a later commit, partitioned by a non-empty text expression if one is given."""
+        """Write `rows` for a later commit, partitioned by a non-empty text expression if one is given.
+
+        `is_balanced` says that the rows lie in tasks of a good size already. They are then not shuffled again, and
+        each task writes one file per partition.
+        """
         parent = f"tables/{quote(table, safe='')}"
         target = NewFolder(self.spark, f"{self.root}/{parent}")
         location = f"{parent}/{target.name}"
@@ -126,8 +131,9 @@ class Store:
         if partition_by is None:
             rows.write.parquet(target.path)
             return Change(table, rows.schema, {UNPARTITIONED: location}, replaces)
+        labelled = rows.withColumn(_PARTITION, F.url_encode(F.expr(partition_by)))
         # Rebalancing merges small partitions into few files and splits a hot one over many tasks.
-        balanced = rows.withColumn(_PARTITION, F.url_encode(F.expr(partition_by))).hint("rebalance", _PARTITION)
+        balanced = labelled if is_balanced else labelled.hint("rebalance", _PARTITION)
         balanced.write.partitionBy(_PARTITION).parquet(target.path)
         folders = {unquote_plus(unquote(name.partition("=")[2])): f"{location}/{name}" for name in target.names()}
         return Change(table, rows.schema, folders, replaces)
