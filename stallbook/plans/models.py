@@ -313,7 +313,8 @@ class Models:
 
     @step
     def stock_daily(self) -> DataFrame:
-        located = warehouses.with_warehouse_ids(stock.merge_labels(self.sku_shelves), self.warehouses_staged)
+        merged = stock.merge_labels(self.sku_shelves, self.stock_partitions)
+        located = warehouses.with_warehouse_ids(merged, self.warehouses_staged)
         return located.selectExpr(
             "snapshot_date", "sku", "warehouse_name", "warehouse_id", "reported_sku", *stock.UNITS, "is_out_of_stock"
         )
@@ -330,7 +331,7 @@ class Models:
 
     @step
     def inventory_daily_fact(self) -> DataFrame:
-        return stock.dense_inventory(self.stock_daily)
+        return stock.dense_inventory(self.stock_daily, self.stock_partitions)
 
     @step
     def turnover_monthly_fact(self) -> DataFrame:

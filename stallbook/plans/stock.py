@@ -11,7 +11,7 @@ from stallbook.functions.sql import exprs
 from stallbook.operators.latest import latest_per_key
 from stallbook.operators.nested import unpivot_positive
 from stallbook.operators.partitions import spread
-from stallbook.operators.timeline import fill_gaps, observed_days
+from stallbook.operators.timeline import day_block, fill_gaps, observed_days
 from stallbook.sources.tables import dated_by_folder, load_order
 
 # The marketplace's stock types, with the report column that counts each.
@@ -49,9 +49,7 @@ def latest_shelves(counts: DataFrame, partitions: int | None = None) -> DataFram
     Few shelves are downloaded twice, so they are sorted only after the shuffle. It goes by label, of which a report
     has one row per warehouse however large the catalogue is.
     """
-    # One number settles nearly every comparison of the sort, and lines up a shelf's days so that they compress well.
-    place = "shiftleft(xxhash64(reported_sku, warehouse_name), 20) ^ unix_date(snapshot_date)"
-    placed = spread(counts, ["reported_sku"], partitions).select(exprs("*", _place=place))
+    placed = spread(counts, ["reported_sku"], partitions).select(exprs("*", _place=_place("reported_sku")))
     return latest_per_key(placed, ["_place", *SHELF], load_order(counts)).drop("_place")
 
 
@@ -61,29 +59,38 @@ def stock_levels(shelves: DataFrame) -> DataFrame:
     return levels.select(exprs("*", is_empty_stock="stock_type IS NULL"))
 
 
-def merge_labels(shelves: DataFrame) -> DataFrame:
-    """Stock per day, SKU and warehouse name, over all the labels that the SKU is printed under."""
+def merge_labels(shelves: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Stock per day, SKU and warehouse name, over all the labels that the SKU is printed under.
+
+    Neighbouring days travel together, which compresses well, while a SKU with many labels still fills many tasks.
+    """
     sums = {name: f"sum({name})" for name in UNITS}
-    merged = shelves.groupBy("snapshot_date", "sku", "warehouse_name").agg(
-        *exprs(reported_sku="min(reported_sku)", **sums)
+    blocked = shelves.select(exprs("*", _block=day_block("snapshot_date")))
+    merged = (
+        spread(blocked, ["sku", "warehouse_name", "_block"], partitions)
+        .select(exprs("*", _place=_place("sku")))
+        .groupBy("_place", "_block", "snapshot_date", "sku", "warehouse_name")
+        .agg(*exprs(reported_sku="min(reported_sku)", **sums))
     )
-    return merged.select(exprs("*", is_out_of_stock="units_available = 0"))
+    return merged.select(exprs("*", is_out_of_stock="units_available = 0")).drop("_place", "_block")
 
 
-def dense_inventory(stock_daily: DataFrame) -> DataFrame:
+def dense_inventory(stock_daily: DataFrame, partitions: int | None = None) -> DataFrame:
     """A row for each SKU and known warehouse on every report day since the pair was first listed.
 
     Reads `stock_daily` more than once, so store it first.
     """
     report_days = observed_days(stock_daily, "snapshot_date")
     listed = stock_daily.where("warehouse_id IS NOT NULL").join(report_days, "snapshot_date")
-    pair = "OVER (PARTITION BY sku, warehouse_id ORDER BY day_no)"
+    # The hash comes first so that the sort mostly compares numbers.
+    keys = ["_pair", "sku", "warehouse_id"]
+    paired = spread(listed, ["sku", "warehouse_id"], partitions).select(exprs("*", _pair="xxhash64(sku, warehouse_id)"))
+    pair = f"OVER (PARTITION BY {', '.join(keys)} ORDER BY day_no)"
     stocked_day = "IF(units_fit > 0, snapshot_date, NULL)"
     # An unlisted day holds no stock, so it has the same neighbouring stocked days as the listed day before it.
-    placed = listed.select(
+    placed = paired.select(
         exprs(
-            "sku",
-            "warehouse_id",
+            *keys,
             "day_no",
             "last_day_no",
             "reported_sku",
@@ -93,7 +100,7 @@ def dense_inventory(stock_daily: DataFrame) -> DataFrame:
         )
     )
     unlisted = {"reported_sku": "NULL"} | dict.fromkeys(UNITS, "0")
-    dense = fill_gaps(placed, ["sku", "warehouse_id"], "day_no", "last_day_no", unlisted)
+    dense = fill_gaps(placed, keys, "day_no", "last_day_no", unlisted)
     return dense.join(report_days.select("day_no", "snapshot_date"), "day_no").selectExpr(
         "snapshot_date",
         "sku",
@@ -104,3 +111,8 @@ def dense_inventory(stock_daily: DataFrame) -> DataFrame:
         "last_stocked_date",
         "next_stocked_date",
     )
+
+
+def _place(code: str) -> str:
+    """A first sort key: one number that settles nearly every comparison and lines up the days of a series."""
+    return f"shiftleft(xxhash64({code}, warehouse_name), 20) ^ unix_date(snapshot_date)"

@@ -85,3 +85,18 @@ def test_shelves_are_sorted_only_in_tasks_sized_by_their_rows(spark, sample_dir,
     plan = plan_of(models[query] if hasattr(Models, query) else QUERIES[query](spark, sample_dir))
     assert re.search(rf"hashpartitioning\(reported_sku#\d+, {tasks}\), REPARTITION_BY_NUM", plan)
     assert not re.search(r"reported_sku.*row_number\(\), 1, Partial", plan)
+
+
+def shuffles(plan):
+    """The keys of each shuffle by hash, and whether its number of partitions is set."""
+    found = re.findall(r"Arguments: hashpartitioning\((.*), \d+\), (\w+)", plan)
+    return [(re.sub(r"#\d+L?", "", keys), origin == "REPARTITION_BY_NUM") for keys, origin in found]
+
+
+def test_the_dense_inventory_keeps_neighbouring_days_together(spark, sample_dir, plan_of, small_tasks):
+    found = shuffles(plan_of(Models.over(spark, sample_dir).inventory_daily_fact))
+    assert {shuffle for shuffle in found if "sku" in shuffle[0]} == {
+        ("reported_sku", True),
+        ("sku, warehouse_name, _block", True),
+        ("sku, warehouse_id", True),
+    }
