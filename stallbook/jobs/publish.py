@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from stallbook.operators.joins import union_all
-from stallbook.plans.layouts import MONTHS
+from stallbook.plans.layouts import BALANCED, MONTHS
 from stallbook.plans.models import Models
 from stallbook.quality.checks import CheckResult, count_failures, enforce, findings, judge
 from stallbook.quality.suite import Suite, publication_checks
@@ -14,7 +14,7 @@ from stallbook.storage.store import Store
 
 def publish(store: Store, models: Models, name: str) -> DataFrame:
     """Write a model, run its publication checks on the written rows, and only then replace the old table."""
-    change = store.stage(name, models[name], MONTHS.get(name))
+    change = store.stage(name, models[name], MONTHS.get(name), is_balanced=name in BALANCED)
     models.use(name, store.preview(change))
     enforce(count_failures(name, publication_checks(models.settings)[name], models))
     store.commit(change)

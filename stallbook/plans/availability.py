@@ -4,10 +4,14 @@ from pyspark.sql import DataFrame
 
 from stallbook.functions.dates import month_start
 from stallbook.functions.sql import exprs, first_match, one_of, ratio, total
+from stallbook.operators.partitions import spread
 from stallbook.plans.catalogue import SIZES
 
 # There are five sizes, so a set of them fits in an integer and counting them needs no DISTINCT.
 _SIZE_BIT = "shiftleft(1, size_order)"
+_STOCK_STATE = first_match(
+    {"no_report": "is_report_missing", "in_stock": "is_in_stock", "stockout": "is_stockout_day"}, "not_delivered"
+)
 
 
 def size_runs(days: DataFrame, attributes: DataFrame) -> DataFrame:
@@ -20,23 +24,24 @@ def size_runs(days: DataFrame, attributes: DataFrame) -> DataFrame:
     return _with_run_flags(counted)
 
 
-def stock_history(days: DataFrame, attributes: DataFrame) -> DataFrame:
+def stock_history(days: DataFrame, attributes: DataFrame, partitions: int | None = None) -> DataFrame:
     """Each SKU day with its attributes, stock state, size run and 0/1 counters.
 
     Sales on a full-run day, when every size was on the shelf, show which sizes buyers really want.
+    Colourways are shuffled whole: a SKU's days then stay side by side, and what they repeat compresses away.
     """
     # SKUs without a colourway are never in a full run. Each gets a window of its own, not one shared by all.
     colourway_day = "OVER (PARTITION BY _colourway, date_day)"
     described = days.join(_with_size_range(attributes), "sku", "left").select(
         exprs("*", _colourway="coalesce(model_colour_code, concat('?', sku))")
     )
-    runs = _with_run_flags(described.select(exprs("*", **_size_counts(colourway_day))))
+    colourways = spread(described, ["_colourway"], partitions)
+    runs = _with_run_flags(colourways.select(exprs("*", **_size_counts(colourway_day))))
     is_evidence, is_full_run = "is_in_stock AND is_demand_known", "is_full_current_run AND is_demand_known"
-    states = {"no_report": "is_report_missing", "in_stock": "is_in_stock", "stockout": "is_stockout_day"}
     return runs.select(
         exprs(
             "*",
-            stock_state=first_match(states, "not_delivered"),
+            stock_state=_STOCK_STATE,
             report_day_n="IF(is_report_missing, 0, 1)",
             in_stock_day_n="IF(is_in_stock, 1, 0)",
             stockout_day_n="IF(is_stockout_day, 1, 0)",
@@ -49,10 +54,10 @@ def stock_history(days: DataFrame, attributes: DataFrame) -> DataFrame:
     ).drop("_colourway")
 
 
-def with_expected_losses(history: DataFrame, velocities: DataFrame) -> DataFrame:
+def with_expected_losses(days: DataFrame, velocities: DataFrame) -> DataFrame:
     """Add the units a stock-out day would have sold at the SKU's recent rate; unknown without a report."""
-    lost = "CASE stock_state WHEN 'stockout' THEN velocity_recent WHEN 'no_report' THEN NULL ELSE 0 END"
-    rated = history.join(velocities.select("sku", "velocity_recent"), "sku", "left")
+    lost = f"CASE ({_STOCK_STATE}) WHEN 'stockout' THEN velocity_recent WHEN 'no_report' THEN NULL ELSE 0 END"
+    rated = days.join(velocities.select("sku", "velocity_recent"), "sku", "left")
     return rated.select(exprs("*", expected_lost_units=lost))
 
 

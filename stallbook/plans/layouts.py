@@ -110,3 +110,5 @@ MONTHS = {
     "stock_sku_daily_fact": by_month("date_day"),
     "stock_history_report": by_month("date_day"),
 }
+# The models that are computed in tasks sized by their rows, and can be written from those.
+BALANCED = ("inventory_daily_fact", "stock_sku_daily_fact", "stock_history_report")

@@ -340,7 +340,7 @@ class Models:
     @step
     def stock_days(self) -> DataFrame:
         """`stock_sku_daily_fact` without demand, which spares reading the orders."""
-        return sku_activity(self.located_shelves, self.raw["warehouse_attributes"]).all_days()
+        return sku_activity(self.located_shelves, self.raw["warehouse_attributes"]).all_days(self.stock_partitions)
 
     @step
     def activity(self) -> SkuActivity:
@@ -353,7 +353,7 @@ class Models:
 
     @step
     def stock_sku_daily_fact(self) -> DataFrame:
-        return self.activity.all_days()
+        return self.activity.all_days(self.stock_partitions)
 
     # Estimates
 
@@ -387,13 +387,21 @@ class Models:
 
     @step
     def stock_history(self) -> DataFrame:
-        return availability.stock_history(self.stock_sku_daily_fact, self.sku_code_attributes)
+        return availability.stock_history(self.stock_sku_daily_fact, self.sku_code_attributes, self.stock_partitions)
 
     @step
     def stock_history_with_losses(self) -> DataFrame:
-        return availability.with_expected_losses(self.stock_history, self.velocities)
+        return self._history_with_losses(self.stock_sku_daily_fact)
 
     @step
     def stock_history_report(self) -> DataFrame:
-        names = self.product_descriptions.select("sku", *layouts.PRODUCT_NAMES)
-        return self.stock_history_with_losses.drop(*layouts.PRODUCT_NAMES).join(names, "sku", "left")
+        names = self.product_descriptions.select(exprs("sku", _names=f"struct({', '.join(layouts.PRODUCT_NAMES)})"))
+        history = self._history_with_losses(self.stock_sku_daily_fact.join(names, "sku", "left"))
+        return history.drop(*layouts.PRODUCT_NAMES).select("*", "_names.*").drop("_names")
+
+    def _history_with_losses(self, days: DataFrame) -> DataFrame:
+        """All joins by SKU come before the shuffle by colourway, so that they share one partitioning."""
+        rated = availability.with_expected_losses(days, self.velocities)
+        history = availability.stock_history(rated, self.sku_code_attributes, self.stock_partitions)
+        losses = [name for name in rated.columns if name not in days.columns]
+        return history.selectExpr(*history.drop(*losses).columns, *losses)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from stallbook.functions.sql import exprs, literal, one_of
 from stallbook.operators.joins import join_lookup, union_all
+from stallbook.operators.partitions import spread
 from stallbook.operators.timeline import fill_gaps
 from stallbook.storage.scratch import materialize
 
@@ -51,14 +52,14 @@ class SkuActivity:
             )
         )
 
-    def all_days(self) -> DataFrame:
+    def all_days(self, partitions: int | None = None) -> DataFrame:
         """Every calendar day since a SKU was first listed; the stock is null on a morning without a report.
 
         The result is partitioned by SKU, and no SKU has more rows than the calendar has days.
         """
         history = "OVER (PARTITION BY sku ORDER BY day_no ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
         tracked = (
-            self.rows.where(f"sku IS NOT NULL AND day_no <= {self._today}")
+            spread(self.rows.where(f"sku IS NOT NULL AND day_no <= {self._today}"), ["sku"], partitions)
             .select(
                 exprs(
                     "*",

@@ -191,7 +191,7 @@ def publication_checks(settings: Settings) -> Suite:
             ).warn(),
             CURVE_UNDER_EVIDENCE,
         ],
-        "stock_history_report": [unique("date_day", "sku"), same_row_count("stock_sku_daily_fact")],
+        "stock_history_report": [unique("date_day", "sku", day="date_day"), same_row_count("stock_sku_daily_fact")],
     }
 
 

@@ -100,3 +100,8 @@ def test_the_dense_inventory_keeps_neighbouring_days_together(spark, sample_dir,
         ("sku, warehouse_name, _block", True),
         ("sku, warehouse_id", True),
     }
+
+
+def test_the_stock_history_is_not_shuffled_after_its_colourways_are(awkward_spark, sample_dir, plan_of, small_tasks):
+    found = shuffles(plan_of(Models.over(awkward_spark, sample_dir).stock_history_report))
+    assert (found[0], found[-1]) == (("sku", True), ("_colourway", True))
