@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from stallbook.functions.sql import exprs, literal, total
 from stallbook.operators.joins import join_lookup, union_all
 from stallbook.parallel import JobPool
-from stallbook.plans.layouts import MONTHS, PRODUCT_NAMES
+from stallbook.plans.layouts import BALANCED, MONTHS, PRODUCT_NAMES
 from stallbook.plans.models import Models
 from stallbook.quality.checks import CheckFailed
 from stallbook.settings import Settings
@@ -25,6 +25,8 @@ SOURCES = {
     "restock_report": ("units_available_sod", "date(NULL)"),
     "stock_history_report": ("units_ordered", "date_day"),
 }
+# Their models join the same names from the same products, so they are written as they are computed.
+_NAMED_SOURCES = ("stock_history_report",)
 _SHARED_STEPS = ("priced_lines", "order_lines_fact", "products", "listed_skus", "stock_sku_daily_fact")
 
 
@@ -47,9 +49,11 @@ def write_extract(
     names = models.products.select("sku", *PRODUCT_NAMES)
 
     def stage(source: str) -> tuple[Change, int]:
-        report = materialize(models[source], source)
-        named = join_lookup(report.drop(*PRODUCT_NAMES), names, ["sku"], spread_by=SOURCES[source][1])
-        change = store.stage(source, named, MONTHS.get(source))
+        named = report = models[source]
+        if source not in _NAMED_SOURCES:
+            report = materialize(report, source)
+            named = join_lookup(report.drop(*PRODUCT_NAMES), names, ["sku"], spread_by=SOURCES[source][1])
+        change = store.stage(source, named, MONTHS.get(source), is_balanced=source in BALANCED)
         rows, size = store.preview(change).count(), store.stored_bytes(change)
         if rows != report.count() or not all(name.isascii() for name in named.columns):
             raise CheckFailed(f"The extract of {source} has other rows than the report, or a name that is not ASCII")

@@ -2,10 +2,15 @@
 
 from collections import Counter
 from datetime import date, timedelta
+from pathlib import Path
 
 import pytest
 
+from stallbook.jobs.extract import write_extract
 from stallbook.quality.checks import failures, unique
+from stallbook.sources.tables import RawTables
+from stallbook.storage.scratch import scratch_path, scratch_scope
+from tests.builders import card, item, loaded, order, shelf, write_tables
 
 FIRST_DAY = date(2026, 1, 1)
 
@@ -25,3 +30,26 @@ def test_balanced_rows_are_written_by_the_tasks_that_hold_them(spark, store):
     store.commit(store.stage("numbers", spark.range(0, 60, numPartitions=3), "string(id % 2)", is_balanced=True))
     assert len(store.read("numbers").inputFiles()) == 6
     assert sorted(row.id for row in store.read("numbers", ["1"]).collect()) == list(range(1, 60, 2))
+
+
+@pytest.fixture
+def two_skus(tmp_path):
+    return write_tables(
+        tmp_path / "raw",
+        stock_reports=[shelf(day, sku, 1) for day in ("2026-01-08", "2026-01-10") for sku in ("TS-M-NV-001", "X")],
+        warehouses=[loaded(id=1, name="North", snapshot_date="2026-01-01")],
+        offer_mappings=[card("TS-M-NV-001", name="Shirt")],
+        orders_stats=[order(1, [item()])],
+    )
+
+
+def test_the_extract_names_the_stock_history_without_a_second_copy(spark, two_skus, tmp_path):
+    with scratch_scope(spark):
+        totals = write_extract(RawTables(spark, two_skus), str(tmp_path / "extract"), FIRST_DAY)
+        history = totals.where("source = 'stock_history_report'").collect()
+        scratch = " ".join(path.name for path in Path(scratch_path(spark, "any")).parent.iterdir())
+    assert {(row.sku, row.product_name, row.row_count) for row in history} == {
+        ("TS-M-NV-001", "Shirt", 3),
+        ("X", None, 3),
+    }
+    assert "stock_sku_daily_fact" in scratch and "stock_history_report" not in scratch
