@@ -16,6 +16,7 @@ from stallbook.functions.sql import exprs, ratio, struct_of
 from stallbook.functions.statistics import poisson_deviance
 from stallbook.operators.bootstrap import resampled_sums
 from stallbook.operators.joins import join_lookup, union_all
+from stallbook.operators.partitions import partitions_for, spread
 from stallbook.settings import Settings
 from stallbook.storage.scratch import materialize
 
@@ -31,8 +32,22 @@ METRICS = {
 
 
 def as_of_cutoffs(days: DataFrame, cutoffs: Sequence[int]) -> DataFrame:
-    """The daily fact as it stood at each cut-off: only its rows up to then, with both latest dates moved back."""
-    past = _with_cutoffs(days, cutoffs).where("date_day <= cutoff_date")
+    """The daily fact as it stood at each cut-off: only its rows up to then, with both latest dates moved back.
+
+    One pass over a SKU's days finds their `age` at every cut-off, so rows are copied only after the shuffle and
+    the sort. Reads `days` twice, so store them first.
+    """
+    later_days = "OVER (PARTITION BY sku ORDER BY date_day DESC ROWS UNBOUNDED PRECEDING)"
+    views = (
+        struct_of(cutoff_date=day, age=f"count_if({IS_EVIDENCE} AND date_day <= {day}) {later_days} - 1")
+        for day in _cutoff_dates(cutoffs)
+    )
+    past = (
+        spread(days, ["sku"], partitions_for(days))
+        .select(exprs("*", _views=f"array({', '.join(views)})"))
+        .selectExpr(*days.columns, "inline(_views)")
+        .where("date_day <= cutoff_date")
+    )
     return past.withColumns(dict.fromkeys(("latest_snapshot_date", "latest_demand_date"), F.col("cutoff_date")))
 
 
@@ -189,9 +204,12 @@ def replay_restock_rate(days: DataFrame, attributes: DataFrame, settings: Settin
     )
 
 
+def _cutoff_dates(cutoffs: Sequence[int]) -> list[str]:
+    return [f"latest_demand_date - {days_back}" for days_back in cutoffs]
+
+
 def _with_cutoffs(days: DataFrame, cutoffs: Sequence[int]) -> DataFrame:
-    dates = ", ".join(f"latest_demand_date - {days_back}" for days_back in cutoffs)
-    return days.selectExpr("*", f"explode(array({dates})) AS cutoff_date")
+    return days.selectExpr("*", f"explode(array({', '.join(_cutoff_dates(cutoffs))})) AS cutoff_date")
 
 
 def _past_evidence(

@@ -31,6 +31,7 @@ def sales_evidence(
     `life_*`, `r180_*` and `season_*` count evidence days and units over all time, the recent days, and the
     days a year ago on which a batch ordered now would have sold. `t_eff` and `n_eff` are the decay-weighted
     days and units, `*_ly` the same as seen a year ago, and `months` holds one entry per month with evidence.
+    `days` may bring their `age`, the number of evidence days that follow, which spares sorting them.
     """
     sku = ("sku", "latest_snapshot_date", "latest_demand_date", "half_life_days")
     later_days = "OVER (PARTITION BY sku, latest_snapshot_date ORDER BY date_day DESC ROWS UNBOUNDED PRECEDING)"
@@ -39,13 +40,14 @@ def sales_evidence(
         f"add_months(latest_snapshot_date + {offset}, -12)"
         for offset in (settings.lead_days, settings.lead_days + settings.horizon_days)
     )
+    if "age" not in days.columns:
+        days = days.select(exprs("*", age=f"count_if({IS_EVIDENCE}) {later_days} - 1"))
     aged = days.select(
         exprs(
             "*",
             in_life=IS_EVIDENCE,
             in_r180=f"{IS_EVIDENCE} AND date_day > latest_demand_date - {RECENT_DAYS}",
             in_season=f"{IS_EVIDENCE} AND date_day > {arrival} AND date_day <= {sold_out}",
-            age=f"count_if({IS_EVIDENCE}) {later_days} - 1",
             age_ly=f"datediff({year_ago}, date_day)",
             month_start=month_start("date_day"),
         )

@@ -5,6 +5,8 @@ from math import ceil
 
 import pytest
 
+from stallbook.forecasting.backtest import VELOCITY_CUTOFFS, as_of_cutoffs
+from stallbook.forecasting.evidence import sales_evidence
 from stallbook.operators import partitions
 from stallbook.plans.models import Models
 from stallbook.queries.registry import QUERIES
@@ -105,3 +107,10 @@ def test_the_dense_inventory_keeps_neighbouring_days_together(spark, sample_dir,
 def test_the_stock_history_is_not_shuffled_after_its_colourways_are(awkward_spark, sample_dir, plan_of, small_tasks):
     found = shuffles(plan_of(Models.over(awkward_spark, sample_dir).stock_history_report))
     assert (found[0], found[-1]) == (("sku", True), ("_colourway", True))
+
+
+def test_days_are_copied_per_cutoff_only_after_their_shuffle_and_sort(spark, sample_dir, plan_of, small_tasks):
+    models = Models.over(spark, sample_dir)
+    steps = operators(plan_of(sales_evidence(as_of_cutoffs(models.listed_days, VELOCITY_CUTOFFS), models.settings)))
+    moves_and_copies = [step for step in steps if step in ("Exchange", "Sort", "Generate")]
+    assert moves_and_copies == ["Exchange", "Sort", "Generate", "Generate", "Generate"]
