@@ -9,6 +9,8 @@ from stallbook.forecasting.backtest import VELOCITY_CUTOFFS, as_of_cutoffs
 from stallbook.forecasting.evidence import sales_evidence
 from stallbook.operators import partitions
 from stallbook.plans.models import Models
+from stallbook.quality.checks import failures
+from stallbook.quality.suite import full_suite
 from stallbook.queries.registry import QUERIES
 
 
@@ -114,3 +116,12 @@ def test_days_are_copied_per_cutoff_only_after_their_shuffle_and_sort(spark, sam
     steps = operators(plan_of(sales_evidence(as_of_cutoffs(models.listed_days, VELOCITY_CUTOFFS), models.settings)))
     moves_and_copies = [step for step in steps if step in ("Exchange", "Sort", "Generate")]
     assert moves_and_copies == ["Exchange", "Sort", "Generate", "Generate", "Generate"]
+
+
+def test_the_keys_of_daily_stock_models_are_screened_before_their_shuffle(spark, messy_dir, plan_of):
+    daily = ("stock_levels_staged", "stock_daily", "inventory_daily_fact", "stock_sku_daily_fact")
+    models = Models.over(spark, messy_dir, reused=daily)
+    for model in daily:
+        (check,) = (check for check in full_suite(models.settings)[model] if check.name.endswith("_unique"))
+        steps = operators(plan_of(failures(check, models[model], models)))
+        assert "BroadcastHashJoin" in steps[: steps.index("Exchange")]
