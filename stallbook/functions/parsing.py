@@ -19,10 +19,12 @@ def _when_shaped(text: str, pattern: str, value: str) -> str:
 
 def _number(field: str, sql_type: str, json: bool) -> str:
     """An exponent is readable only in a true JSON number, which is printed without quotes."""
-    text = f"string({field})" if json else field
-    value = f"try_cast({text} AS {sql_type})"
-    plain = _when_shaped(text, _NUMBER, value)
-    return f"coalesce({plain}, {_when_shaped(f'to_json({field})', _JSON_NUMBER, value)})" if json else plain
+    if not json:
+        return _when_shaped(field, _NUMBER, f"try_cast({field} AS {sql_type})")
+    # Turning a variant into text is the costly part, so a plain number goes through it once.
+    plain = rf"try_cast(regexp_extract(string({field}), r'^\s*(?:{_NUMBER})\s*\z', 0) AS {sql_type})"
+    with_exponent = _when_shaped(f"to_json({field})", _JSON_NUMBER, f"try_cast(string({field}) AS {sql_type})")
+    return f"coalesce({plain}, {with_exponent})"
 
 
 def read_decimal(text: str, precision: int = 18, scale: int = 2, *, json: bool = False) -> str:
@@ -32,10 +34,11 @@ def read_decimal(text: str, precision: int = 18, scale: int = 2, *, json: bool =
 
 def read_count(text: str, *, json: bool = False) -> str:
     """A whole number; `4.0` is 4, and fractions round half away from zero."""
-    rounded, text = read_decimal(text, 19, 0, json=json), f"string({text})" if json else text
+    rounded, digits = read_decimal(text, 19, 0, json=json), "_digits" if json else text
     # Nearly all counts are bare digits. The integer cast is strict by itself and several times cheaper.
-    looks_plain = f"{text} >= '0' AND {text} < ':' AND NOT contains({text}, '.')"
-    return f"IF({looks_plain}, try_cast({text} AS BIGINT), try_cast({rounded} AS BIGINT))"
+    looks_plain = f"{digits} >= '0' AND {digits} < ':' AND NOT contains({digits}, '.')"
+    count = f"IF({looks_plain}, try_cast({digits} AS BIGINT), try_cast({rounded} AS BIGINT))"
+    return f"transform(array(string({text})), {digits} -> {count})[0]" if json else count
 
 
 def read_double(field: str) -> str:

@@ -7,6 +7,7 @@ import pytest
 
 from stallbook.forecasting.backtest import VELOCITY_CUTOFFS, as_of_cutoffs
 from stallbook.forecasting.evidence import sales_evidence
+from stallbook.functions.parsing import read_count, read_decimal
 from stallbook.operators import partitions
 from stallbook.plans.models import Models
 from stallbook.quality.checks import failures
@@ -125,3 +126,11 @@ def test_the_keys_of_daily_stock_models_are_screened_before_their_shuffle(spark,
         (check,) = (check for check in full_suite(models.settings)[model] if check.name.endswith("_unique"))
         steps = operators(plan_of(failures(check, models[model], models)))
         assert "BroadcastHashJoin" in steps[: steps.index("Exchange")]
+
+
+@pytest.mark.parametrize(("reader", "spellings"), [(read_decimal, 2), (read_count, 3)])
+def test_a_json_number_becomes_text_once_per_spelling_that_is_tried(spark, plan_of, reader, spellings):
+    fields = spark.range(3).selectExpr("explode(array(parse_json(string(id)))) AS field")
+    numbers = fields.selectExpr(f"{reader('field', json=True)} AS number")
+    assert len(re.findall(r"cast\(field#\d+ as string\)", plan_of(numbers))) == spellings
+    assert [row.number for row in numbers.collect()] == [0, 1, 2]
