@@ -1,6 +1,7 @@
 """The physical plans keep the properties that large inputs depend on."""
 
 import re
+from collections import Counter
 from math import ceil
 
 import pytest
@@ -134,3 +135,18 @@ def test_a_json_number_becomes_text_once_per_spelling_that_is_tried(spark, plan_
     numbers = fields.selectExpr(f"{reader('field', json=True)} AS number")
     assert len(re.findall(r"cast\(field#\d+ as string\)", plan_of(numbers))) == spellings
     assert [row.number for row in numbers.collect()] == [0, 1, 2]
+
+
+@pytest.mark.parametrize(
+    ("stored", "views"),
+    [
+        ("lines_with_reasons", ["order_line_outcomes", "order_fee_allocation"]),
+        ("offers", ["last_cards", "listed_skus"]),
+    ],
+)
+def test_what_a_stored_step_holds_is_not_worked_out_again(spark, messy_dir, plan_of, stored, views):
+    models, afresh = Models.over(spark, messy_dir, reused=[stored]), Models.over(spark, messy_dir)
+    for view in views:
+        assert "parseJson" not in plan_of(models[view])
+        assert models[view].dtypes == afresh[view].dtypes
+        assert Counter(models[view].collect()) == Counter(afresh[view].collect())
