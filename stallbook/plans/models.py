@@ -27,7 +27,7 @@ from stallbook.plans import (
     warehouses,
 )
 from stallbook.plans.calendar import calendar
-from stallbook.plans.sku_days import SkuActivity, sku_activity, stockout_history
+from stallbook.plans.sku_days import RATE_MEASURES, SkuActivity, sku_activity, stockout_history
 from stallbook.plans.turnover import monthly_turnover
 from stallbook.settings import Settings
 from stallbook.sources.tables import RawData, RawTables, load_order
@@ -370,6 +370,12 @@ class Models:
         """The rows of `stock_sku_daily_fact` that estimates depend on, which need no filled calendar."""
         return self.activity.listed_days()
 
+    @step
+    def rate_days(self) -> DataFrame:
+        """`listed_days` for consumers that only estimate sales rates."""
+        attributes = self.raw["warehouse_attributes"]
+        return sku_activity(self.located_shelves, attributes, self.sku_demand_daily, RATE_MEASURES).listed_days()
+
     @step
     def stock_sku_daily_fact(self) -> DataFrame:
         return self.activity.all_days(self.stock_partitions)

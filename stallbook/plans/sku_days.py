@@ -1,5 +1,6 @@
 """Each SKU's stock in the morning and its demand during the day."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -26,6 +27,8 @@ MORNING_UNITS = {
     "units_unsellable_sod": "IF(at_returns, 0, units_quarantine + units_defect + units_expired + units_utilization)",
     "units_fit_at_returns_sod": "IF(at_returns, units_fit, 0)",
 }
+# What sales rates are estimated from.
+RATE_MEASURES = ("units_available_sod", "units_ordered", "units_kept", "units_in_flight")
 
 
 @dataclass(frozen=True)
@@ -108,11 +111,14 @@ class SkuActivity:
         }
 
 
-def sku_activity(stock: DataFrame, warehouse_attributes: DataFrame, demand: DataFrame | None = None) -> SkuActivity:
+def sku_activity(
+    stock: DataFrame, warehouse_attributes: DataFrame, demand: DataFrame | None = None, measures: Sequence[str] = ()
+) -> SkuActivity:
     """Sum end-of-day `stock` rows with a `warehouse_id`, at any grain, and daily `demand` per SKU and day.
 
     Both go into one aggregation, which spares a join. Stock at an unknown warehouse counts for nothing, but
-    still shows that its day was reported.
+    still shows that its day was reported. The sums are stored, so the optimizer cannot prune them; a consumer
+    that reads only some names these `measures`, and the others are never parsed or shuffled.
     """
     returns = warehouse_attributes.select(exprs("warehouse_id", at_returns="warehouse_role = 'returns'"))
     entries = join_lookup(stock, returns, ["warehouse_id"], spread_by="sku, snapshot_date").select(
@@ -127,7 +133,7 @@ def sku_activity(stock: DataFrame, warehouse_attributes: DataFrame, demand: Data
     if demand is not None:
         entries = union_all([entries, demand.select(exprs("*", day_no="unix_date(date_day)"))])
         summed, has_demand = [*summed, *DEMAND_UNITS, "sku_orders_count"], "units_ordered IS NOT NULL"
-    sums = exprs(is_resolved="max(is_resolved)", **{name: f"sum({name})" for name in summed})
+    sums = exprs(is_resolved="max(is_resolved)", **{name: f"sum({name})" for name in measures or summed})
     rows = materialize(entries.groupBy("sku", "day_no").agg(*sums), "sku-activity")
 
     mornings, demand_days = rows.selectExpr(

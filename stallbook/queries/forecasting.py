@@ -158,21 +158,21 @@ def production_plan(
 def velocity_backtest(spark: SparkSession, data: RawData, settings: Settings = Settings()) -> DataFrame:
     """The velocity estimate and a simple fallback rule at past cut-offs, against what then sold."""
     models = Models.over(spark, data, settings)
-    replayed = backtest.replay_velocity(models.listed_days, models.sku_code_attributes, settings)
+    replayed = backtest.replay_velocity(models.rate_days, models.sku_code_attributes, settings)
     return replayed.selectExpr("cutoff_date", "sku", "target_days", "actual_units", "predicted_units", "baseline_units")
 
 
 def velocity_interval_coverage(spark: SparkSession, data: RawData, settings: Settings = Settings()) -> DataFrame:
     """How often the rate realised after a past cut-off lay within the interval given at the time."""
     models = Models.over(spark, data, settings)
-    replayed = backtest.replay_velocity(models.listed_days, models.sku_code_attributes, settings)
+    replayed = backtest.replay_velocity(models.rate_days, models.sku_code_attributes, settings)
     return backtest.interval_coverage(replayed)
 
 
 def velocity_parameter_search(spark: SparkSession, data: RawData, settings: Settings = Settings()) -> DataFrame:
     """The backtest error for each half-life and prior weight on a grid, with the best pair marked."""
     models = Models.over(spark, data, settings)
-    return backtest.search_parameters(models.listed_days, models.sku_code_attributes, settings)
+    return backtest.search_parameters(models.rate_days, models.sku_code_attributes, settings)
 
 
 def velocity_backtest_bootstrap(spark: SparkSession, data: RawData, settings: Settings = Settings()) -> DataFrame:
@@ -183,7 +183,7 @@ def velocity_backtest_bootstrap(spark: SparkSession, data: RawData, settings: Se
 def restock_rate_backtest(spark: SparkSession, data: RawData, settings: Settings = Settings()) -> DataFrame:
     """Past restock forecasts against what sold after the batch would have arrived, by product type."""
     models = Models.over(spark, data, settings)
-    return backtest.replay_restock_rate(models.listed_days, models.sku_code_attributes, settings)
+    return backtest.replay_restock_rate(models.rate_days, models.sku_code_attributes, settings)
 
 
 def prior_strength_fit(spark: SparkSession, data: RawData) -> DataFrame:

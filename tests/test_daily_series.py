@@ -7,7 +7,10 @@ from pathlib import Path
 import pytest
 
 from stallbook.jobs.extract import write_extract
+from stallbook.plans.models import Models
+from stallbook.plans.sku_days import RATE_MEASURES
 from stallbook.quality.checks import failures, unique
+from stallbook.queries.forecasting import velocity_backtest_bootstrap
 from stallbook.sources.tables import RawTables
 from stallbook.storage.scratch import scratch_path, scratch_scope
 from tests.builders import card, item, loaded, order, shelf, write_tables
@@ -53,3 +56,16 @@ def test_the_extract_names_the_stock_history_without_a_second_copy(spark, two_sk
         ("X", None, 3),
     }
     assert "stock_sku_daily_fact" in scratch and "stock_history_report" not in scratch
+
+
+def test_a_backtest_stores_only_the_daily_measures_it_reads(spark, two_skus):
+    with scratch_scope(spark):
+        velocity_backtest_bootstrap(spark, two_skus)
+        (stored,) = Path(scratch_path(spark, "any")).parent.glob("*sku-activity*")
+        assert spark.read.parquet(str(stored)).columns == ["sku", "day_no", "is_resolved", *RATE_MEASURES]
+
+
+def test_rates_are_estimated_from_every_listed_day(spark, messy_dir):
+    models = Models.over(spark, messy_dir)
+    expected = Counter(models.listed_days.select(models.rate_days.columns).collect())
+    assert expected and Counter(models.rate_days.collect()) == expected
