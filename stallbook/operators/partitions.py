@@ -1,17 +1,39 @@
-"""Shuffles whose tasks hold about the same number of rows at any input size.
+"""Scans and shuffles whose tasks hold about the same number of rows at any input size.
 
 Spark sizes tasks by compressed bytes. Daily series repeat themselves and compress so well that such a task gets
 millions of rows, and spills as soon as it has to sort or group them.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from contextlib import suppress
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 ROWS_PER_TASK = 500_000
 # Fewer rows do not repay a task of their own, even on an idle core.
 _LEAST_ROWS_PER_TASK = 50_000
+# Two to three million rows of a daily series.
+BYTES_PER_SCAN_TASK = 16 * 2**20
+
+
+def scan_in_small_tasks(spark: SparkSession, read: Callable[[DataFrameReader], DataFrame]) -> DataFrame:
+    """The files that `read` opens, in tasks of at most `BYTES_PER_SCAN_TASK` as far as their row groups allow.
+
+    A task that feeds a shuffle of over 200 partitions buffers all its rows. The size of a scan's tasks is a setting
+    of the session that opens the files, so a copy of `spark` opens them and the caller's settings stay as they are.
+    """
+    reading = spark.newSession()
+    for name, value in spark.conf.getAll.items() - reading.conf.getAll.items():
+        # Spark refuses the settings of the application as a whole, which no scan takes from its session.
+        with suppress(AnalysisException):
+            reading.conf.set(name, value)
+    usual_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    reading.conf.set("spark.sql.files.maxPartitionBytes", min(usual_bytes, BYTES_PER_SCAN_TASK))
+    rows = read(reading.read)
+    # A union belongs to the session of its first frame, and the optimizer drops that frame.
+    return spark.createDataFrame([], rows.schema).where("false").union(rows)
 
 
 def partitions_for(rows: DataFrame) -> int:

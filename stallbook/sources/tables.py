@@ -12,6 +12,7 @@ from stallbook.functions.sql import exprs, literal
 from stallbook.operators.joins import union_all
 from stallbook.operators.latest import latest_per_key
 from stallbook.operators.nested import evaluate_once
+from stallbook.operators.partitions import scan_in_small_tasks
 from stallbook.storage.store import Store
 
 
@@ -76,6 +77,8 @@ COLUMNS: dict[str, dict[str, str]] = {
 HAND_KEPT = ("warehouse_attributes", "product_codes", "product_models")
 # Downloads land in a folder named after their table, but for these.
 LANDING_FOLDERS = {"cogs_by_sku": "cogs"}
+# Each day repeats the one before, so a stored row takes only a few bytes.
+_DAILY_SERIES = ("stock_reports",)
 # What a downloaded record needs in order to join its table.
 _ADMITTED = {"orders_stats": "id IS NOT NULL", "business_orders": "orderid IS NOT NULL"}
 
@@ -117,7 +120,10 @@ class RawTables:
         return cls(spark, data) if isinstance(data, str) else data
 
     def __getitem__(self, table: str) -> DataFrame:
-        rows = self._read(table, self.spark.read.schema(schema_of(table)))
+        def read(reader: DataFrameReader) -> DataFrame:
+            return self._read(table, reader.schema(schema_of(table)))
+
+        rows = scan_in_small_tasks(self.spark, read) if table in _DAILY_SERIES else read(self.spark.read)
         if "_loaded_at" not in COLUMNS[table]:
             return rows
         return self._visible(union_all([rows, self.downloaded(table)]) if self._loaded_tables(table) else rows)

@@ -5,6 +5,7 @@ from datetime import date, timedelta
 from pathlib import Path
 
 import pytest
+from pyspark.sql import SparkSession
 
 from stallbook.jobs.extract import write_extract
 from stallbook.plans.models import Models
@@ -69,3 +70,10 @@ def test_rates_are_estimated_from_every_listed_day(spark, messy_dir):
     models = Models.over(spark, messy_dir)
     expected = Counter(models.listed_days.select(models.rate_days.columns).collect())
     assert expected and Counter(models.rate_days.collect()) == expected
+
+
+def test_stock_reports_are_read_in_a_session_that_was_given_application_settings(spark, two_skus, tmp_path):
+    options = {"spark.checkpoint.dir": str(tmp_path / "checkpoints")}
+    session = SparkSession(spark.sparkContext, spark.newSession()._jsparkSession, options)
+    assert session.conf.get("spark.checkpoint.dir") == options["spark.checkpoint.dir"]
+    assert RawTables(session, two_skus)["stock_reports"].count() == 4

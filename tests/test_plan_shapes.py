@@ -14,6 +14,7 @@ from stallbook.plans.models import Models
 from stallbook.quality.checks import failures
 from stallbook.quality.suite import full_suite
 from stallbook.queries.registry import QUERIES
+from tests.builders import shelf, write_table
 
 
 @pytest.fixture
@@ -150,3 +151,17 @@ def test_what_a_stored_step_holds_is_not_worked_out_again(spark, messy_dir, plan
         assert "parseJson" not in plan_of(models[view])
         assert models[view].dtypes == afresh[view].dtypes
         assert Counter(models[view].collect()) == Counter(afresh[view].collect())
+
+
+def test_stock_reports_are_scanned_in_small_tasks_whatever_the_session_says(spark, tmp_path, monkeypatch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.minPartitionNum", "1")
+    settings = session.conf.getAll
+    files = [tmp_path / "stock_reports.parquet" / f"{day}.parquet" for day in range(1, 7)]
+    for day, path in enumerate(files, start=1):
+        write_table(path, "stock_reports", [shelf(f"2026-01-0{day}", "A", day)])
+    monkeypatch.setattr(partitions, "BYTES_PER_SCAN_TASK", max(path.stat().st_size for path in files))
+    reports = Models.over(session, str(tmp_path))["stock_reports"]
+    tasks = dict(reports.selectExpr("valid", "spark_partition_id()").collect())
+    assert sorted(tasks) == list("123456") and len(set(tasks.values())) == 6
+    assert reports.sparkSession is session and session.conf.getAll == settings
