@@ -341,7 +341,7 @@ class Models:
     @step
     def warehouse_dimension(self) -> DataFrame:
         return warehouses.warehouse_dimension(
-            self.warehouses_staged, self.raw["warehouse_attributes"], self.located_shelves
+            self.warehouses_staged, self.raw["warehouse_attributes"], self.sku_shelves
         )
 
     @step

@@ -34,12 +34,10 @@ def stage_warehouses(raw: DataFrame) -> DataFrame:
     )
 
 
-def with_warehouse_ids(stock: DataFrame, warehouses: DataFrame) -> DataFrame:
+def with_warehouse_ids(stock: DataFrame, warehouses: DataFrame, spread_by: str = "sku, snapshot_date") -> DataFrame:
     """Resolve the exact `warehouse_name` of stock rows to an id: the lowest if several, null if none."""
     ids = warehouses.where("warehouse_name IS NOT NULL").groupBy("warehouse_name")
-    return join_lookup(
-        stock, ids.agg(*exprs(warehouse_id="min(warehouse_id)")), ["warehouse_name"], "sku, snapshot_date"
-    )
+    return join_lookup(stock, ids.agg(*exprs(warehouse_id="min(warehouse_id)")), ["warehouse_name"], spread_by)
 
 
 def with_roles(warehouses: DataFrame, attributes: DataFrame) -> DataFrame:
@@ -52,12 +50,17 @@ def with_roles(warehouses: DataFrame, attributes: DataFrame) -> DataFrame:
 
 
 def warehouse_dimension(warehouses: DataFrame, attributes: DataFrame, stock: DataFrame) -> DataFrame:
-    """Every warehouse ever listed, with its role and the span of its stock reports."""
-    spans = exprs(first_stock_report_date="min(snapshot_date)", last_stock_report_date="max(snapshot_date)")
+    """Every warehouse ever listed, with its role and the span of its stock reports.
+
+    `stock` is reduced to one span per `warehouse_name` before names are resolved, so no shelf goes through a join.
+    """
+    by_name = stock.groupBy("warehouse_name").agg(*exprs(first_day="min(snapshot_date)", last_day="max(snapshot_date)"))
+    resolved = with_warehouse_ids(by_name, warehouses, spread_by="warehouse_name")
+    spans = exprs(first_stock_report_date="min(first_day)", last_stock_report_date="max(last_day)")
     is_current = F.coalesce(F.col("last_seen_date") == overall(warehouses, "max(last_seen_date)"), F.lit(False))
     return (
         with_roles(warehouses.withColumn("is_current", is_current), attributes)
-        .join(stock.groupBy("warehouse_id").agg(*spans), "warehouse_id", "left")
+        .join(resolved.groupBy("warehouse_id").agg(*spans), "warehouse_id", "left")
         .select(exprs("*", has_stock_history="first_stock_report_date IS NOT NULL"))
     )
 

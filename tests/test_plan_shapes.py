@@ -165,3 +165,8 @@ def test_stock_reports_are_scanned_in_small_tasks_whatever_the_session_says(spar
     tasks = dict(reports.selectExpr("valid", "spark_partition_id()").collect())
     assert sorted(tasks) == list("123456") and len(set(tasks.values())) == 6
     assert reports.sparkSession is session and session.conf.getAll == settings
+
+
+def test_no_shelf_is_sorted_by_warehouse_to_find_the_report_spans(awkward_spark, sample_dir, plan_of, small_tasks):
+    found = [keys for keys, _ in shuffles(plan_of(Models.over(awkward_spark, sample_dir).warehouse_dimension))]
+    assert found[found.index("reported_sku") + 1] == "warehouse_name"
