@@ -73,7 +73,9 @@ def replay_velocity(
     The baseline is the rule a seller would use by hand: the recent rate if it rests on enough sales, else the
     lifetime rate, else the type's.
     """
-    evidence = _past_evidence(days, attributes, VELOCITY_CUTOFFS, settings, half_lives, prior_units)
+    past = _past_evidence(days, attributes, VELOCITY_CUTOFFS, settings, half_lives, prior_units)
+    # Only season curves read the months, which are most of a row.
+    evidence = materialize(past.drop("months"), "past-evidence")
     of_type = [*SCENARIO, "product_type_code"]
     type_rates = evidence.groupBy(of_type).agg(*exprs(type_life_rate=ratio("sum(life_units)", "sum(life_days)")))
     estimates = join_lookup(with_velocity(evidence, settings), type_rates, of_type, spread_by="sku")
@@ -184,7 +186,8 @@ def gain_over_baseline(replayed: DataFrame, replicates: int = 4000) -> DataFrame
 
 def replay_restock_rate(days: DataFrame, attributes: DataFrame, settings: Settings) -> DataFrame:
     """Per cut-off and type, the restock forecast against what sold after the batch would have arrived."""
-    forecasts = with_restock_rate(_past_evidence(days, attributes, RESTOCK_CUTOFFS, settings), settings)
+    evidence = materialize(_past_evidence(days, attributes, RESTOCK_CUTOFFS, settings), "past-evidence")
+    forecasts = with_restock_rate(evidence, settings)
     sold = later_sales(days, RESTOCK_CUTOFFS, settings.lead_days, settings.lead_days + settings.horizon_days)
     predicted = "sum(velocity_restock * target_days)"
     return (
@@ -221,4 +224,4 @@ def _past_evidence(
     prior_units: Sequence[float] | None = None,
 ) -> DataFrame:
     evidence = sales_evidence(as_of_cutoffs(days, cutoffs), settings, half_lives, prior_units)
-    return materialize(with_attributes(evidence, attributes), "past-evidence")
+    return with_attributes(evidence, attributes)

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from stallbook.functions.dates import month_start
-from stallbook.functions.sql import array_of, exprs, total
+from stallbook.functions.sql import array_of, exprs, literal, struct_of, total
 from stallbook.functions.statistics import decay
 from stallbook.settings import Settings
 
@@ -19,6 +19,16 @@ SCENARIO = ("latest_snapshot_date", "half_life_days", "prior_units")
 IS_EVIDENCE = "(date_day <= latest_snapshot_date AND is_in_stock AND is_demand_known) IS TRUE"
 RECENT_DAYS = 180
 
+# What a day adds to each decay-weighted sum, under the weights of the half-life numbered in the braces.
+_DECAYED = {
+    "t_eff": "weight_{}",
+    "n_eff": "weight_{} * units_ordered",
+    "kept_eff": "weight_{} * units_kept",
+    "resolved_eff": "weight_{} * (units_ordered - units_in_flight)",
+    "t_eff_ly": "weight_ly_{}",
+    "n_eff_ly": "weight_ly_{} * units_ordered",
+}
+
 
 def sales_evidence(
     days: DataFrame,
@@ -33,7 +43,7 @@ def sales_evidence(
     days and units, `*_ly` the same as seen a year ago, and `months` holds one entry per month with evidence.
     `days` may bring their `age`, the number of evidence days that follow, which spares sorting them.
     """
-    sku = ("sku", "latest_snapshot_date", "latest_demand_date", "half_life_days")
+    sku = ("sku", "latest_snapshot_date", "latest_demand_date")
     later_days = "OVER (PARTITION BY sku, latest_snapshot_date ORDER BY date_day DESC ROWS UNBOUNDED PRECEDING)"
     year_ago = "add_months(latest_demand_date, -12)"
     arrival, sold_out = (
@@ -52,31 +62,28 @@ def sales_evidence(
             month_start=month_start("date_day"),
         )
     )
-    half_life_choices = array_of(half_lives or [settings.half_life_days])
-    weighted = aged.selectExpr("*", f"explode({half_life_choices}) AS half_life_days").select(
-        exprs(
-            "*",
-            weight=f"IF(in_life, {decay('age', 'half_life_days')}, 0)",
-            weight_ly=f"IF(in_life AND age_ly >= 0, {decay('age_ly', 'half_life_days')}, 0)",
-        )
-    )
-    sums = {}
+    counts = {}
     for period in ("life", "r180", "season"):
-        sums |= {f"{period}_days": f"count_if(in_{period})", f"{period}_units": total("units_ordered", f"in_{period}")}
-    sums |= {
-        "life_units_kept": total("units_kept", "in_life"),
-        "t_eff": total("weight"),
-        "n_eff": total("weight * units_ordered"),
-        "kept_eff": total("weight * units_kept"),
-        "resolved_eff": total("weight * (units_ordered - units_in_flight)"),
-        "t_eff_ly": total("weight_ly"),
-        "n_eff_ly": total("weight_ly * units_ordered"),
-    }
+        counts[f"{period}_days"] = f"count_if(in_{period})"
+        counts[f"{period}_units"] = total("units_ordered", f"in_{period}")
+    counts["life_units_kept"] = total("units_kept", "in_life")
+    # Each half-life has its own columns until the days are summed, so that only months are copied for it.
+    weights, decayed, choices = {}, {}, []
+    for i, half_life in enumerate(map(literal, half_lives or [settings.half_life_days])):
+        weights[f"weight_{i}"] = f"IF(in_life, {decay('age', half_life)}, 0)"
+        weights[f"weight_ly_{i}"] = f"IF(in_life AND age_ly >= 0, {decay('age_ly', half_life)}, 0)"
+        decayed |= {f"{name}_{i}": total(term.format(i)) for name, term in _DECAYED.items()}
+        choices.append(struct_of(half_life_days=half_life, **{name: f"{name}_{i}" for name in _DECAYED}))
+    by_month = (
+        aged.select(exprs("*", **weights))
+        .groupBy(*sku, "month_start")
+        .agg(*exprs(**counts, **decayed, first_day="min(date_day)"))
+        .selectExpr("*", f"inline(array({', '.join(choices)}))")
+    )
     month = "struct(month_start, life_days AS sku_days, life_units AS units, t_eff AS weight)"
-    by_month = weighted.groupBy(*sku, "month_start").agg(*exprs(**sums, first_day="min(date_day)"))
-    by_sku = by_month.groupBy(*sku).agg(
+    by_sku = by_month.groupBy(*sku, "half_life_days").agg(
         *exprs(
-            **{name: f"sum({name})" for name in sums},
+            **{name: f"sum({name})" for name in (*counts, *_DECAYED)},
             first_day="min(first_day)",
             months=f"sort_array(collect_list(IF(life_days > 0, {month}, NULL)))",
         )

@@ -170,3 +170,17 @@ def test_stock_reports_are_scanned_in_small_tasks_whatever_the_session_says(spar
 def test_no_shelf_is_sorted_by_warehouse_to_find_the_report_spans(awkward_spark, sample_dir, plan_of, small_tasks):
     found = [keys for keys, _ in shuffles(plan_of(Models.over(awkward_spark, sample_dir).warehouse_dimension))]
     assert found[found.index("reported_sku") + 1] == "warehouse_name"
+
+
+def test_days_are_summed_before_they_are_copied_per_half_life(spark, messy_dir, plan_of):
+    models = Models.over(spark, messy_dir)
+    together = sales_evidence(models.listed_days, models.settings, [30, 120]).drop("months")
+    steps = operators(plan_of(together))
+    assert steps.index("HashAggregate") < steps.index("Generate")
+    for half_life in (30, 120):
+        alone = sales_evidence(models.listed_days, models.settings, [half_life])
+        found, expected = (
+            {(row.sku, name): row[name] for row in rows.collect() for name in together.columns if "_eff" in name}
+            for rows in (together.where(f"half_life_days = {half_life}"), alone)
+        )
+        assert found and found == pytest.approx(expected, rel=1e-12)
